@@ -26,6 +26,11 @@ def dated(staging: DataFrame, as_of: date) -> DataFrame:
     return staging.withColumn("extract_date", F.lit(as_of))
 
 
+def fact_id(table: Table, after_id: int) -> Column:
+    """The key of the fact that a `numbered` record becomes."""
+    return F.expr(f"{after_id}L + 1 + position AS {table.key}")
+
+
 def fact_rows(table: Table, records: DataFrame, after_id: int) -> DataFrame:
     """One row of a fact table per fit, dated and numbered record, with ids above `after_id`."""
     measure = {
@@ -33,7 +38,7 @@ def fact_rows(table: Table, records: DataFrame, after_id: int) -> DataFrame:
         RETENTION_FACT: event_type().alias("event_type"),
     }[table]
     return records.select(
-        F.expr(f"{after_id}L + 1 + position AS {table.key}"),
+        fact_id(table, after_id),
         F.expr("EmployeeNumber AS employee_id"),
         F.expr(f"extract_date AS {table.partition_by}"),
         measure,

@@ -17,23 +17,35 @@ from rosterlake.schema import (
     STAGING,
     Table,
 )
-from rosterlake.sources.warehouse import Source, Transaction, Warehouse, read_tables
+from rosterlake.sources.warehouse import (
+    Snapshot,
+    Source,
+    Transaction,
+    Warehouse,
+    read_tables,
+    snapshot_of,
+)
 
 
 def append_facts(load: Transaction, table: Table, records: DataFrame) -> DataFrame:
     """Append a fact per fit, dated and numbered record, with ids above all earlier ones.
 
-    Returns the new facts as stored. The table is scanned for its highest id only the first time.
+    Returns the new facts as stored.
     """
-    after_id = load.state.highest_ids.get(table.name)
-    if after_id is None:
-        after_id = 0 if load.is_new(table) else _highest(load.read(table), table.key, at_least=0)
+    after_id = highest_fact_id(load.spark, load.state, table)
     added = load.append(table, facts.fact_rows(table, records, after_id))
     load.state.highest_ids[table.name] = _highest(added, table.key, at_least=after_id)
     return added
 
 
-def _highest(rows: DataFrame, key: str, at_least: int) -> int:
+def highest_fact_id(spark: SparkSession, snapshot: Snapshot, table: Table) -> int:
+    """The id that new facts must exceed. Only a table that no load has added to is scanned."""
+    if table.name in snapshot.highest_ids:
+        return snapshot.highest_ids[table.name]
+    return _highest(snapshot.read(spark, table), table.key) if snapshot.parts.get(table.name) else 0
+
+
+def _highest(rows: DataFrame, key: str, at_least: int = 0) -> int:
     [(highest,)] = rows.selectExpr(f"greatest(max({key}), {at_least}L)").collect()
     return highest
 
@@ -94,6 +106,17 @@ def load_dim_time(
     return warehouse.read(DIM_TIME)
 
 
+def assign_fact_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """An unused `perf_id` and `event_id` for each fit staged employee. Nothing is written."""
+    snapshot = snapshot_of(spark, source)
+    records = facts.numbered(snapshot.read(spark, STAGING).where(is_fit()))
+    ids = [
+        facts.fact_id(table, highest_fact_id(spark, snapshot, table))
+        for table in (PERFORMANCE_FACT, RETENTION_FACT)
+    ]
+    return records.withColumnRenamed(STAGING.key, "employee_id").select("employee_id", *ids)
+
+
 def load_performance_fact(
     spark: SparkSession, source: Source, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.functions import rules
-from rosterlake.operators import audits, csv_extracts, dimensions
+from rosterlake.operators import audits, csv_extracts, deliveries, dimensions
 from rosterlake.schema import (
     CSV_LINES,
     DIM_EMPLOYEE,
+    EXTRACT_HISTORY,
     PERFORMANCE_FACT,
     RETENTION_FACT,
     STAGING,
@@ -82,6 +83,17 @@ def bad_csv_lines(spark: SparkSession, source: Source) -> DataFrame:
     return csv_extracts.faulty_lines(read_table(spark, source, CSV_LINES))
 
 
+def refused_csv_files(spark: SparkSession, source: Source) -> DataFrame:
+    """Each CSV file that an ingest would refuse, with its main fault and its faulty lines counted."""
+    return csv_extracts.refused_files(read_table(spark, source, CSV_LINES))
+
+
+def refused_loads(spark: SparkSession, source: Source) -> DataFrame:
+    """Each delivered load that a replay would refuse, with the rules it breaks and its size."""
+    records = deliveries.distinct_records(read_table(spark, source, EXTRACT_HISTORY))
+    return deliveries.load_verdicts(records).where("status = 'refused'").drop("status")
+
+
 def dimension_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Employees who are new, absent or changed in staging, compared with the dimension.
 
