@@ -1,7 +1,7 @@
 """Means, rates and correlations whose value does not depend on how the data is partitioned.
 
-Each works from exact integer sums and rounds once, halves away from zero. Arguments are column
-names or SQL expressions.
+Each works from exact integer sums and is rounded once, halves away from zero. Arguments are
+column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -29,21 +29,19 @@ def rounded_mean(value: str) -> Column:
     return rounded_ratio(f"sum({value})", f"count({value})")
 
 
-def flag_correlation(value: str, flag: str, decimals: int) -> Column:
-    """Aggregate: the population correlation of an integer with a never-null boolean flag.
+def flag_correlation(value: str, rows: str, flagged: str, decimals: int) -> Column:
+    """Aggregate: the population correlation of an integer with a flag, from a histogram.
 
+    Each input row says that `value` occurs in so many `rows`, of which so many are `flagged`.
     Rows without a value are left out of the covariance but not out of the flag's deviation, so
     the result can pass 1 when values are missing mostly on one side of the flag. It is null if
     either side is constant. Spark's `corr` differs on both counts.
     """
-    known = f"CAST(count({value}) AS DECIMAL(18, 0))"
-    total = f"CAST(sum({value}) AS DECIMAL(19, 0))"
-    squares = f"sum(CAST(bigint({value}) * {value} AS DECIMAL(20, 0)))"
-    flagged_total = f"sum(if({flag}, {value}, 0))"
-    flagged_known = f"count_if({flag} AND {value} IS NOT NULL)"
-
-    co_spread = f"double({known} * {flagged_total} - {total} * {flagged_known})"
-    value_spread = f"double({known} * {squares} - {total} * {total})"
-    flag_spread = f"double(count_if({flag})) * count_if(NOT ({flag}))"
-    scale = f"count({value}) * sqrt({value_spread} * {flag_spread})"
-    return F.expr(f"round(try_divide({co_spread} * count(*), {scale}), {decimals})")
+    exact = f"CAST({value} AS DECIMAL(10, 0))"
+    known, known_flagged = (f"sum(nvl2({value}, {count}, 0))" for count in (rows, flagged))
+    total = f"sum({exact} * {rows})"
+    co_spread = f"double({known} * sum({exact} * {flagged}) - {total} * {known_flagged})"
+    value_spread = f"double({known} * sum({exact} * {exact} * {rows}) - {total} * {total})"
+    flag_spread = f"double(sum({flagged})) * sum({rows} - {flagged})"
+    scale = f"{known} * sqrt({value_spread} * {flag_spread})"
+    return F.expr(f"round(try_divide({co_spread} * sum({rows}), {scale}), {decimals})")

@@ -20,45 +20,44 @@ from rosterlake.schema import STAGING, Field
 
 # Quantifiers are possessive and fields atomic, so matching stays linear on long or broken lines.
 _ANY_FIELD = '(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_INTEGER_BITS = {"int": 32, "bigint": 64}
+_HIGHEST = {"int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
 def _number_up_to(limit: int) -> str:
     """A pattern for the numbers from 0 to `limit`, with any leading zeros."""
     digits = str(limit)
-    shorter = f"[0-9]{{1,{len(digits) - 1}}}+(?![0-9])"
     lower = [
-        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        rf"{digits[:place]}[0-{int(digit) - 1}]\d{{{len(digits) - place - 1}}}"
         for place, digit in enumerate(digits)
         if digit != "0"
     ]
-    return f"(?:0(?=[0-9]))*+(?:{'|'.join([shorter, *lower, digits])})"
+    shorter = rf"\d{{1,{len(digits) - 1}}}+(?!\d)"
+    return rf"(?:0(?=\d))*+(?>{'|'.join([shorter, *lower, digits])})"
 
 
 def _typed(field: Field) -> str:
     """A pattern for the values that the field's type can hold."""
     if field.type == "string":
         return _ANY_FIELD
-    size = 2 ** (_INTEGER_BITS[field.type] - 1)
-    number = f" *+(?:[+]?{_number_up_to(size - 1)}|-{_number_up_to(size)}) *+"
-    return f'{number}|"{number}"|'
+    highest = _HIGHEST[field.type]
+    number = f" *+(?:[+]?{_number_up_to(highest)}|-{_number_up_to(highest + 1)}) *+"
+    # Most values are bare digits too few to overflow, or empty, and that form is cheap to try.
+    usual = rf"\d{{0,{len(str(highest)) - 1}}}+(?![^,])"
+    return f'(?>{usual}|{number}|"{number}")'
 
 
-def _declared(field: Field) -> str:
+def _sound(field: Field) -> str:
     """A pattern for the values that fit both the field's type and its length."""
-    if field.max_length is None:
+    if field.type != "string":
         return _typed(field)
     up_to_limit = f"{{0,{field.max_length}}}+ *+"
-    return f'"(?:[^"]|""){up_to_limit}"|[^",]{up_to_limit}'
+    return f'(?>"(?:[^"]|""){up_to_limit}"|[^",]{up_to_limit})'
 
 
 def _record(pattern_of: Callable[[Field], str]) -> str:
-    """A pattern for a whole line of staging fields, capturing the key."""
-    fields = [
-        f"({pattern_of(field)})" if field.name == STAGING.key else f"(?:{pattern_of(field)})"
-        for field in STAGING.fields
-    ]
-    return r"\A" + ",".join(f"(?>{field}(?![^,]))" for field in fields) + r"\z"
+    """A pattern for a whole line of staging fields that captures the key."""
+    fields = [f"({pattern_of(f)})" if f.name == STAGING.key else pattern_of(f) for f in STAGING.fields]
+    return rf"\A{','.join(fields)}\z"
 
 
 # Each fault with the pattern of the lines that are free of it, the most basic fault first.
@@ -66,14 +65,14 @@ _FREE_OF = {
     "quote": rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z",
     "field_count": _record(lambda field: _ANY_FIELD),
     "integer": _record(_typed),
-    "length": _record(_declared),
+    "length": _record(_sound),
 }
 
 
 def sound_key(line: str) -> Column:
     """The employee number of a sound line; null exactly if the line has a fault."""
     key = F.regexp_extract(line, _FREE_OF["length"], 1)
-    return F.btrim(key, F.lit('" ')).try_cast("bigint")
+    return F.btrim(key, F.lit('"')).try_cast("bigint")
 
 
 def fault(line: str) -> Column:
@@ -82,21 +81,13 @@ def fault(line: str) -> Column:
     return F.coalesce(*found, F.lit("null_key"))
 
 
-def raw_fields(line: str) -> Column:
-    """The fields of a sound line as an array, with their quotes still on."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
-    return F.when(F.col(line).contains('"'), with_quotes).otherwise(F.split(line, ","))
-
-
-def typed_fields(fields: str) -> list[Column]:
-    """The staging columns, taken by position from a column of `raw_fields`."""
-    columns = []
-    for position, field in enumerate(STAGING.fields):
-        raw = f"{fields}[{position}]"
-        if field.type == "string":
-            unquoted = f"""replace(substr({raw}, 2, length({raw}) - 2), '""', '"')"""
-            value = f"""CASE WHEN {raw} LIKE '"%' THEN {unquoted} WHEN {raw} <> '' THEN {raw} END"""
-        else:
-            value = f"""if({raw} = '', NULL, CAST(replace({raw}, '"') AS {field.type}))"""
-        columns.append(F.expr(f"{value} AS {field.name}"))
-    return columns
+def text_fields(line: str) -> Column:
+    """The fields of a sound line as an array of unquoted text."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).when(field != "", field)
+
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    fields = F.when(F.col(line).contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.transform(fields, unquoted)

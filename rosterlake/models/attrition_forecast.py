@@ -1,22 +1,23 @@
-"""Each employee's chance of leaving, learned from their attributes.
+"""Each employee's chance of leaving, learned from their attributes by logistic regression.
 
-Unlike the risk score, the model never sees the outcome as an input. It is a logistic regression
-on hashed features, so it needs no vocabulary and copes with labels it has not seen.
+Unlike the risk score, the model never sees an employee's outcome as an input.
 """
 
 from __future__ import annotations
 
+import json
 import logging
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.workforce import IS_LEAVER
+from rosterlake.operators.segments import attrition_by_each
 from rosterlake.schema import STAGING
-from rosterlake.session import checkpointed
+from rosterlake.session import checkpointed, run_concurrently
 from rosterlake.sources.warehouse import Source, read_table
 
 logger = logging.getLogger(__name__)
@@ -26,27 +27,46 @@ IS_HELD_OUT = "(EmployeeNumber % 5 = 0)"
 
 _NUMBERS = [field.name for field in STAGING.fields if field.type == "int"]
 _LABELS = [f.name for f in STAGING.fields if f.type == "string" and f.name != "Attrition"]
-_LABEL_SLOTS = 2**11
+_MAX_KNOWN_LABELS = 1000
+_LABEL_PRIOR_ROWS = 300
 _PROBABILITY_DECIMALS = 6
 
 
-def _with_features(staging: DataFrame) -> DataFrame:
-    """Add `features`. Numbers enter on a log scale, which tames yearly pay in a monthly field.
+def _log_scale(number: str) -> str:
+    return f"sign({number}) * ln(1 + abs(double({number})))"
 
-    They are centred on their means among the training rows. A missing number counts as average
-    and sets a flag of its own.
+
+def _averages(training: DataFrame) -> tuple[float | None, list[float]]:
+    """The share of leavers, None without rows, and the mean of each number on its scale."""
+    means = ", ".join(f"ifnull(round(avg({_log_scale(name)}), 3), 0)" for name in _NUMBERS)
+    return training.selectExpr(f"avg(int({IS_LEAVER}))", f"array({means})").first()
+
+
+def _common_labels(training: DataFrame) -> list:
+    """The employees and leavers of the most common labels, which are all that could be learned."""
+    counts = attrition_by_each(training, _LABELS).where("segment IS NOT NULL")
+    return counts.orderBy(F.desc("total_employees"), "attribute", "segment").take(_MAX_KNOWN_LABELS)
+
+
+def _features(share: float, means: list[float], labels: list) -> Column:
+    """The model's input vector.
+
+    Numbers enter on a logarithmic scale, which tames yearly pay in a monthly field. A missing one
+    counts as average and sets a flag of its own. A label enters as its attrition in excess of the
+    overall `share`, shrunk towards 0 if it is rare; an unknown label counts as 0.
     """
-    scaled = {name: f"sign({name}) * log1p(abs(double({name})))" for name in _NUMBERS}
-    training = staging.where(f"NOT {IS_HELD_OUT}")
-    [means] = training.selectExpr(*(f"ifnull(avg({v}), 0) AS {n}" for n, v in scaled.items())).collect()
-    numbers = {
-        **{f"{n}_scaled": f"ifnull({value} - {means[n]:.3f}D, 0)" for n, value in scaled.items()},
-        **{f"{name}_missing": f"double({name} IS NULL)" for name in _NUMBERS},
-    }
-    inputs = staging.selectExpr("*", *(f"{value} AS {name}" for name, value in numbers.items()))
-    hasher = FeatureHasher(inputCols=_LABELS, outputCol="labels", numFeatures=_LABEL_SLOTS)
-    assembler = VectorAssembler(inputCols=[*numbers, "labels"], outputCol="features")
-    return assembler.transform(hasher.transform(inputs))
+    scaled = [f"ifnull({_log_scale(name)} - {mean}D, 0)" for name, mean in zip(_NUMBERS, means)]
+    missing = [f"double({name} IS NULL)" for name in _NUMBERS]
+    excess = {name: {} for name in _LABELS}
+    for name, label, employees, leavers, _ in labels:
+        excess[name][label] = (leavers - share * employees) / (employees + _LABEL_PRIOR_ROWS)
+    encoded = [_looked_up(name, by_label) for name, by_label in excess.items()]
+    return array_to_vector(F.array(*map(F.expr, scaled + missing), *encoded))
+
+
+def _looked_up(column: str, by_label: dict[str, float]) -> Column:
+    known = F.from_json(F.lit(json.dumps(by_label)), "map<string, double>")
+    return F.coalesce(F.try_element_at(known, column), F.lit(0.0))
 
 
 def leave_probabilities(staging: DataFrame, regularization: float = 0.02) -> DataFrame:
@@ -54,22 +74,25 @@ def leave_probabilities(staging: DataFrame, regularization: float = 0.02) -> Dat
 
     Returns `employee_id`, `held_out`, `is_leaver` and `leave_probability`.
     """
-    employees = _with_features(staging).selectExpr(
-        "EmployeeNumber AS employee_id",
-        f"{IS_HELD_OUT} AS held_out",
-        f"{IS_LEAVER} AS is_leaver",
-        "features",
+    training = staging.where(f"NOT {IS_HELD_OUT}")
+    (share, means), labels = run_concurrently(
+        staging.sparkSession, [partial(_averages, training), partial(_common_labels, training)]
     )
-    training = employees.where("NOT held_out").selectExpr("features", "double(is_leaver) AS label")
-    [(share,)] = training.selectExpr("avg(label)").collect()
     if share in (None, 0.0, 1.0):
         # With no examples, or only one kind, there is nothing to tell employees apart by.
-        chance = F.lit(0.5 if share is None else share)
+        scored, chance = staging, F.lit(0.5 if share is None else share)
     else:
-        model = LogisticRegression(regParam=regularization, maxIter=50, tol=1e-5).fit(training)
-        employees = model.transform(employees)
+        features = _features(share, means, labels).alias("features")
+        examples = training.select(features, F.expr(f"double({IS_LEAVER}) AS label"))
+        model = LogisticRegression(regParam=regularization, tol=1e-4).fit(examples)
+        scored = model.transform(staging.select("*", features))
         chance = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DECIMALS)
-    return employees.select("employee_id", "held_out", "is_leaver", chance.alias("leave_probability"))
+    return scored.select(
+        F.expr("EmployeeNumber AS employee_id"),
+        F.expr(f"{IS_HELD_OUT} AS held_out"),
+        F.expr(f"{IS_LEAVER} AS is_leaver"),
+        chance.alias("leave_probability"),
+    )
 
 
 def held_out_quality(predictions: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions import csv_line
 from rosterlake.operators.skew import lookup
+from rosterlake.schema import STAGING
 from rosterlake.session import checkpointed
 
 _IS_RECORD = "line_no <> 1"
@@ -18,8 +19,10 @@ _IS_RECORD = "line_no <> 1"
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """The typed staging rows of lines that are known to be sound, without the headers."""
-    fields = lines.where(_IS_RECORD).select(csv_line.raw_fields("line_text").alias("fields"))
-    return fields.select(csv_line.typed_fields("fields"))
+    fields = lines.where(_IS_RECORD).select(csv_line.text_fields("line_text").alias("fields"))
+    return fields.selectExpr(
+        *(f"CAST(fields[{i}] AS {field.type}) AS {field.name}" for i, field in enumerate(STAGING.fields))
+    )
 
 
 def _judged(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Department figures per calendar period, across the whole history.
-
-Facts are first reduced to one row per employee and period. That removes hot employees before the
-join to the dimension, and it makes distinct employees cheap to count.
-"""
+"""Department figures per calendar period, across the whole history."""
 
 from __future__ import annotations
 
@@ -11,9 +7,13 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import rounded_percent, rounded_ratio
 from rosterlake.functions.workforce import IS_EXIT
+from rosterlake.operators.skew import lookup
+from rosterlake.session import checkpointed, overridden
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 _SKETCH_BITS = 14
+# By default a task sorts its whole input once it meets 128 groups. These sketches take 64 MB.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 4096}
 
 
 def quarterly_figures(
@@ -22,7 +22,8 @@ def quarterly_figures(
     """Mean score, employees on record and new leavers per year, quarter and department.
 
     Only facts whose employee and date are in the dimensions count. A leaver is new in the quarter
-    of their first such exit.
+    of their first such exit. Facts are first reduced to one row per employee and quarter, which
+    removes hot employees before the window and the join, and makes the distinct counts plain ones.
     """
     facts = scores.select("employee_id", "date_key", "performance_score").unionByName(
         events.selectExpr("employee_id", "event_date AS date_key", f"{IS_EXIT} IS TRUE AS is_exit"),
@@ -55,12 +56,14 @@ def quarterly_figures(
 
 def monthly_rating_sketches(scores: DataFrame, employees: DataFrame) -> DataFrame:
     """Per department and month, `score_rows` and a HyperLogLog `sketch` of the employees rated."""
-    per_employee = scores.groupBy("employee_id", F.expr("trunc(date_key, 'month') AS month")).count()
-    return (
-        per_employee.join(employees, "employee_id")
-        .groupBy("department", "month")
-        .agg(F.expr("sum(count) AS score_rows"), F.hll_sketch_agg("employee_id", _SKETCH_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg("employee_id", _SKETCH_BITS).alias("sketch")
+    sketches = (
+        lookup(scores, employees.select("employee_id", "department"), "employee_id")
+        .groupBy("department", F.expr("trunc(date_key, 'month') AS month"))
+        .agg(F.expr("count(*) AS score_rows"), sketch)
     )
+    with overridden(scores.sparkSession, _SKETCHES_IN_MEMORY):
+        return checkpointed(sketches)
 
 
 def estimate_rated_employees(sketches: DataFrame) -> DataFrame:

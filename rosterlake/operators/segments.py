@@ -90,18 +90,29 @@ def attrition_by_each(staging: DataFrame, attributes: Sequence[str]) -> DataFram
     return attrition_by(long_form.withColumnRenamed("outcome", "Attrition"), "attribute", "segment")
 
 
-def correlations_with_leaving(staging: DataFrame, attributes: Sequence[str], decimals: int) -> DataFrame:
-    """`known_values` and `correlation` with leaving per integer `attribute`, from a single scan."""
-    per_attribute = [
-        F.struct(
-            F.expr(f"'{name}' AS attribute"),
-            F.expr(f"count({name}) AS known_values"),
-            flag_correlation(name, "has_left", decimals).alias("correlation"),
+def correlations_with_leaving(
+    staging: DataFrame, attributes: Sequence[str], decimals: int
+) -> DataFrame:
+    """`known_values` and `correlation` with leaving per integer `attribute`.
+
+    A single scan counts employees per attribute and value, so the exact but slow decimal
+    arithmetic is done per distinct value and not per employee.
+    """
+    histogram = (
+        staging.selectExpr(f"posexplode(array({', '.join(attributes)})) AS (place, value)", "Attrition")
+        .groupBy("place", "value")
+        .agg(F.expr("count(*) AS employees"), F.expr(f"count_if({IS_LEAVER}) AS leavers"))
+    )
+    # These rows keep every attribute listed even if staging is empty.
+    blanks = staging.sparkSession.range(0, len(attributes), 1, 1).selectExpr("int(id)", "NULL", "0", "0")
+    return (
+        histogram.union(blanks)
+        .groupBy(F.expr(f"elt(place + 1, {', '.join(map(repr, attributes))}) AS attribute"))
+        .agg(
+            F.expr("sum(nvl2(value, employees, 0)) AS known_values"),
+            flag_correlation("value", "employees", "leavers", decimals).alias("correlation"),
         )
-        for name in attributes
-    ]
-    flagged = staging.selectExpr(f"{IS_LEAVER} AS has_left", *attributes)
-    return flagged.agg(F.array(per_attribute).alias("results")).select(F.inline("results"))
+    )
 
 
 def department_measures(staging: DataFrame) -> DataFrame:

@@ -53,9 +53,8 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     `MAX_HOT_KEYS` of the rows, which an ordinary shuffle spreads well.
     """
     heavy = rows.groupBy(key).count().where(f"count > {_setting(rows, HOT_KEY_ROWS)}")
-    heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(key)
-    found = heaviest.collect()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, heaviest.schema)) if found else None
+    heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(key).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(heaviest)) if heaviest.num_rows else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake import DEFAULT_AS_OF
-from rosterlake.functions.arithmetic import flag_correlation
 from rosterlake.functions.workforce import IS_LEAVER, ROLE_TENURE, STANDARD_RISK, RiskWeights
 from rosterlake.operators import exits, scores, segments
 from rosterlake.operators.skew import lookup
@@ -166,8 +165,9 @@ def headcount_by_travel_and_attrition(spark: SparkSession, source: Source) -> Da
 
 def commute_attrition_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """One row with the correlation between commute distance and leaving."""
-    correlation = flag_correlation("DistanceFromHome", IS_LEAVER, decimals=2)
-    return read_table(spark, source, STAGING).agg(correlation.alias("corr_distance_attrition"))
+    staging = read_table(spark, source, STAGING)
+    commute = segments.correlations_with_leaving(staging, ["DistanceFromHome"], decimals=2)
+    return commute.selectExpr("correlation AS corr_distance_attrition")
 
 
 def attribute_attrition_correlations(spark: SparkSession, source: Source) -> DataFrame:
