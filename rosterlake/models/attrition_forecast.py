@@ -56,12 +56,14 @@ def _features(share: float, means: list[float], labels: list) -> Column:
     overall `share`, shrunk towards 0 if it is rare; an unknown label counts as 0.
     """
     scaled = [f"ifnull({_log_scale(name)} - {mean}D, 0)" for name, mean in zip(_NUMBERS, means)]
-    missing = [f"double({name} IS NULL)" for name in _NUMBERS]
+    # With a lambda in it, Spark compiles the vector as several small methods. As one fused method
+    # it is too long for the JVM's just-in-time compiler and runs five times slower.
+    missing = F.expr(f"transform(array({', '.join(_NUMBERS)}), number -> double(number IS NULL))")
     excess = {name: {} for name in _LABELS}
     for name, label, employees, leavers, _ in labels:
         excess[name][label] = (leavers - share * employees) / (employees + _LABEL_PRIOR_ROWS)
     encoded = [_looked_up(name, by_label) for name, by_label in excess.items()]
-    return array_to_vector(F.array(*map(F.expr, scaled + missing), *encoded))
+    return array_to_vector(F.concat(F.array(*map(F.expr, scaled), *encoded), missing))
 
 
 def _looked_up(column: str, by_label: dict[str, float]) -> Column:

@@ -21,7 +21,10 @@ from rosterlake.sources.warehouse import Source, read_table
 
 MAX_LEVELS = 100_000
 # The fit is done when no level's mean error exceeds this share of a typical income.
-_TOLERANCE = 1e-12
+_TOLERANCE = 1e-15
+# Raising all levels and lowering all roles alike changes nothing. Once the search points that way,
+# only rounding noise is left to fit.
+_NO_EFFECT = 1e-13
 
 
 def expected_pay_by(staging: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,10 +34,10 @@ def expected_pay_by(staging: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*dict.fromkeys([*keys, "JobRole", "JobLevel"]))
         .agg(F.expr("count(*) AS employees"), F.expr("sum(MonthlyIncome) AS income"))
     )
-    role_amount = _role_mean("income - employees * amount")
+    level_premium = f"amount - {_role_mean('employees * amount')}"
     return (
         _with_amounts(cells, *_fit_level_amounts(cells))
-        .withColumn("expected", F.expr(f"employees * (amount + {role_amount})"))
+        .withColumn("expected", F.expr(f"employees * ({_role_mean('income')} + ({level_premium}))"))
         .groupBy(*keys)
         .agg(
             F.expr("sum(employees) AS employee_count"),
@@ -84,6 +87,8 @@ def _fit_level_amounts(cells: DataFrame) -> tuple[list[int | None], np.ndarray]:
         moved = _excess_by_level(_with_amounts(cells, levels, direction), "employees * amount")
         excess = dict(moved.select("JobLevel", "excess").collect())
         effect = np.array([excess[level] for level in levels])
+        if direction @ effect <= _NO_EFFECT * (direction**2 @ sizes):
+            return levels, amounts
         error = residual @ (residual / sizes)
         stride = error / (direction @ effect)
         amounts = amounts + stride * direction

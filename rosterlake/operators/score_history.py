@@ -49,7 +49,6 @@ def with_previous_score(scores: DataFrame) -> DataFrame:
     return (
         _lag_within(rows, ["employee_id", *_BLOCKS, "run"])
         .where("perf_id IS NOT NULL")
-        .withColumn("copy", F.expr("explode(array_repeat(0, ifnull(run_length, 1)))"))
         .selectExpr(*scores.columns, "nvl2(run, performance_score, previous_score) AS previous_score")
     )
 
@@ -80,12 +79,13 @@ def _seeds(rows: DataFrame, blocks: Sequence[str], position: str) -> DataFrame:
 
 
 def _further_copies(distinct: DataFrame) -> DataFrame:
-    """The copies of each fact after its first, in runs short enough for any task to expand.
+    """The copies of each fact after its first, made in short runs that are dealt out over tasks.
 
-    A further copy follows its own original, so it needs no `lag`.
+    A further copy follows its own original, so its previous score is its own.
     """
     return (
         distinct.where("copies > 1")
         .withColumn("run", F.expr(f"explode(sequence(1, copies - 1, {_COPIES_PER_RUN}))"))
-        .withColumn("run_length", F.expr(f"int(least({_COPIES_PER_RUN}, copies - run))"))
+        .repartition(distinct.sparkSession.sparkContext.defaultParallelism, "perf_id", "run")
+        .withColumn("copy", F.expr(f"explode(sequence(1, least({_COPIES_PER_RUN}, copies - run)))"))
     )

@@ -6,7 +6,6 @@ the same day again appends its facts again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -86,9 +85,11 @@ def _apply_staging(load: Transaction, as_of: date) -> None:
     }
     added = dict(zip(writes, run_concurrently(load.spark, writes.values())))
 
-    audited = {_STAGING_KEY: staging, **{table: added[table] for table in STAR_SCHEMA}}
+    # Earlier rows are not this load's concern, however dirty, so only the added ones are audited.
+    rule_checks = [partial(_require_sound, load, table, added[table]) for table in STAR_SCHEMA]
     gap_reports = [partial(_store_gap_report, load, name) for name in GAP_REPORTS]
-    run_concurrently(load.spark, [partial(_require_sound, load, audited), *gap_reports])
+    key_check = partial(_require_sound, load, _STAGING_KEY, staging)
+    run_concurrently(load.spark, [key_check, *rule_checks, *gap_reports])
 
 
 def _merge_employees(load: Transaction, staging: DataFrame, as_of: date) -> DataFrame:
@@ -105,12 +106,11 @@ def _store_gap_report(load: Transaction, name: str) -> None:
     load.replace(table_like(name, report), report)
 
 
-def _require_sound(load: Transaction, added: Mapping[Table, DataFrame]) -> None:
-    """Audit what the load wrote. Earlier rows are not its concern, however dirty."""
-    parents = {table: load.read(table) for table in (DIM_EMPLOYEE, DIM_TIME)}
-    broken = audits.audit(added, parents=parents).where("violations > 0").collect()
+def _require_sound(load: Transaction, table: Table, rows: DataFrame) -> None:
+    parents = {field.parent: load.read(field.parent) for field in table.fields if field.parent}
+    broken = audits.audit({table: rows}, parents=parents).where("violations > 0").collect()
     if broken:
-        found = (f"{table}.{column} {rule}: {rows} rows" for table, column, rule, rows in broken)
+        found = (f"{name}.{column} {rule}: {count} rows" for name, column, rule, count in broken)
         raise LoadRefused("; ".join(sorted(found)))
 
 

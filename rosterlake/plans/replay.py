@@ -60,12 +60,14 @@ def replay(warehouse: Warehouse, extracts: DataFrame, commits: int = 1) -> None:
 
 def _load_ranges(extracts: DataFrame, count: int) -> list[Column]:
     """Filters that cut the loads into at most `count` consecutive ranges; none without loads."""
-    shares = [part / count for part in range(1, count + 1)]
+    if extracts.isEmpty():
+        return []
+    if count == 1:
+        return [F.lit(True)]
+    shares = [part / count for part in range(1, count)]
     loads = extracts.select("load_id").distinct()
     [(cuts, last)] = loads.agg(F.percentile_approx("load_id", shares), F.max("load_id")).collect()
-    if last is None:
-        return []
-    ends = [*sorted({cut for cut in cuts[:-1] if cut < last}), last]
+    ends = [*sorted({cut for cut in cuts if cut < last}), last]
     load_id = F.col("load_id")
     return [load_id <= ends[0], *(load_id.between(low + 1, high) for low, high in zip(ends, ends[1:]))]
 
