@@ -1,4 +1,4 @@
-"""The command line: `python -m rosterlake <command>`, or this file through `spark-submit`."""
+"""The command line: `python -m rosterlake <command>`, or `__main__.py` through `spark-submit`."""
 
 from __future__ import annotations
 
@@ -42,7 +42,8 @@ def _show_gaps(warehouse: Warehouse) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV extracts and publish all reports."""
-    _show(end_to_end.csv_folder_to_reports(spark, args.csv_folder, args.output, args.date).row_counts())
+    pack = end_to_end.csv_folder_to_reports(spark, args.csv_folder, args.output, args.date)
+    _show(pack.row_counts())
 
 
 def check_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,14 +63,18 @@ def load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 def load_parquet(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a typed extract into a warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
-    daily_load.load_staging(warehouse, args.date, spark.read.schema(STAGING.ddl).parquet(args.extract))
+    daily_load.load_staging(
+        warehouse, args.date, spark.read.schema(STAGING.ddl).parquet(args.extract)
+    )
     _show_gaps(warehouse)
 
 
 def replay_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the loads of a feed of dated extracts that a warehouse does not have yet."""
     warehouse = Warehouse(spark, args.warehouse)
-    replay.replay(warehouse, spark.read.schema(EXTRACT_HISTORY.ddl).parquet(args.feed), args.commits)
+    replay.replay(
+        warehouse, spark.read.schema(EXTRACT_HISTORY.ddl).parquet(args.feed), args.commits
+    )
     _show(warehouse.read(replay.LOAD_LEDGER).groupBy("status", "reason").count())
 
 
@@ -97,12 +102,14 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the tables of a warehouse, and print the folders that are no longer used."""
     warehouse = Warehouse(spark, args.warehouse)
     maintenance.rewrite(warehouse)
-    for folder in maintenance.unused_folders(warehouse):
+    for folder in warehouse.unused_folders():
         print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rosterlake", description="A workforce warehouse on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="rosterlake", description="A workforce warehouse on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, action, *paths: str, dated: bool = False) -> argparse.ArgumentParser:
@@ -111,7 +118,9 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             command.add_argument(path)
         if dated:
-            command.add_argument("--date", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+            command.add_argument(
+                "--date", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD"
+            )
         return command
 
     add("run", run, "csv_folder", "output", dated=True)
@@ -119,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     add("load-csv", load_csv, "csv_folder", "warehouse", dated=True)
     add("load-parquet", load_parquet, "extract", "warehouse", dated=True)
     replaying = add("replay", replay_feed, "feed", "warehouse")
-    replaying.add_argument("--commits", type=int, default=1, help="save the work in this many steps")
+    replaying.add_argument(
+        "--commits", type=int, default=1, help="save the work in this many steps"
+    )
     streaming = add("stream", stream, "feed", "warehouse")
     streaming.add_argument("--job", choices=STREAMS, required=True)
     streaming.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
@@ -136,7 +147,3 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rosterlake").setLevel(logging.INFO)
     args.action(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
-
-
-if __name__ == "__main__":
-    main()

@@ -56,7 +56,9 @@ def _sound(field: Field) -> str:
 
 def _record(pattern_of: Callable[[Field], str]) -> str:
     """A pattern for a whole line of staging fields that captures the key."""
-    fields = [f"({pattern_of(f)})" if f.name == STAGING.key else pattern_of(f) for f in STAGING.fields]
+    fields = [
+        f"({pattern_of(f)})" if f.name == STAGING.key else pattern_of(f) for f in STAGING.fields
+    ]
     return rf"\A{','.join(fields)}\z"
 
 

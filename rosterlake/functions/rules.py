@@ -70,7 +70,9 @@ def broken_checks(checks: Iterable[Check]) -> Column:
 
 def breach_summary(checks: Iterable[Check]) -> Column:
     """The broken checks as text, such as `Gender not_null, JobRole length`; null if none."""
-    outcomes = ", ".join(f"if({breach}, '{column} {rule}', NULL)" for column, rule, breach in checks)
+    outcomes = ", ".join(
+        f"if({breach}, '{column} {rule}', NULL)" for column, rule, breach in checks
+    )
     return F.expr(f"nullif(concat_ws(', ', {outcomes}), '')")
 
 

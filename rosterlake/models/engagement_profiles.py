@@ -84,7 +84,7 @@ def nearest_centre(centres: np.ndarray) -> Column:
 
 
 def engagement_segments(spark: SparkSession, source: Source, segments: int = 4) -> DataFrame:
-    """Each employee's `segment`, 1 being the least engaged; null unless the scores are `complete`."""
+    """Each employee's `segment`, 1 the least engaged; null unless their scores are `complete`."""
     staging = read_table(spark, source, STAGING)
     centres = fit_centres(staging, segments)
     segment = nearest_centre(centres) if len(centres) else F.lit(None).cast("int")

@@ -8,7 +8,8 @@ Everything per role stays in Spark, however many roles there are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,13 @@ from rosterlake.session import checkpointed
 from rosterlake.sources.warehouse import Source, read_table
 
 MAX_LEVELS = 100_000
-# The fit is done when no level's mean error exceeds this share of a typical income.
-_TOLERANCE = 1e-15
-# Raising all levels and lowering all roles alike changes nothing. Once the search points that way,
-# only rounding noise is left to fit.
-_NO_EFFECT = 1e-13
+
+# Money is fixed-point, so that sums neither depend on their order nor lose digits to outliers.
+# The product of the two types just fits Spark's widest decimal.
+_MONEY = "DECIMAL(24, 12)"
+_HEADCOUNT = "DECIMAL(13, 0)"
+# The fit is done when no level's mean error is above this amount.
+_TOLERANCE = Decimal("1e-9")
 
 
 def expected_pay_by(staging: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,31 +35,37 @@ def expected_pay_by(staging: DataFrame, keys: Sequence[str]) -> DataFrame:
     cells = checkpointed(
         staging.where("MonthlyIncome IS NOT NULL")
         .groupBy(*dict.fromkeys([*keys, "JobRole", "JobLevel"]))
-        .agg(F.expr("count(*) AS employees"), F.expr("sum(MonthlyIncome) AS income"))
+        .agg(
+            F.expr(f"CAST(count(*) AS {_HEADCOUNT}) AS employees"),
+            F.expr("sum(MonthlyIncome) AS income"),
+        )
     )
-    level_premium = f"amount - {_role_mean('employees * amount')}"
+    role_amount = _role_mean("income - employees * amount")
     return (
-        _with_amounts(cells, *_fit_level_amounts(cells))
-        .withColumn("expected", F.expr(f"employees * ({_role_mean('income')} + ({level_premium}))"))
+        _with_amounts(cells, _fit_level_amounts(cells))
+        .withColumn("expected", F.expr(f"employees * (amount + {role_amount})"))
         .groupBy(*keys)
         .agg(
-            F.expr("sum(employees) AS employee_count"),
-            F.expr("sum(income) / sum(employees) AS avg_monthly_income"),
-            F.expr("sum(expected) / sum(employees) AS avg_expected_income"),
+            F.expr("bigint(sum(employees)) AS employee_count"),
+            F.expr("double(sum(income)) / sum(employees) AS avg_monthly_income"),
+            F.expr("double(sum(expected)) / sum(employees) AS avg_expected_income"),
         )
     )
 
 
 def _role_mean(total: str) -> str:
     """SQL for a per-cell `total` as a mean over all employees of the cell's role."""
-    return f"sum({total}) OVER (PARTITION BY JobRole) / sum(employees) OVER (PARTITION BY JobRole)"
+    in_role = "OVER (PARTITION BY JobRole)"
+    return f"CAST(sum({total}) {in_role} / sum(employees) {in_role} AS {_MONEY})"
 
 
-def _with_amounts(cells: DataFrame, levels: list[int | None], amounts: np.ndarray) -> DataFrame:
+def _with_amounts(cells: DataFrame, amounts: Mapping[int | None, Decimal]) -> DataFrame:
     """Add the `amount` of each cell's level. There are at most `MAX_LEVELS` to broadcast."""
-    table = pa.table({"level": pa.array(levels, pa.int32()), "amount": amounts})
-    by_level = F.broadcast(cells.sparkSession.createDataFrame(table))
-    return cells.join(by_level, F.expr("JobLevel <=> level"))
+    levels = pa.array(list(amounts), pa.int32())
+    digits = pa.array([f"{amount:.12f}" for amount in amounts.values()], pa.string())
+    table = cells.sparkSession.createDataFrame(pa.table({"level": levels, "digits": digits}))
+    by_level = table.selectExpr("level", f"CAST(digits AS {_MONEY}) AS amount")
+    return cells.join(F.broadcast(by_level), F.expr("JobLevel <=> level"))
 
 
 def _excess_by_level(cells: DataFrame, total: str) -> DataFrame:
@@ -64,31 +73,26 @@ def _excess_by_level(cells: DataFrame, total: str) -> DataFrame:
     return (
         cells.withColumn("excess", F.expr(f"{total} - employees * {_role_mean(total)}"))
         .groupBy("JobLevel")
-        .agg(*(F.sum(column).alias(column) for column in ("excess", "employees", "income")))
+        .agg(F.expr("sum(excess) AS excess"), F.expr("sum(employees) AS employees"))
     )
 
 
-def _fit_level_amounts(cells: DataFrame) -> tuple[list[int | None], np.ndarray]:
-    """The levels, with the amounts whose excess equals that of the incomes at every level."""
+def _fit_level_amounts(cells: DataFrame) -> dict[int | None, Decimal]:
+    """The amounts, by level, whose excess equals that of the incomes at every level."""
     found = _excess_by_level(cells, "income").orderBy("JobLevel").take(MAX_LEVELS + 1)
     if len(found) > MAX_LEVELS:
         raise ValueError(f"JobLevel has more than {MAX_LEVELS} values, so it is not a pay grade")
-    levels = [row.JobLevel for row in found]
-    sizes = np.array([row.employees for row in found], float)
-    residual = np.array([row.excess for row in found], float)
-    typical_income = max([1.0, *(abs(row.income) / row.employees for row in found)])
+    levels, residual, sizes = np.array(found, object).reshape(-1, 3).T
 
-    amounts = np.zeros(len(levels))
+    amounts = residual * 0
     direction = residual / sizes
     # Exact arithmetic would need fewer passes than there are levels.
     for _ in range(10 * len(levels) + 1):
-        if np.all(np.abs(residual / sizes) <= _TOLERANCE * typical_income):
-            return levels, amounts
-        moved = _excess_by_level(_with_amounts(cells, levels, direction), "employees * amount")
-        excess = dict(moved.select("JobLevel", "excess").collect())
+        if all(abs(residual / sizes) <= _TOLERANCE):
+            return dict(zip(levels, amounts))
+        moved = _with_amounts(cells, dict(zip(levels, direction)))
+        excess = dict(_excess_by_level(moved, "employees * amount").drop("employees").collect())
         effect = np.array([excess[level] for level in levels])
-        if direction @ effect <= _NO_EFFECT * (direction**2 @ sizes):
-            return levels, amounts
         error = residual @ (residual / sizes)
         stride = error / (direction @ effect)
         amounts = amounts + stride * direction

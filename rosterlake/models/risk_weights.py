@@ -44,7 +44,10 @@ def fit_weights(staging: DataFrame, penalty: float = 1.0) -> dict[str, float]:
         staging.where("DistanceFromHome IS NOT NULL")
         .selectExpr(*(f"double({term}) AS {name}" for name, term in TERMS.items()), "Attrition")
         .groupBy(*TERMS)
-        .agg(F.expr(f"count_if({IS_LEAVER}) AS leavers"), F.expr(f"count_if(NOT {IS_LEAVER}) AS stayers"))
+        .agg(
+            F.expr(f"count_if({IS_LEAVER}) AS leavers"),
+            F.expr(f"count_if(NOT {IS_LEAVER}) AS stayers"),
+        )
     )
     weights, stride = np.zeros(len(TERMS)), 1.0
     here = _objective(profiles, weights, penalty)
@@ -61,17 +64,23 @@ def fit_weights(staging: DataFrame, penalty: float = 1.0) -> dict[str, float]:
     raise ArithmeticError(f"the risk weights did not converge in {_MAX_PASSES} passes")
 
 
+def _softplus(value: str) -> str:
+    """SQL for ln(1 + e^value) that does not overflow."""
+    return f"(greatest({value}, 0) + log1p(exp(-abs({value}))))"
+
+
 def _objective(profiles: DataFrame, weights: np.ndarray, penalty: float) -> _Objective:
     """The penalized loss at `weights` with its first and second derivatives, from one pass."""
     log_odds = " + ".join(f"{weight!r}D * {name}" for name, weight in zip(TERMS, weights.tolist()))
-    softening = "log1p(exp(-abs(z)))"
     slopes = ", ".join(f"sum(error * {name})" for name in TERMS)
-    bends = ", ".join(f"sum(spread * {a} * {b})" for a, b in combinations_with_replacement(TERMS, 2))
+    bends = ", ".join(
+        f"sum(spread * {a} * {b})" for a, b in combinations_with_replacement(TERMS, 2)
+    )
     [(loss, gradient, upper)] = (
         profiles.selectExpr("*", f"{log_odds} AS z")
         .selectExpr(
             "*",
-            f"stayers * (greatest(z, 0) + {softening}) + leavers * (greatest(-z, 0) + {softening}) AS loss",
+            f"stayers * {_softplus('z')} + leavers * {_softplus('-z')} AS loss",
             "stayers / (1 + exp(-z)) - leavers / (1 + exp(z)) AS error",
             "(stayers + leavers) / (2 + 2 * cosh(z)) AS spread",
         )

@@ -37,7 +37,7 @@ def audit(
 def _findings(
     table: Table, rows: DataFrame, kinds: Collection[str], parents: Mapping[Table, DataFrame]
 ) -> list[DataFrame]:
-    """Partial counts of one table's violations, with a 0 for each rule so that none goes missing."""
+    """Partial counts of one table's violations, with a 0 per rule so that none goes missing."""
     checks = [c for field in table.fields for c in rules.value_checks(field) if c.rule in kinds]
     bad_keys = {}
     if rules.PRIMARY_KEY in kinds and table.key:
@@ -54,11 +54,15 @@ def _findings(
     ]
     if checks:
         broken = rows.where(rules.breaks_any(checks))
-        findings.append(broken.select(F.inline(rules.broken_checks(checks)), F.expr("1L AS violations")))
+        findings.append(
+            broken.select(F.inline(rules.broken_checks(checks)), F.expr("1L AS violations"))
+        )
     if findings:
         audited = [*bad_keys, *((check.column, check.rule) for check in checks)]
         zeros = ", ".join(f"('{column}', '{rule}', 0L)" for column, rule in audited)
-        findings.append(rows.sparkSession.sql(f"VALUES {zeros} AS t(column_name, rule, violations)"))
+        findings.append(
+            rows.sparkSession.sql(f"VALUES {zeros} AS t(column_name, rule, violations)")
+        )
     return findings
 
 
@@ -72,6 +76,12 @@ def _unknown_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return rows.where(f"{key} IS NOT NULL").groupBy(key).count().join(known, key, "left_anti")
 
 
+def unfit_rows(extract: DataFrame) -> DataFrame:
+    """The extract rows that the star schema refuses, with the broken rules as their `reason`."""
+    reason = rules.breach_summary(rules.FITNESS_CHECKS)
+    return extract.where(~rules.is_fit()).withColumn("reason", reason)
+
+
 def unfit_values(staging: DataFrame) -> DataFrame:
     """(`employee_id`, `column_name`, `rule`) for each staged value the star schema would refuse."""
     return staging.where(~rules.is_fit()).select(

@@ -21,7 +21,10 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """The typed staging rows of lines that are known to be sound, without the headers."""
     fields = lines.where(_IS_RECORD).select(csv_line.text_fields("line_text").alias("fields"))
     return fields.selectExpr(
-        *(f"CAST(fields[{i}] AS {field.type}) AS {field.name}" for i, field in enumerate(STAGING.fields))
+        *(
+            f"CAST(fields[{i}] AS {field.type}) AS {field.name}"
+            for i, field in enumerate(STAGING.fields)
+        )
     )
 
 
@@ -68,7 +71,10 @@ def refused_files(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", F.expr("ifnull(fault, 'repeated_key') AS reason"))
         .agg(F.expr("sum(nvl2(fault, count, count - 1)) AS lines"))
         .groupBy("file_name")
-        .agg(F.expr("max_by(reason, (lines, reason)) AS reason"), F.expr("sum(lines) AS faulty_lines"))
+        .agg(
+            F.expr("max_by(reason, (lines, reason)) AS reason"),
+            F.expr("sum(lines) AS faulty_lines"),
+        )
     )
     sound = lookup(entries, faulty.select("file_name"), "file_name", "left_anti")
     return faulty.unionByName(_files_sharing_keys(sound))

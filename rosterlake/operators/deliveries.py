@@ -24,7 +24,7 @@ LOADED_COLUMNS = (
 
 
 def distinct_records(extracts: DataFrame) -> DataFrame:
-    """Each record once. Deliveries of one `record_id` are equal, and collapse before the shuffle."""
+    """Each record once. Copies of a `record_id` are equal, and collapse before the shuffle."""
     return extracts.select(*LOADED_COLUMNS).distinct()
 
 

@@ -81,7 +81,9 @@ def employee_changes(
         arrivals.alias("new")
         .join(employees.alias("old"), F.expr("new.employee_id = old.employee_id"), "left")
         .where(f"({new_profile}) OR ({new_hiring})")
-        .selectExpr(*(f"if({new}, new.{name}, old.{name}) AS {name}" for name, new in taken_if.items()))
+        .selectExpr(
+            *(f"if({new}, new.{name}, old.{name}) AS {name}" for name, new in taken_if.items())
+        )
     )
 
 
@@ -91,31 +93,40 @@ def backfill_hire_dates(employees: DataFrame, staging: DataFrame, as_of: date) -
     Only the rows without a date are joined; the others pass through unshuffled.
     """
     estimates = staging.select(
-        F.expr("EmployeeNumber AS employee_id"), estimated_hire_date(F.lit(as_of)).alias("hire_date")
+        F.expr("EmployeeNumber AS employee_id"),
+        estimated_hire_date(F.lit(as_of)).alias("hire_date"),
     )
     undated = employees.where("hire_date IS NULL").drop("hire_date")
-    return employees.where("hire_date IS NOT NULL").unionByName(undated.join(estimates, "employee_id", "left"))
+    estimated = undated.join(estimates, "employee_id", "left")
+    return employees.where("hire_date IS NOT NULL").unionByName(estimated)
 
 
 def drift(staging: DataFrame, employees: DataFrame) -> DataFrame:
     """The employees on whom staging and the dimension disagree, with both sides' profiles."""
-    staged = staging.selectExpr(*_AS_EMPLOYEE).select("employee_id", F.struct(*PROFILE).alias("staged"))
-    stored = employees.select("employee_id", F.struct(*PROFILE).alias("stored"))
-    status = "CASE WHEN stored IS NULL THEN 'new' WHEN staged IS NULL THEN 'absent' ELSE 'changed' END"
+    profile = F.struct(*PROFILE)
+    staged = staging.selectExpr(*_AS_EMPLOYEE).select("employee_id", profile.alias("staged"))
+    stored = employees.select("employee_id", profile.alias("stored"))
+    status = "if(stored IS NULL, 'new', if(staged IS NULL, 'absent', 'changed'))"
     return (
         stored.join(staged, "employee_id", "full")
         .where("NOT (stored <=> staged)")
         .selectExpr(
             "employee_id",
             f"{status} AS status",
-            *(f"{side}.{name} AS {side}_{name}" for name in PROFILE for side in ("stored", "staged")),
+            *(
+                f"{side}.{name} AS {side}_{name}"
+                for name in PROFILE
+                for side in ("stored", "staged")
+            ),
         )
     )
 
 
 def missing_days(calendar: DataFrame, years: DataFrame) -> DataFrame:
     """Calendar rows for the days of the distinct `years` that are not stored. Sunday is day 0."""
-    days = years.selectExpr("explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS date_key")
+    days = years.selectExpr(
+        "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS date_key"
+    )
     return days.join(calendar, "date_key", "left_anti").selectExpr(
         "date_key",
         "year(date_key) AS year",

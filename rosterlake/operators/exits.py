@@ -52,7 +52,7 @@ def exit_counts_by(employees: DataFrame, events: DataFrame, *keys: str) -> DataF
 
 
 def _years_to_first_exit(employees: DataFrame, events: DataFrame, as_of: date) -> DataFrame:
-    """Per employee, `hire_year` and the calendar years from it to their next exit, if any.
+    """Per employee, `hire_year` and `exit_after` how many calendar years; null without an exit.
 
     Employees without a hire date belong to the cohort of the report year.
     """
@@ -61,9 +61,11 @@ def _years_to_first_exit(employees: DataFrame, events: DataFrame, as_of: date) -
         .groupBy("employee_id")
         .agg(F.expr("collect_set(year(event_date)) AS exit_years"))
     )
-    cohorts = employees.selectExpr("employee_id", f"ifnull(year(hire_date), {as_of.year}) AS hire_year")
+    cohorts = employees.selectExpr(
+        "employee_id", f"ifnull(year(hire_date), {as_of.year}) AS hire_year"
+    )
     return cohorts.join(exits, "employee_id", "left").selectExpr(
-        "hire_year", "array_min(filter(exit_years, y -> y >= hire_year)) - hire_year AS years_after"
+        "hire_year", "array_min(filter(exit_years, y -> y >= hire_year)) - hire_year AS exit_after"
     )
 
 
@@ -72,7 +74,10 @@ def first_year_retention(employees: DataFrame, events: DataFrame, as_of: date) -
     cohorts = (
         _years_to_first_exit(employees, events, as_of)
         .groupBy("hire_year")
-        .agg(F.expr("count(*) AS total_hired"), F.expr("count_if(years_after = 0) AS exited_in_hire_year"))
+        .agg(
+            F.expr("count(*) AS total_hired"),
+            F.expr("count_if(exit_after = 0) AS exited_in_hire_year"),
+        )
     )
     rate = rounded_percent("total_hired - exited_in_hire_year", "total_hired")
     return cohorts.withColumn("retention_rate_percent", rate)
@@ -83,11 +88,11 @@ def retention_curve(employees: DataFrame, events: DataFrame, as_of: date) -> Dat
 
     Only counts per pair of hire and exit year are spread over the years, never employees.
     """
-    outcomes = _years_to_first_exit(employees, events, as_of).groupBy("hire_year", "years_after").count()
+    first_exits = _years_to_first_exit(employees, events, as_of)
+    outcomes = first_exits.groupBy("hire_year", "exit_after").count()
     observed_years = F.expr(f"sequence(0, greatest({as_of.year} - hire_year, 0))")
     return (
-        outcomes.withColumnRenamed("years_after", "exit_after")
-        .withColumn("years_after", F.explode(observed_years))
+        outcomes.withColumn("years_after", F.explode(observed_years))
         .groupBy("hire_year", "years_after")
         .agg(
             F.expr("sum(count) AS total_hired"),

@@ -40,7 +40,9 @@ def quarterly_figures(
             F.expr("count(is_exit) > 0 AS on_record"),
             F.expr("min(date_key) FILTER (WHERE is_exit) AS first_exit"),
         )
-        .withColumn("newly_left", F.expr("first_exit = min(first_exit) OVER (PARTITION BY employee_id)"))
+        .withColumn(
+            "newly_left", F.expr("first_exit = min(first_exit) OVER (PARTITION BY employee_id)")
+        )
     )
     return (
         per_employee.join(employees, "employee_id")
@@ -71,7 +73,8 @@ def estimate_rated_employees(sketches: DataFrame) -> DataFrame:
 
     The overall rows merge the monthly sketches, so they need no second pass over the facts.
     """
-    return sketches.groupingSets([["department", "month"], ["department"]], "department", "month").agg(
+    monthly_and_overall = [["department", "month"], ["department"]]
+    return sketches.groupingSets(monthly_and_overall, "department", "month").agg(
         F.expr("sum(score_rows) AS score_rows"),
         F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_employees"),
     )

@@ -49,7 +49,9 @@ def with_previous_score(scores: DataFrame) -> DataFrame:
     return (
         _lag_within(rows, ["employee_id", *_BLOCKS, "run"])
         .where("perf_id IS NOT NULL")
-        .selectExpr(*scores.columns, "nvl2(run, performance_score, previous_score) AS previous_score")
+        .selectExpr(
+            *scores.columns, "nvl2(run, performance_score, previous_score) AS previous_score"
+        )
     )
 
 
@@ -74,7 +76,8 @@ def _seeds(rows: DataFrame, blocks: Sequence[str], position: str) -> DataFrame:
     )
     if outer:
         last_scores = _union(last_scores, _seeds(last_scores, outer, inner))
-    before = F.lag("performance_score").over(Window.partitionBy("employee_id", *outer).orderBy(inner))
+    in_order = Window.partitionBy("employee_id", *outer).orderBy(inner)
+    before = F.lag("performance_score").over(in_order)
     return last_scores.withColumn("performance_score", before).where(f"{inner} IS NOT NULL")
 
 

@@ -56,7 +56,8 @@ def with_rank_in_role(scores: DataFrame) -> DataFrame:
     """
     scores = checkpointed(scores)
     standing = F.expr("struct(role, performance_score) AS standing")
-    at_or_above = F.sum("count").over(Window.partitionBy("role").orderBy(F.desc("performance_score")))
+    best_first = Window.partitionBy("role").orderBy(F.desc("performance_score"))
+    at_or_above = F.sum("count").over(best_first)
     ranks = (
         scores.groupBy("role", "performance_score")
         .count()

@@ -99,12 +99,15 @@ def correlations_with_leaving(
     arithmetic is done per distinct value and not per employee.
     """
     histogram = (
-        staging.selectExpr(f"posexplode(array({', '.join(attributes)})) AS (place, value)", "Attrition")
+        staging.selectExpr(
+            f"posexplode(array({', '.join(attributes)})) AS (place, value)", "Attrition"
+        )
         .groupBy("place", "value")
         .agg(F.expr("count(*) AS employees"), F.expr(f"count_if({IS_LEAVER}) AS leavers"))
     )
     # These rows keep every attribute listed even if staging is empty.
-    blanks = staging.sparkSession.range(0, len(attributes), 1, 1).selectExpr("int(id)", "NULL", "0", "0")
+    places = staging.sparkSession.range(len(attributes), numPartitions=1)
+    blanks = places.selectExpr("int(id) AS place", "NULL", "0 AS employees", "0 AS leavers")
     return (
         histogram.union(blanks)
         .groupBy(F.expr(f"elt(place + 1, {', '.join(map(repr, attributes))}) AS attribute"))

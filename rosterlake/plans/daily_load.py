@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake import DEFAULT_AS_OF
-from rosterlake.functions.rules import FITNESS_CHECKS, breach_summary, is_fit
+from rosterlake.functions.rules import is_fit
 from rosterlake.operators import audits, dimensions, facts
 from rosterlake.plans import steps
 from rosterlake.plans.ingest import stage_csv
@@ -75,7 +75,7 @@ def load_staging(warehouse: Warehouse, as_of: date, staging: DataFrame | None =
 def _apply_staging(load: Transaction, as_of: date) -> None:
     staging = load.read(STAGING)
     records = steps.fit_records(staging, as_of)
-    unfit = facts.dated(staging.where(~is_fit()), as_of).withColumn("reason", breach_summary(FITNESS_CHECKS))
+    unfit = facts.dated(audits.unfit_rows(staging), as_of)
     writes = {
         DIM_EMPLOYEE: partial(_merge_employees, load, staging, as_of),
         DIM_TIME: partial(steps.extend_calendar_over, load, as_of.year),
@@ -130,7 +130,10 @@ def build_warehouse_from_csv(
     dated_scores = scores.join(F.broadcast(calendar), "date_key")
     return (
         employees.select("employee_id", "gender", "department", "role", "hire_date")
-        .join(dated_scores.select("employee_id", "date_key", "day_of_week", "performance_score"), "employee_id")
+        .join(
+            dated_scores.select("employee_id", "date_key", "day_of_week", "performance_score"),
+            "employee_id",
+        )
         .join(events.select("employee_id", "event_date", "event_type"), "employee_id")
     )
 

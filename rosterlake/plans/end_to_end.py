@@ -17,7 +17,9 @@ from rosterlake.sources.warehouse import Source, Warehouse, read_table
 HEADLINE_REPORT = "q07_attrition_by_dept_gender"
 
 
-def csv_folder_to_reports(spark: SparkSession, csv_folder: str, output: str, as_of: date) -> ReportPack:
+def csv_folder_to_reports(
+    spark: SparkSession, csv_folder: str, output: str, as_of: date
+) -> ReportPack:
     """Load the CSV files of `as_of` into `<output>/warehouse` and publish to `<output>/reports`."""
     return csv_lines_to_reports(read_csv_lines(spark, csv_folder), output, as_of)
 

@@ -1,4 +1,4 @@
-"""Housekeeping: rewriting tables into the warehouse's layout, and finding folders nobody reads."""
+"""Housekeeping: rewriting whole tables into the warehouse's layout."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.schema import WAREHOUSE_TABLES, Table
 from rosterlake.session import run_concurrently
-from rosterlake.sources.files import Folder
 from rosterlake.sources.warehouse import Source, Transaction, Warehouse, read_tables
 
 
@@ -29,23 +28,6 @@ def _rewrite_table(work: Transaction, table: Table) -> None:
     work.replace(table, work.read(table.with_lineage()).hint("rebalance", *by_date))
 
 
-def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The folders of superseded versions and of stopped loads, for a retention policy to act on.
-
-    Folders that a running load may still commit are not listed. Readers of an older version and
-    branches of this warehouse may still need those that are.
-    """
-    current = warehouse.snapshot()
-    used = {folder for kind in (current.parts, current.patches) for table in kind.values() for folder in table}
-    root = Folder(warehouse.spark, warehouse.root)
-    return [
-        folder
-        for table in current.parts
-        for name in root.list(table)
-        if name < f"write={current.version + 1:010d}" and (folder := f"{root.path}/{table}/{name}") not in used
-    ]
-
-
 def table_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """(`table_name`, `row_count`) of the five warehouse tables."""
     sizes = [
@@ -56,7 +38,7 @@ def table_sizes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def write_star_schema(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Copy the five tables of `source` into a warehouse of its own, and return their stored sizes."""
+    """Copy the five tables of `source` into a new warehouse, and return their stored sizes."""
     warehouse = Warehouse.branch(spark, source, target)
     rewrite(warehouse)
     return table_sizes(spark, warehouse.snapshot())

@@ -69,7 +69,9 @@ def _load_ranges(extracts: DataFrame, count: int) -> list[Column]:
     [(cuts, last)] = loads.agg(F.percentile_approx("load_id", shares), F.max("load_id")).collect()
     ends = [*sorted({cut for cut in cuts if cut < last}), last]
     load_id = F.col("load_id")
-    return [load_id <= ends[0], *(load_id.between(low + 1, high) for low, high in zip(ends, ends[1:]))]
+    return [
+        load_id <= ends[0], *(load_id.between(low + 1, high) for low, high in zip(ends, ends[1:]))
+    ]
 
 
 def _apply_loads(load: Transaction, extracts: DataFrame) -> None:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from rosterlake import DEFAULT_AS_OF
 from rosterlake.operators import exits, scores, segments
-from rosterlake.reports.catalog import Report, standard_reports
+from rosterlake.reports.catalog import Report, further_reports, standard_reports
 from rosterlake.schema import PERFORMANCE_FACT, RETENTION_FACT, STAGING
-from rosterlake.session import fresh_folder, run_concurrently
+from rosterlake.session import fresh_folder, overridden, run_concurrently
 from rosterlake.sources.warehouse import (
     Snapshot,
     Source,
@@ -38,17 +38,19 @@ class ReportPack:
         self._store = Warehouse(spark, f"{output}/{as_of}")
 
     def publish(self, source: Source, names: Collection[str] | None = None) -> None:
-        """Run all reports, or those named, over one version of `source` and publish the results."""
+        """Publish the standard reports, or those named, all from one version of `source`."""
         reports = standard_reports(self._as_of)
-        if unknown := set(names or ()) - set(reports):
-            raise LookupError(f"there is no report {', '.join(sorted(unknown))}")
+        if names:
+            known = reports | further_reports(self._as_of)
+            if unknown := sorted(set(names) - set(known)):
+                raise LookupError(f"there is no report {unknown}; choose from {list(known)}")
+            reports = {name: known[name] for name in names}
+
         snapshot = snapshot_of(self._spark, source)
         sharing = nullcontext() if names else _shared_aggregates(self._spark, snapshot)
         with sharing, self._store.transaction() as edition:
-            run_concurrently(
-                self._spark,
-                [partial(_write, edition, name, reports[name], snapshot) for name in names or reports],
-            )
+            writes = [partial(_write, edition, snapshot, *named) for named in reports.items()]
+            run_concurrently(self._spark, writes)
 
     def folders(self) -> dict[str, str]:
         """The Parquet folder of each published report."""
@@ -66,7 +68,7 @@ class ReportPack:
         return stored.union(listed).groupBy("report").agg(F.expr("sum(rows) AS row_count"))
 
 
-def _write(edition: Transaction, name: str, report: Report, snapshot: Snapshot) -> None:
+def _write(edition: Transaction, snapshot: Snapshot, name: str, report: Report) -> None:
     result = report(edition.spark, snapshot)
     edition.replace(table_like(name, result), result)
 
@@ -79,10 +81,14 @@ def _shared_aggregates(spark: SparkSession, snapshot: Snapshot) -> Iterator[None
     thirteen scans of staging.
     """
     shared = [
-        scores.score_totals(snapshot.read(spark, PERFORMANCE_FACT)).persist(),
-        exits.monthly_exits(snapshot.read(spark, RETENTION_FACT)).persist(),
-        segments.department_measures(snapshot.read(spark, STAGING)).persist(),
+        scores.score_totals(snapshot.read(spark, PERFORMANCE_FACT)),
+        exits.monthly_exits(snapshot.read(spark, RETENTION_FACT)),
+        segments.department_measures(snapshot.read(spark, STAGING)),
     ]
+    # Without this, a few cached rows would stay spread over all the shuffle partitions.
+    with overridden(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        for aggregate in shared:
+            aggregate.persist()
     try:
         yield
     finally:

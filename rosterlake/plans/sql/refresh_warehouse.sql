@@ -24,9 +24,11 @@ select
     gender,
     department,
     role,
-    coalesce(hire_date, (select estimate from staged where EmployeeNumber = employee_id)) as hire_date,
+    coalesce(hire_date, (select estimate from staged where EmployeeNumber = employee_id))
+        as hire_date,
     (select count() from scores where id = employee_id) as score_rows,
-    (select coalesce(sum(performance_score), 0)::bigint from scores where id = employee_id) as score_sum,
+    (select coalesce(sum(performance_score), 0)::bigint from scores where id = employee_id)
+        as score_sum,
     (select count() from events where id = employee_id and event_type = 'hire') as hire_events,
     (select count() from events where id = employee_id and event_type = 'exit') as exit_events
 from employees

@@ -50,10 +50,13 @@ def _highest(rows: DataFrame, key: str, at_least: int = 0) -> int:
     return highest
 
 
-def extend_calendar(load: Transaction, records: DataFrame) -> DataFrame:
-    """Add the missing days of every year that has an `extract_date`, and return them."""
-    years = records.selectExpr("year(extract_date) AS year").distinct()
-    return load.append(DIM_TIME, dimensions.missing_days(load.read(DIM_TIME), years))
+def extend_calendar(load: Transaction, records: DataFrame) -> None:
+    """Add the missing days of every year that has an `extract_date`.
+
+    The small table is rewritten, so that a long series of batches leaves it in one folder.
+    """
+    calendar, years = load.read(DIM_TIME), records.selectExpr("year(extract_date) AS year")
+    load.replace(DIM_TIME, calendar.union(dimensions.missing_days(calendar, years.distinct())))
 
 
 def extend_calendar_over(load: Transaction, year: int) -> DataFrame:

@@ -67,7 +67,8 @@ def attrition_risk_scores(
     An employee who is no longer in staging is scored on the rating alone.
     """
     facts, employees, staging = read_tables(spark, source, PERFORMANCE_FACT, DIM_EMPLOYEE, STAGING)
-    factors = employees.select("employee_id").join(staging.selectExpr(*_RISK_FACTORS), "employee_id", "left")
+    staged = staging.selectExpr(*_RISK_FACTORS)
+    factors = employees.select("employee_id").join(staged, "employee_id", "left")
     rated = lookup(scores.scored_on(facts, as_of), checkpointed(factors), "employee_id")
     return rated.select("employee_id", weights.score().alias("churn_risk_score"))
 

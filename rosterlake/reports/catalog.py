@@ -1,4 +1,4 @@
-"""The standard pack: fifty reports, under the names by which they are published."""
+"""The reports that can be published, under the names that they are published by."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.models import attrition_forecast, engagement_profiles, pay_equity, risk_weights
 from rosterlake.reports import (
     attrition,
     compensation,
@@ -15,6 +16,7 @@ from rosterlake.reports import (
     departments,
     engagement,
     performance,
+    quality,
 )
 from rosterlake.sources.warehouse import Source
 
@@ -22,7 +24,7 @@ Report = Callable[[SparkSession, Source], DataFrame]
 
 
 def standard_reports(as_of: date) -> dict[str, Report]:
-    """The reports of the pack in their order, those that need a date bound to `as_of`."""
+    """The fifty reports of the standard pack, those that need a date bound to `as_of`."""
     return {
         "q01_rolling_12m_attrition": attrition.rolling_year_attrition,
         "q02_performance_rank_in_role": partial(performance.performance_rank_in_role, as_of=as_of),
@@ -75,3 +77,25 @@ def standard_reports(as_of: date) -> dict[str, Report]:
         "q49_distance_attrition_corr": attrition.commute_attrition_correlation,
         "q50_rolling_3m_avg_exits": attrition.smoothed_monthly_exits,
     }
+
+
+def further_reports(as_of: date) -> dict[str, Report]:
+    """The wider analyses and the models, which are published only when asked for by name."""
+    return {
+        "department_scorecard": departments.department_scorecard,
+        "quarterly_department_trend": departments.quarterly_department_trend,
+        "rated_employee_estimates": departments.rated_employee_estimates,
+        "attrition_by_all_segments": attrition.attrition_by_all_segments,
+        "attribute_attrition_correlations": attrition.attribute_attrition_correlations,
+        "retention_watchlist": partial(attrition.retention_watchlist, as_of=as_of),
+        "cohort_retention_curve": partial(attrition.cohort_retention_curve, as_of=as_of),
+        "pay_bands": compensation.pay_bands,
+        "rule_violations": quality.rule_violations,
+        "unfit_staging_values": quality.unfit_staging_values,
+        "dimension_drift": quality.dimension_drift,
+        "fit_risk_weights": risk_weights.fit_risk_weights,
+        "adjusted_pay_equity": pay_equity.adjusted_pay_equity,
+        "predict_attrition": attrition_forecast.predict_attrition,
+        "attrition_model_quality": attrition_forecast.attrition_model_quality,
+        "engagement_segments": engagement_profiles.engagement_segments,
+    }

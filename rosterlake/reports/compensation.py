@@ -40,7 +40,9 @@ def hourly_rate_by_marital_status(spark: SparkSession, source: Source) -> DataFr
 def salary_hike_by_education_field(spark: SparkSession, source: Source) -> DataFrame:
     """The mean last raise, in percent, per field of study."""
     staging = read_table(spark, source, STAGING)
-    return segments.ranked_means(staging, ["EducationField"], "PercentSalaryHike", "avg_salary_hike")
+    return segments.ranked_means(
+        staging, ["EducationField"], "PercentSalaryHike", "avg_salary_hike"
+    )
 
 
 def stock_level_distribution(spark: SparkSession, source: Source) -> DataFrame:

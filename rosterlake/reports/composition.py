@@ -17,12 +17,17 @@ from rosterlake.sources.warehouse import Source, read_table
 def longest_serving(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """The employees with the most years at the company. Unknown tenure comes first."""
     employees = read_table(spark, source, STAGING).selectExpr(
-        "EmployeeNumber AS employee_id", "Department AS department", "JobRole AS role", "YearsAtCompany"
+        "EmployeeNumber AS employee_id",
+        "Department AS department",
+        "JobRole AS role",
+        "YearsAtCompany",
     )
     return employees.orderBy(F.desc_nulls_first("YearsAtCompany"), "employee_id").limit(top)
 
 
-def monthly_new_hires(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def monthly_new_hires(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Hires per month, estimated from whole years of tenure, so always in the month of `as_of`."""
     month = F.trunc(estimated_hire_date(F.lit(as_of)), "month")
     # Each tenure stands for one month, so dates need only be worked out for the counted groups.
@@ -52,4 +57,6 @@ def headcount_by_department_and_level(spark: SparkSession, source: Source) -> Da
 def headcount_by_gender_and_role(spark: SparkSession, source: Source) -> DataFrame:
     """Employees per gender and role, each gender's most common roles first."""
     counts = segments.headcount_by(read_table(spark, source, STAGING), "Gender", "JobRole")
-    return counts.orderBy(F.asc_nulls_last("Gender"), F.desc("employee_count"), F.asc_nulls_last("JobRole"))
+    return counts.orderBy(
+        F.asc_nulls_last("Gender"), F.desc("employee_count"), F.asc_nulls_last("JobRole")
+    )

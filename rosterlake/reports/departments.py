@@ -26,7 +26,9 @@ def rated_employee_estimates(spark: SparkSession, source: Source) -> DataFrame:
     return periods.estimate_rated_employees(periods.monthly_rating_sketches(facts, employees))
 
 
-def _ranking(spark: SparkSession, source: Source, measure: str, label: str = "Department") -> DataFrame:
+def _ranking(
+    spark: SparkSession, source: Source, measure: str, label: str = "Department"
+) -> DataFrame:
     return segments.departments_by(read_table(spark, source, STAGING), measure).toDF(label, measure)
 
 

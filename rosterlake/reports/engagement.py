@@ -23,10 +23,14 @@ def environment_satisfaction_distribution(spark: SparkSession, source: Source) -
 def commute_by_overtime(spark: SparkSession, source: Source) -> DataFrame:
     """The mean commute of those who work overtime and those who don't."""
     staging = read_table(spark, source, STAGING)
-    return segments.ranked_means(staging, ["OverTime"], "DistanceFromHome", "avg_distance_from_home")
+    return segments.ranked_means(
+        staging, ["OverTime"], "DistanceFromHome", "avg_distance_from_home"
+    )
 
 
 def training_by_attrition(spark: SparkSession, source: Source) -> DataFrame:
     """The mean number of courses taken last year per value of the attrition flag."""
     staging = read_table(spark, source, STAGING)
-    return segments.ranked_means(staging, ["Attrition"], "TrainingTimesLastYear", "avg_training_times")
+    return segments.ranked_means(
+        staging, ["Attrition"], "TrainingTimesLastYear", "avg_training_times"
+    )

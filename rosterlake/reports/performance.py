@@ -19,9 +19,11 @@ from rosterlake.sources.warehouse import Source, read_table, read_tables
 def performance_rank_in_role(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Each score of `as_of` with its rank in the employee's role. Ties share a rank and leave gaps."""
+    """Each score of `as_of` with its rank in the role. Ties share a rank and leave gaps."""
     facts, employees = read_tables(spark, source, PERFORMANCE_FACT, DIM_EMPLOYEE)
-    rated = lookup(scores.scored_on(facts, as_of), employees.select("employee_id", "role"), "employee_id")
+    rated = lookup(
+        scores.scored_on(facts, as_of), employees.select("employee_id", "role"), "employee_id"
+    )
     return scores.with_rank_in_role(rated.select("employee_id", "role", "performance_score"))
 
 

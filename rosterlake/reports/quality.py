@@ -84,7 +84,7 @@ def bad_csv_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def refused_csv_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Each CSV file that an ingest would refuse, with its main fault and its faulty lines counted."""
+    """Each CSV file that an ingest would refuse, with its main fault and how many lines are bad."""
     return csv_extracts.refused_files(read_table(spark, source, CSV_LINES))
 
 

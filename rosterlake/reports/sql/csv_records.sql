@@ -24,7 +24,8 @@ judged as (
                     or if(i = 10, try_cast(cell as bigint), try_cast(cell as int)) is null
                 for cell, i in cells if cell is not null and limits[i] is null
             ]) then 'integer'
-            when list_bool_or([length(rtrim(cell, ' ')) > limits[i] for cell, i in cells]) then 'length'
+            when list_bool_or([length(rtrim(cell, ' ')) > limits[i] for cell, i in cells])
+                then 'length'
             when cells[10] is null then 'null_key'
         end as fault
     from unquoted
@@ -37,6 +38,7 @@ select
     employee_id,
     case
         when fault is not null then fault
-        when line_no > min(line_no) over (partition by file_name, employee_id, fault) then 'repeated_key'
+        when line_no > min(line_no) over (partition by file_name, employee_id, fault)
+            then 'repeated_key'
     end as reason
 from judged

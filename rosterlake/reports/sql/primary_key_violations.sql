@@ -1,6 +1,9 @@
 from (
     select 'staging_hr_employee', 'EmployeeNumber', count()
-    from (from staging_hr_employee qualify count(EmployeeNumber) over (partition by EmployeeNumber) <> 1)
+    from (
+        from staging_hr_employee
+        qualify count(EmployeeNumber) over (partition by EmployeeNumber) <> 1
+    )
     union all
     select 'dim_employee', 'employee_id', count()
     from (from dim_employee qualify count(employee_id) over (partition by employee_id) <> 1)

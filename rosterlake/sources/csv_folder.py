@@ -28,7 +28,9 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line_no - F.col("last_position")).alias("shift"))
+    shifts = splits.select(
+        "file_name", "split", (last_line_no - F.col("last_position")).alias("shift")
+    )
     return lines.join(broadcast_if_small(checkpointed(shifts)), ["file_name", "split"]).selectExpr(
         "file_name", "position + shift AS line_no", "line_text"
     )

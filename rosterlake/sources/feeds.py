@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.schema import Table
 from rosterlake.sources.files import Folder
 
+# A backlog is worked off in batches of this size, so that a stop never costs more than one.
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 def read_feed(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the rows of `table` from the Parquet folder or single file at `path`.
 
-    A batch takes all the files that are new, or at most `files_per_batch` of them.
+    A batch takes new files up to `BYTES_PER_BATCH`, or at most `files_per_batch` if that is given.
     """
     if Folder(spark, path).is_file():
         # Spark streams only from a folder or a glob, so name the file by a glob that matches it.
@@ -23,5 +26,5 @@ def read_feed(
         path = posixpath.join(parent, f"{{{name}}}")
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)

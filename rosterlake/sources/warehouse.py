@@ -18,15 +18,16 @@ import json
 import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.schema import Field, Table
+from rosterlake.schema import WAREHOUSE_TABLES, Field, Table
 from rosterlake.session import fresh_folder
 from rosterlake.sources.files import Folder
 
@@ -47,6 +48,14 @@ class Snapshot:
     patches: dict[str, list[str]] = field(default_factory=dict)
     highest_ids: dict[str, int] = field(default_factory=dict)
 
+    def with_folders(self, renamed: Callable[[str], str]) -> Snapshot:
+        """The same version with each folder's path passed through `renamed`."""
+        parts, patches = (
+            {table: list(map(renamed, folders)) for table, folders in listing.items()}
+            for listing in (self.parts, self.patches)
+        )
+        return replace(self, parts=parts, patches=patches)
+
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The rows of `table` with its declared schema."""
         if table.name not in self.parts:
@@ -55,9 +64,9 @@ class Snapshot:
         if not self.patches.get(table.name):
             return rows
         patches = _scan(spark, table, self.patches[table.name])
-        newest = patches.groupBy(table.key).agg(F.max_by(F.struct(table.columns), "write").alias("row"))
+        newest = F.max_by(F.struct(table.columns), "write").alias("row")
         unchanged = rows.join(patches.select(table.key), table.key, "left_anti")
-        return newest.select("row.*").unionByName(unchanged)
+        return patches.groupBy(table.key).agg(newest).select("row.*").unionByName(unchanged)
 
 
 # What reports read: the path of a warehouse or of a plain folder of tables, or a fixed version.
@@ -79,11 +88,22 @@ def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[Dat
     return [snapshot.read(spark, table) for table in tables]
 
 
+def register_views(spark: SparkSession, source: Source) -> None:
+    """Make one version of the five tables available to `spark.sql` under their names."""
+    snapshot = snapshot_of(spark, source)
+    for table in WAREHOUSE_TABLES:
+        snapshot.read(spark, table).createOrReplaceTempView(table.name)
+
+
 def table_like(name: str, rows: DataFrame) -> Table:
     """A table without rules that can store `rows`."""
     return Table(name, tuple(Field(column, type_) for column, type_ in rows.dtypes))
 
 
+def _write_prefix(version: int) -> str:
+    return f"write={version:010d}"
+
+
 def _scan(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
     """The rows in `folders`, with a `write` column that rises from one commit to the next."""
     schema = f"{table.ddl}, write string"
@@ -113,7 +133,7 @@ class Warehouse:
         start = snapshot_of(spark, source)
         warehouse = cls(spark, root)
         warehouse.require_empty()
-        warehouse._commit(start)
+        warehouse.commit(start)
         return warehouse
 
     def require_empty(self) -> None:
@@ -123,10 +143,12 @@ class Warehouse:
     def snapshot(self) -> Snapshot:
         """The newest committed version."""
         commits = [name for name in self._folder.list(_COMMITS) if name.endswith(".json")]
-        if commits:
-            return Snapshot(**json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}")))
-        plain = [name for name in self._folder.list() if name.endswith(".parquet")]
-        return Snapshot(parts={name.removesuffix(".parquet"): [f"{self.root}/{name}"] for name in plain})
+        if not commits:
+            plain = [name for name in self._folder.list() if name.endswith(".parquet")]
+            stored = Snapshot(parts={name.removesuffix(".parquet"): [name] for name in plain})
+        else:
+            stored = Snapshot(**json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}")))
+        return stored.with_folders(lambda path: path if ":/" in path else f"{self.root}/{path}")
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(self.spark, table)
@@ -144,7 +166,7 @@ class Warehouse:
             transaction.state.parts.setdefault(table.name, [])
         yield transaction
         if transaction.state != before:
-            self._commit(transaction.state)
+            self.commit(transaction.state)
 
     def create(self, tables: Iterable[Table]) -> None:
         """Commit those of `tables` that do not exist yet as empty tables."""
@@ -153,16 +175,34 @@ class Warehouse:
 
     def write_folder(self, table: Table, rows: DataFrame, version: int) -> str:
         """Write `rows` to a new folder, which counts only once a commit lists it."""
-        folder = f"{self.root}/{table.name}/write={version:010d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/{table.name}/{_write_prefix(version)}-{uuid.uuid4().hex[:12]}"
         fields = [*table.fields, *(extra for extra in table.lineage if extra.name in rows.columns)]
         typed = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in fields))
         typed.write.parquet(folder, partitionBy=table.partition_by)
         return folder
 
-    def _commit(self, state: Snapshot) -> None:
-        version = state.version + 1
-        text = json.dumps({**asdict(state), "version": version}, indent=1, sort_keys=True)
-        self._folder.create_text(f"{_COMMITS}/{version:010d}.json", text)
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded versions and stopped loads, for a retention policy to act on.
+
+        Folders that a running load may still commit are not listed. Readers of an older version
+        and branches of this warehouse may still need those that are.
+        """
+        current = self.snapshot()
+        used = set(chain(*current.parts.values(), *current.patches.values()))
+        written = [
+            f"{self.root}/{table}/{name}"
+            for table in current.parts
+            for name in self._folder.list(table)
+            if _write_prefix(0) < name < _write_prefix(current.version + 1)
+        ]
+        return [folder for folder in written if folder not in used]
+
+    def commit(self, state: Snapshot) -> None:
+        """Store `state` as the next version. Own folders are relative, so the root can be moved."""
+        stored = state.with_folders(lambda path: path.removeprefix(f"{self.root}/"))
+        stored.version += 1
+        text = json.dumps(asdict(stored), indent=1, sort_keys=True)
+        self._folder.create_text(f"{_COMMITS}/{stored.version:010d}.json", text)
 
 
 class Transaction:

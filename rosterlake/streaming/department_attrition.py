@@ -21,7 +21,9 @@ CURRENT_RECORDS = Table(
     "current_records",
     (
         Field("employee_id", "bigint"),
-        Field("record", "struct<extract_date: date, record_id: bigint, Department: string, left: int>"),
+        Field(
+            "record", "struct<extract_date: date, record_id: bigint, Department: string, left: int>"
+        ),
     ),
     key="employee_id",
 )
@@ -54,7 +56,8 @@ def _merge_records(load: Transaction, records: DataFrame) -> None:
         arrivals.join(stored, "employee_id", "left").where("before IS NULL OR record > before")
     )
     entering = changes.selectExpr("record.Department", "1", "record.left")
-    leaving = changes.where("before IS NOT NULL").selectExpr("before.Department", "-1", "-before.left")
+    superseded = changes.where("before IS NOT NULL")
+    leaving = superseded.selectExpr("before.Department", "-1", "-before.left")
     totals = (
         load.read(DEPARTMENT_ATTRITION)
         .select("Department", "total_employees", "attrition_count")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake.functions.rules import FITNESS_CHECKS, breach_summary, is_fit
-from rosterlake.operators import deliveries, dimensions, facts
+from rosterlake.functions.rules import is_fit
+from rosterlake.operators import audits, deliveries, dimensions, facts
 from rosterlake.operators.skew import broadcast_if_small
 from rosterlake.plans import steps
 from rosterlake.schema import (
@@ -47,7 +47,6 @@ def start(extracts: DataFrame, warehouse: Warehouse, every: str | None = None) -
 def _load_records(load: Transaction, extracts: DataFrame) -> None:
     records = _not_stored_yet(load, checkpointed(deliveries.distinct_records(extracts)))
     fit = records.where(is_fit())
-    unfit = records.where(~is_fit()).withColumn("reason", breach_summary(FITNESS_CHECKS))
     run_concurrently(
         load.spark,
         [
@@ -55,7 +54,7 @@ def _load_records(load: Transaction, extracts: DataFrame) -> None:
             partial(steps.extend_calendar, load, fit),
             partial(steps.append_facts, load, PERFORMANCE_FACT, facts.numbered(fit)),
             partial(steps.append_facts, load, RETENTION_FACT, facts.numbered(fit)),
-            partial(load.append, REJECTED_RECORDS, unfit),
+            partial(load.append, REJECTED_RECORDS, audits.unfit_rows(records)),
         ],
     )
 

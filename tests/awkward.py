@@ -46,7 +46,9 @@ def tables(seed: int = 1) -> dict[Table, list]:
     return {
         CSV_LINES: _csv_lines(random),
         EXTRACT_HISTORY: _deliveries(random),
-        STAGING: [{**_extract_values(random), "EmployeeNumber": number} for number in _most(random)],
+        STAGING: [
+            {**_extract_values(random), "EmployeeNumber": number} for number in _most(random)
+        ],
         DIM_EMPLOYEE: [_stored_employee(random, number) for number in _most(random)],
         DIM_TIME: [_calendar_row(day) for day in set(DAYS) - {date(2025, 6, 15)}],
         PERFORMANCE_FACT: _facts(random, [None, -1, 0, 1, 2, 3, 4, 5, 9, 2**31 - 1]),
@@ -74,13 +76,16 @@ def _extract_values(random: Random, sound: bool = False) -> dict:
     }
     values["Attrition"] = random.choice(["Yes", "Yes", "No", "No", "yes", "Yes ", "", None])
     values["OverTime"] = random.choice(["Yes", "No", None])
-    values["PerformanceRating"] = random.choice([1, 2, 3, 4, 5] * 3 + ([] if sound else [None, 0, 6]))
+    bad_ratings = [] if sound else [None, 0, 6]
+    values["PerformanceRating"] = random.choice([1, 2, 3, 4, 5] * 3 + bad_ratings)
     values["EmployeeCount"], values["StandardHours"] = None, 80
     return values
 
 
 def _stored_employee(random: Random, number: int) -> dict:
-    labels = {f.name: _label(random, f.max_length, False) for f in DIM_EMPLOYEE.fields if f.max_length}
+    labels = {
+        f.name: _label(random, f.max_length, False) for f in DIM_EMPLOYEE.fields if f.max_length
+    }
     hired = random.choice([None, None, None, date(9999, 12, 31), *DAYS])
     return {"employee_id": number, "hire_date": hired, **labels}
 
@@ -115,7 +120,13 @@ def _deliveries(random: Random) -> list[dict]:
         numbers += random.choice([[], [], [], [], [], [None], numbers[:1]])
         days, sound = random.sample(DAYS, random.choice([1, 1, 2])), random.random() < 0.85
         records += [
-            delivered(next(record_ids), load_id, random.choice(days), number, **_extract_values(random, sound))
+            delivered(
+                next(record_ids),
+                load_id,
+                random.choice(days),
+                number,
+                **_extract_values(random, sound),
+            )
             for number in numbers
         ]
     records += random.choices(records, k=60) + records[:1] * 100
@@ -127,7 +138,8 @@ def _csv_field(random: Random, value: str | int | None) -> str:
     if value is None:
         return ""
     if isinstance(value, int):
-        return random.choice(["{}", "{}", '"{}"', " {} ", "{:+}", "{:025}", '" {:+04} "']).format(value)
+        forms = ["{}", "{}", '"{}"', " {} ", "{:+}", "{:025}", '" {:+04} "']
+        return random.choice(forms).format(value)
     must_quote = value == "" or "," in value or '"' in value
     return '"' + value.replace('"', '""') + '"' if must_quote or random.random() < 0.1 else value
 

@@ -38,7 +38,9 @@ def staged(number: int | None, **values) -> dict:
 def delivered(record_id: int, load_id: int, day: date, number: int | None, **values) -> dict:
     """A record of the extract feed."""
     arrival = datetime(2025, 9, 1, tzinfo=timezone.utc)
-    origin = {"record_id": record_id, "load_id": load_id, "extract_date": day, "received_at": arrival}
+    origin = {
+        "record_id": record_id, "load_id": load_id, "extract_date": day, "received_at": arrival
+    }
     return {**origin, **staged(number, **values)}
 
 

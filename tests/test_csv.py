@@ -1,4 +1,4 @@
-"""CSV ingest against a character-by-character reader. The lines are made up and broken on purpose."""
+"""CSV ingest against a character-by-character reader, on made-up lines broken on purpose."""
 
 from __future__ import annotations
 
@@ -59,14 +59,18 @@ def read(line: str) -> tuple | str:
         row = {field: typed(text, field) for text, field in zip(fields, STAGING.fields)}
     except Fault as fault:
         return str(fault)
-    if any(f.max_length and len((value or "").rstrip(" ")) > f.max_length for f, value in row.items()):
+    if any(
+        f.max_length and len((value or "").rstrip(" ")) > f.max_length for f, value in row.items()
+    ):
         return "length"
     return "null_key" if row[STAGING.field(STAGING.key)] is None else tuple(row.values())
 
 
 def trial_lines() -> list[str]:
     random = Random(3)
-    pieces = ['"', '""', ",", " ", "\t", "\r", "\\", "+", "-", ".", "0", "7", "x", "٣", "😀", "￿", "\0"]
+    pieces = [
+        '"', '""', ",", " ", "\t", "\r", "\\", "+", "-", ".", "0", "7", "x", "٣", "😀", "￿", "\0"
+    ]
 
     def scrap() -> str:
         text = "".join(random.choices(pieces, k=random.choice([0, 1, 1, 2, 3, 5, 9, 10, 11])))
@@ -79,7 +83,10 @@ def trial_lines() -> list[str]:
 
     fields = [
         *({random.choice(["Age", "Gender", "YearsWithCurrManager"]): scrap()} for _ in range(6000)),
-        *({"Attrition": scrap(), "BusinessTravel": scrap(), "DailyRate": scrap()} for _ in range(2000)),
+        *(
+            {"Attrition": scrap(), "BusinessTravel": scrap(), "DailyRate": scrap()}
+            for _ in range(2000)
+        ),
         *({"Age": number} for number in near(2**31)),
         {"JobRole": '"' + '""' * 200_000 + '"'},
         {"JobRole": "x" + " " * 200_000},
@@ -87,7 +94,9 @@ def trial_lines() -> list[str]:
         {"Age": "0" * 4000 + "1"},
     ]
     keys = ["", '""', " ", '" 0 "', *near(2**63)]
-    return ["", *(csv_text(n, **raw) for n, raw in enumerate(fields, start=1)), *map(csv_text, keys)]
+    return [
+        "", *(csv_text(n, **raw) for n, raw in enumerate(fields, start=1)), *map(csv_text, keys)
+    ]
 
 
 def test_every_line_is_read_as_a_plain_reader_would(spark):
@@ -101,7 +110,8 @@ def test_every_line_is_read_as_a_plain_reader_would(spark):
     assert dict(rows_of(found.select("file_name", "reason"))) == faults
 
     sound = frame(spark, CSV_LINES, [line for line in as_files if line[0] not in faults])
-    assert bag_of(csv_extracts.parse_records(sound)) == Counter(e for e in expected if isinstance(e, tuple))
+    records = [outcome for outcome in expected if isinstance(outcome, tuple)]
+    assert bag_of(csv_extracts.parse_records(sound)) == Counter(records)
 
 
 def test_a_key_repeats_only_after_a_sound_line_of_the_same_file(spark):
@@ -110,7 +120,8 @@ def test_a_key_repeats_only_after_a_sound_line_of_the_same_file(spark):
         "b": [csv_text(1)],
     }
     found = csv_extracts.faulty_lines(frame(spark, CSV_LINES, csv_rows(files))).drop("line_text")
-    assert sorted(rows_of(found)) == [("a", 2, "integer"), ("a", 4, "repeated_key"), ("a", 5, "integer")]
+    expected = [("a", 2, "integer"), ("a", 4, "repeated_key"), ("a", 5, "integer")]
+    assert sorted(rows_of(found)) == expected
 
 
 def test_files_are_taken_or_refused_whole_and_refusals_are_stored(spark, tmp_path):
@@ -123,7 +134,8 @@ def test_files_are_taken_or_refused_whole_and_refusals_are_stored(spark, tmp_pat
         "f": [csv_text(5)],
         "g": [],
     }
-    source, target = write_tables(tmp_path / "in", {CSV_LINES: csv_rows(files)}), str(tmp_path / "out")
+    source = write_tables(tmp_path / "in", {CSV_LINES: csv_rows(files)})
+    target = str(tmp_path / "out")
     staging = load_staging_csv(spark, source, target)
     assert sorted(rows_of(staging.select(STAGING.key))) == [(1,), (2,), (5,)]
     assert sorted(rows_of(Warehouse(spark, target).read(REFUSED_FILES))) == [

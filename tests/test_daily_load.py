@@ -6,14 +6,7 @@ import pytest
 
 from rosterlake.plans import steps
 from rosterlake.plans.daily_load import REJECTED_ROWS, LoadRefused, load_staging
-from rosterlake.schema import (
-    DIM_EMPLOYEE,
-    DIM_TIME,
-    PERFORMANCE_FACT,
-    RETENTION_FACT,
-    STAGING,
-    STAR_SCHEMA,
-)
+from rosterlake.schema import DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING, STAR_SCHEMA
 from rosterlake.sources.warehouse import Warehouse, read_table
 from tests.helpers import TODAY, Stopped, StoppingWarehouse, bag_of, frame, rows_of, staged
 
@@ -75,11 +68,15 @@ def test_an_extract_with_a_broken_key_is_refused_whole(spark, first_load, tmp_pa
 def test_a_stop_leaves_no_table_half_written(spark, first_load, tmp_path, table):
     root = Warehouse.branch(spark, first_load.root, str(tmp_path)).root
     with pytest.raises(Stopped):
-        load_staging(StoppingWarehouse(spark, root, at=table), TODAY, frame(spark, STAGING, [staged(9)]))
+        load_staging(
+            StoppingWarehouse(spark, root, at=table), TODAY, frame(spark, STAGING, [staged(9)])
+        )
     assert Warehouse(spark, root).snapshot().parts == first_load.snapshot().parts
 
 
-@pytest.mark.parametrize("step", [steps.load_dim_employee, steps.load_dim_time, steps.backfill_hire_date])
+@pytest.mark.parametrize(
+    "step", [steps.load_dim_employee, steps.load_dim_time, steps.backfill_hire_date]
+)
 def test_dimension_steps_change_nothing_the_second_time(spark, awkward_tables, tmp_path, step):
     once = step(spark, awkward_tables, str(tmp_path / "once"))
     twice = step(spark, str(tmp_path / "once"), str(tmp_path / "twice"))
@@ -103,7 +100,11 @@ def fit_rows(spark, folder) -> list:
     ("step", "table", "measure"),
     [
         (steps.load_performance_fact, PERFORMANCE_FACT, lambda row: row.PerformanceRating),
-        (steps.load_retention_fact, RETENTION_FACT, lambda row: "exit" if row.Attrition == "Yes" else "hire"),
+        (
+            steps.load_retention_fact,
+            RETENTION_FACT,
+            lambda row: "exit" if row.Attrition == "Yes" else "hire",
+        ),
     ],
     ids=["scores", "events"],
 )

@@ -37,11 +37,23 @@ def assert_at_the_minimum(weights: dict, rows: list) -> None:
 
     known = [row for row in rows if row.DistanceFromHome is not None]
     terms = [
-        (1, below(r.PerformanceRating, 3), below(r.YearsAtCompany, 2), r.OverTime == "Yes", r.DistanceFromHome)
+        (
+            1,
+            below(r.PerformanceRating, 3),
+            below(r.YearsAtCompany, 2),
+            r.OverTime == "Yes",
+            r.DistanceFromHome,
+        )
         for r in known
     ]
-    x, y = np.array(terms, float).reshape(-1, 5), np.array([r.Attrition == "Yes" for r in known], float)
-    w = np.array([weights[term] for term in ("intercept", "low_rating", "short_tenure", "overtime", "distance")])
+    x = np.array(terms, float).reshape(-1, 5)
+    y = np.array([row.Attrition == "Yes" for row in known], float)
+    w = np.array(
+        [
+            weights[term]
+            for term in ("intercept", "low_rating", "short_tenure", "overtime", "distance")
+        ]
+    )
     chance = np.exp(-np.logaddexp(0, -x @ w))
     step = np.linalg.solve(x.T * (chance * (1 - chance)) @ x + np.eye(5), x.T @ (chance - y) + w)
     assert w - step == pytest.approx(w, rel=1e-7, abs=1e-12)
@@ -54,7 +66,10 @@ def test_risk_weights_minimize_the_penalized_loss(spark, folder):
 
 @pytest.mark.parametrize("outlier", [50, 2**31 - 1, -(2**31)])
 def test_risk_weights_converge_on_separable_data_with_an_outlier(spark, outlier):
-    rows = [staged(n, DistanceFromHome=n % 40, Attrition="Yes" if n % 40 > 30 else "No") for n in range(2000)]
+    rows = [
+        staged(n, DistanceFromHome=n % 40, Attrition="Yes" if n % 40 > 30 else "No")
+        for n in range(2000)
+    ]
     staging = frame(spark, STAGING, [*rows, staged(-1, DistanceFromHome=outlier, Attrition="Yes")])
     assert_at_the_minimum(risk_weights.fit_weights(staging), staging.collect())
 
@@ -92,20 +107,33 @@ def test_expected_pay_when_roles_barely_or_never_share_a_level(spark):
     posts = [(f"role {level}", level) for level in range(6) for _ in range(200)]
     posts += [("role 0", 1), ("role 1", 2), ("role 3", 4), (None, None)]
     rows = [
-        staged(n, JobRole=role, JobLevel=level, Department=str(n % 97), MonthlyIncome=random.randrange(9000))
+        staged(
+            n,
+            JobRole=role,
+            JobLevel=level,
+            Department=str(n % 97),
+            MonthlyIncome=random.randrange(9000),
+        )
         for n, (role, level) in enumerate(posts)
     ]
     staging = frame(spark, STAGING, rows)
-    assert_least_squares(pay_equity.expected_pay_by(staging, ["Department", "Gender"]), staging.collect())
+    assert_least_squares(
+        pay_equity.expected_pay_by(staging, ["Department", "Gender"]), staging.collect()
+    )
 
 
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.67), ("sf0.1", 0.75)])
-def test_the_attrition_model_ranks_held_out_leavers_higher(spark, data_dir, caplog, scale, least_area):
+def test_the_attrition_model_ranks_held_out_leavers_higher(
+    spark, data_dir, caplog, scale, least_area
+):
     with caplog.at_level(logging.INFO, "rosterlake"):
         predictions = attrition_forecast.predict_attrition(spark, f"{data_dir}/{scale}")
     rows = predictions.collect()
     assert len(rows) == read_table(spark, f"{data_dir}/{scale}", STAGING).count()
-    assert all(0 <= row.leave_probability <= 1 and row.held_out == (row.employee_id % 5 == 0) for row in rows)
+    assert all(
+        0 <= row.leave_probability <= 1 and row.held_out == (row.employee_id % 5 == 0)
+        for row in rows
+    )
 
     chance, left = np.array([(r.leave_probability, r.is_leaver) for r in rows if r.held_out]).T
     area = (1 + np.sign(chance[left == 1][:, None] - chance[left == 0]).mean()) / 2
@@ -119,7 +147,10 @@ def test_held_out_outcomes_change_no_probability(spark, awkward_tables):
     staging = read_table(spark, awkward_tables, STAGING)
     flipped = F.expr("if(EmployeeNumber % 5 = 0, if(Attrition = 'Yes', 'No', 'Yes'), Attrition)")
     before, after = (
-        {row.employee_id: row.leave_probability for row in attrition_forecast.leave_probabilities(rows).collect()}
+        {
+            row.employee_id: row.leave_probability
+            for row in attrition_forecast.leave_probabilities(rows).collect()
+        }
         for rows in (staging, staging.withColumn("Attrition", flipped))
     )
     assert before == after
@@ -128,12 +159,15 @@ def test_held_out_outcomes_change_no_probability(spark, awkward_tables):
 
 @pytest.mark.parametrize(("numbers", "chance"), [([5, 10], 0.5), ([1, 5], 0.0)])
 def test_without_both_outcomes_to_learn_from_everyone_gets_the_same_chance(spark, numbers, chance):
-    scored = attrition_forecast.leave_probabilities(frame(spark, STAGING, [staged(n) for n in numbers]))
+    scored = attrition_forecast.leave_probabilities(
+        frame(spark, STAGING, [staged(n) for n in numbers])
+    )
     assert [row.leave_probability for row in scored.collect()] == [chance, chance]
 
 
 def test_model_quality_without_employees(spark, empty_tables):
-    assert rows_of(attrition_forecast.attrition_model_quality(spark, empty_tables)) == [(0, 0, None, None)]
+    quality = attrition_forecast.attrition_model_quality(spark, empty_tables)
+    assert rows_of(quality) == [(0, 0, None, None)]
 
 
 def points_by_segment(spark, folder) -> dict:
@@ -143,7 +177,9 @@ def points_by_segment(spark, folder) -> dict:
     assert sorted(row[0] for row in result) == sorted(points)
     for employee, complete, segment in result:
         assert complete == (None not in points[employee]) == (segment is not None)
-    return grouped((segment, points[employee]) for employee, complete, segment in result if complete)
+    return grouped(
+        (segment, points[employee]) for employee, complete, segment in result if complete
+    )
 
 
 def test_every_employee_is_in_the_segment_with_the_nearest_mean(spark, folder):
@@ -165,7 +201,8 @@ def test_four_segments_explain_much_of_the_spread(spark, sample_tables, monkeypa
 
 
 def test_segments_do_not_depend_on_the_layout_of_the_rows(spark, sample_tables, tmp_path):
-    read_table(spark, sample_tables, STAGING).repartition(7).write.parquet(f"{tmp_path}/{STAGING.name}.parquet")
+    scattered = read_table(spark, sample_tables, STAGING).repartition(7)
+    scattered.write.parquet(f"{tmp_path}/{STAGING.name}.parquet")
     segments = engagement_profiles.engagement_segments
     assert bag_of(segments(spark, str(tmp_path))) == bag_of(segments(spark, sample_tables))
 
@@ -185,19 +222,25 @@ def test_pay_bands_are_real_incomes_near_their_rank(spark, folder):
         assert count == len(incomes[key])
         assert percentiles == sorted(percentiles)
         for share, estimate in zip((0.1, 0.25, 0.5, 0.75, 0.9), percentiles):
-            ranks = [rank for rank, income in enumerate(sorted(incomes[key]), 1) if income == estimate]
+            ranks = [
+                rank for rank, income in enumerate(sorted(incomes[key]), 1) if income == estimate
+            ]
             assert any(abs(rank - share * count) <= 0.001 * count + 1 for rank in ranks)
 
 
 def test_rated_employees_are_estimated_within_five_percent(spark, folder):
-    department = {row.employee_id: row.department for row in read_table(spark, folder, DIM_EMPLOYEE).collect()}
+    department = {
+        row.employee_id: row.department for row in read_table(spark, folder, DIM_EMPLOYEE).collect()
+    }
     rated = grouped(
         ((department[fact.employee_id], month), fact.employee_id)
         for fact in read_table(spark, folder, PERFORMANCE_FACT).collect()
         if fact.employee_id in department
         for month in (fact.date_key.replace(day=1), None)
     )
-    estimates = {row[:2]: row[2:] for row in rows_of(departments.rated_employee_estimates(spark, folder))}
+    estimates = {
+        row[:2]: row[2:] for row in rows_of(departments.rated_employee_estimates(spark, folder))
+    }
     assert estimates.keys() == rated.keys()
     for key, (score_rows, employees) in estimates.items():
         assert score_rows == len(rated[key])

@@ -10,7 +10,7 @@ from rosterlake.cli import main
 from rosterlake.plans import end_to_end, report_pack
 from rosterlake.plans.daily_load import LoadRefused
 from rosterlake.plans.report_pack import ReportPack
-from rosterlake.reports.catalog import standard_reports
+from rosterlake.reports.catalog import further_reports, standard_reports
 from rosterlake.schema import CSV_LINES, DIM_EMPLOYEE, PERFORMANCE_FACT, STAGING
 from rosterlake.sources.warehouse import Warehouse, snapshot_of
 from rosterlake.streaming.monthly_exits import MONTHLY_EXITS, stream_monthly_exits
@@ -34,15 +34,26 @@ def test_every_published_report_reads_back_unchanged(spark, awkward_tables, tmp_
     pack = ReportPack(spark, str(tmp_path), TODAY)
     pack.publish(awkward_tables)
     for name, report in standard_reports(TODAY).items():
-        assert bag_of(pack.read(name)) == expected_bag(getattr(report, "func", report), awkward_tables), name
+        function = getattr(report, "func", report)
+        assert bag_of(pack.read(name)) == expected_bag(function, awkward_tables), name
 
 
-def test_reports_pick_up_the_shared_aggregates_which_are_then_released(spark, awkward_tables, capsys):
+def test_reports_pick_up_the_shared_aggregates_which_are_then_released(
+    spark, awkward_tables, capsys
+):
     snapshot, reports = snapshot_of(spark, awkward_tables), standard_reports(TODAY)
-    sharing = ["q08_top_departments", "q11_performance_by_tenure", "q16_worklife_by_dept", "q50_rolling_3m_avg_exits"]
+    sharing = [
+        "q08_top_departments",
+        "q11_performance_by_tenure",
+        "q16_worklife_by_dept",
+        "q50_rolling_3m_avg_exits",
+    ]
 
     def cached() -> list[bool]:
-        return ["InMemoryTableScan" in plan_of(reports[name](spark, snapshot), capsys) for name in sharing]
+        return [
+            "InMemoryTableScan" in plan_of(reports[name](spark, snapshot), capsys)
+            for name in sharing
+        ]
 
     with report_pack._shared_aggregates(spark, snapshot):
         assert all(cached())
@@ -52,7 +63,9 @@ def test_reports_pick_up_the_shared_aggregates_which_are_then_released(spark, aw
 def test_a_rerun_replaces_the_chosen_reports_of_its_date_only(spark, tmp_path):
     one = write_tables(tmp_path / "one", {STAGING: [staged(1)]})
     two = write_tables(tmp_path / "two", {STAGING: [staged(1), staged(2)]})
-    today, earlier = (ReportPack(spark, str(tmp_path / "out"), day) for day in (TODAY, date(2025, 7, 31)))
+    today, earlier = (
+        ReportPack(spark, str(tmp_path / "out"), day) for day in (TODAY, date(2025, 7, 31))
+    )
     earlier.publish(one, [BY_TRAVEL])
     today.publish(one, [BY_TRAVEL, "q10_monthly_new_hires"])
     today.publish(two, [BY_TRAVEL])
@@ -62,6 +75,14 @@ def test_a_rerun_replaces_the_chosen_reports_of_its_date_only(spark, tmp_path):
     assert sorted(rows_of(today.row_counts())) == [("q10_monthly_new_hires", 0), (BY_TRAVEL, 1)]
 
 
+def test_further_reports_are_published_on_request(spark, empty_tables, tmp_path):
+    pack = ReportPack(spark, str(tmp_path), TODAY)
+    pack.publish(empty_tables, list(further_reports(TODAY)))
+    counts = dict(rows_of(pack.row_counts()))
+    assert counts.keys() == further_reports(TODAY).keys()
+    assert (counts["fit_risk_weights"], counts["retention_watchlist"]) == (5, 0)
+
+
 def test_nothing_is_published_if_one_report_is_unknown_or_fails(spark, tmp_path):
     staging_only = write_tables(tmp_path / "in", {STAGING: [staged(1)]})
     pack = ReportPack(spark, str(tmp_path / "out"), TODAY)
@@ -84,7 +105,9 @@ def test_a_failed_load_stops_the_reports(spark, tmp_path, monkeypatch):
 @pytest.fixture
 def csv_folder(tmp_path):
     # The second file is made up to be faulty.
-    files = {"north.csv": [csv_text(1, Attrition="Yes"), csv_text(2)], "south.csv": [csv_text(3), ""]}
+    files = {
+        "north.csv": [csv_text(1, Attrition="Yes"), csv_text(2)], "south.csv": [csv_text(3), ""]
+    }
     folder = tmp_path / "csv"
     folder.mkdir()
     for name, lines in files.items():
@@ -113,15 +136,26 @@ def test_the_commands_of_a_daily_routine(spark, csv_folder, tmp_path, capsys):
     output_of("load-parquet", f"{extract}/{STAGING.name}.parquet", root, "--date", TODAY)
     assert "performance_fact/write=" in output_of("compact", root)
     assert "foreign_key" in output_of("audit", root)
-    assert BY_TRAVEL in output_of("publish", root, tmp_path / "reports", "--date", TODAY, "--only", BY_TRAVEL)
+    assert BY_TRAVEL in output_of(
+        "publish", root, tmp_path / "reports", "--date", TODAY, "--only", BY_TRAVEL
+    )
 
     warehouse = Warehouse(spark, str(root))
-    assert (warehouse.read(DIM_EMPLOYEE).count(), warehouse.read(PERFORMANCE_FACT).count()) == (3, 4)
+    assert warehouse.read(DIM_EMPLOYEE).count() == 3
+    assert warehouse.read(PERFORMANCE_FACT).count() == 4
 
 
 def test_the_commands_for_feeds(spark, awkward_tables, tmp_path, capsys):
     main(["replay", f"{awkward_tables}/extract_history.parquet", str(tmp_path)])
     assert "refused" in capsys.readouterr().out
-    main(["stream", f"{awkward_tables}/retention_fact.parquet", str(tmp_path), "--job", "monthly-exits"])
+    main(
+        [
+            "stream",
+            f"{awkward_tables}/retention_fact.parquet",
+            str(tmp_path),
+            "--job",
+            "monthly-exits",
+        ]
+    )
     stored = Warehouse(spark, str(tmp_path)).read(MONTHLY_EXITS)
     assert bag_of(stored) == expected_bag(stream_monthly_exits, awkward_tables)

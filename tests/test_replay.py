@@ -50,14 +50,18 @@ def contents(warehouse: Warehouse) -> dict:
 
 def assert_ids_rise_with_loads(warehouse: Warehouse) -> None:
     for table in (PERFORMANCE_FACT, RETENTION_FACT):
-        ids, loads = zip(*sorted(rows_of(warehouse.read(table.with_lineage()).select(table.key, "load_id"))))
+        ids, loads = zip(
+            *sorted(rows_of(warehouse.read(table.with_lineage()).select(table.key, "load_id")))
+        )
         assert len(set(ids)) == len(ids)
         assert list(loads) == sorted(loads)
 
 
 def test_a_replayed_warehouse_is_sound(spark, uninterrupted, awkward_tables):
-    assert bag_of(load_summary(spark, uninterrupted.root)) == expected_bag(load_summary, awkward_tables)
-    assert rule_violations(spark, uninterrupted.root, tables=STAR_SCHEMA).where("violations > 0").isEmpty()
+    summary = load_summary(spark, uninterrupted.root)
+    assert bag_of(summary) == expected_bag(load_summary, awkward_tables)
+    audit = rule_violations(spark, uninterrupted.root, tables=STAR_SCHEMA)
+    assert rows_of(audit.where("violations > 0")) == []
     assert_ids_rise_with_loads(uninterrupted)
 
 

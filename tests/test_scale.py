@@ -24,7 +24,8 @@ from tests.helpers import TODAY, bag_of, plan_of, rows_of
 
 def largest_share(rows) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
-    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -34,14 +35,18 @@ def test_no_standard_report_runs_python_or_pairs_all_rows(spark, awkward_tables,
         assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan), name
 
 
-def test_a_department_ranking_reads_two_columns_and_combines_before_the_shuffle(spark, sample_tables, capsys):
+def test_a_department_ranking_reads_two_columns_and_combines_before_the_shuffle(
+    spark, sample_tables, capsys
+):
     plan = plan_of(departments.daily_rate_by_department(spark, sample_tables), capsys)
     assert "ReadSchema: struct<DailyRate:int,Department:string>" in plan
     assert "partial_sum" in plan
 
 
 def test_the_exit_filter_reaches_the_scan(spark, sample_tables, capsys):
-    assert "EqualTo(event_type,exit)" in plan_of(attrition.rolling_year_attrition(spark, sample_tables), capsys)
+    assert "EqualTo(event_type,exit)" in plan_of(
+        attrition.rolling_year_attrition(spark, sample_tables), capsys
+    )
 
 
 def test_a_top_list_needs_no_shuffle(spark, sample_tables, capsys):
@@ -71,14 +76,19 @@ def test_only_two_scores_per_employee_and_task_are_shuffled(spark, sample_tables
 def test_the_size_check_counts_the_bytes_of_text(spark):
     with overridden(spark, {skew.BROADCAST_BYTES: 1000}):
         assert skew.fits_broadcast(spark.range(10).selectExpr("struct('x' AS label) AS key"))
-        assert not skew.fits_broadcast(spark.range(10).selectExpr("struct(repeat('x', 100) AS label) AS key"))
+        assert not skew.fits_broadcast(
+            spark.range(10).selectExpr("struct(repeat('x', 100) AS label) AS key")
+        )
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_lookup_equals_the_plain_join_also_with_more_hot_keys_than_it_splits(spark, monkeypatch, how):
+def test_a_lookup_equals_the_plain_join_also_with_more_hot_keys_than_it_splits(
+    spark, monkeypatch, how
+):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 1500 THEN id % 4 WHEN id < 2900 THEN id END AS key")
+    key = "CASE WHEN id < 1500 THEN id % 4 WHEN id < 2900 THEN id END AS key"
+    rows = spark.range(3000).selectExpr("id", key)
     table = spark.range(0, 3000, 2).selectExpr("id AS key", "id * 10 AS value")
     assert bag_of(skew.lookup(rows, table, "key", how)) == bag_of(rows.join(table, "key", how))
 
@@ -91,7 +101,8 @@ def test_a_key_with_most_of_the_rows_does_not_end_up_in_one_task(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_role_with_all_the_rows_is_ranked_by_many_tasks(spark):
-    scores = spark.range(0, 30_000, 1, 10).selectExpr("'Rep' AS role", "int(id % 3) AS performance_score")
+    rows = spark.range(30_000, numPartitions=10)
+    scores = rows.selectExpr("'Rep' AS role", "int(id % 3) AS performance_score")
     ranked = with_rank_in_role(scores)
     assert bag_of(ranked) == Counter({("Rep", 2 - n, 1 + 10_000 * n): 10_000 for n in range(3)})
     assert largest_share(ranked) < 0.15
@@ -110,8 +121,17 @@ def test_a_long_history_and_a_pile_of_copies_are_spread_and_exact(spark):
     )
     history = Window.partitionBy("employee_id").orderBy("date_key", "perf_id")
     plain = scores.withColumn("previous_score", F.lag("performance_score").over(history))
-    fingerprint = ["count(*)", "sum(hash(perf_id, employee_id, date_key, performance_score, 0, previous_score))"]
-    with overridden(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    fingerprint = [
+        "count(*)",
+        "sum(hash(perf_id, employee_id, date_key, performance_score, 0, previous_score))",
+    ]
+    with overridden(
+        spark,
+        {
+            "spark.sql.shuffle.partitions": 16,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        },
+    ):
         result = with_previous_score(scores)
         assert rows_of(result.selectExpr(*fingerprint)) == rows_of(plain.selectExpr(*fingerprint))
         assert largest_share(result) < 0.2
@@ -119,6 +139,13 @@ def test_a_long_history_and_a_pile_of_copies_are_spread_and_exact(spark):
 
 @pytest.mark.parametrize("hot_key_rows", [20, 1_000_000])
 def test_the_trend_is_sorted_by_employee_and_date(spark, awkward_tables, hot_key_rows):
-    with overridden(spark, {skew.HOT_KEY_ROWS: hot_key_rows, "spark.sql.adaptive.enabled": "false"}):
-        order = [row[:2] for row in rows_of(performance.performance_trend(spark, awkward_tables, date(2022, 1, 1)))]
+    with overridden(
+        spark, {skew.HOT_KEY_ROWS: hot_key_rows, "spark.sql.adaptive.enabled": "false"}
+    ):
+        order = [
+            row[:2]
+            for row in rows_of(
+                performance.performance_trend(spark, awkward_tables, date(2022, 1, 1))
+            )
+        ]
     assert order == sorted(order)

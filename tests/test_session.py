@@ -6,7 +6,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from rosterlake.session import SHARED_FOLDER, fresh_folder, overridden, run_concurrently, shared_folder
+from rosterlake.session import (
+    SHARED_FOLDER,
+    fresh_folder,
+    overridden,
+    run_concurrently,
+    shared_folder,
+)
 from tests.helpers import Stopped
 
 
@@ -48,7 +54,9 @@ def test_concurrent_actions_inherit_the_job_description(spark):
     context = spark.sparkContext
     context.setJobDescription("nightly")
     try:
-        seen = run_concurrently(spark, [lambda: context.getLocalProperty("spark.job.description")] * 3)
+        seen = run_concurrently(
+            spark, [lambda: context.getLocalProperty("spark.job.description")] * 3
+        )
     finally:
         context.setLocalProperty("spark.job.description", None)
     assert seen == ["nightly"] * 3

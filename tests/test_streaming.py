@@ -61,8 +61,8 @@ JOBS = {
 class StoppingAfterCommit(Warehouse):
     """Stops when a batch is stored but Spark has not noted that yet, so that it is run again."""
 
-    def _commit(self, state: Snapshot) -> None:
-        super()._commit(state)
+    def commit(self, state: Snapshot) -> None:
+        super().commit(state)
         raise Stopped
 
 
@@ -85,7 +85,9 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path
     for part in range(3):
         feed = deliver(inbox, table, rows[part::4])
 
-    for failing in (StoppingWarehouse(spark, root, at=written, occasion=2), StoppingAfterCommit(spark, root)):
+    for failing in (
+        StoppingWarehouse(spark, root, at=written, occasion=2), StoppingAfterCommit(spark, root)
+    ):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             start(read_feed(spark, feed, table, files_per_batch=1), failing).awaitTermination()
 
@@ -107,7 +109,8 @@ def test_records_are_stored_once_and_earlier_ones_win_when_they_arrive(spark, tm
     assert totals == [(10, "Female", "Sales", "Rep", date(2023, 8, 31), 2, 6, 1, 1)]
     rejected = warehouse.read(warehouse_load.REJECTED_RECORDS).select("record_id", "reason")
     assert rows_of(rejected) == [(9, "EmployeeNumber not_null")]
-    assert rule_violations(spark, warehouse.root, tables=STAR_SCHEMA).where("violations > 0").isEmpty()
+    audit = rule_violations(spark, warehouse.root, tables=STAR_SCHEMA)
+    assert rows_of(audit.where("violations > 0")) == []
 
 
 def test_a_running_stream_follows_a_transfer_and_ignores_a_late_old_record(spark, tmp_path):

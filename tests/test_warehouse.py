@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,8 @@ import pytest
 from rosterlake.plans import maintenance
 from rosterlake.schema import Field, Table
 from rosterlake.sources import warehouse as warehouse_module
-from rosterlake.sources.warehouse import Warehouse, read_table
-from tests.helpers import Stopped, frame, rows_of, write_tables
+from rosterlake.sources.warehouse import Warehouse, read_table, register_views
+from tests.helpers import Stopped, frame, rows_of, run_sql, write_tables
 
 DESKS = Table("desks", (Field("id", "bigint"), Field("floor", "string")), key="id")
 CHAIRS = Table("chairs", DESKS.fields, partition_by="floor")
@@ -81,6 +82,18 @@ def test_a_branch_neither_copies_nor_changes_its_source(spark, tmp_path):
         Warehouse.branch(spark, source, branch.root)
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
+    copy = Warehouse(spark, str(shutil.copytree(tmp_path / "with space", tmp_path / "copy")))
+    assert rows_of(copy.read(DESKS)) == rows_of(warehouse.read(DESKS))
+    assert all("/copy/" in file for file in copy.read(DESKS).inputFiles())
+
+
+def test_the_tables_can_be_queried_with_sql(spark, awkward_tables):
+    register_views(spark, awkward_tables)
+    query = "SELECT count(*) FROM performance_fact JOIN dim_time USING (date_key) WHERE quarter = 3"
+    assert rows_of(spark.sql(query)) == run_sql(query, awkward_tables)[1]
+
+
 def test_a_missing_table_is_an_error_and_a_created_one_is_empty(warehouse):
     with pytest.raises(LookupError, match="chairs"):
         warehouse.read(CHAIRS)
@@ -97,4 +110,4 @@ def test_rewriting_compacts_and_only_superseded_folders_are_listed_as_unused(spa
 
     with warehouse.transaction() as running:
         running.append(DESKS, frame(spark, DESKS, [(2, "second")]))
-        assert maintenance.unused_folders(warehouse) == before.parts["desks"] + before.patches["desks"]
+        assert warehouse.unused_folders() == before.parts["desks"] + before.patches["desks"]
