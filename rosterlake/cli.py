@@ -41,7 +41,7 @@ def _show_gaps(warehouse: Warehouse) -> None:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load a folder of CSV extracts and publish all reports."""
+    """Build a new warehouse from a folder of CSV extracts and publish all standard reports."""
     pack = end_to_end.csv_folder_to_reports(spark, args.csv_folder, args.output, args.date)
     _show(pack.row_counts())
 

@@ -9,7 +9,7 @@ score of the block before it, and the same `lag` then runs on all blocks in para
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +23,8 @@ _BLOCKS = {
     "wide_block": "shiftright(perf_id, 40)",
     "narrow_block": "shiftright(perf_id, 16)",
 }
-_COPIES_PER_RUN = 2**16
-
-_union = partial(DataFrame.unionByName, allowMissingColumns=True)
+# The most copies of one fact that stay together.
+_RUN = 2**16
 
 
 def with_previous_score(scores: DataFrame) -> DataFrame:
@@ -38,23 +37,22 @@ def with_previous_score(scores: DataFrame) -> DataFrame:
         return _lag_within(scores, ["employee_id"])
 
     ordinary = scores.join(hot, "employee_id", "left_anti")
-    distinct = (
-        scores.join(hot, "employee_id", "left_semi")
-        .groupBy(scores.columns)
-        .agg(F.expr("count(*) AS copies"))
-        .withColumns({name: F.expr(block) for name, block in _BLOCKS.items()})
-    )
-    seeds = _seeds(distinct, list(_BLOCKS), "perf_id")
-    rows = reduce(_union, [ordinary, distinct, seeds, _further_copies(distinct)])
+    blocks = {name: F.expr(block) for name, block in _BLOCKS.items()}
+    crowded = scores.join(hot, "employee_id", "left_semi").withColumns(blocks)
+    rows = _union(ordinary, _in_runs(crowded), _seeds(crowded, list(_BLOCKS), "perf_id"))
+    # A later run follows a copy of its own row, so it needs no seed.
+    previous = "if(run > 0, performance_score, previous_score) AS previous_score"
     return (
         _lag_within(rows, ["employee_id", *_BLOCKS, "run"])
         .where("perf_id IS NOT NULL")
-        .selectExpr(
-            *scores.columns, "nvl2(run, performance_score, previous_score) AS previous_score"
-        )
+        .selectExpr(*scores.columns, previous)
     )
 
 
+def _union(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def _lag_within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add `previous_score` inside each group. One range shuffle serves the window and the sort."""
     in_order = Window.partitionBy(*group).orderBy("date_key", "perf_id")
@@ -81,14 +79,16 @@ def _seeds(rows: DataFrame, blocks: Sequence[str], position: str) -> DataFrame:
     return last_scores.withColumn("performance_score", before).where(f"{inner} IS NOT NULL")
 
 
-def _further_copies(distinct: DataFrame) -> DataFrame:
-    """The copies of each fact after its first, made in short runs that are dealt out over tasks.
+def _in_runs(rows: DataFrame) -> DataFrame:
+    """The same rows, with the copies of a fact that would overfill its block moved to later runs.
 
-    A further copy follows its own original, so its previous score is its own.
+    `run` is null for the rows that stay in their block.
     """
-    return (
-        distinct.where("copies > 1")
-        .withColumn("run", F.expr(f"explode(sequence(1, copies - 1, {_COPIES_PER_RUN}))"))
-        .repartition(distinct.sparkSession.sparkContext.defaultParallelism, "perf_id", "run")
-        .withColumn("copy", F.expr(f"explode(sequence(1, least({_COPIES_PER_RUN}, copies - run)))"))
+    counted = rows.groupBy(rows.columns).agg(F.expr("count(*) AS copies"))
+    later_runs = (
+        counted.where(f"copies > {_RUN}")
+        .withColumn("run", F.expr(f"explode(sequence(1, (copies - 1) div {_RUN}))"))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "perf_id", "run")
     )
+    length = f"least({_RUN}, copies - ifnull(run, 0) * {_RUN})"
+    return _union(counted, later_runs).withColumn("copy", F.expr(f"explode(sequence(1, {length}))"))

@@ -69,6 +69,7 @@ def load_staging(warehouse: Warehouse, as_of: date, staging: DataFrame | None =
     with warehouse.transaction(creating=STAR_SCHEMA) as load:
         if staging is not None:
             load.replace(STAGING, staging)
+        _require_sound(load, _STAGING_KEY, load.read(STAGING))
         _apply_staging(load, as_of)
 
 
@@ -88,8 +89,7 @@ def _apply_staging(load: Transaction, as_of: date) -> None:
     # Earlier rows are not this load's concern, however dirty, so only the added ones are audited.
     rule_checks = [partial(_require_sound, load, table, added[table]) for table in STAR_SCHEMA]
     gap_reports = [partial(_store_gap_report, load, name) for name in GAP_REPORTS]
-    key_check = partial(_require_sound, load, _STAGING_KEY, staging)
-    run_concurrently(load.spark, [key_check, *rule_checks, *gap_reports])
+    run_concurrently(load.spark, [*rule_checks, *gap_reports])
 
 
 def _merge_employees(load: Transaction, staging: DataFrame, as_of: date) -> DataFrame:
@@ -107,6 +107,7 @@ def _store_gap_report(load: Transaction, name: str) -> None:
 
 
 def _require_sound(load: Transaction, table: Table, rows: DataFrame) -> None:
+    """Raise `LoadRefused` if `rows` break a rule of `table`."""
     parents = {field.parent: load.read(field.parent) for field in table.fields if field.parent}
     broken = audits.audit({table: rows}, parents=parents).where("violations > 0").collect()
     if broken:

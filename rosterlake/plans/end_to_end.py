@@ -20,13 +20,17 @@ HEADLINE_REPORT = "q07_attrition_by_dept_gender"
 def csv_folder_to_reports(
     spark: SparkSession, csv_folder: str, output: str, as_of: date
 ) -> ReportPack:
-    """Load the CSV files of `as_of` into `<output>/warehouse` and publish to `<output>/reports`."""
+    """Build `<output>/warehouse` from the CSV files of `as_of`, and publish to `<output>/reports`.
+
+    The warehouse must be new, so that a repeated run cannot store the day's facts twice.
+    """
     return csv_lines_to_reports(read_csv_lines(spark, csv_folder), output, as_of)
 
 
 def csv_lines_to_reports(lines: DataFrame, output: str, as_of: date) -> ReportPack:
     """The same from numbered lines. Reports run only after the load has been committed."""
     warehouse = Warehouse(lines.sparkSession, f"{output}/warehouse")
+    warehouse.require_empty()
     load_csv(warehouse, lines, as_of)
     pack = ReportPack(lines.sparkSession, f"{output}/reports", as_of)
     pack.publish(warehouse.snapshot())

@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterlake import DEFAULT_AS_OF
 from rosterlake.operators import exits, scores, segments
@@ -62,10 +63,11 @@ class ReportPack:
     def row_counts(self) -> DataFrame:
         """(`report`, `row_count`) of each published report, counted in its files by one scan."""
         folders = self.folders()
-        rows = self._spark.read.schema("no_column int").parquet(*folders.values())
-        stored = rows.selectExpr("split_part(_metadata.file_path, '/', -3) AS report", "1 AS rows")
+        no_columns = self._spark.read.schema(StructType()).parquet(*folders.values())
+        files = no_columns.groupBy("_metadata.file_path").count()
+        stored = files.selectExpr("split_part(file_path, '/', -3) AS report", "count")
         listed = self._spark.sql("SELECT explode(:names), 0", args={"names": F.lit(list(folders))})
-        return stored.union(listed).groupBy("report").agg(F.expr("sum(rows) AS row_count"))
+        return stored.union(listed).groupBy("report").agg(F.expr("sum(count) AS row_count"))
 
 
 def _write(edition: Transaction, snapshot: Snapshot, name: str, report: Report) -> None:

@@ -24,7 +24,8 @@ def read_feed(
         # Spark streams only from a folder or a glob, so name the file by a glob that matches it.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, f"{{{name}}}")
-    reader = spark.readStream.schema(table.ddl)
+    # By default Spark skips a file that was written over a week before the newest it has seen.
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)

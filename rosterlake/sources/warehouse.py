@@ -56,14 +56,19 @@ class Snapshot:
         )
         return replace(self, parts=parts, patches=patches)
 
-    def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        """The rows of `table` with its declared schema."""
+    def read(self, spark: SparkSession, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of `table` with its declared schema: all, or those with one of the `keys`."""
         if table.name not in self.parts:
             raise LookupError(f"there is no table {table.name}; found {sorted(self.parts)}")
-        rows = _scan(spark, table, self.parts[table.name]).select(table.columns)
+
+        def scan(folders: list[str]) -> DataFrame:
+            found = _scan(spark, table, folders)
+            return found if keys is None else found.join(keys, table.key, "left_semi")
+
+        rows = scan(self.parts[table.name]).select(table.columns)
         if not self.patches.get(table.name):
             return rows
-        patches = _scan(spark, table, self.patches[table.name])
+        patches = scan(self.patches[table.name])
         newest = F.max_by(F.struct(table.columns), "write").alias("row")
         unchanged = rows.join(patches.select(table.key), table.key, "left_anti")
         return patches.groupBy(table.key).agg(newest).select("row.*").unionByName(unchanged)
@@ -213,9 +218,9 @@ class Transaction:
         self.state = state
         self._warehouse = warehouse
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now, with the writes of this transaction so far."""
-        return self.state.read(self.spark, table)
+        return self.state.read(self.spark, table, keys)
 
     def is_new(self, table: Table) -> bool:
         """Whether nothing was ever written to the table."""

@@ -49,5 +49,4 @@ def stored_rows_for(load: Transaction, table: Table, arrivals: DataFrame) -> Dat
     """
     if load.is_new(table):
         return load.read(table)
-    keys = broadcast_if_small(arrivals.select(table.key))
-    return load.read(table).join(keys, table.key, "left_semi")
+    return load.read(table, keys=broadcast_if_small(arrivals.select(table.key)))

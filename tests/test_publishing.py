@@ -116,7 +116,11 @@ def csv_folder(tmp_path):
 
 
 def test_one_command_runs_from_csv_files_to_reports(spark, csv_folder, tmp_path, capsys):
-    main(["run", csv_folder, str(tmp_path / "out"), "--date", "2030-01-15"])
+    command = ["run", csv_folder, str(tmp_path / "out"), "--date", "2030-01-15"]
+    main(command)
+    with pytest.raises(FileExistsError):
+        main(command)
+
     pack = ReportPack(spark, str(tmp_path / "out" / "reports"), date(2030, 1, 15))
     assert len(pack.folders()) == 50
     assert rows_of(pack.read(end_to_end.HEADLINE_REPORT)) == [("Sales", "Female", 2, 1, 50.0)]

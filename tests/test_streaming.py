@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -134,6 +135,18 @@ def test_a_running_stream_follows_a_transfer_and_ignores_a_late_old_record(spark
         query.stop()
 
 
+def test_a_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    deliver(tmp_path, RETENTION_FACT, [(1, 1, TODAY, "exit")])
+    monthly_exits.stream_monthly_exits(spark, str(tmp_path), root)
+    feed = deliver(tmp_path, RETENTION_FACT, [(2, 1, date(2025, 1, 31), "exit")] * 2)
+    os.utime(f"{feed}/2.parquet", (10**9, 10**9))
+    assert sorted(rows_of(monthly_exits.stream_monthly_exits(spark, str(tmp_path), root))) == [
+        (date(2025, 1, 1), 2, 2, 2.0),
+        (date(2025, 8, 1), 1, 3, 1.5),
+    ]
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, empty_tables, tmp_path):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     monthly_exits.stream_monthly_exits(spark, empty_tables, str(tmp_path))
