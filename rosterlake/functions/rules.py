@@ -54,9 +54,11 @@ FITNESS_CHECKS = (
 
 
 def breaks_any(checks: Iterable[Check]) -> Column:
-    """Whether the row breaks at least one of the checks; never null."""
-    either = " OR ".join(f"({check.breach})" for check in checks)
-    return F.expr(f"coalesce({either}, false)")
+    """True if the row breaks at least one of the checks, and otherwise false or null.
+
+    As a filter on null and range checks it lets Parquet statistics skip clean files.
+    """
+    return F.expr(" OR ".join(f"({check.breach})" for check in checks))
 
 
 def broken_checks(checks: Iterable[Check]) -> Column:
@@ -78,4 +80,4 @@ def breach_summary(checks: Iterable[Check]) -> Column:
 
 def is_fit() -> Column:
     """Whether the star schema accepts an extract row."""
-    return ~breaks_any(FITNESS_CHECKS)
+    return ~breaks_any(FITNESS_CHECKS).eqNullSafe(True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,48 +22,41 @@ def audit(
     Returns (`table_name`, `column_name`, `rule`, `violations`) for every such rule, also where
     the count is 0. Foreign keys are looked up in `parents`, by default in `tables` themselves.
     """
-    findings = [
-        finding.selectExpr(f"'{table.name}' AS table_name", "column_name", "rule", "violations")
-        for table, rows in tables.items()
-        for finding in _findings(table, rows, kinds, parents or tables)
-    ]
+    findings, audited = [], []
+    for table, rows in tables.items():
+        checks = [c for field in table.fields for c in rules.value_checks(field) if c.rule in kinds]
+        if checks:
+            broken = _broken(rows, checks)
+            findings.append(broken.selectExpr(f"'{table.name}'", "column_name", "rule", "1"))
+            audited += [(table.name, check.column, check.rule) for check in checks]
+        for column, rule, keys in _bad_keys(table, rows, kinds, parents or tables):
+            findings.append(keys.selectExpr(f"'{table.name}'", f"'{column}'", f"'{rule}'", "count"))
+            audited.append((table.name, column, rule))
+
+    listed = f"VALUES {', '.join(map(repr, audited))} AS rules(table_name, column_name, rule)"
+    zeros = findings[0].sparkSession.sql(f"SELECT *, 0L AS violations FROM {listed}")
     return (
-        reduce(DataFrame.union, findings)
+        reduce(DataFrame.union, findings, zeros)
         .groupBy("table_name", "column_name", "rule")
         .agg(F.expr("sum(violations) AS violations"))
     )
 
 
-def _findings(
+def _broken(rows: DataFrame, checks: Sequence[rules.Check]) -> DataFrame:
+    """Each row once per check that it breaks, with that check's `column_name` and `rule`."""
+    return rows.where(rules.breaks_any(checks)).select("*", F.inline(rules.broken_checks(checks)))
+
+
+def _bad_keys(
     table: Table, rows: DataFrame, kinds: Collection[str], parents: Mapping[Table, DataFrame]
-) -> list[DataFrame]:
-    """Partial counts of one table's violations, with a 0 per rule so that none goes missing."""
-    checks = [c for field in table.fields for c in rules.value_checks(field) if c.rule in kinds]
-    bad_keys = {}
+) -> Iterator[tuple[str, str, DataFrame]]:
+    """The column, the rule and the offending values for each key of `table` that is audited."""
     if rules.PRIMARY_KEY in kinds and table.key:
-        bad_keys[table.key, rules.PRIMARY_KEY] = _unusable_keys(rows, table.key)
-    if rules.FOREIGN_KEY in kinds:
-        for field in table.fields:
-            if field.parent:
-                known = parents[field.parent].selectExpr(f"{field.parent.key} AS {field.name}")
-                bad_keys[field.name, rules.FOREIGN_KEY] = _unknown_keys(rows, known, field.name)
-
-    findings = [
-        keys.selectExpr(f"'{column}' AS column_name", f"'{rule}' AS rule", "count AS violations")
-        for (column, rule), keys in bad_keys.items()
-    ]
-    if checks:
-        broken = rows.where(rules.breaks_any(checks))
-        findings.append(
-            broken.select(F.inline(rules.broken_checks(checks)), F.expr("1L AS violations"))
-        )
-    if findings:
-        audited = [*bad_keys, *((check.column, check.rule) for check in checks)]
-        zeros = ", ".join(f"('{column}', '{rule}', 0L)" for column, rule in audited)
-        findings.append(
-            rows.sparkSession.sql(f"VALUES {zeros} AS t(column_name, rule, violations)")
-        )
-    return findings
+        yield table.key, rules.PRIMARY_KEY, _unusable_keys(rows, table.key)
+    for field in table.fields:
+        if rules.FOREIGN_KEY in kinds and field.parent:
+            known = parents[field.parent].selectExpr(f"{field.parent.key} AS {field.name}")
+            yield field.name, rules.FOREIGN_KEY, _unknown_keys(rows, known, field.name)
 
 
 def _unusable_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -84,9 +77,8 @@ def unfit_rows(extract: DataFrame) -> DataFrame:
 
 def unfit_values(staging: DataFrame) -> DataFrame:
     """(`employee_id`, `column_name`, `rule`) for each staged value the star schema would refuse."""
-    return staging.where(~rules.is_fit()).select(
-        F.expr("EmployeeNumber AS employee_id"), F.inline(rules.broken_checks(rules.FITNESS_CHECKS))
-    )
+    broken = _broken(staging, rules.FITNESS_CHECKS)
+    return broken.selectExpr("EmployeeNumber AS employee_id", "column_name", "rule")
 
 
 def count_missing_hire_dates(employees: DataFrame) -> DataFrame:

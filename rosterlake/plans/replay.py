@@ -11,6 +11,7 @@ simply started again: it skips what the ledger lists and never sees what was lef
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +50,10 @@ def replay(warehouse: Warehouse, extracts: DataFrame, commits: int = 1) -> None:
     The work is saved in up to `commits` steps with about as many loads each, which bounds what a
     stop can cost. A load must be complete when it is first replayed.
     """
-    with warehouse.transaction(creating=[*STAR_SCHEMA, LOAD_LEDGER]) as start:
-        if not start.is_new(LOAD_LEDGER):
-            finished = start.read(LOAD_LEDGER).select("load_id")
-            extracts = lookup(extracts, finished, "load_id", "left_anti")
+    warehouse.create([*STAR_SCHEMA, LOAD_LEDGER])
+    if not warehouse.snapshot().is_new(LOAD_LEDGER):
+        finished = warehouse.read(LOAD_LEDGER).select("load_id")
+        extracts = lookup(extracts, finished, "load_id", "left_anti")
     for in_range in _load_ranges(extracts, commits):
         with warehouse.transaction() as load:
             _apply_loads(load, extracts.where(in_range))
@@ -68,10 +69,8 @@ def _load_ranges(extracts: DataFrame, count: int) -> list[Column]:
     loads = extracts.select("load_id").distinct()
     [(cuts, last)] = loads.agg(F.percentile_approx("load_id", shares), F.max("load_id")).collect()
     ends = [*sorted({cut for cut in cuts if cut < last}), last]
-    load_id = F.col("load_id")
-    return [
-        load_id <= ends[0], *(load_id.between(low + 1, high) for low, high in zip(ends, ends[1:]))
-    ]
+    later = [F.col("load_id").between(low + 1, high) for low, high in pairwise(ends)]
+    return [F.col("load_id") <= ends[0], *later]
 
 
 def _apply_loads(load: Transaction, extracts: DataFrame) -> None:

@@ -42,7 +42,7 @@ def highest_fact_id(spark: SparkSession, snapshot: Snapshot, table: Table) -> in
     """The id that new facts must exceed. Only a table that no load has added to is scanned."""
     if table.name in snapshot.highest_ids:
         return snapshot.highest_ids[table.name]
-    return _highest(snapshot.read(spark, table), table.key) if snapshot.parts.get(table.name) else 0
+    return 0 if snapshot.is_new(table) else _highest(snapshot.read(spark, table), table.key)
 
 
 def _highest(rows: DataFrame, key: str, at_least: int = 0) -> int:

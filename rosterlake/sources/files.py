@@ -11,7 +11,7 @@ class Folder:
     """A folder on the cluster's storage. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(str(path))
         self._storage = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._storage.makeQualified(given).toString()
@@ -22,13 +22,18 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._storage.isFile(self._child(name))
 
-    def list(self, name: str = "") -> list[str]:
+    def names(self, name: str = "") -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
         folder = self._child(name)
         if not self._storage.exists(folder):
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(folder))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob. The others never have to leave the JVM."""
+        in_order = self._storage.globStatus(self._child(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._child(name))
         try:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import posixpath
 import uuid
 from collections import defaultdict
@@ -31,6 +32,8 @@ from rosterlake.schema import WAREHOUSE_TABLES, Field, Table
 from rosterlake.session import fresh_folder
 from rosterlake.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 MAX_PATCHES = 8
 
@@ -48,6 +51,10 @@ class Snapshot:
     patches: dict[str, list[str]] = field(default_factory=dict)
     highest_ids: dict[str, int] = field(default_factory=dict)
 
+    def is_new(self, table: Table) -> bool:
+        """Whether nothing was ever written to the table."""
+        return not self.parts.get(table.name)
+
     def with_folders(self, renamed: Callable[[str], str]) -> Snapshot:
         """The same version with each folder's path passed through `renamed`."""
         parts, patches = (
@@ -65,7 +72,7 @@ class Snapshot:
             found = _scan(spark, table, folders)
             return found if keys is None else found.join(keys, table.key, "left_semi")
 
-        rows = scan(self.parts[table.name]).select(table.columns)
+        rows = scan(self.parts[table.name]).selectExpr(*table.columns)
         if not self.patches.get(table.name):
             return rows
         patches = scan(self.patches[table.name])
@@ -147,12 +154,11 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The newest committed version."""
-        commits = [name for name in self._folder.list(_COMMITS) if name.endswith(".json")]
-        if not commits:
-            plain = [name for name in self._folder.list() if name.endswith(".parquet")]
-            stored = Snapshot(parts={name.removesuffix(".parquet"): [name] for name in plain})
+        if newest := self._folder.last_name(f"{_COMMITS}/*.json"):
+            stored = Snapshot(**json.loads(self._folder.read_text(f"{_COMMITS}/{newest}")))
         else:
-            stored = Snapshot(**json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}")))
+            plain = [name for name in self._folder.names() if name.endswith(".parquet")]
+            stored = Snapshot(parts={name.removesuffix(".parquet"): [name] for name in plain})
         return stored.with_folders(lambda path: path if ":/" in path else f"{self.root}/{path}")
 
     def read(self, table: Table) -> DataFrame:
@@ -197,7 +203,7 @@ class Warehouse:
         written = [
             f"{self.root}/{table}/{name}"
             for table in current.parts
-            for name in self._folder.list(table)
+            for name in self._folder.names(table)
             if _write_prefix(0) < name < _write_prefix(current.version + 1)
         ]
         return [folder for folder in written if folder not in used]
@@ -208,6 +214,7 @@ class Warehouse:
         stored.version += 1
         text = json.dumps(asdict(stored), indent=1, sort_keys=True)
         self._folder.create_text(f"{_COMMITS}/{stored.version:010d}.json", text)
+        logger.info("committed version %d of %s", stored.version, self.root)
 
 
 class Transaction:
@@ -223,14 +230,13 @@ class Transaction:
         return self.state.read(self.spark, table, keys)
 
     def is_new(self, table: Table) -> bool:
-        """Whether nothing was ever written to the table."""
-        return not self.state.parts.get(table.name)
+        return self.state.is_new(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as stored."""
         folder = self._write(table, rows)
         self.state.parts.setdefault(table.name, []).append(folder)
-        return _scan(self.spark, table, [folder]).select(table.columns)
+        return _scan(self.spark, table, [folder]).selectExpr(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be derived from its present rows."""

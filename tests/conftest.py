@@ -9,6 +9,15 @@ from rosterlake.session import overridden, session_builder
 from tests import awkward
 from tests.helpers import INPUT_TABLES, write_tables
 
+# Settings under which small tables take the routes of huge ones.
+LARGE_TABLE_SETTINGS = {
+    BROADCAST_BYTES: 0,
+    HOT_KEY_ROWS: 20,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 3,
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +25,7 @@ def spark():
         session_builder("rosterlake-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -47,16 +57,6 @@ def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_TABLES, ()))
 
 
-# Settings under which small tables take the routes of huge ones.
-LARGE_TABLE_SETTINGS = {
-    BROADCAST_BYTES: 0,
-    HOT_KEY_ROWS: 20,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": 3,
-}
-
-
 @pytest.fixture
 def as_if_large(spark):
     with overridden(spark, LARGE_TABLE_SETTINGS):

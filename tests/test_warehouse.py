@@ -50,6 +50,12 @@ def test_a_table_can_be_replaced_from_itself_while_old_versions_stay_readable(sp
     assert rows_of(read_table(spark, before, DESKS)) == [(1, "first")]
 
 
+def test_readers_follow_the_newest_of_many_commits(warehouse):
+    for version in range(2, 40):
+        warehouse.create([Table(f"annex_{version}", DESKS.fields)])
+        assert warehouse.snapshot().version == version
+
+
 def test_the_slower_of_two_writers_fails(spark, warehouse):
     with pytest.raises(FileExistsError), warehouse.transaction() as slower:
         slower.append(DESKS, frame(spark, DESKS, [(2, "slower")]))
