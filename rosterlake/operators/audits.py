@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions import rules
-from rosterlake.schema import Table
+from rosterlake.schema import Field, Table
+
+_BLOCK_BITS = 4
 
 
 def audit(
@@ -50,18 +52,35 @@ def _broken(rows: DataFrame, checks: Sequence[rules.Check]) -> DataFrame:
 def _bad_keys(
     table: Table, rows: DataFrame, kinds: Collection[str], parents: Mapping[Table, DataFrame]
 ) -> Iterator[tuple[str, str, DataFrame]]:
-    """The column, the rule and the offending values for each key of `table` that is audited."""
+    """The column, the rule and partial counts of violations for each audited key of `table`."""
     if rules.PRIMARY_KEY in kinds and table.key:
-        yield table.key, rules.PRIMARY_KEY, _unusable_keys(rows, table.key)
+        yield table.key, rules.PRIMARY_KEY, _unusable_keys(rows, table.field(table.key))
     for field in table.fields:
         if rules.FOREIGN_KEY in kinds and field.parent:
             known = parents[field.parent].selectExpr(f"{field.parent.key} AS {field.name}")
             yield field.name, rules.FOREIGN_KEY, _unknown_keys(rows, known, field.name)
 
 
-def _unusable_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The null and repeated values of `key`, with the `count` of rows that have each."""
-    return rows.groupBy(key).count().where(f"{key} IS NULL OR count > 1")
+def _unusable_keys(rows: DataFrame, key: Field) -> DataFrame:
+    """Per block of neighbouring keys, the `count` of rows whose key is null or repeated.
+
+    Grouping by a nearly unique key would shuffle every row. Ids mostly come in sequence, so a
+    group per block, with a counter for each key in it, shuffles a fraction and is just as exact.
+    """
+    number = f"unix_date({key.name})" if key.type == "date" else key.name
+    counters = {f"key_{n}": f"count(if(slot = {n}, 1, NULL))" for n in range(2**_BLOCK_BITS)}
+    repeated = " + ".join(f"if({name} > 1, {name}, 0)" for name in counters)
+    return (
+        rows.selectExpr(
+            f"shiftright({number}, {_BLOCK_BITS}) AS block",
+            f"{number} & {2**_BLOCK_BITS - 1} AS slot",
+        )
+        .groupBy("block")
+        .agg(
+            F.expr("count(*) AS size"), *(F.expr(f"{c} AS {name}") for name, c in counters.items())
+        )
+        .selectExpr(f"if(block IS NULL, size, {repeated}) AS count")
+    )
 
 
 def _unknown_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:

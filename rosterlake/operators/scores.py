@@ -100,5 +100,5 @@ def last_two_scores(scores: DataFrame) -> DataFrame:
         .withColumn("age", F.row_number().over(newest_first))
         .where("age <= 2")
         .groupBy("employee_id")
-        .agg(F.sort_array(F.collect_list(rating), asc=False).alias("last_two"))
+        .agg(F.array_distinct(F.array(F.max(rating), F.min(rating))).alias("last_two"))
     )
