@@ -15,6 +15,7 @@ from rosterlake.schema import STAGING
 from rosterlake.session import checkpointed
 
 _IS_RECORD = "line_no <> 1"
+_REASON = "ifnull(fault, 'repeated_key') AS reason"
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -41,20 +42,22 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     """(`file_name`, `line_no`, `reason`, `line_text`) of each line that spoils its own file.
 
     `reason` is the first that applies of quote, field_count, integer, length, null_key and
-    repeated_key. A key is repeated if an earlier sound line of the same file has it.
+    repeated_key. A key is repeated if an earlier sound line of the same file has it. Only the
+    files that turn out to have such lines are judged a second time, to fetch the text.
     """
-    judged = _judged(lines).withColumn("entry", F.struct("file_name", "employee_id"))
-    repeated = (
-        judged.groupBy("entry")
+    entry = F.struct("file_name", "employee_id").alias("entry")
+    bad_entries = checkpointed(
+        _judged(lines)
+        .groupBy(entry)
         .agg(F.expr("min(line_no) AS first_line"), F.expr("count(employee_id) AS sound_lines"))
-        .where("sound_lines > 1")
-        .drop("sound_lines")
+        .where("sound_lines <> 1")
     )
-    reason = "coalesce(fault, if(line_no > first_line, 'repeated_key', NULL))"
+    bad_files = checkpointed(bad_entries.select("entry.file_name").distinct())
+    suspects = _judged(lookup(lines, bad_files, "file_name")).select("*", entry)
     return (
-        lookup(judged, checkpointed(repeated), "entry", "left")
-        .selectExpr("file_name", "line_no", f"{reason} AS reason", "line_text")
-        .where("reason IS NOT NULL")
+        lookup(suspects, bad_entries, "entry")
+        .where("sound_lines = 0 OR line_no > first_line")
+        .selectExpr("file_name", "line_no", _REASON, "line_text")
     )
 
 
@@ -68,7 +71,7 @@ def refused_files(lines: DataFrame) -> DataFrame:
     entries = checkpointed(_judged(lines).groupBy("file_name", "employee_id", "fault").count())
     faulty = checkpointed(
         entries.where("fault IS NOT NULL OR count > 1")
-        .groupBy("file_name", F.expr("ifnull(fault, 'repeated_key') AS reason"))
+        .groupBy("file_name", F.expr(_REASON))
         .agg(F.expr("sum(nvl2(fault, count, count - 1)) AS lines"))
         .groupBy("file_name")
         .agg(
