@@ -14,7 +14,7 @@ from rosterlake.plans import daily_load, end_to_end, maintenance, replay
 from rosterlake.plans.ingest import REFUSED_FILES
 from rosterlake.plans.report_pack import ReportPack
 from rosterlake.reports import quality
-from rosterlake.schema import EXTRACT_HISTORY, PERFORMANCE_FACT, RETENTION_FACT, STAGING
+from rosterlake.schema import EXTRACT_HISTORY, PERFORMANCE_FACT, RETENTION_FACT
 from rosterlake.session import session_builder
 from rosterlake.sources.csv_folder import read_csv_lines
 from rosterlake.sources.feeds import read_feed
@@ -63,18 +63,15 @@ def load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 def load_parquet(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a typed extract into a warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
-    daily_load.load_staging(
-        warehouse, args.date, spark.read.schema(STAGING.ddl).parquet(args.extract)
-    )
+    daily_load.load_staging(warehouse, args.date, spark.read.parquet(args.extract))
     _show_gaps(warehouse)
 
 
 def replay_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the loads of a feed of dated extracts that a warehouse does not have yet."""
     warehouse = Warehouse(spark, args.warehouse)
-    replay.replay(
-        warehouse, spark.read.schema(EXTRACT_HISTORY.ddl).parquet(args.feed), args.commits
-    )
+    extracts = spark.read.schema(EXTRACT_HISTORY.ddl).parquet(args.feed)
+    replay.replay(warehouse, extracts, args.commits)
     _show(warehouse.read(replay.LOAD_LEDGER).groupBy("status", "reason").count())
 
 

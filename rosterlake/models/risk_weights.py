@@ -23,7 +23,7 @@ TERMS = {
 }
 
 _MAX_PASSES = 200
-# A step this small, measured by the loss it promises to save, leaves an error about its square.
+# The last step is the first that promises to save less than this share of the loss.
 _NEGLIGIBLE_GAIN = 1e-13
 
 

@@ -30,20 +30,27 @@ _RUN = 2**16
 def with_previous_score(scores: DataFrame) -> DataFrame:
     """Add `previous_score`, that of the employee's row just before by date and then `perf_id`.
 
-    Every row is kept, copies too, and the result is sorted by employee and date.
+    Every row is kept, copies too, and the result is sorted by employee and date. One range
+    shuffle serves both the window and that sort.
     """
     hot = hot_keys(scores, "employee_id")
     if hot is None:
-        return _lag_within(scores, ["employee_id"])
+        return _lag_within(scores.repartitionByRange("employee_id"), ["employee_id"])
 
-    ordinary = scores.join(hot, "employee_id", "left_anti")
+    # Copies compress to almost nothing, so sizing tasks by shuffled bytes would lump them together.
+    tasks = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = {name: F.expr(block) for name, block in _BLOCKS.items()}
     crowded = scores.join(hot, "employee_id", "left_semi").withColumns(blocks)
-    rows = _union(ordinary, _in_runs(crowded), _seeds(crowded, list(_BLOCKS), "perf_id"))
+    rows = _union(
+        scores.join(hot, "employee_id", "left_anti"),
+        _in_runs(crowded, tasks),
+        _seeds(crowded, list(_BLOCKS), "perf_id"),
+    )
+    group = ["employee_id", *_BLOCKS, "run"]
     # A later run follows a copy of its own row, so it needs no seed.
     previous = "if(run > 0, performance_score, previous_score) AS previous_score"
     return (
-        _lag_within(rows, ["employee_id", *_BLOCKS, "run"])
+        _lag_within(rows.repartitionByRange(tasks, *group), group)
         .where("perf_id IS NOT NULL")
         .selectExpr(*scores.columns, previous)
     )
@@ -54,13 +61,10 @@ def _union(*parts: DataFrame) -> DataFrame:
 
 
 def _lag_within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add `previous_score` inside each group. One range shuffle serves the window and the sort."""
+    """Add `previous_score` inside each group, and sort by group."""
     in_order = Window.partitionBy(*group).orderBy("date_key", "perf_id")
-    return (
-        rows.repartitionByRange(*group)
-        .withColumn("previous_score", F.lag("performance_score").over(in_order))
-        .orderBy(*group, "date_key", "perf_id")
-    )
+    lagged = rows.withColumn("previous_score", F.lag("performance_score").over(in_order))
+    return lagged.orderBy(*group, "date_key", "perf_id")
 
 
 def _seeds(rows: DataFrame, blocks: Sequence[str], position: str) -> DataFrame:
@@ -79,7 +83,7 @@ def _seeds(rows: DataFrame, blocks: Sequence[str], position: str) -> DataFrame:
     return last_scores.withColumn("performance_score", before).where(f"{inner} IS NOT NULL")
 
 
-def _in_runs(rows: DataFrame) -> DataFrame:
+def _in_runs(rows: DataFrame, tasks: int) -> DataFrame:
     """The same rows, with the copies of a fact that would overfill its block moved to later runs.
 
     `run` is null for the rows that stay in their block.
@@ -88,7 +92,7 @@ def _in_runs(rows: DataFrame) -> DataFrame:
     later_runs = (
         counted.where(f"copies > {_RUN}")
         .withColumn("run", F.expr(f"explode(sequence(1, (copies - 1) div {_RUN}))"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "perf_id", "run")
+        .repartition(tasks, "perf_id", "run")
     )
     length = f"least({_RUN}, copies - ifnull(run, 0) * {_RUN})"
     return _union(counted, later_runs).withColumn("copy", F.expr(f"explode(sequence(1, {length}))"))

@@ -9,23 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.schema import WAREHOUSE_TABLES, Table
 from rosterlake.session import run_concurrently
-from rosterlake.sources.warehouse import Source, Transaction, Warehouse, read_tables
+from rosterlake.sources.warehouse import Source, Warehouse, read_tables
 
 
 def rewrite(warehouse: Warehouse, tables: Collection[Table] = WAREHOUSE_TABLES) -> None:
-    """Store each table anew as one folder of evenly sized files, the facts partitioned by date.
+    """Store each table anew as one folder, the facts partitioned by date.
 
     This imports tables that were only referred to, and compacts the folders of many small loads.
+    Spark packs small files together as it reads them, so no shuffle is needed.
     """
     with warehouse.transaction() as work:
-        present = [table for table in tables if table.name in work.state.parts]
-        run_concurrently(work.spark, [partial(_rewrite_table, work, table) for table in present])
-
-
-def _rewrite_table(work: Transaction, table: Table) -> None:
-    # Rebalancing gathers small dates into few files and splits a large date over many tasks.
-    by_date = [table.partition_by] if table.partition_by else []
-    work.replace(table, work.read(table.with_lineage()).hint("rebalance", *by_date))
+        rewrites = [
+            partial(work.replace, table, work.read(table.with_lineage()))
+            for table in tables
+            if not work.is_new(table)
+        ]
+        run_concurrently(work.spark, rewrites)
 
 
 def table_sizes(spark: SparkSession, source: Source) -> DataFrame:

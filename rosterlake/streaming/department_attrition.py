@@ -17,15 +17,9 @@ from rosterlake.sources.warehouse import Transaction, Warehouse
 from rosterlake.streaming.runner import start_merging, stored_rows_for
 
 # Records compare by date and then id, so an employee's current record is their greatest.
+_RECORD = "struct<extract_date: date, record_id: bigint, Department: string, leaver: int>"
 CURRENT_RECORDS = Table(
-    "current_records",
-    (
-        Field("employee_id", "bigint"),
-        Field(
-            "record", "struct<extract_date: date, record_id: bigint, Department: string, left: int>"
-        ),
-    ),
-    key="employee_id",
+    "current_records", (Field("employee_id", "bigint"), Field("record", _RECORD)), key="employee_id"
 )
 DEPARTMENT_ATTRITION = Table(
     "department_attrition",
@@ -42,7 +36,7 @@ def start(extracts: DataFrame, warehouse: Warehouse, every: str | None = None) -
     """Keep each employee's current record, and the totals over those records, in stored tables."""
     records = extracts.where("EmployeeNumber IS NOT NULL").selectExpr(
         "EmployeeNumber AS employee_id",
-        f"struct(extract_date, record_id, Department, int({IS_LEAVER}) AS left) AS record",
+        f"struct(extract_date, record_id, Department, int({IS_LEAVER}) AS leaver) AS record",
     )
     tables = [CURRENT_RECORDS, DEPARTMENT_ATTRITION]
     return start_merging("department_attrition", records, warehouse, tables, _merge_records, every)
@@ -55,14 +49,14 @@ def _merge_records(load: Transaction, records: DataFrame) -> None:
     changes = checkpointed(
         arrivals.join(stored, "employee_id", "left").where("before IS NULL OR record > before")
     )
-    entering = changes.selectExpr("record.Department", "1", "record.left")
+    added = changes.selectExpr("record.Department", "1", "record.leaver")
     superseded = changes.where("before IS NOT NULL")
-    leaving = superseded.selectExpr("before.Department", "-1", "-before.left")
+    retracted = superseded.selectExpr("before.Department", "-1", "-before.leaver")
     totals = (
         load.read(DEPARTMENT_ATTRITION)
         .select("Department", "total_employees", "attrition_count")
-        .union(entering)
-        .union(leaving)
+        .union(added)
+        .union(retracted)
         .groupBy("Department")
         .agg(
             F.expr("sum(total_employees) AS total_employees"),

@@ -23,7 +23,7 @@ from tests.helpers import TODAY, csv_rows, csv_text, delivered
 
 HOT_EMPLOYEE = 7
 EMPLOYEES = [-(2**63), -5, 0, *range(1, 90), 2**32 + 1, 2**53 + 1, 2**63 - 1]
-LABELS = ["a", "A", "a ", " ", "", "é", "é", "～", "😀", "NULL", 'x,"y"', "\\", "it's"]
+LABELS = ["a", "A", "a ", " ", "", "é", "e\u0301", "～", "😀", "NULL", 'x,"y"', "\\", "it's"]
 NUMBERS = [-1, 0, 1, 2, 3, 4, 5, 6, 7, 10, 11, 600, 2024, 2025, -7974, -7975, 2**31 - 1, -(2**31)]
 DAYS = [
     date(1500, 3, 1),

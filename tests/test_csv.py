@@ -7,7 +7,7 @@ from collections import Counter
 from random import Random
 
 from rosterlake.operators import csv_extracts
-from rosterlake.plans.ingest import REFUSED_FILES, load_staging_csv
+from rosterlake.plans.ingest import REFUSED_FILES, load_staging_csv, stage_csv
 from rosterlake.schema import CSV_LINES, STAGING, Field
 from rosterlake.session import overridden
 from rosterlake.sources.csv_folder import read_csv_lines
@@ -68,9 +68,8 @@ def read(line: str) -> tuple | str:
 
 def trial_lines() -> list[str]:
     random = Random(3)
-    pieces = [
-        '"', '""', ",", " ", "\t", "\r", "\\", "+", "-", ".", "0", "7", "x", "٣", "😀", "￿", "\0"
-    ]
+    syntax = ['"', '""', ",", " ", "\t", "\r", "\\"]
+    pieces = [*syntax, "+", "-", ".", "0", "7", "x", "٣", "😀", "\uffff", "\0"]
 
     def scrap() -> str:
         text = "".join(random.choices(pieces, k=random.choice([0, 1, 1, 2, 3, 5, 9, 10, 11])))
@@ -146,6 +145,17 @@ def test_files_are_taken_or_refused_whole_and_refusals_are_stored(spark, tmp_pat
     ]
 
 
+def test_an_extract_survives_export_to_csv_files_and_ingest(spark, awkward_tables, tmp_path):
+    extract = load_staging_csv(spark, awkward_tables)
+    exact = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    extract.repartition(3).write.csv(f"{tmp_path}/csv", header=True, **exact)
+
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    with warehouse.transaction() as load:
+        stage_csv(load, read_csv_lines(spark, f"{tmp_path}/csv"))
+    assert bag_of(warehouse.read(STAGING)) == bag_of(extract) != Counter()
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {
         "large + 100% é.csv": [csv_text(n) if n % 50 else "" for n in range(1, 2000)],

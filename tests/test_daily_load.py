@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from rosterlake.plans import steps
 from rosterlake.plans.daily_load import REJECTED_ROWS, LoadRefused, load_staging
@@ -64,6 +65,12 @@ def test_an_extract_with_a_broken_key_is_refused_whole(spark, first_load, tmp_pa
     assert warehouse.snapshot() == before
 
 
+def test_an_extract_that_lacks_a_field_is_not_loaded_with_nulls(spark, tmp_path):
+    extract = frame(spark, STAGING, [staged(1)]).drop("Attrition")
+    with pytest.raises(AnalysisException, match="Attrition"):
+        load_staging(Warehouse(spark, str(tmp_path)), TODAY, extract)
+
+
 @pytest.mark.parametrize("table", STAR_SCHEMA, ids=lambda table: table.name)
 def test_a_stop_leaves_no_table_half_written(spark, first_load, tmp_path, table):
     root = Warehouse.branch(spark, first_load.root, str(tmp_path)).root

@@ -125,13 +125,7 @@ def test_a_long_history_and_a_pile_of_copies_are_spread_and_exact(spark):
         "count(*)",
         "sum(hash(perf_id, employee_id, date_key, performance_score, 0, previous_score))",
     ]
-    with overridden(
-        spark,
-        {
-            "spark.sql.shuffle.partitions": 16,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with overridden(spark, {"spark.sql.shuffle.partitions": 16}):
         result = with_previous_score(scores)
         assert rows_of(result.selectExpr(*fingerprint)) == rows_of(plain.selectExpr(*fingerprint))
         assert largest_share(result) < 0.2

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rosterlake.plans.replay import replay
 from rosterlake.plans.steps import stored_employee_totals
 from rosterlake.reports.quality import rule_violations
 from rosterlake.schema import EXTRACT_HISTORY, PERFORMANCE_FACT, RETENTION_FACT, STAR_SCHEMA, Table
@@ -27,6 +28,7 @@ from tests.helpers import (
     bag_of,
     delivered,
     expected_bag,
+    frame,
     rows_of,
 )
 
@@ -114,6 +116,15 @@ def test_records_are_stored_once_and_earlier_ones_win_when_they_arrive(spark, tm
     assert rows_of(audit.where("violations > 0")) == []
 
 
+def test_a_stream_takes_over_a_replayed_warehouse_without_doubling_records(spark, tmp_path):
+    records = [delivered(1, 1, TODAY, 10), delivered(2, 2, TODAY, 10, YearsAtCompany=0)]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    replay(warehouse, frame(spark, EXTRACT_HISTORY, records[:1]))
+    deliver(tmp_path, EXTRACT_HISTORY, records)
+    totals = warehouse_load.stream_warehouse_load(spark, str(tmp_path), warehouse.root)
+    assert rows_of(totals) == [(10, "Female", "Sales", "Rep", TODAY, 2, 6, 2, 0)]
+
+
 def test_a_running_stream_follows_a_transfer_and_ignores_a_late_old_record(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     feed = read_feed(spark, deliver(tmp_path, EXTRACT_HISTORY, []), EXTRACT_HISTORY)
