@@ -5,7 +5,6 @@ Unlike the risk score, the model never sees an employee's outcome as an input.
 
 from __future__ import annotations
 
-import json
 import logging
 from functools import partial
 
@@ -16,9 +15,10 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.workforce import IS_LEAVER
 from rosterlake.operators.segments import attrition_by_each
-from rosterlake.schema import STAGING
+from rosterlake.operators.skew import lookup
+from rosterlake.schema import STAGING, Field, Table
 from rosterlake.session import checkpointed, run_concurrently
-from rosterlake.sources.warehouse import Source, read_table
+from rosterlake.sources.warehouse import Source, Warehouse, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -27,10 +27,29 @@ IS_HELD_OUT = "(EmployeeNumber % 5 = 0)"
 
 _NUMBERS = [field.name for field in STAGING.fields if field.type == "int"]
 _LABELS = [f.name for f in STAGING.fields if f.type == "string" and f.name != "Attrition"]
-_MAX_KNOWN_LABELS = 1000
 _LABEL_PRIOR_ROWS = 300
 _PROBABILITY_DECIMALS = 6
 
+LEAVE_PROBABILITIES = Table(
+    "leave_probabilities",
+    (
+        Field("employee_id", "bigint"),
+        Field("held_out", "boolean"),
+        Field("is_leaver", "boolean"),
+        Field("leave_probability", "double"),
+    ),
+    key="employee_id",
+)
+MODEL_QUALITY = Table(
+    "attrition_model_quality",
+    (
+        Field("held_out_employees", "bigint"),
+        Field("held_out_leavers", "bigint"),
+        Field("area_under_roc", "double"),
+        Field("brier_score", "double"),
+    ),
+)
+
 
 def _log_scale(number: str) -> str:
     return f"sign({number}) * ln(1 + abs(double({number})))"
@@ -42,33 +61,35 @@ def _averages(training: DataFrame) -> tuple[float | None, list[float]]:
     return training.selectExpr(f"avg(int({IS_LEAVER}))", f"array({means})").first()
 
 
-def _common_labels(training: DataFrame) -> list:
-    """The employees and leavers of the most common labels, which are all that could be learned."""
-    counts = attrition_by_each(training, _LABELS).where("segment IS NOT NULL")
-    return counts.orderBy(F.desc("total_employees"), "attribute", "segment").take(_MAX_KNOWN_LABELS)
+def _label_counts(training: DataFrame) -> DataFrame:
+    """Rows of `attribute`, `label`, `employees` and `leavers`, for every label there is."""
+    counts = attrition_by_each(training, _LABELS).drop("attrition_rate_percent")
+    return checkpointed(counts.toDF("attribute", "label", "employees", "leavers"))
+
 
+def _with_label_excess(rows: DataFrame, labels: DataFrame, share: float) -> DataFrame:
+    """Add `<label>_excess`: the label's attrition above `share`, shrunk towards 0 if it is rare."""
+    excess = f"(leavers - {share!r}D * employees) / (employees + {_LABEL_PRIOR_ROWS})"
+    for name in _LABELS:
+        own = labels.where(f"attribute = '{name}'")
+        table = own.selectExpr(f"label AS {name}", f"{excess} AS {name}_excess")
+        rows = lookup(rows, table, name, "left")
+    return rows
 
-def _features(share: float, means: list[float], labels: list) -> Column:
+
+def _features(means: list[float]) -> Column:
     """The model's input vector.
 
     Numbers enter on a logarithmic scale, which tames yearly pay in a monthly field. A missing one
-    counts as average and sets a flag of its own. A label enters as its attrition in excess of the
-    overall `share`, shrunk towards 0 if it is rare; an unknown label counts as 0.
+    counts as average and sets a flag of its own. A label enters as its excess attrition; a missing
+    or unknown one counts as 0.
     """
     scaled = [f"ifnull({_log_scale(name)} - {mean}D, 0)" for name, mean in zip(_NUMBERS, means)]
     # With a lambda in it, Spark compiles the vector as several small methods. As one fused method
     # it is too long for the JVM's just-in-time compiler and runs five times slower.
     missing = F.expr(f"transform(array({', '.join(_NUMBERS)}), number -> double(number IS NULL))")
-    excess = {name: {} for name in _LABELS}
-    for name, label, employees, leavers, _ in labels:
-        excess[name][label] = (leavers - share * employees) / (employees + _LABEL_PRIOR_ROWS)
-    encoded = [_looked_up(name, by_label) for name, by_label in excess.items()]
-    return array_to_vector(F.concat(F.array(*map(F.expr, scaled), *encoded), missing))
-
-
-def _looked_up(column: str, by_label: dict[str, float]) -> Column:
-    known = F.from_json(F.lit(json.dumps(by_label)), "map<string, double>")
-    return F.coalesce(F.try_element_at(known, column), F.lit(0.0))
+    encoded = [f"ifnull({name}_excess, 0)" for name in _LABELS]
+    return array_to_vector(F.concat(F.array(*map(F.expr, [*scaled, *encoded])), missing))
 
 
 def leave_probabilities(staging: DataFrame, regularization: float = 0.02) -> DataFrame:
@@ -78,16 +99,17 @@ def leave_probabilities(staging: DataFrame, regularization: float = 0.02) -> Dat
     """
     training = staging.where(f"NOT {IS_HELD_OUT}")
     (share, means), labels = run_concurrently(
-        staging.sparkSession, [partial(_averages, training), partial(_common_labels, training)]
+        staging.sparkSession, [partial(_averages, training), partial(_label_counts, training)]
     )
     if share in (None, 0.0, 1.0):
         # With no examples, or only one kind, there is nothing to tell employees apart by.
         scored, chance = staging, F.lit(0.5 if share is None else share)
     else:
-        features = _features(share, means, labels).alias("features")
-        examples = training.select(features, F.expr(f"double({IS_LEAVER}) AS label"))
-        model = LogisticRegression(regParam=regularization, tol=1e-4).fit(examples)
-        scored = model.transform(staging.select("*", features))
+        rows = _with_label_excess(staging, labels, share).withColumns(
+            {"features": _features(means), "label": F.expr(f"double({IS_LEAVER})")}
+        )
+        examples = rows.where(f"NOT {IS_HELD_OUT}").select("features", "label")
+        scored = LogisticRegression(regParam=regularization, tol=1e-4).fit(examples).transform(rows)
         chance = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DECIMALS)
     return scored.select(
         F.expr("EmployeeNumber AS employee_id"),
@@ -119,13 +141,23 @@ def held_out_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def predict_attrition(spark: SparkSession, source: Source) -> DataFrame:
-    """The chance of leaving for every staged employee. Logs the quality on the held-out rows."""
-    predictions = checkpointed(leave_probabilities(read_table(spark, source, STAGING)))
-    logger.info("attrition model: %s", held_out_quality(predictions).first().asDict())
-    return predictions
+def publish_forecast(spark: SparkSession, source: Source, target: str | None = None) -> Warehouse:
+    """Fit the model once, and store `LEAVE_PROBABILITIES` and `MODEL_QUALITY` together."""
+    warehouse = Warehouse(spark, target)
+    with warehouse.transaction() as work:
+        work.replace(LEAVE_PROBABILITIES, leave_probabilities(read_table(spark, source, STAGING)))
+        work.replace(MODEL_QUALITY, held_out_quality(work.read(LEAVE_PROBABILITIES)))
+    logger.info("attrition model: %s", warehouse.read(MODEL_QUALITY).first().asDict())
+    return warehouse
+
+
+def predict_attrition(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """The chance of leaving for every staged employee, stored beside the model's quality."""
+    return publish_forecast(spark, source, target).read(LEAVE_PROBABILITIES)
 
 
-def attrition_model_quality(spark: SparkSession, source: Source) -> DataFrame:
+def attrition_model_quality(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """How well the attrition model does on the employees it was not trained on."""
-    return held_out_quality(leave_probabilities(read_table(spark, source, STAGING)))
+    return publish_forecast(spark, source, target).read(MODEL_QUALITY)

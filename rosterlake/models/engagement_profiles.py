@@ -23,64 +23,52 @@ SCORES = (
     "WorkLifeBalance",
 )
 _IS_COMPLETE = " AND ".join(f"{score} IS NOT NULL" for score in SCORES)
-
-# Starting centres are tried out on the most common answers; 4^5 are all that the scales allow.
-_STARTING_ANSWERS = 4**5
-_STARTS = 10
-_MAX_PASSES = 100
+_MAX_PASSES = 1000
 
 
 def fit_centres(staging: DataFrame, segments: int) -> np.ndarray:
     """The centres of at most `segments` profiles, from the least to the most engaged."""
     answers = checkpointed(staging.where(_IS_COMPLETE).groupBy(*SCORES).count())
-    common = answers.orderBy(F.desc("count"), *SCORES).take(_STARTING_ANSWERS)
-    if not common:
-        return np.empty((0, len(SCORES)))
-    table = np.array(common, float)
-    centres = _starting_centres(table[:, :-1], table[:, -1], segments)
-
+    centres = _starting_centres(answers, segments)
+    if not len(centres):
+        return centres
     means = [F.expr(f"sum({score} * count) / sum(count)") for score in SCORES]
     for _ in range(_MAX_PASSES):
         found = answers.groupBy(nearest_centre(centres)).agg(*means).collect()
         moved = np.array(sorted(found))[:, 1:]
         if np.array_equal(moved, centres):
-            break
+            return centres[np.argsort(centres.sum(axis=1), kind="stable")]
         centres = moved
-    return centres[np.argsort(centres.sum(axis=1), kind="stable")]
-
-
-def _starting_centres(points: np.ndarray, counts: np.ndarray, segments: int) -> np.ndarray:
-    """The best of several k-means++ runs on a bounded number of weighted points."""
-    random = np.random.default_rng(0)
+    raise ArithmeticError("the engagement profiles did not converge")
+
+
+def _starting_centres(answers: DataFrame, segments: int) -> np.ndarray:
+    """The commonest answer, then each time the one that the centres so far explain worst."""
+    point = f"array({', '.join(SCORES)})"
+    centres = np.empty((0, len(SCORES)))
+    while len(centres) < segments:
+        error = f"count * array_min({_distances(centres)})" if len(centres) else "count"
+        unexplained = answers.where(f"{error} > 0")
+        [(worst,)] = unexplained.selectExpr(f"max_by({point}, ({error}, {point}))").collect()
+        if worst is None:
+            break
+        centres = np.vstack([centres, worst])
+    return centres
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
 
-    def attempt() -> np.ndarray:
-        centres, appeal = points[:0], counts
-        while len(centres) < min(segments, len(points)):
-            centres = np.vstack([centres, random.choice(points, p=appeal / appeal.sum())])
-            appeal = counts * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            members = (nearest == np.unique(nearest)[:, None]) * counts
-            moved = members @ points / members.sum(axis=1, keepdims=True)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
-
-    attempts = [attempt() for _ in range(_STARTS)]
-    return min(attempts, key=lambda centres: counts @ distances(centres).min(axis=1))
+def _distances(centres: np.ndarray) -> str:
+    """SQL for the squared distances from the row's scores to each centre."""
+    squares = (
+        " + ".join(f"pow({score} - {value!r}D, 2)" for score, value in zip(SCORES, centre))
+        for centre in centres.tolist()
+    )
+    return f"array({', '.join(squares)})"
 
 
 def nearest_centre(centres: np.ndarray) -> Column:
     """The number, from 1, of the centre nearest to the row's scores; null if a score is missing."""
-    distances = ", ".join(
-        " + ".join(f"pow({score} - {value!r}D, 2)" for score, value in zip(SCORES, centre))
-        for centre in centres.tolist()
-    )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))))")
+    distances = _distances(centres)
+    return F.expr(f"int(array_position({distances}, array_min({distances})))")
 
 
 def engagement_segments(spark: SparkSession, source: Source, segments: int = 4) -> DataFrame:

@@ -3,47 +3,48 @@
 Expected income is an amount for the role plus an amount for the level, fitted by least squares.
 For any level amounts, the best amount of a role is simply the mean of what its incomes leave
 over. So only the level amounts, one number per job level, are solved for, by conjugate gradients.
-Everything per role stays in Spark, however many roles there are.
+All that is kept per role or per level stays in Spark; each pass fetches three numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.operators.skew import fits_broadcast
 from rosterlake.schema import STAGING
 from rosterlake.session import checkpointed
 from rosterlake.sources.warehouse import Source, read_table
 
-MAX_LEVELS = 100_000
-
 # Money is fixed-point, so that sums neither depend on their order nor lose digits to outliers.
 # The product of the two types just fits Spark's widest decimal.
 _MONEY = "DECIMAL(24, 12)"
 _HEADCOUNT = "DECIMAL(13, 0)"
 # The fit is done when no level's mean error is above this amount.
-_TOLERANCE = Decimal("1e-9")
+_TOLERANCE = 1e-9
+
+_JoinHint = Callable[[DataFrame], DataFrame]
 
 
 def expected_pay_by(staging: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`employee_count` with the mean actual and expected income per segment, both unrounded."""
+    # Role and level are wrapped in structs, in which null joins null.
     cells = checkpointed(
         staging.where("MonthlyIncome IS NOT NULL")
-        .groupBy(*dict.fromkeys([*keys, "JobRole", "JobLevel"]))
+        .groupBy(*keys, F.expr("struct(JobRole) AS role"), F.expr("struct(JobLevel) AS level"))
         .agg(
             F.expr(f"CAST(count(*) AS {_HEADCOUNT}) AS employees"),
             F.expr("sum(MonthlyIncome) AS income"),
         )
     )
-    role_amount = _role_mean("income - employees * amount")
+    # There are no more roles or levels than cells, so one measurement covers every pass.
+    marked = F.broadcast if fits_broadcast(cells) else lambda table: table
+    graded = cells.join(marked(_fit_level_amounts(cells, marked)), "level")
     return (
-        _with_amounts(cells, _fit_level_amounts(cells))
-        .withColumn("expected", F.expr(f"employees * (amount + {role_amount})"))
+        _with_role_mean(graded, "income - employees * amount", marked)
+        .withColumn("expected", F.expr("employees * (amount + role_mean)"))
         .groupBy(*keys)
         .agg(
             F.expr("bigint(sum(employees)) AS employee_count"),
@@ -53,51 +54,59 @@ def expected_pay_by(staging: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _role_mean(total: str) -> str:
-    """SQL for a per-cell `total` as a mean over all employees of the cell's role."""
-    in_role = "OVER (PARTITION BY JobRole)"
-    return f"CAST(sum({total}) {in_role} / sum(employees) {in_role} AS {_MONEY})"
+def _with_role_mean(cells: DataFrame, total: str, marked: _JoinHint) -> DataFrame:
+    """Add `role_mean`: a per-cell `total` as a mean over all employees of the cell's role."""
+    mean = F.expr(f"CAST(sum({total}) / sum(employees) AS {_MONEY}) AS role_mean")
+    return cells.join(marked(cells.groupBy("role").agg(mean)), "role")
 
 
-def _with_amounts(cells: DataFrame, amounts: Mapping[int | None, Decimal]) -> DataFrame:
-    """Add the `amount` of each cell's level. There are at most `MAX_LEVELS` to broadcast."""
-    levels = pa.array(list(amounts), pa.int32())
-    digits = pa.array([f"{amount:.12f}" for amount in amounts.values()], pa.string())
-    table = cells.sparkSession.createDataFrame(pa.table({"level": levels, "digits": digits}))
-    by_level = table.selectExpr("level", f"CAST(digits AS {_MONEY}) AS amount")
-    return cells.join(F.broadcast(by_level), F.expr("JobLevel <=> level"))
+def _excess_by_level(cells: DataFrame, total: str, marked: _JoinHint, *carried: str) -> DataFrame:
+    """Per level, the mean `excess` of a per-cell `total` over what the role means account for."""
+    excess = f"CAST(sum({total} - employees * role_mean) / sum(employees) AS {_MONEY}) AS excess"
+    levels = _with_role_mean(cells, total, marked).groupBy("level", *carried)
+    return levels.agg(F.expr(excess), F.expr("double(sum(employees)) AS size"))
 
 
-def _excess_by_level(cells: DataFrame, total: str) -> DataFrame:
-    """Per level, the `excess` of a per-cell `total` over what the role means account for."""
-    return (
-        cells.withColumn("excess", F.expr(f"{total} - employees * {_role_mean(total)}"))
-        .groupBy("JobLevel")
-        .agg(F.expr("sum(excess) AS excess"), F.expr("sum(employees) AS employees"))
-    )
+def _plus(base: str, factor: float, step: str) -> str:
+    """SQL for `base + factor * step`. With twelve digits in the factor the product is exact."""
+    digits = round(float(f"{factor:.12g}"), 12)
+    return f"CAST({base} + CAST({digits!r}BD * {step} AS {_MONEY}) AS {_MONEY})"
 
 
-def _fit_level_amounts(cells: DataFrame) -> dict[int | None, Decimal]:
-    """The amounts, by level, whose excess equals that of the incomes at every level."""
-    found = _excess_by_level(cells, "income").orderBy("JobLevel").take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"JobLevel has more than {MAX_LEVELS} values, so it is not a pay grade")
-    levels, residual, sizes = np.array(found, object).reshape(-1, 3).T
+def _fit_level_amounts(cells: DataFrame, marked: _JoinHint) -> DataFrame:
+    """Each `level` with the `amount` at which its excess equals that of the incomes.
 
-    amounts = residual * 0
-    direction = residual / sizes
+    This is the form of conjugate gradients (Chronopoulos and Gear) that takes both dot products of
+    a pass from one aggregate. `effect` is the excess of the search `direction`.
+    """
+    state = ("amount", "direction", "effect")
+    levels = checkpointed(_excess_by_level(cells, "income", marked)).selectExpr(
+        "level", "excess AS residual", *(f"CAST(0 AS {_MONEY}) AS {name}" for name in state)
+    )
+    last_error = stride = float("inf")
     # Exact arithmetic would need fewer passes than there are levels.
-    for _ in range(10 * len(levels) + 1):
-        if all(abs(residual / sizes) <= _TOLERANCE):
-            return dict(zip(levels, amounts))
-        moved = _with_amounts(cells, dict(zip(levels, direction)))
-        excess = dict(_excess_by_level(moved, "employees * amount").drop("employees").collect())
-        effect = np.array([excess[level] for level in levels])
-        error = residual @ (residual / sizes)
-        stride = error / (direction @ effect)
-        amounts = amounts + stride * direction
-        residual = residual - stride * effect
-        direction = residual / sizes + residual @ (residual / sizes) / error * direction
+    for _ in range(10 * levels.count() + 1):
+        probed = cells.join(marked(levels), "level")
+        levels = checkpointed(
+            _excess_by_level(probed, "employees * residual", marked, "residual", *state)
+        )
+        [(worst, error, curvature)] = levels.selectExpr(
+            "ifnull(max(abs(residual)), 0)",
+            "sum(size * residual * residual)",
+            "sum(size * residual * excess)",
+        ).collect()
+        if worst <= _TOLERANCE:
+            return levels.select("level", "amount")
+        carry = error / last_error
+        stride, last_error = error / (curvature - carry * error / stride), error
+        direction, effect = _plus("residual", carry, "direction"), _plus("excess", carry, "effect")
+        levels = levels.selectExpr(
+            "level",
+            f"{direction} AS direction",
+            f"{effect} AS effect",
+            f"{_plus('amount', stride, direction)} AS amount",
+            f"{_plus('residual', -stride, effect)} AS residual",
+        )
     raise ArithmeticError("the amounts of the job levels did not converge")
 
 

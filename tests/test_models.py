@@ -122,6 +122,22 @@ def test_expected_pay_when_roles_barely_or_never_share_a_level(spark):
     )
 
 
+def test_expected_pay_with_over_a_hundred_thousand_levels(spark):
+    # Pay is additive, but in each post one gender gets 10 more and the other 10 less.
+    staging = (
+        spark.range(4 * 100_001)
+        .selectExpr(
+            "int(id div 4) AS JobLevel", "(id div 4 + id % 2) % 5 AS role", "id div 2 % 2 AS Gender"
+        )
+        .selectExpr("*", "1000 * role + JobLevel % 977 + 20 * Gender - 10 AS MonthlyIncome")
+        .withColumn("JobRole", F.col("role").cast("string"))
+    )
+    for row in pay_equity.expected_pay_by(staging, ["JobRole", "Gender"]).collect():
+        assert row.avg_monthly_income - row.avg_expected_income == pytest.approx(
+            20 * row.Gender - 10
+        )
+
+
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.67), ("sf0.1", 0.75)])
 def test_the_attrition_model_ranks_held_out_leavers_higher(
     spark, data_dir, caplog, scale, least_area
@@ -143,6 +159,17 @@ def test_the_attrition_model_ranks_held_out_leavers_higher(
     assert "area_under_roc" in caplog.text
 
 
+def test_thousands_of_roles_are_learned_and_the_quality_is_stored_with_them(spark, tmp_path):
+    rows = [
+        staged(n, JobRole=f"role {n % 3001}", Attrition="Yes" if n % 3001 % 3 == 0 else "No")
+        for n in range(30_010)
+    ]
+    source = write_tables(tmp_path, {STAGING: rows})
+    published = attrition_forecast.publish_forecast(spark, source)
+    assert published.read(attrition_forecast.LEAVE_PROBABILITIES).count() == len(rows)
+    assert published.read(attrition_forecast.MODEL_QUALITY).first().area_under_roc > 0.99
+
+
 def test_held_out_outcomes_change_no_probability(spark, awkward_tables):
     staging = read_table(spark, awkward_tables, STAGING)
     flipped = F.expr("if(EmployeeNumber % 5 = 0, if(Attrition = 'Yes', 'No', 'Yes'), Attrition)")
@@ -190,10 +217,26 @@ def test_every_employee_is_in_the_segment_with_the_nearest_mean(spark, folder):
             assert min(means, key=lambda other: np.sum((means[other] - point) ** 2)) == segment
 
 
-def test_four_segments_explain_much_of_the_spread(spark, sample_tables, monkeypatch):
-    # With so few starting answers, the passes in Spark have to do most of the learning.
-    monkeypatch.setattr(engagement_profiles, "_STARTING_ANSWERS", 12)
-    segments = points_by_segment(spark, sample_tables)
+def test_centres_are_seeded_from_all_answers_however_many(spark):
+    def answers(count: int, lowest: int):
+        scores = enumerate(engagement_profiles.SCORES)
+        return spark.range(count).selectExpr(
+            *(f"int({lowest} + id div {5**place} % 5) AS {score}" for place, score in scores)
+        )
+
+    centres = engagement_profiles.fit_centres(answers(2 * 5**5, 1).union(answers(5**5, 101)), 2)
+    assert centres.tolist() == [[3.0] * 5, [103.0] * 5]
+
+
+def test_centres_that_do_not_settle_are_an_error(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(engagement_profiles, "_MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError):
+        engagement_profiles.engagement_segments(spark, sample_tables)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_four_segments_explain_much_of_the_spread(spark, data_dir, scale):
+    segments = points_by_segment(spark, f"{data_dir}/{scale}")
     assert sorted(segments, key=lambda segment: np.mean(segments[segment])) == [1, 2, 3, 4]
     within = sum(len(points) * np.var(points, axis=0).sum() for points in segments.values())
     everyone = np.concatenate(list(segments.values()))
