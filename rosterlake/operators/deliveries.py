@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.rules import FITNESS_CHECKS, PRIMARY_KEY, Check, breach_summary
-from rosterlake.schema import STAGING
+from rosterlake.operators.skew import thinned
+from rosterlake.schema import EXTRACT_HISTORY, STAGING, Field, Table
 
 # All that the star schema takes from a record. Nothing else needs to be read or shuffled.
 LOADED_COLUMNS = (
@@ -22,12 +23,26 @@ LOADED_COLUMNS = (
     "YearsAtCompany",
 )
 
+# Where a job that judges records one by one keeps the unfit ones.
+REJECTED_RECORDS = Table(
+    "rejected_records",
+    (*map(EXTRACT_HISTORY.field, LOADED_COLUMNS), Field("reason", "string")),
+    key="record_id",
+)
+
 
 def distinct_records(extracts: DataFrame) -> DataFrame:
     """Each record once. Copies of a `record_id` are equal, and collapse before the shuffle."""
     return extracts.select(*LOADED_COLUMNS).distinct()
 
 
+def records_in_load_order(extracts: DataFrame) -> DataFrame:
+    """`distinct_records`, sorted by load and record. One range shuffle serves both."""
+    order = ("load_id", "record_id")
+    records = thinned(extracts.select(*LOADED_COLUMNS), "record_id")
+    return records.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+
+
 def load_verdicts(records: DataFrame) -> DataFrame:
     """(`load_id`, `status`, `reason`, `records`) per load of distinct records.
 

@@ -13,7 +13,7 @@ from rosterlake.session import checkpointed, overridden
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 _SKETCH_BITS = 14
 # By default a task sorts its whole input once it meets 128 groups. These sketches take 64 MB.
-_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 4096}
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 4096}
 
 
 def quarterly_figures(
@@ -64,7 +64,7 @@ def monthly_rating_sketches(scores: DataFrame, employees: DataFrame) -> DataFram
         .groupBy("department", F.expr("trunc(date_key, 'month') AS month"))
         .agg(F.expr("count(*) AS score_rows"), sketch)
     )
-    with overridden(scores.sparkSession, _SKETCHES_IN_MEMORY):
+    with overridden(scores.sparkSession, SKETCHES_IN_MEMORY):
         return checkpointed(sketches)
 
 

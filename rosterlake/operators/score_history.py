@@ -3,7 +3,8 @@
 The natural plan is a `lag` window per employee, which gives each employee to one task. A
 placeholder id can hold a large share of the table, so the history of such a hot employee is cut
 into blocks by date and by range of `perf_id`. Each block is led by a seed row that holds the last
-score of the block before it, and the same `lag` then runs on all blocks in parallel.
+score of the block before it, and the same `lag` then runs on all blocks in parallel. It sees each
+fact once, with a count of its copies, so that no pile of copies can overfill a block.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.operators.skew import hot_keys
+from rosterlake.operators.skew import expanded, hot_keys
 
 # Nested blocks, widest first. However the 64-bit ids are spread, a narrow block has at most 2^16
 # distinct facts and any other block at most 2^24 blocks inside it.
@@ -23,8 +24,6 @@ _BLOCKS = {
     "wide_block": "shiftright(perf_id, 40)",
     "narrow_block": "shiftright(perf_id, 16)",
 }
-# The most copies of one fact that stay together.
-_RUN = 2**16
 
 
 def with_previous_score(scores: DataFrame) -> DataFrame:
@@ -37,23 +36,30 @@ def with_previous_score(scores: DataFrame) -> DataFrame:
     if hot is None:
         return _lag_within(scores.repartitionByRange("employee_id"), ["employee_id"])
 
+    crowded = _with_previous_in_blocks(scores.where(hot)).selectExpr(
+        "*", "date_key AS hot_date", "perf_id AS hot_id"
+    )
+    rows = _union(scores.where(~hot), crowded.withColumnRenamed("previous_score", "known"))
     # Copies compress to almost nothing, so sizing tasks by shuffled bytes would lump them together.
     tasks = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = ["employee_id", "hot_date", "hot_id", "run"]
+    previous = "nvl2(hot_id, known, previous_score) AS previous_score"
+    lagged = _lag_within(rows.repartitionByRange(tasks, *group), group)
+    return lagged.selectExpr(*scores.columns, previous)
+
+
+def _with_previous_in_blocks(scores: DataFrame) -> DataFrame:
+    """Add `previous_score` block by block, and the `run` of every copy but a fact's first."""
     blocks = {name: F.expr(block) for name, block in _BLOCKS.items()}
-    crowded = scores.join(hot, "employee_id", "left_semi").withColumns(blocks)
-    rows = _union(
-        scores.join(hot, "employee_id", "left_anti"),
-        _in_runs(crowded, tasks),
-        _seeds(crowded, list(_BLOCKS), "perf_id"),
-    )
-    group = ["employee_id", *_BLOCKS, "run"]
-    # A later run follows a copy of its own row, so it needs no seed.
-    previous = "if(run > 0, performance_score, previous_score) AS previous_score"
-    return (
-        _lag_within(rows.repartitionByRange(tasks, *group), group)
+    counted = scores.groupBy(scores.columns).agg(F.expr("count(*) - 1 AS copies"))
+    seeds = _seeds(scores.withColumns(blocks), list(_BLOCKS), "perf_id")
+    in_order = Window.partitionBy("employee_id", *_BLOCKS).orderBy("perf_id")
+    firsts = (
+        _union(counted.withColumns(blocks), seeds)
+        .select(*scores.columns, F.lag("performance_score").over(in_order).alias("previous_score"))
         .where("perf_id IS NOT NULL")
-        .selectExpr(*scores.columns, previous)
     )
+    return _union(firsts, expanded(counted).selectExpr("*", "performance_score AS previous_score"))
 
 
 def _union(*parts: DataFrame) -> DataFrame:
@@ -81,18 +87,3 @@ def _seeds(rows: DataFrame, blocks: Sequence[str], position: str) -> DataFrame:
     in_order = Window.partitionBy("employee_id", *outer).orderBy(inner)
     before = F.lag("performance_score").over(in_order)
     return last_scores.withColumn("performance_score", before).where(f"{inner} IS NOT NULL")
-
-
-def _in_runs(rows: DataFrame, tasks: int) -> DataFrame:
-    """The same rows, with the copies of a fact that would overfill its block moved to later runs.
-
-    `run` is null for the rows that stay in their block.
-    """
-    counted = rows.groupBy(rows.columns).agg(F.expr("count(*) AS copies"))
-    later_runs = (
-        counted.where(f"copies > {_RUN}")
-        .withColumn("run", F.expr(f"explode(sequence(1, (copies - 1) div {_RUN}))"))
-        .repartition(tasks, "perf_id", "run")
-    )
-    length = f"least({_RUN}, copies - ifnull(run, 0) * {_RUN})"
-    return _union(counted, later_runs).withColumn("copy", F.expr(f"explode(sequence(1, {length}))"))

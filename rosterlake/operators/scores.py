@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import rounded_ratio
-from rosterlake.operators.skew import lookup
+from rosterlake.operators.skew import lookup, thinned
 from rosterlake.session import checkpointed
 
 
@@ -90,14 +90,15 @@ def score_and_change_on(scores: DataFrame, day: date) -> DataFrame:
 def last_two_scores(scores: DataFrame) -> DataFrame:
     """Per employee, their two newest distinct facts as the array `last_two`, newest first.
 
-    Spark applies the limit on the row number before the shuffle as well, so each task sends at
-    most two rows per employee.
+    One shuffle by employee serves the ranking and the aggregate. Spark applies the limit on the
+    rank before it as well, so a task sends only its two newest facts of an employee. Their copies
+    go along, which is why a hot employee's rows are made distinct first.
     """
     newest_first = Window.partitionBy("employee_id").orderBy(F.desc("date_key"), F.desc("perf_id"))
     rating = F.struct("date_key", "perf_id", "performance_score")
     return (
-        scores.distinct()
-        .withColumn("age", F.row_number().over(newest_first))
+        thinned(scores, "employee_id")
+        .withColumn("age", F.dense_rank().over(newest_first))
         .where("age <= 2")
         .groupBy("employee_id")
         .agg(F.array_distinct(F.array(F.max(rating), F.min(rating))).alias("last_two"))

@@ -6,7 +6,9 @@ must keep every row. Which route a join takes never changes its result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
@@ -18,6 +20,11 @@ _DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 100_000}
 
 MAX_HOT_KEYS = 10_000
 _BYTES_PER_VALUE = 8
+# The tasks' sketches are merged in this many groups first, so that no task has to read them all.
+_SKETCH_GROUPS = 256
+# The most copies of one row that are made where the row lies, and by any one task.
+_COPIES_IN_PLACE = 16
+_COPIES_PER_RUN = 2**14
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -46,15 +53,33 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The values of `key` with too many rows for one task, marked for broadcast; None if none.
+def hot_keys(rows: DataFrame, key: str) -> Column | None:
+    """A condition that holds for the values of `key` with too many rows for one task; None if none.
 
-    At most the `MAX_HOT_KEYS` heaviest are returned. Any other key then holds less than one in
-    `MAX_HOT_KEYS` of the rows, which an ordinary shuffle spreads well.
+    One scan feeds mergeable frequent-items sketches, and only those are shuffled. At most the
+    `MAX_HOT_KEYS` heaviest count as hot. Any other key then holds at most a few in `MAX_HOT_KEYS`
+    of the rows, which an ordinary shuffle spreads well.
     """
-    heavy = rows.groupBy(key).count().where(f"count > {_setting(rows, HOT_KEY_ROWS)}")
-    heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(key).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(heaviest)) if heaviest.num_rows else None
+    digest = f"xxhash64(CAST(`{key}` AS {rows.schema[key].dataType.simpleString()}))"
+    sketch = f"approx_top_k(digest, {MAX_HOT_KEYS}, {max(MAX_HOT_KEYS, 1000)}) AS frequent"
+    hot = (
+        rows.selectExpr(f"{digest} AS digest", f"spark_partition_id() % {_SKETCH_GROUPS} AS part")
+        .groupBy("part")
+        .agg(F.expr(sketch))
+        .selectExpr("inline(frequent)")
+        .groupBy("item")
+        .agg(F.expr("sum(count) AS count"))
+        .where(f"count > {_setting(rows, HOT_KEY_ROWS)}")
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
+    )
+    return F.expr(f"{digest} IN ({', '.join(f'{row.item}L' for row in hot)})") if hot else None
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks suit `rows`, which should be stored: those that read them, or fewer."""
+    available = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    return min(available, rows.count() // _setting(rows, HOT_KEY_ROWS) + 1)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -69,7 +94,36 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     hot = hot_keys(rows, key)
     if hot is None:
         return rows.join(table, key, how)
-    hot_table = F.broadcast(table.join(hot, key, "left_semi"))
-    in_place = rows.join(hot, key, "left_semi").join(hot_table, key, how)
-    shuffled = rows.join(hot, key, "left_anti").join(table, key, how)
-    return shuffled.unionByName(in_place)
+    in_place = rows.where(hot).join(F.broadcast(table.where(hot)), key, how)
+    return rows.where(~hot).join(table, key, how).unionByName(in_place)
+
+
+def thinned(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """`rows`, with those of hot keys passed through `reduce`; by default, made distinct.
+
+    An aggregate combines a hot key's rows where they lie. What is left can be shuffled by key,
+    so all other rows are spared the aggregate's own shuffle.
+    """
+    hot = hot_keys(rows, key)
+    if hot is None:
+        return rows
+    crowded = rows.where(hot)
+    return rows.where(~hot).unionByName(reduce(crowded) if reduce else crowded.distinct())
+
+
+def expanded(counted: DataFrame) -> DataFrame:
+    """Each row as many times as its `copies` says, with the number of its `run` in their place.
+
+    The copies of one row come in runs of bounded length, which different tasks make.
+    """
+    # Runs weigh almost nothing, so sizing tasks by shuffled bytes would lump them together.
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = counted.where(f"copies BETWEEN 1 AND {_COPIES_IN_PLACE}").selectExpr("*", "0L AS run")
+    many = counted.where(f"copies > {_COPIES_IN_PLACE}").selectExpr(
+        "*", f"explode(sequence(0L, (copies - 1) div {_COPIES_PER_RUN})) AS run"
+    )
+    length = f"least({_COPIES_PER_RUN}, copies - run * {_COPIES_PER_RUN})"
+    runs = few.union(many.repartition(tasks, *many.columns))
+    return runs.selectExpr("*", f"explode(sequence(1, {length})) AS copy").drop("copies", "copy")

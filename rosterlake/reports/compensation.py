@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.operators import segments
+from rosterlake.operators.periods import SKETCHES_IN_MEMORY
 from rosterlake.schema import STAGING
+from rosterlake.session import checkpointed, overridden
 from rosterlake.sources.warehouse import Source, read_table
 
 PAY_BAND_PERCENTILES = (10, 25, 50, 75, 90)
@@ -58,7 +60,7 @@ def pay_bands(spark: SparkSession, source: Source, rank_error: float = 0.001) ->
     """
     shares = [percentile / 100 for percentile in PAY_BAND_PERCENTILES]
     incomes = F.percentile_approx("MonthlyIncome", shares, round(1 / rank_error))
-    return (
+    bands = (
         read_table(spark, source, STAGING)
         .where("MonthlyIncome IS NOT NULL")
         .groupBy("JobRole", "JobLevel")
@@ -66,3 +68,5 @@ def pay_bands(spark: SparkSession, source: Source, rank_error: float = 0.001) ->
         .selectExpr("*", *(f"incomes[{i}] AS p{p}" for i, p in enumerate(PAY_BAND_PERCENTILES)))
         .drop("incomes")
     )
+    with overridden(spark, SKETCHES_IN_MEMORY):
+        return checkpointed(bands)

@@ -11,12 +11,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rosterlake.operators import skew
+from rosterlake.operators.deliveries import records_in_load_order
 from rosterlake.operators.score_history import with_previous_score
 from rosterlake.operators.scores import last_two_scores, with_rank_in_role
 from rosterlake.plans.maintenance import write_star_schema
 from rosterlake.reports import attrition, composition, departments, performance
 from rosterlake.reports.catalog import standard_reports
-from rosterlake.schema import PERFORMANCE_FACT
+from rosterlake.schema import EXTRACT_HISTORY, PERFORMANCE_FACT
 from rosterlake.session import overridden
 from rosterlake.sources.warehouse import read_table
 from tests.helpers import TODAY, bag_of, plan_of, rows_of
@@ -68,9 +69,41 @@ def test_summing_scores_and_joining_them_share_one_shuffle(spark, sample_tables,
     assert "Broadcast" not in plan
 
 
-def test_only_two_scores_per_employee_and_task_are_shuffled(spark, sample_tables, capsys):
+def test_the_last_two_scores_take_one_shuffle_after_the_limit(spark, sample_tables, capsys):
     plan = plan_of(last_two_scores(read_table(spark, sample_tables, PERFORMANCE_FACT)), capsys)
-    assert re.search("WindowGroupLimit .*, 2, Partial", plan)
+    _, below_the_shuffle = plan.split("Exchange")
+    assert re.search("WindowGroupLimit .*, 2, Partial", below_the_shuffle)
+
+
+def test_a_hot_employee_and_a_pile_of_copies_are_thinned_by_many_tasks(spark, as_if_large):
+    scores = spark.range(0, 30_000, 1, 8).selectExpr("least(id, 20000) AS perf_id").selectExpr(
+        "perf_id",
+        "least(perf_id, 10000) AS employee_id",
+        "DATE '2025-08-01' AS date_key",
+        "int(perf_id % 5) AS performance_score",
+    )
+    thinned = skew.thinned(scores, "employee_id")
+    assert thinned.count() == 20_001 and largest_share(thinned) < 0.2
+    [(_, last_two)] = last_two_scores(scores).where("employee_id = 10000").collect()
+    assert [rating.perf_id for rating in last_two] == [20_000, 19_999]
+
+
+def test_records_are_made_distinct_and_sorted_by_one_shuffle(spark, sample_tables, capsys):
+    records = records_in_load_order(read_table(spark, sample_tables, EXTRACT_HISTORY))
+    assert plan_of(records, capsys).count("Exchange") == 1
+
+
+def test_hot_keys_are_found_without_a_shuffle_on_the_key(spark, monkeypatch, capsys):
+    rows = spark.range(0, 600_000, 1, 8).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN -id END AS k"
+    )
+    plans, collect = [], type(rows).collect
+    monkeypatch.setattr(
+        type(rows), "collect", lambda df: plans.append(plan_of(df, capsys)) or collect(df)
+    )
+    hot = skew.hot_keys(rows, "k")
+    assert re.findall(r"hashpartitioning\((\w+)", "".join(plans)) == ["item", "part"]
+    assert bag_of(rows.where(hot).distinct()) == Counter([(7,), (None,)])
 
 
 def test_the_size_check_counts_the_bytes_of_text(spark):
@@ -108,10 +141,15 @@ def test_a_role_with_all_the_rows_is_ranked_by_many_tasks(spark):
     assert largest_share(ranked) < 0.15
 
 
-def test_a_long_history_and_a_pile_of_copies_are_spread_and_exact(spark):
+@pytest.mark.parametrize(
+    ("rows", "perf_id", "tasks"),
+    [(1_200_000, "if(id < 400000, 500001, id)", 16), (1_800_000, "id % 30 * 2", 8)],
+    ids=["one pile", "thirty neighbouring piles"],
+)
+def test_a_long_history_and_piles_of_copies_are_spread_and_exact(spark, rows, perf_id, tasks):
     scores = (
-        spark.range(0, 1_200_000, 1, 8)
-        .selectExpr("if(id < 400000, 500001, id) AS perf_id")
+        spark.range(0, rows, 1, 8)
+        .selectExpr(f"{perf_id} AS perf_id")
         .selectExpr(
             "perf_id",
             "if(perf_id < 800000, 1, 2 + perf_id % 50000) AS employee_id",
@@ -125,7 +163,7 @@ def test_a_long_history_and_a_pile_of_copies_are_spread_and_exact(spark):
         "count(*)",
         "sum(hash(perf_id, employee_id, date_key, performance_score, 0, previous_score))",
     ]
-    with overridden(spark, {"spark.sql.shuffle.partitions": 16}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": tasks}):
         result = with_previous_score(scores)
         assert rows_of(result.selectExpr(*fingerprint)) == rows_of(plain.selectExpr(*fingerprint))
         assert largest_share(result) < 0.2
