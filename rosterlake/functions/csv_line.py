@@ -71,16 +71,22 @@ _FREE_OF = {
 }
 
 
+def is_readable(line: str) -> Column:
+    """Whether the line could be read, and all its bytes were valid."""
+    return F.is_valid_utf8(line).eqNullSafe(True)
+
+
 def sound_key(line: str) -> Column:
     """The employee number of a sound line; null exactly if the line has a fault."""
     key = F.regexp_extract(line, _FREE_OF["length"], 1)
-    return F.btrim(key, F.lit('"')).try_cast("bigint")
+    return F.when(is_readable(line), F.btrim(key, F.lit('"')).try_cast("bigint"))
 
 
 def fault(line: str) -> Column:
     """The first fault of a line that has no `sound_key`."""
     found = [F.when(~F.col(line).rlike(sound), name) for name, sound in _FREE_OF.items()]
-    return F.coalesce(*found, F.lit("null_key"))
+    unreadable = F.when(F.isnull(line), "hidden_name").when(~is_readable(line), "encoding")
+    return F.coalesce(unreadable, *found, F.lit("null_key"))
 
 
 def text_fields(line: str) -> Column:

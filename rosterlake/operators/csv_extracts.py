@@ -18,10 +18,11 @@ _IS_RECORD = "line_no <> 1"
 _REASON = "ifnull(fault, 'repeated_key') AS reason"
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """The typed staging rows of lines that are known to be sound, without the headers."""
-    fields = lines.where(_IS_RECORD).select(csv_line.text_fields("line_text").alias("fields"))
+def parse_records(lines: DataFrame, *kept: str) -> DataFrame:
+    """The typed staging rows of lines that are known to be sound, after their `kept` columns."""
+    fields = lines.where(_IS_RECORD).withColumn("fields", csv_line.text_fields("line_text"))
     return fields.selectExpr(
+        *kept,
         *(
             f"CAST(fields[{i}] AS {field.type}) AS {field.name}"
             for i, field in enumerate(STAGING.fields)
@@ -30,9 +31,9 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 
 def _judged(lines: DataFrame) -> DataFrame:
-    """The lines after the headers, each with either its `employee_id` or its `fault`."""
+    """All lines but readable headers, each with either its `employee_id` or its `fault`."""
     return (
-        lines.where(_IS_RECORD)
+        lines.where(F.expr(_IS_RECORD) | ~csv_line.is_readable("line_text"))
         .withColumn("employee_id", csv_line.sound_key("line_text"))
         .withColumn("fault", F.when(F.isnull("employee_id"), csv_line.fault("line_text")))
     )
@@ -41,9 +42,9 @@ def _judged(lines: DataFrame) -> DataFrame:
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """(`file_name`, `line_no`, `reason`, `line_text`) of each line that spoils its own file.
 
-    `reason` is the first that applies of quote, field_count, integer, length, null_key and
-    repeated_key. A key is repeated if an earlier sound line of the same file has it. Only the
-    files that turn out to have such lines are judged a second time, to fetch the text.
+    `reason` is the first that applies of hidden_name, encoding, quote, field_count, integer,
+    length, null_key and repeated_key. A key is repeated if an earlier sound line of the same file
+    has it. Only the files with such lines are judged a second time, to fetch the text.
     """
     entry = F.struct("file_name", "employee_id").alias("entry")
     bad_entries = checkpointed(
@@ -57,16 +58,17 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     return (
         lookup(suspects, bad_entries, "entry")
         .where("sound_lines = 0 OR line_no > first_line")
-        .selectExpr("file_name", "line_no", _REASON, "line_text")
+        .selectExpr("file_name", "line_no", _REASON, "make_valid_utf8(line_text) AS line_text")
     )
 
 
 def refused_files(lines: DataFrame) -> DataFrame:
     """(`file_name`, `reason`, `faulty_lines`) of each file that must not be loaded.
 
-    A file with any of the `faulty_lines` is refused, and `reason` is its most frequent fault.
-    Among the other files, one is refused as shared_key if it lists an employee who is also in a
-    file with a smaller name, as happens when a site sends its extract twice.
+    A file with any of the `faulty_lines` is refused. Its `reason` is encoding if it has invalid
+    bytes, and otherwise its most frequent fault. Among the other files, one is refused as
+    shared_key if it lists an employee who is also in a file with a smaller name, as happens when
+    a site sends its extract twice. Subfolders decide only between equal names.
     """
     entries = checkpointed(_judged(lines).groupBy("file_name", "employee_id", "fault").count())
     faulty = checkpointed(
@@ -75,7 +77,7 @@ def refused_files(lines: DataFrame) -> DataFrame:
         .agg(F.expr("sum(nvl2(fault, count, count - 1)) AS lines"))
         .groupBy("file_name")
         .agg(
-            F.expr("max_by(reason, (lines, reason)) AS reason"),
+            F.expr("max_by(reason, (reason = 'encoding', lines, reason)) AS reason"),
             F.expr("sum(lines) AS faulty_lines"),
         )
     )
@@ -86,7 +88,8 @@ def refused_files(lines: DataFrame) -> DataFrame:
 def _files_sharing_keys(entries: DataFrame) -> DataFrame:
     """The files that list more employees than they are the first, by name, to list."""
     listed = entries.selectExpr("file_name", "1 AS shared")
-    first = entries.groupBy("employee_id").agg(F.expr("min(file_name) AS file_name"))
+    by_name = "concat(substring_index(file_name, '/', -1), char(0), file_name)"
+    first = entries.groupBy("employee_id").agg(F.expr(f"min_by(file_name, {by_name}) AS file_name"))
     return (
         listed.union(first.selectExpr("file_name", "-1 AS shared"))
         .groupBy("file_name")

@@ -45,7 +45,7 @@ def first_versions(records: DataFrame, order: str) -> DataFrame:
         estimated_hire_date(F.col("extract_date")).alias("hire_date"),
     )
     profile = F.struct(*PROFILE, "load_id", "record_id")
-    hiring = F.expr("struct(hire_date, record_id AS hire_record_id)")
+    hiring = F.expr("struct(hire_date, load_id AS hire_load_id, record_id AS hire_record_id)")
     first = versions.groupBy("employee_id").agg(
         F.min_by(profile, "turn").alias("profile"),
         F.min_by(hiring, F.expr("nvl2(hire_date, turn, NULL)")).alias("hiring"),
@@ -58,24 +58,22 @@ def unseen(arrivals: DataFrame, employees: DataFrame) -> DataFrame:
     return arrivals.join(employees.select("employee_id"), "employee_id", "left_anti")
 
 
-def employee_changes(
-    arrivals: DataFrame, employees: DataFrame, out_of_order: bool = False
-) -> DataFrame:
+def employee_changes(arrivals: DataFrame, employees: DataFrame, order: str) -> DataFrame:
     """The dimension rows to insert or update for arriving `first_versions`; both carry lineage.
 
-    Arrivals add unseen employees and missing hire dates. If records come `out_of_order`, they
-    also replace a profile or hire date that was taken from a higher record id, so that the
-    dimension ends up the same in any order of arrival.
+    Arrivals add unseen employees and missing hire dates. They also replace a profile or hire date
+    that was taken from a record later by `order`, so that the dimension ends up the same in any
+    order of arrival.
     """
-    new_profile = "old.employee_id IS NULL"
-    new_hiring = "old.hire_date IS NULL AND new.hire_date IS NOT NULL"
-    if out_of_order:
-        new_profile += " OR new.record_id < old.record_id"
-        new_hiring += " OR new.hire_record_id < old.hire_record_id"
+    new_profile = f"old.employee_id IS NULL OR new.{order} < old.{order}"
+    new_hiring = (
+        "old.hire_date IS NULL AND new.hire_date IS NOT NULL"
+        f" OR new.hire_{order} < old.hire_{order}"
+    )
     taken_if = {
         **dict.fromkeys(employees.columns, "false"),
         **dict.fromkeys(["employee_id", *PROFILE, "load_id", "record_id"], new_profile),
-        **dict.fromkeys(["hire_date", "hire_record_id"], new_hiring),
+        **dict.fromkeys(["hire_date", "hire_load_id", "hire_record_id"], new_hiring),
     }
     return (
         arrivals.alias("new")
@@ -123,11 +121,16 @@ def drift(staging: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def missing_days(calendar: DataFrame, years: DataFrame) -> DataFrame:
-    """Calendar rows for the days of the distinct `years` that are not stored. Sunday is day 0."""
+    """Calendar rows for the days of the distinct `years` that are not stored."""
     days = years.selectExpr(
         "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS date_key"
     )
-    return days.join(calendar, "date_key", "left_anti").selectExpr(
+    return calendar_rows(days.join(calendar, "date_key", "left_anti"))
+
+
+def calendar_rows(days: DataFrame) -> DataFrame:
+    """A calendar row for each `date_key`. Sunday is day 0."""
+    return days.selectExpr(
         "date_key",
         "year(date_key) AS year",
         "quarter(date_key) AS quarter",

@@ -16,7 +16,8 @@ from rosterlake import DEFAULT_AS_OF
 from rosterlake.functions.rules import is_fit
 from rosterlake.operators import audits, dimensions, facts
 from rosterlake.plans import steps
-from rosterlake.plans.ingest import stage_csv
+from rosterlake.plans.ingest import staged_csv
+from rosterlake.plans.steps import LoadRefused, require_sound
 from rosterlake.schema import (
     CSV_LINES,
     DIM_EMPLOYEE,
@@ -53,14 +54,9 @@ GAP_REPORTS = {
 _STAGING_KEY = Table(STAGING.name, (STAGING.field(STAGING.key),), STAGING.key)
 
 
-class LoadRefused(Exception):
-    """The load would have broken declared rules, so none of it was committed."""
-
-
 def load_csv(warehouse: Warehouse, lines: DataFrame, as_of: date) -> None:
     """Stage the CSV extracts of `as_of` and load them, creating the star schema if need be."""
-    with warehouse.transaction(creating=STAR_SCHEMA) as load:
-        stage_csv(load, lines)
+    with staged_csv(warehouse, lines, creating=STAR_SCHEMA) as load:
         _apply_staging(load, as_of)
 
 
@@ -68,8 +64,9 @@ def load_staging(warehouse: Warehouse, as_of: date, staging: DataFrame | None =
     """Load a typed extract of `as_of`: the given one, or the one the warehouse has in staging."""
     with warehouse.transaction(creating=STAR_SCHEMA) as load:
         if staging is not None:
+            _require_lossless(staging)
             load.replace(STAGING, staging)
-        _require_sound(load, _STAGING_KEY, load.read(STAGING))
+        require_sound(load, _STAGING_KEY, load.read(STAGING))
         _apply_staging(load, as_of)
 
 
@@ -87,7 +84,7 @@ def _apply_staging(load: Transaction, as_of: date) -> None:
     added = dict(zip(writes, run_concurrently(load.spark, writes.values())))
 
     # Earlier rows are not this load's concern, however dirty, so only the added ones are audited.
-    rule_checks = [partial(_require_sound, load, table, added[table]) for table in STAR_SCHEMA]
+    rule_checks = [partial(require_sound, load, table, added[table]) for table in STAR_SCHEMA]
     gap_reports = [partial(_store_gap_report, load, name) for name in GAP_REPORTS]
     run_concurrently(load.spark, [*rule_checks, *gap_reports])
 
@@ -96,7 +93,10 @@ def _merge_employees(load: Transaction, staging: DataFrame, as_of: date) -> Data
     """Backfill the stored employees' hire dates, add the unseen employees and return those."""
     stored = load.read(DIM_EMPLOYEE.with_lineage())
     if not load.is_new(DIM_EMPLOYEE):
-        load.replace(DIM_EMPLOYEE, dimensions.backfill_hire_dates(stored, staging, as_of))
+        estimated = dimensions.backfill_hire_dates(
+            stored.where("hire_date IS NULL"), staging, as_of
+        )
+        load.upsert(DIM_EMPLOYEE, estimated.where("hire_date IS NOT NULL"))
     arrivals = dimensions.staged_employees(staging.where(is_fit()), as_of)
     return load.append(DIM_EMPLOYEE, dimensions.unseen(arrivals, stored))
 
@@ -106,13 +106,18 @@ def _store_gap_report(load: Transaction, name: str) -> None:
     load.replace(table_like(name, report), report)
 
 
-def _require_sound(load: Transaction, table: Table, rows: DataFrame) -> None:
-    """Raise `LoadRefused` if `rows` break a rule of `table`."""
-    parents = {field.parent: load.read(field.parent) for field in table.fields if field.parent}
-    broken = audits.audit({table: rows}, parents=parents).where("violations > 0").collect()
-    if broken:
-        found = (f"{name}.{column} {rule}: {count} rows" for name, column, rule, count in broken)
-        raise LoadRefused("; ".join(sorted(found)))
+def _require_lossless(staging: DataFrame) -> None:
+    """Raise `LoadRefused` if storing `staging` in its declared types would change a value."""
+    given = dict(staging.select(STAGING.columns).toDF(*STAGING.columns).dtypes)
+    changed = [
+        f"count_if(NOT try_cast(try_cast({f.name} AS {f.type}) AS {given[f.name]}) <=> {f.name})"
+        f" AS {f.name}"
+        for f in STAGING.fields
+        if given[f.name] not in (f.type, "void")
+    ]
+    counts = staging.selectExpr(*changed).first().asDict() if changed else {}
+    if found := [f"{name} type: {count} rows" for name, count in counts.items() if count]:
+        raise LoadRefused("; ".join(found))
 
 
 def build_warehouse_from_csv(

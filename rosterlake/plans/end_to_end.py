@@ -11,20 +11,20 @@ from rosterlake.plans.daily_load import load_csv
 from rosterlake.plans.report_pack import ReportPack
 from rosterlake.schema import CSV_LINES
 from rosterlake.session import fresh_folder
-from rosterlake.sources.csv_folder import read_csv_lines
+from rosterlake.sources.csv_folder import Encodings, read_csv_lines
 from rosterlake.sources.warehouse import Source, Warehouse, read_table
 
 HEADLINE_REPORT = "q07_attrition_by_dept_gender"
 
 
 def csv_folder_to_reports(
-    spark: SparkSession, csv_folder: str, output: str, as_of: date
+    spark: SparkSession, csv_folder: str, output: str, as_of: date, encoding: Encodings = "utf-8"
 ) -> ReportPack:
     """Build `<output>/warehouse` from the CSV files of `as_of`, and publish to `<output>/reports`.
 
     The warehouse must be new, so that a repeated run cannot store the day's facts twice.
     """
-    return csv_lines_to_reports(read_csv_lines(spark, csv_folder), output, as_of)
+    return csv_lines_to_reports(read_csv_lines(spark, csv_folder, encoding), output, as_of)
 
 
 def csv_lines_to_reports(lines: DataFrame, output: str, as_of: date) -> ReportPack:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.operators import csv_extracts
 from rosterlake.operators.skew import lookup
+from rosterlake.plans.steps import LoadRefused
 from rosterlake.schema import CSV_LINES, STAGING, Field, Table
+from rosterlake.sources.csv_folder import Encodings, read_csv_lines
 from rosterlake.sources.warehouse import Source, Transaction, Warehouse, read_table
 
 REFUSED_FILES = Table(
@@ -16,20 +21,53 @@ REFUSED_FILES = Table(
 )
 
 
-def stage_csv(load: Transaction, lines: DataFrame) -> None:
+def stage_csv(load: Transaction, lines: DataFrame) -> bool:
     """Replace staging with the records of the accepted files, and list the others with a reason.
 
-    Every line and key is validated before the first record is written.
+    Every line and key is validated before the first record is written. An existing staging table
+    is not replaced with nothing; the result says whether staging was written.
     """
     load.replace(REFUSED_FILES, csv_extracts.refused_files(lines))
     refused = load.read(REFUSED_FILES).select("file_name")
     accepted = lookup(lines, refused, "file_name", "left_anti")
-    load.replace(STAGING, csv_extracts.parse_records(accepted))
+    records = csv_extracts.parse_records(accepted, "file_name")
+    if not load.is_new(STAGING) and records.isEmpty():
+        return False
+    load.replace(STAGING, records)
+    return True
+
+
+@contextmanager
+def staged_csv(
+    warehouse: Warehouse, lines: DataFrame, creating: Iterable[Table] = ()
+) -> Iterator[Transaction]:
+    """A transaction that begins with `stage_csv`.
+
+    If that keeps the old staging table, only the refusals are committed and the load is refused.
+    """
+    with warehouse.transaction(creating) as load:
+        if stage_csv(load, lines):
+            yield load
+            return
+    raise LoadRefused(f"no record was accepted, so staging is unchanged; see {REFUSED_FILES.name}")
 
 
 def load_staging_csv(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Ingest the CSV lines of `source`, and return the staging table as stored."""
-    warehouse = Warehouse(spark, target)
-    with warehouse.transaction() as load:
-        stage_csv(load, read_table(spark, source, CSV_LINES))
-    return warehouse.read(STAGING)
+    with staged_csv(Warehouse(spark, target), read_table(spark, source, CSV_LINES)) as load:
+        return load.read(STAGING)
+
+
+def load_csv_folder(
+    spark: SparkSession, csv_folder: str, encoding: Encodings = "utf-8", target: str | None = None
+) -> DataFrame:
+    """Ingest a tree of CSV files in their declared encodings.
+
+    Returns the staging table as stored, each row after its `folder` and `file_name`.
+    """
+    with staged_csv(Warehouse(spark, target), read_csv_lines(spark, csv_folder, encoding)) as load:
+        return load.read(STAGING.with_lineage()).selectExpr(
+            "regexp_extract(file_name, '(.*)/') AS folder",
+            "substring_index(file_name, '/', -1) AS file_name",
+            *STAGING.columns,
+        )

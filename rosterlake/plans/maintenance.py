@@ -1,4 +1,4 @@
-"""Housekeeping: rewriting whole tables into the warehouse's layout."""
+"""Housekeeping: keeping tables in the warehouse's layout, in few folders and files."""
 
 from __future__ import annotations
 
@@ -6,25 +6,65 @@ from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rosterlake.operators.deliveries import REJECTED_RECORDS
+from rosterlake.operators.skew import task_count
+from rosterlake.plans.daily_load import REJECTED_ROWS
+from rosterlake.plans.replay import LOAD_LEDGER
 from rosterlake.schema import WAREHOUSE_TABLES, Table
 from rosterlake.session import run_concurrently
-from rosterlake.sources.warehouse import Source, Warehouse, read_tables
+from rosterlake.sources.warehouse import Source, Transaction, Warehouse, read_tables
 
+# Every table to which loads keep adding folders.
+LOADED_TABLES = (*WAREHOUSE_TABLES, REJECTED_ROWS, REJECTED_RECORDS, LOAD_LEDGER)
+MAX_FOLDERS = 16
+_SMALL_FOLDER_BYTES = 64 * 1024**2
 
-def rewrite(warehouse: Warehouse, tables: Collection[Table] = WAREHOUSE_TABLES) -> None:
-    """Store each table anew as one folder, the facts partitioned by date.
+
+def arranged(table: Table, rows: DataFrame) -> DataFrame:
+    """Facts in ranges of date and id, so that a date gets one file, or several if it is large.
+
+    Other tables need no shuffle, since Spark packs their small files together as it reads them.
+    """
+    if not table.partition_by:
+        return rows
+    order = (table.partition_by, table.key)
+    # The task that read a row tells apart the copies of one fact.
+    salted = rows.withColumn("salt", F.spark_partition_id())
+    return salted.repartitionByRange(task_count(rows), *order, "salt").sortWithinPartitions(*order)
+
+
+def rewrite(warehouse: Warehouse, tables: Collection[Table] = LOADED_TABLES) -> None:
+    """Store each table as one folder of its own, the facts partitioned by date.
 
     This imports tables that were only referred to, and compacts the folders of many small loads.
-    Spark packs small files together as it reads them, so no shuffle is needed.
     """
+
+    def store_anew(table: Table) -> None:
+        work.replace(table, arranged(table, work.read(table.with_lineage())))
+
     with warehouse.transaction() as work:
-        rewrites = [
-            partial(work.replace, table, work.read(table.with_lineage()))
-            for table in tables
-            if not work.is_new(table)
-        ]
-        run_concurrently(work.spark, rewrites)
+        present = [table for table in tables if not work.is_new(table)]
+        run_concurrently(work.spark, [partial(store_anew, table) for table in present])
+
+
+def merge_small_folders(work: Transaction, table: Table) -> None:
+    """Keep a table that grows in many small steps within `MAX_FOLDERS`.
+
+    The smallest folders are merged, up to one that is larger than all of them together. A row is
+    thus rewritten only as often as its folder doubles, and large folders are left alone.
+    """
+    folders = work.state.parts[table.name]
+    if len(folders) <= MAX_FOLDERS:
+        return
+    chosen, total = [], 0
+    for size, folder in sorted(zip(work.sizes(folders), folders)):
+        if len(chosen) >= 2 and size > max(total, _SMALL_FOLDER_BYTES):
+            break
+        chosen.append(folder)
+        total += size
+    work.merge(table, chosen, partial(arranged, table))
 
 
 def table_sizes(spark: SparkSession, source: Source) -> DataFrame:

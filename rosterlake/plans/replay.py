@@ -48,8 +48,13 @@ def replay(warehouse: Warehouse, extracts: DataFrame, commits: int = 1) -> None:
     """Apply the loads of `extracts` that the ledger does not list yet, in order of `load_id`.
 
     The work is saved in up to `commits` steps with about as many loads each, which bounds what a
-    stop can cost. A load must be complete when it is first replayed.
+    stop can cost. A load must be complete when it is first replayed. One that arrives after higher
+    loads were applied still counts as the earlier in the dimension, but its facts get new ids.
+
+    A warehouse that a stream loads has records that no ledger lists, so a replay is refused there.
     """
+    if deliveries.REJECTED_RECORDS.name in warehouse.snapshot().parts:
+        raise steps.LoadRefused(f"{warehouse.root} is loaded by a stream; send the records to that")
     warehouse.create([*STAR_SCHEMA, LOAD_LEDGER])
     if not warehouse.snapshot().is_new(LOAD_LEDGER):
         finished = warehouse.read(LOAD_LEDGER).select("load_id")
@@ -74,7 +79,7 @@ def _load_ranges(extracts: DataFrame, count: int) -> list[Column]:
 
 
 def _apply_loads(load: Transaction, extracts: DataFrame) -> None:
-    in_order = deliveries.distinct_records(extracts).orderBy("load_id", "record_id")
+    in_order = deliveries.records_in_load_order(extracts)
     records = checkpointed(facts.numbered(in_order))
     verdicts = load.append(LOAD_LEDGER, deliveries.load_verdicts(records))
     refused = verdicts.where("status = 'refused'").select("load_id")
@@ -93,7 +98,7 @@ def _apply_loads(load: Transaction, extracts: DataFrame) -> None:
 def _merge_employees(load: Transaction, records: DataFrame) -> None:
     arrivals = dimensions.first_versions(records, order="load_id")
     stored = load.read(DIM_EMPLOYEE.with_lineage())
-    load.upsert(DIM_EMPLOYEE, dimensions.employee_changes(arrivals, stored))
+    load.upsert(DIM_EMPLOYEE, dimensions.employee_changes(arrivals, stored, order="load_id"))
 
 
 def load_summary(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake import DEFAULT_AS_OF
 from rosterlake.functions.rules import is_fit
-from rosterlake.operators import dimensions, facts
+from rosterlake.operators import audits, dimensions, facts
 from rosterlake.schema import (
     DIM_EMPLOYEE,
     DIM_TIME,
@@ -27,6 +27,19 @@ from rosterlake.sources.warehouse import (
 )
 
 
+class LoadRefused(Exception):
+    """The load would have damaged the warehouse, so none of its rows were committed."""
+
+
+def require_sound(load: Transaction, table: Table, rows: DataFrame) -> None:
+    """Raise `LoadRefused` if `rows` break a rule of `table`."""
+    parents = {field.parent: load.read(field.parent) for field in table.fields if field.parent}
+    broken = audits.audit({table: rows}, parents=parents).where("violations > 0").collect()
+    if broken:
+        found = (f"{name}.{column} {rule}: {count} rows" for name, column, rule, count in broken)
+        raise LoadRefused("; ".join(sorted(found)))
+
+
 def append_facts(load: Transaction, table: Table, records: DataFrame) -> DataFrame:
     """Append a fact per fit, dated and numbered record, with ids above all earlier ones.
 

@@ -95,6 +95,7 @@ STAGING = Table(
         Field("YearsWithCurrManager", "int"),
     ),
     key="EmployeeNumber",
+    lineage=(Field("file_name", "string"),),
 )
 
 DIM_EMPLOYEE = Table(
@@ -111,7 +112,9 @@ DIM_EMPLOYEE = Table(
         Field("location", "string", max_length=50),
     ),
     key="employee_id",
-    lineage=(_LOAD_ID, _RECORD_ID, Field("hire_record_id", "bigint")),
+    lineage=(
+        _LOAD_ID, _RECORD_ID, Field("hire_load_id", "bigint"), Field("hire_record_id", "bigint")
+    ),
 )
 
 DIM_TIME = Table(

@@ -1,29 +1,77 @@
-"""A folder of CSV extracts as a table of numbered lines."""
+"""A folder tree of CSV extracts as a table of numbered lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import codecs
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.operators.skew import broadcast_if_small
+from rosterlake.schema import CSV_LINES
 from rosterlake.session import checkpointed
+from rosterlake.sources.files import Folder
+
+# One encoding for all files, or encodings by subfolder or file; the longest matching path counts.
+Encodings = str | Mapping[str, str]
+
+
+def _decoded(raw: Column, encoding: str) -> Column:
+    """A line in UTF-8. One that is invalid in its `encoding` is invalid in UTF-8 as well."""
+    if codecs.lookup(encoding).name in ("utf-8", "utf-8-sig"):
+        return raw
+    decoder = codecs.getincrementaldecoder(encoding)
+    meanings = {chr(byte): decoder("replace").decode(bytes([byte])) for byte in range(256)}
+    if not all(meanings.values()) or any(meanings[char] != char for char in '\r\n,"'):
+        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII")
+    moved = {byte: char for byte, char in meanings.items() if byte != char}
+    text = F.translate(F.decode(raw, "ISO-8859-1"), "".join(moved), "".join(moved.values()))
+    return F.replace(text, F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(b"\xff").cast("string"))
+
 
+def _line_text(encodings: Encodings) -> Column:
+    declared = {"": encodings} if isinstance(encodings, str) else encodings
+    by_path = {path.strip("/"): encoding for path, encoding in declared.items()}
+    text = _decoded(F.col("value"), by_path.pop("", "utf-8"))
+    for path in sorted(by_path, key=len):
+        inside = F.concat("file_name", F.lit("/")).startswith(f"{path}/")
+        text = F.when(inside, _decoded(F.col("value"), by_path[path])).otherwise(text)
+    return text.alias("line_text")
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name`, `line_no` (from 1) and `line_text` of every line of the files in `folder`.
+
+def read_csv_lines(spark: SparkSession, folder: str, encoding: Encodings = "utf-8") -> DataFrame:
+    """`file_name`, `line_no` (from 1) and `line_text` of every line of the files under `folder`.
+
+    `file_name` is the path relative to `folder`, or to its part before the first wildcard. Nothing
+    is repaired or left out silently, so that a load can refuse a file with a reason: invalid bytes
+    stay invalid, and a file that Spark will not open, because a name in its path starts with `_`
+    or `.`, is one line without text.
 
     A large file is read in splits by many tasks. Each task numbers its own lines, and the line
     counts of the splits before it turn those numbers into positions in the file, so no task has
     to see a whole file.
     """
+    given = Folder(spark, folder)
+    root = given.path.rpartition("/")[0] if given.is_file() else given.path
+    root = re.sub(r"/[^/]*[*?\[{].*", "", root)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     lines = checkpointed(
-        spark.read.text(folder).selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            "value AS line_text",
+        spark.read.text(folder, recursiveFileLookup=True)
+        .select(
+            F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
+            F.expr("_metadata.file_block_start AS split"),
+            F.expr("monotonically_increasing_id() AS position"),
+            "value",
         )
+        .select("file_name", "split", "position", _line_text(encoding))
     )
+    hidden = [(file.removeprefix(f"{root}/"), 1, None) for file in given.hidden_files()]
+    return _numbered(lines).union(spark.createDataFrame(hidden, CSV_LINES.ddl).limit(len(hidden)))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy("file_name", "split").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# The names that Spark's readers skip, and a glob that covers them.
+_HIDDEN = re.compile(r"_[^=]*|\..*|.*\._COPYING_")
+_MAYBE_HIDDEN = "{[_.]*,*._COPYING_}"
+
 
 class Folder:
     """A folder on the cluster's storage. Names are relative to it."""
@@ -34,6 +39,25 @@ class Folder:
         in_order = self._storage.globStatus(self._child(pattern))
         return in_order[-1].getPath().getName() if in_order else None
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._storage.getContentSummary(self._child("")).getLength()
+
+    def hidden_files(self) -> list[str]:
+        """The paths of the files with content, at any depth, that Spark passes over for a name."""
+        entries, level = list(self._storage.globStatus(self._child("")) or ()), ""
+        while self._storage.globStatus(self._child(f"{level}*")):
+            entries += self._storage.globStatus(self._child(level + _MAYBE_HIDDEN)) or ()
+            level += "*/"
+        found = set()
+        for path in (entry.getPath() for entry in entries):
+            if _HIDDEN.fullmatch(path.getName()):
+                files = self._storage.listFiles(path, True)
+                while files.hasNext():
+                    if (file := files.next()).getLen():
+                        found.add(file.getPath().toString())
+        return sorted(found)
+
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._child(name))
         try:

@@ -76,9 +76,8 @@ class Snapshot:
         if not self.patches.get(table.name):
             return rows
         patches = scan(self.patches[table.name])
-        newest = F.max_by(F.struct(table.columns), "write").alias("row")
         unchanged = rows.join(patches.select(table.key), table.key, "left_anti")
-        return patches.groupBy(table.key).agg(newest).select("row.*").unionByName(unchanged)
+        return _newest(table, patches).unionByName(unchanged)
 
 
 # What reports read: the path of a warehouse or of a plain folder of tables, or a fixed version.
@@ -112,10 +111,19 @@ def table_like(name: str, rows: DataFrame) -> Table:
     return Table(name, tuple(Field(column, type_) for column, type_ in rows.dtypes))
 
 
+def _commit_file(version: int) -> str:
+    return f"{_COMMITS}/{version:010d}.json"
+
+
 def _write_prefix(version: int) -> str:
     return f"write={version:010d}"
 
 
+def _newest(table: Table, patches: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(table.columns), "write").alias("row")
+    return patches.groupBy(table.key).agg(newest).select("row.*")
+
+
 def _scan(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
     """The rows in `folders`, with a `write` column that rises from one commit to the next."""
     schema = f"{table.ddl}, write string"
@@ -138,6 +146,7 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, root or fresh_folder(spark, "warehouse"))
         self.root = self._folder.path
+        self._seen_version = 0
 
     @classmethod
     def branch(cls, spark: SparkSession, source: Source, root: str | None = None) -> Warehouse:
@@ -154,13 +163,23 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The newest committed version."""
-        if newest := self._folder.last_name(f"{_COMMITS}/*.json"):
-            stored = Snapshot(**json.loads(self._folder.read_text(f"{_COMMITS}/{newest}")))
+        if version := self._newest_version():
+            stored = Snapshot(**json.loads(self._folder.read_text(_commit_file(version))))
         else:
             plain = [name for name in self._folder.names() if name.endswith(".parquet")]
             stored = Snapshot(parts={name.removesuffix(".parquet"): [name] for name in plain})
         return stored.with_folders(lambda path: path if ":/" in path else f"{self.root}/{path}")
 
+    def _newest_version(self) -> int:
+        """Commits are listed once; from then on it is enough to look for the next one."""
+        version = self._seen_version
+        if not version and (newest := self._folder.last_name(f"{_COMMITS}/*.json")):
+            version = int(newest.removesuffix(".json"))
+        while self._folder.is_file(_commit_file(version + 1)):
+            version += 1
+        self._seen_version = version
+        return version
+
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(self.spark, table)
 
@@ -213,7 +232,7 @@ class Warehouse:
         stored = state.with_folders(lambda path: path.removeprefix(f"{self.root}/"))
         stored.version += 1
         text = json.dumps(asdict(stored), indent=1, sort_keys=True)
-        self._folder.create_text(f"{_COMMITS}/{stored.version:010d}.json", text)
+        self._folder.create_text(_commit_file(stored.version), text)
         logger.info("committed version %d of %s", stored.version, self.root)
 
 
@@ -246,16 +265,35 @@ class Transaction:
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or update by key, at most once per transaction; `rows` has one row per key.
 
-        Only the changed rows are written. After `MAX_PATCHES` such writes the table is rewritten
-        whole, which bounds the merging that readers have to do.
+        Only the changed rows are written. Beyond `MAX_PATCHES` such writes they are merged into
+        one, which bounds the work of readers. The whole table is rewritten only once the patches
+        have grown to a quarter of its size.
         """
         if self.is_new(table):
             self.replace(table, rows)
             return
-        patches = self.state.patches.setdefault(table.name, [])
-        patches.append(self._write(table, rows))
-        if len(patches) > MAX_PATCHES:
-            self.replace(table, self.read(table.with_lineage()))
+        patch = self._write(table, rows)
+        if _scan(self.spark, table, [patch]).isEmpty():
+            return
+        patches, full = self.state.patches.setdefault(table.name, []), table.with_lineage()
+        patches.append(patch)
+        if len(patches) <= MAX_PATCHES:
+            return
+        if 4 * sum(self.sizes(patches)) < sum(self.sizes(self.state.parts[table.name])):
+            patches[:] = [self._write(table, _newest(full, _scan(self.spark, full, patches)))]
+        else:
+            self.replace(table, self.read(full))
+
+    def merge(
+        self, table: Table, folders: list[str], arrange: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some of the table's `parts` with one folder of the same rows, rearranged."""
+        rows = _scan(self.spark, table.with_lineage(), folders).drop("write")
+        others = [folder for folder in self.state.parts[table.name] if folder not in folders]
+        self.state.parts[table.name] = [*others, self._write(table, arrange(rows))]
+
+    def sizes(self, folders: list[str]) -> list[int]:
+        return [Folder(self.spark, folder).size() for folder in folders]
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         return self._warehouse.write_folder(table, rows, self.state.version + 1)

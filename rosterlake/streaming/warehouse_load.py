@@ -6,35 +6,32 @@ replay refuses their whole load.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.functions.rules import is_fit
 from rosterlake.operators import audits, deliveries, dimensions, facts
+from rosterlake.operators.deliveries import REJECTED_RECORDS
 from rosterlake.operators.skew import broadcast_if_small
-from rosterlake.plans import steps
+from rosterlake.plans import maintenance, steps
 from rosterlake.schema import (
     DIM_EMPLOYEE,
     EXTRACT_HISTORY,
     PERFORMANCE_FACT,
     RETENTION_FACT,
     STAR_SCHEMA,
-    Field,
-    Table,
 )
 from rosterlake.session import checkpointed, run_concurrently
 from rosterlake.sources.feeds import read_feed
 from rosterlake.sources.warehouse import Transaction, Warehouse
 from rosterlake.streaming.runner import start_merging, stored_rows_for
 
-REJECTED_RECORDS = Table(
-    "rejected_records",
-    (*map(EXTRACT_HISTORY.field, deliveries.LOADED_COLUMNS), Field("reason", "string")),
-    key="record_id",
-)
+# The blocks into which the span of a batch's ids is cut; each gives the lookup one range.
+_ID_BLOCKS = 32
 
 
 def start(extracts: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -47,42 +44,61 @@ def start(extracts: DataFrame, warehouse: Warehouse, every: str | None = None) -
 def _load_records(load: Transaction, extracts: DataFrame) -> None:
     records = _not_stored_yet(load, checkpointed(deliveries.distinct_records(extracts)))
     fit = records.where(is_fit())
-    run_concurrently(
-        load.spark,
-        [
+    [(fit_rows, all_rows)] = records.agg(F.count_if(is_fit()), F.count("*")).collect()
+    writes = []
+    if fit_rows:
+        writes += [
             partial(_merge_employees, load, fit),
             partial(steps.extend_calendar, load, fit),
             partial(steps.append_facts, load, PERFORMANCE_FACT, facts.numbered(fit)),
             partial(steps.append_facts, load, RETENTION_FACT, facts.numbered(fit)),
-            partial(load.append, REJECTED_RECORDS, audits.unfit_rows(records)),
-        ],
-    )
+        ]
+    if all_rows > fit_rows:
+        writes.append(partial(load.append, REJECTED_RECORDS, audits.unfit_rows(records)))
+    run_concurrently(load.spark, writes)
+    for table in (PERFORMANCE_FACT, RETENTION_FACT, REJECTED_RECORDS):
+        maintenance.merge_small_folders(load, table)
 
 
 def _not_stored_yet(load: Transaction, records: DataFrame) -> DataFrame:
-    """Leave out the records that already became a score or a reject.
+    if load.is_new(PERFORMANCE_FACT) and load.is_new(REJECTED_RECORDS):
+        return records
+    return checkpointed(records.join(stored_ids(load, records), "record_id", "left_anti"))
+
+
+def stored_ids(load: Transaction, records: DataFrame) -> DataFrame:
+    """The ids of those checkpointed `records` that already became a score or a reject.
 
     The stored tables are the memory of what was seen, so there is no state that could expire or
-    disagree with them. Parquet statistics skip the files outside the batch's range of ids.
+    disagree with them. Copies of a record are equal, so only the partitions of the batch's own
+    dates are read, and in them Parquet statistics skip what lies outside its ranges of ids.
     """
-    if load.is_new(PERFORMANCE_FACT) and load.is_new(REJECTED_RECORDS):
-        return records
-    ids = records.select("record_id")
-    [(lowest, highest)] = ids.agg(F.min("record_id"), F.max("record_id")).collect()
-    redelivered = (
-        load.read(PERFORMANCE_FACT.with_lineage())
+    dates = [day for day, in records.select("extract_date").distinct().collect()]
+    scores = load.read(PERFORMANCE_FACT.with_lineage()).select("record_id", "date_key")
+    return (
+        load.read(REJECTED_RECORDS)
+        .select("record_id", "extract_date")
+        .union(scores)
+        .where(F.col("extract_date").isin(dates) & _in_id_ranges(records))
         .select("record_id")
-        .union(load.read(REJECTED_RECORDS).select("record_id"))
-        .where(F.col("record_id").between(lowest, highest))
-        .join(broadcast_if_small(ids), "record_id", "left_semi")
+        .join(broadcast_if_small(records.select("record_id")), "record_id", "left_semi")
     )
-    return checkpointed(records.join(redelivered, "record_id", "left_anti"))
+
+
+def _in_id_ranges(records: DataFrame) -> Column:
+    """A filter of a few ranges that cover the ids of `records` and leave out the wide gaps."""
+    ends = F.min("record_id"), F.max("record_id")
+    [(lowest, highest)] = records.agg(*ends).collect()
+    block_bits = (((highest or 0) - (lowest or 0)) // _ID_BLOCKS).bit_length()
+    blocks = records.groupBy(F.shiftright("record_id", block_bits)).agg(*ends).collect()
+    ranges = (F.col("record_id").between(low, high) for _, low, high in blocks)
+    return reduce(or_, ranges, F.lit(False))
 
 
 def _merge_employees(load: Transaction, records: DataFrame) -> None:
     arrivals = checkpointed(dimensions.first_versions(records, order="record_id"))
     stored = stored_rows_for(load, DIM_EMPLOYEE.with_lineage(), arrivals)
-    load.upsert(DIM_EMPLOYEE, dimensions.employee_changes(arrivals, stored, out_of_order=True))
+    load.upsert(DIM_EMPLOYEE, dimensions.employee_changes(arrivals, stored, order="record_id"))
 
 
 def stream_warehouse_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

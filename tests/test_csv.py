@@ -6,8 +6,10 @@ import gzip
 from collections import Counter
 from random import Random
 
+import pytest
+
 from rosterlake.operators import csv_extracts
-from rosterlake.plans.ingest import REFUSED_FILES, load_staging_csv, stage_csv
+from rosterlake.plans.ingest import REFUSED_FILES, load_csv_folder, load_staging_csv, stage_csv
 from rosterlake.schema import CSV_LINES, STAGING, Field
 from rosterlake.session import overridden
 from rosterlake.sources.csv_folder import read_csv_lines
@@ -171,3 +173,50 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     small_splits = {"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.files.openCostInBytes": 0}
     with overridden(spark, small_splits):
         assert bag_of(read_csv_lines(spark, str(tmp_path))) == Counter(csv_rows(files))
+
+
+def write_extract(path, lines: list[str], encoding: str = "utf-8", header: str = "header") -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\r\n" for line in [header, *lines]).encode(encoding))
+
+
+def test_every_file_of_a_tree_is_loaded_or_refused_under_its_own_path(spark, tmp_path):
+    inbox, target = tmp_path / "in box", str(tmp_path / "out")
+    names = [
+        "top.csv", "north/hr.csv", "south/hr.csv", "day=1/a/hr.csv", "_east.csv", "a/.old/hr.csv"
+    ]
+    for number, name in enumerate(names):
+        write_extract(inbox / name, [csv_text(number)])
+    write_extract(inbox / "a" / "resent.csv", [csv_text(2)])
+    (inbox / "_SUCCESS").touch()
+
+    staging = load_csv_folder(spark, str(inbox), target=target)
+    assert sorted(rows_of(staging.select(STAGING.key, "folder", "file_name"))) == [
+        (0, "", "top.csv"), (1, "north", "hr.csv"), (2, "south", "hr.csv"), (3, "day=1/a", "hr.csv")
+    ]
+    assert sorted(rows_of(Warehouse(spark, target).read(REFUSED_FILES))) == [
+        ("_east.csv", "hidden_name", 1),
+        ("a/.old/hr.csv", "hidden_name", 1),
+        ("a/resent.csv", "shared_key", 1),
+    ]
+    assert bag_of(read_csv_lines(spark, f"{inbox}/*")) == bag_of(read_csv_lines(spark, str(inbox)))
+    assert read_csv_lines(spark, f"{inbox}/north/hr.csv").first().file_name == "hr.csv"
+
+
+def test_declared_encodings_are_decoded_and_invalid_bytes_refuse_the_file(spark, tmp_path):
+    inbox, target, label = tmp_path / "in", str(tmp_path / "out"), "Qualité – “€” œ\\"
+    write_extract(inbox / "old/a.csv", [csv_text(1, Department=label)], "cp1252")
+    write_extract(inbox / "old/new/b.csv", [csv_text(2, Department=label)])
+    write_extract(inbox / "older/a.csv", [csv_text(2, Department=label), "", ""], "cp1252")
+    write_extract(inbox / "header.csv", [csv_text(3)], "cp1252", header="Âge")
+    write_extract(inbox / "old/undefined.csv", [csv_text(4, Department="\x81")], "latin-1")
+
+    staging = load_csv_folder(
+        spark, str(inbox), {"old": "windows-1252", "old/new": "utf-8"}, target
+    )
+    assert sorted(rows_of(staging.select(STAGING.key, "Department"))) == [(1, label), (2, label)]
+    refused = Warehouse(spark, target).read(REFUSED_FILES).select("file_name", "reason")
+    names = ["older/a.csv", "header.csv", "old/undefined.csv"]
+    assert dict(rows_of(refused)) == dict.fromkeys(names, "encoding")
+    with pytest.raises(ValueError, match="single-byte"):
+        read_csv_lines(spark, str(inbox), "utf-16")

@@ -6,10 +6,29 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from rosterlake.plans import steps
-from rosterlake.plans.daily_load import REJECTED_ROWS, LoadRefused, load_staging
-from rosterlake.schema import DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING, STAR_SCHEMA
+from rosterlake.plans.daily_load import REJECTED_ROWS, LoadRefused, load_csv, load_staging
+from rosterlake.plans.ingest import REFUSED_FILES
+from rosterlake.schema import (
+    CSV_LINES,
+    DIM_EMPLOYEE,
+    DIM_TIME,
+    PERFORMANCE_FACT,
+    RETENTION_FACT,
+    STAGING,
+    STAR_SCHEMA,
+)
 from rosterlake.sources.warehouse import Warehouse, read_table
-from tests.helpers import TODAY, Stopped, StoppingWarehouse, bag_of, frame, rows_of, staged
+from tests.helpers import (
+    TODAY,
+    Stopped,
+    StoppingWarehouse,
+    bag_of,
+    csv_rows,
+    csv_text,
+    frame,
+    rows_of,
+    staged,
+)
 
 LEAP_DAY = date(2024, 2, 29)
 
@@ -51,6 +70,8 @@ def test_a_later_load_keeps_first_versions_and_fills_hire_dates(spark, first_loa
         (3, "Female", "Lab", "Rep", TODAY, 1, 3, 1, 0),
     ]
     assert warehouse.read(DIM_TIME).count() == 366 + 365
+    patches = warehouse.snapshot().patches[DIM_EMPLOYEE.name]
+    assert rows_of(spark.read.parquet(*patches).select("employee_id")) == [(2,)]
     for table in (PERFORMANCE_FACT, RETENTION_FACT):
         days_by_id = {row[0]: row[2] for row in sorted(rows_of(warehouse.read(table)))}
         assert list(days_by_id.values()) == [LEAP_DAY, LEAP_DAY, TODAY, TODAY]
@@ -65,6 +86,27 @@ def test_an_extract_with_a_broken_key_is_refused_whole(spark, first_load, tmp_pa
     assert warehouse.snapshot() == before
 
 
+def test_a_load_whose_files_are_all_refused_keeps_staging(spark, first_load, tmp_path):
+    warehouse = Warehouse.branch(spark, first_load.root, str(tmp_path))
+    with pytest.raises(LoadRefused, match="staging is unchanged"):
+        load_csv(warehouse, frame(spark, CSV_LINES, csv_rows({"a": [csv_text(8), ""]})), TODAY)
+    assert rows_of(warehouse.read(REFUSED_FILES)) == [("a", "field_count", 1)]
+    assert first_load.snapshot().parts.items() < warehouse.snapshot().parts.items()
+
+
+def test_a_value_that_its_declared_type_would_change_refuses_the_load(spark, tmp_path):
+    warehouse, extract = Warehouse(spark, str(tmp_path)), frame(spark, STAGING, [staged(1)])
+
+    def rated(rating: str):
+        return extract.drop("PerformanceRating").selectExpr("*", f"{rating} AS PerformanceRating")
+
+    for rating in ("5.9D", "4294967299L", "'good'"):
+        with pytest.raises(LoadRefused, match="PerformanceRating type: 1 rows"):
+            load_staging(warehouse, TODAY, rated(rating))
+    load_staging(warehouse, TODAY, rated("5.0D"))
+    assert rows_of(warehouse.read(PERFORMANCE_FACT).select("performance_score")) == [(5,)]
+
+
 def test_an_extract_that_lacks_a_field_is_not_loaded_with_nulls(spark, tmp_path):
     extract = frame(spark, STAGING, [staged(1)]).drop("Attrition")
     with pytest.raises(AnalysisException, match="Attrition"):

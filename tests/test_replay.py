@@ -125,3 +125,12 @@ def test_one_bad_record_refuses_its_load(spark, tmp_path):
     totals = rows_of(stored_employee_totals(spark, warehouse.root))
     assert totals == [(10, "Female", "Lab", "Rep", date(2023, 2, 28), 2, 6, 1, 1)]
     assert warehouse.read(DIM_TIME).count() == 366 + 365
+
+
+def test_lower_loads_that_arrive_late_give_the_same_tables(
+    spark, extracts, uninterrupted, tmp_path
+):
+    warehouse = Warehouse(spark, str(tmp_path))
+    replay(warehouse, extracts.where("load_id >= 5"))
+    replay(warehouse, extracts)
+    assert contents(warehouse) == contents(uninterrupted)

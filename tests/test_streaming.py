@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -11,8 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rosterlake.plans import maintenance
 from rosterlake.plans.replay import replay
-from rosterlake.plans.steps import stored_employee_totals
+from rosterlake.plans.steps import LoadRefused, stored_employee_totals
 from rosterlake.reports.quality import rule_violations
 from rosterlake.schema import EXTRACT_HISTORY, PERFORMANCE_FACT, RETENTION_FACT, STAR_SCHEMA, Table
 from rosterlake.sources import warehouse as warehouse_module
@@ -29,6 +31,7 @@ from tests.helpers import (
     delivered,
     expected_bag,
     frame,
+    plan_of,
     rows_of,
 )
 
@@ -124,6 +127,32 @@ def test_a_stream_takes_over_a_replayed_warehouse_without_doubling_records(spark
     totals = warehouse_load.stream_warehouse_load(spark, str(tmp_path), warehouse.root)
     assert rows_of(totals) == [(10, "Female", "Sales", "Rep", TODAY, 2, 6, 2, 0)]
 
+    with pytest.raises(LoadRefused, match="loaded by a stream"):
+        replay(warehouse, frame(spark, EXTRACT_HISTORY, records))
+    assert warehouse.read(PERFORMANCE_FACT).count() == 2
+
+
+def test_many_small_batches_leave_few_folders_and_look_up_little(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(maintenance, "MAX_FOLDERS", 2)
+    records = [delivered(1000 * n, n, date(2025, 1, 1 + n), n % 4) for n in range(6)]
+    for record in [*records, records[2]]:
+        feed = deliver(tmp_path, EXTRACT_HISTORY, [record, records[0]])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse_load.start(read_feed(spark, feed, EXTRACT_HISTORY, 1), warehouse).awaitTermination()
+
+    parts = warehouse.snapshot().parts
+    assert parts["rejected_records"] == [] and max(map(len, parts.values())) <= 2
+    expected = expected_bag(warehouse_load.stream_warehouse_load, str(tmp_path))
+    assert bag_of(stored_employee_totals(spark, warehouse.root)) == expected
+    with warehouse.transaction() as load:
+        stored = warehouse_load.stored_ids(load, frame(spark, EXTRACT_HISTORY, records[::5]))
+    assert sorted(rows_of(stored)) == [(0,), (5000,)]
+    plan = plan_of(stored, capsys)
+    assert re.search(r"PartitionFilters: \[date_key#\d+ IN \(2025-01-0[16],2025-01-0[16]\)", plan)
+    assert re.search(r"record_id#\d+L >= 5000", plan)
+
 
 def test_a_running_stream_follows_a_transfer_and_ignores_a_late_old_record(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,15 +1,19 @@
 from __future__ import annotations
 
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from rosterlake.operators.skew import HOT_KEY_ROWS
 from rosterlake.plans import maintenance
-from rosterlake.schema import Field, Table
+from rosterlake.plans.replay import LOAD_LEDGER
+from rosterlake.schema import PERFORMANCE_FACT, Field, Table
+from rosterlake.session import overridden
 from rosterlake.sources import warehouse as warehouse_module
 from rosterlake.sources.warehouse import Warehouse, read_table, register_views
-from tests.helpers import Stopped, frame, rows_of, run_sql, write_tables
+from tests.helpers import Stopped, bag_of, frame, rows_of, run_sql, write_tables
 
 DESKS = Table("desks", (Field("id", "bigint"), Field("floor", "string")), key="id")
 CHAIRS = Table("chairs", DESKS.fields, partition_by="floor")
@@ -117,3 +121,39 @@ def test_rewriting_compacts_and_only_superseded_folders_are_listed_as_unused(spa
     with warehouse.transaction() as running:
         running.append(DESKS, frame(spark, DESKS, [(2, "second")]))
         assert warehouse.unused_folders() == before.parts["desks"] + before.patches["desks"]
+
+
+def test_small_patches_are_merged_without_rewriting_a_large_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
+    with warehouse.transaction() as load:
+        load.replace(DESKS, spark.range(5000).selectExpr("id", "md5(string(id)) AS floor"))
+    parts = warehouse.snapshot().parts
+    for change in [(1, "a"), (2, "b"), (1, "c")]:
+        with warehouse.transaction() as load:
+            load.upsert(DESKS, frame(spark, DESKS, [change]))
+    assert warehouse.snapshot().parts == parts and len(warehouse.snapshot().patches["desks"]) == 1
+    assert sorted(rows_of(warehouse.read(DESKS).where("id IN (1, 2)"))) == [(1, "c"), (2, "b")]
+
+
+def test_rewriting_gives_a_date_about_one_file_and_covers_the_ledger(spark, tmp_path):
+    scores = spark.range(0, 48_000, 1, 16).selectExpr(
+        "if(id % 3 = 0, 0, id) AS perf_id"
+    ).selectExpr(
+        "perf_id",
+        "perf_id AS employee_id",
+        "date_add(DATE '2025-01-01', int(perf_id % 29)) AS date_key",
+        "3 AS performance_score",
+    )
+    warehouse = Warehouse(spark, str(tmp_path))
+    with warehouse.transaction() as load:
+        load.append(Table(PERFORMANCE_FACT.name, PERFORMANCE_FACT.fields), scores)
+        for load_id in range(2):
+            load.append(LOAD_LEDGER, frame(spark, LOAD_LEDGER, [(load_id, "loaded", None, 1)]))
+    with overridden(spark, {HOT_KEY_ROWS: 6000, "spark.sql.files.minPartitionNum": 16}):
+        maintenance.rewrite(warehouse)
+
+    stored = warehouse.read(PERFORMANCE_FACT)
+    files = Counter(Path(file).parent.name for file in stored.inputFiles())
+    assert bag_of(stored) == bag_of(scores)
+    assert files.total() < 29 + 9 and files["date_key=2025-01-01"] >= 3
+    assert len(warehouse.snapshot().parts[LOAD_LEDGER.name]) == 1
