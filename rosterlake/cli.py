@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.operators.csv_extracts import faulty_lines
-from rosterlake.plans import daily_load, end_to_end, maintenance, replay
+from rosterlake.plans import daily_load, end_to_end, history, maintenance, repair, replay
 from rosterlake.plans.ingest import REFUSED_FILES
 from rosterlake.plans.report_pack import ReportPack
 from rosterlake.reports import quality
-from rosterlake.schema import EXTRACT_HISTORY, PERFORMANCE_FACT, RETENTION_FACT
+from rosterlake.schema import DIM_EMPLOYEE, EXTRACT_HISTORY, PERFORMANCE_FACT, RETENTION_FACT
 from rosterlake.session import session_builder
 from rosterlake.sources.csv_folder import read_csv_lines
 from rosterlake.sources.feeds import read_feed
@@ -40,22 +40,27 @@ def _show_gaps(warehouse: Warehouse) -> None:
         _show(report(warehouse.spark, warehouse.root))
 
 
+def _csv_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    declared = dict(entry.rpartition("=")[::2] for entry in args.encoding)
+    return read_csv_lines(spark, args.csv_folder, declared)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a new warehouse from a folder of CSV extracts and publish all standard reports."""
-    pack = end_to_end.csv_folder_to_reports(spark, args.csv_folder, args.output, args.date)
+    pack = end_to_end.csv_lines_to_reports(_csv_lines(spark, args), args.output, args.date)
     _show(pack.row_counts())
 
 
 def check_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the faulty lines of a folder of CSV extracts to a new Parquet folder."""
-    faulty_lines(read_csv_lines(spark, args.csv_folder)).write.parquet(args.output)
+    faulty_lines(_csv_lines(spark, args)).write.parquet(args.output)
     _show(spark.read.parquet(args.output).groupBy("file_name", "reason").count())
 
 
 def load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV extracts into a warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
-    daily_load.load_csv(warehouse, read_csv_lines(spark, args.csv_folder), args.date)
+    daily_load.load_csv(warehouse, _csv_lines(spark, args), args.date)
     _show(warehouse.read(REFUSED_FILES))
     _show_gaps(warehouse)
 
@@ -103,6 +108,22 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def repair_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a copy of a warehouse that breaks no rule, and quarantine the rows that did."""
+    _show(repair.repair_warehouse(spark, args.warehouse, args.output))
+
+
+def build_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the employees' versions, the scores booked to them, and employment spells."""
+    warehouse = Warehouse(spark, args.warehouse)
+    extracts = spark.read.schema(EXTRACT_HISTORY.ddl).parquet(args.feed)
+    with warehouse.transaction() as work:
+        versions = history.store_versions(work, extracts)
+        scores, employees = work.read(PERFORMANCE_FACT), work.read(DIM_EMPLOYEE)
+        history.store_restated_scores(work, scores, versions, employees)
+        history.store_spells(work, work.read(RETENTION_FACT))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="rosterlake", description="A workforce warehouse on Spark."
@@ -114,6 +135,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for path in paths:
             command.add_argument(path)
+        if "csv_folder" in paths:
+            command.add_argument(
+                "--encoding", action="append", default=[], metavar="[SUBFOLDER=]ENCODING"
+            )
         if dated:
             command.add_argument(
                 "--date", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD"
@@ -136,6 +161,8 @@ def _parser() -> argparse.ArgumentParser:
     publishing = add("publish", publish, "warehouse", "output", dated=True)
     publishing.add_argument("--only", nargs="+", metavar="REPORT")
     add("compact", compact, "warehouse")
+    add("repair", repair_tables, "warehouse", "output")
+    add("history", build_history, "feed", "warehouse")
     return parser
 
 

@@ -89,6 +89,7 @@ def further_reports(as_of: date) -> dict[str, Report]:
         "attribute_attrition_correlations": attrition.attribute_attrition_correlations,
         "retention_watchlist": partial(attrition.retention_watchlist, as_of=as_of),
         "cohort_retention_curve": partial(attrition.cohort_retention_curve, as_of=as_of),
+        "headcount_bridge": composition.headcount_bridge,
         "pay_bands": compensation.pay_bands,
         "rule_violations": quality.rule_violations,
         "unfit_staging_values": quality.unfit_staging_values,

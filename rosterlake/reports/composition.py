@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rosterlake import DEFAULT_AS_OF
 from rosterlake.functions.workforce import estimated_hire_date
-from rosterlake.operators import segments
-from rosterlake.schema import STAGING
+from rosterlake.operators import segments, timelines
+from rosterlake.schema import EXTRACT_HISTORY, STAGING
 from rosterlake.sources.warehouse import Source, read_table
 
 
@@ -60,3 +60,8 @@ def headcount_by_gender_and_role(spark: SparkSession, source: Source) -> DataFra
     return counts.orderBy(
         F.asc_nulls_last("Gender"), F.desc("employee_count"), F.asc_nulls_last("JobRole")
     )
+
+
+def headcount_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """How each department's active headcount got from one extract date to the next."""
+    return timelines.headcount_bridge(read_table(spark, source, EXTRACT_HISTORY))
