@@ -63,7 +63,8 @@ class PassageIndex:
         items = Normalised.of(texts, arrays.LETTERS_AND_DIGITS, gap=0)
         self._item_ids, self._codes, self._q = item_ids, items.codes, matching.q
         length, passages = matching.passage_chars, []
-        for item, (start, size) in enumerate(zip(items.starts.tolist(), (items.sizes - 1).tolist())):
+        extents = zip(items.starts.tolist(), (items.sizes - 1).tolist())
+        for item, (start, size) in enumerate(extents):
             if size >= matching.min_chars:
                 last = max(0, size - length)
                 offsets = [*range(0, last, max(1, length // 2)), last]
@@ -88,7 +89,8 @@ class PassageIndex:
         self._slot_bounds = None
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
-        return (arrays.gram_hashes(codes, self._q) >> np.uint64(64 - self._slot_bits)).view(np.int64)
+        hashes = arrays.gram_hashes(codes, self._q)
+        return (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
     def _bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passages and lowest diagonals of the bands that meet the lemma's bound."""
@@ -114,7 +116,9 @@ class PassageIndex:
                 some = kept[first : first + _BANDS_AT_ONCE]
                 yield some >> 32, ((some & 0xFFFFFFFF) << self._cell_bits) - self._reach
 
-    def _aligned(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+    def _aligned(
+        self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
         """Align each passage within its band; rows of passage, start, end and edits that pass."""
         sizes, lowest = self._sizes[passages], diagonals - self._slack
         width, rows = (2 << self._cell_bits) + 2 * self._slack, int(sizes.max())
@@ -132,7 +136,9 @@ class PassageIndex:
             cells = np.minimum.accumulate(cells - lanes * edit) + lanes * edit
             np.copyto(final, cells, where=sizes == row + 1)
         edits, began = np.divmod(final.min(axis=0), width)
-        found = np.stack([passages, lowest + began, lowest + sizes + final.argmin(axis=0), edits], 1)
+        found = np.stack(
+            [passages, lowest + began, lowest + sizes + final.argmin(axis=0), edits], 1
+        )
         return found[edits <= self._budgets[passages]]
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, list]:
@@ -170,7 +176,9 @@ def _matches(docs: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
     return keyed.mapInArrow(search, schema).select("key", "leak.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, block_bytes: int) -> DataFrame:
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, block_bytes: int
+) -> DataFrame:
     """One row per contaminated document: its `key` and its `leaks`."""
     spans = F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
     found = [
@@ -204,7 +212,9 @@ def flag_leaks(
     return unwrapped(flagged, "contaminated", "leaks")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """The rows of `docs`, unchanged, that `flag_leaks` finds clean."""
     keys = _leaks(docs, benchmark, matching, BLOCK_BYTES).select("key")
     return unwrapped(lookup(wrapped(docs, row_key()), keys, "key", "left_anti"))

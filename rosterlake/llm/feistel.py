@@ -26,7 +26,9 @@ class Permuter:
 
     def number(self, kind: str, value: int, size: int) -> int:
         """The neighbour of `value` in `range(size)`."""
-        keyed = hashlib.blake2b(f"{kind}/{size:x}/".encode(), key=hashlib.blake2b(self.key).digest())
+        keyed = hashlib.blake2b(
+            f"{kind}/{size:x}/".encode(), key=hashlib.blake2b(self.key).digest()
+        )
         side = math.isqrt(size - 1) + 1
 
         def mask(turn: int, half: int) -> int:

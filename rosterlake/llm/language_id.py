@@ -84,7 +84,8 @@ class CharacterModel:
             level = table.filter(pc.field("size") == size).sort_by("gram")
             grams = arrays.code_points(level["gram"].combine_chunks())[0].reshape(-1, size)
             mass = level["mass"].to_numpy()
-            levels.append(tuple(_SortedTable.summing(_hashes(g), mass) for g in (grams, grams[:, :-1])))
+            own = _SortedTable.summing(_hashes(grams), mass)
+            levels.append((own, _SortedTable.summing(_hashes(grams[:, :-1]), mass)))
         return cls(tuple(levels))
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
@@ -162,8 +163,9 @@ def _top_counts(labelled: DataFrame, order: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = pa.table([batch["lang"], batch["spare"], np.arange(len(batch))], ["l", "s", "row"])
-            for lang, spare, rows in zip(*labels.group_by(["l", "s"]).aggregate([("row", "list")])):
+            numbered = pa.table(batch.append_column("row", np.arange(len(batch))))
+            groups = numbered.group_by(["lang", "spare"], use_threads=False)
+            for lang, spare, rows in zip(*groups.aggregate([("row", "list")]).columns):
                 own = batch["text"].take(rows.values)
                 for _, texts in arrays.chunks(own, 2 * arrays.CHUNK_BYTES):
                     grams, numbers, _ = _ngrams(texts, order)
@@ -195,12 +197,13 @@ def _discounted(counts: DataFrame, max_ngrams: int) -> pa.Table:
     classes = checkpointed(counts.groupBy(*level, magnitude.alias("magnitude")).count())
     budget = max_ngrams // max(1, classes.where("NOT trial").select(*level).distinct().count())
     larger = F.sum("count").over(Window.partitionBy(*level).orderBy(F.desc("magnitude")))
-    once, twice = (F.sum(F.when(F.col("magnitude") == m, F.col("count")).otherwise(0)) for m in (0, 4))
+    once, twice = (F.expr(f"sum(if(magnitude = 4 * log2({n}), count, 0))") for n in (1, 2))
     settings = classes.withColumn("fits", larger <= budget).groupBy(*level).agg(
         F.min(F.when(F.col("fits"), F.col("magnitude"))).alias("least"),
         ((once + 1) / (once + 2 * twice + 2)).alias("discount"),
     )
     context = Window.partitionBy(*level, F.left("gram", F.col("size") - 1))
+    # `settings` has a row per language and order, far fewer than the models have n-grams.
     shares = counts.withColumn("total", F.sum("n").over(context)).join(F.broadcast(settings), level)
     mass = ((F.col("n") - F.col("discount")) / F.col("total")).alias("mass")
     return shares.where(magnitude >= F.col("least")).select(*level, "gram", mass).toArrow()
@@ -214,15 +217,16 @@ def _quantile(values: np.ndarray, weights: np.ndarray, level: float) -> float:
 def _limits(trial: LanguageIdentifier, spare: DataFrame, reject_rate: float) -> dict:
     """Rejection limits from a histogram of the texts that the `trial` models have not seen."""
     right = trial.identify(spare).where("lang_pred = lang AND cross_entropy IS NOT NULL")
-    cells = F.ceil(F.col("cross_entropy") * 100) / 100, F.pow(2.0, F.round(F.log2("n_scored")))
-    histogram = right.groupBy("lang", cells[0].alias("bits"), cells[1].alias("chars")).count().toArrow()
+    cells = "ceil(cross_entropy * 100) / 100 AS bits", "pow(2, round(log2(n_scored))) AS chars"
+    histogram = right.groupBy("lang", *map(F.expr, cells)).count().toArrow()
     limits = {}
     for lang in histogram["lang"].unique().to_pylist():
         own = histogram.filter(pc.field("lang") == lang)
         bits, chars, texts = (own[name].to_numpy() for name in ("bits", "chars", "count"))
         if texts.sum() >= _MIN_CALIBRATION_TEXTS:
             typical = _quantile(bits, texts, 0.5)
-            limits[lang] = typical, _quantile((bits - typical) / _spread(chars), texts, 1 - reject_rate)
+            excess = (bits - typical) / _spread(chars)
+            limits[lang] = typical, _quantile(excess, texts, 1 - reject_rate)
     return limits
 
 
@@ -242,14 +246,18 @@ def fit_languages(
     if order < 2:
         raise ValueError("order must be at least 2")
     spare = (F.pmod(F.xxhash64("text"), _CALIBRATION_EVERY) == 0).alias("spare")
-    labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), spare, readable_text())
+    labelled = docs.where("lang IS NOT NULL").select(
+        F.col("lang").cast("string"), spare, readable_text()
+    )
     counts = _with_continuation_counts(checkpointed(_top_counts(labelled, order)), order)
     table = _discounted(checkpointed(counts), max_ngrams)
 
     def models(trial: bool) -> dict[str, CharacterModel]:
         own = table.filter(pc.field("trial") == trial)
         langs = own["lang"].unique().to_pylist()
-        return {lang: CharacterModel.of(own.filter(pc.field("lang") == lang), order) for lang in langs}
+        return {
+            lang: CharacterModel.of(own.filter(pc.field("lang") == lang), order) for lang in langs
+        }
 
     limits = _limits(LanguageIdentifier(order, models(True)), labelled.where("spare"), reject_rate)
     return LanguageIdentifier(order, models(False), limits)

@@ -43,28 +43,30 @@ def repetition_rates(
         weighted = sources.withColumn("weight", F.pow("volume", F.lit(smoothing)))
     else:
         listed = [((name,), float(weight)) for name, weight in weights.items()]
-        targets = docs.sparkSession.createDataFrame(listed, "source struct<name:string>, weight double")
+        targets = docs.sparkSession.createDataFrame(
+            listed, "source struct<name:string>, weight double"
+        )
         weighted = sources.join(targets, "source", "left").fillna(0.0, "weight")
     weighted = checkpointed(weighted)
-    total = weighted.agg(F.sum("weight")).first()[0] or 1.0
-    budget = epochs * (weighted.agg(F.sum("volume")).first()[0] or 0)
-    share = F.col("weight") / total
-    rate = share * budget / F.col("volume")
+    total_weight, total_volume = weighted.agg(F.sum("weight"), F.sum("volume")).first()
+    share = F.col("weight") / (total_weight or 1.0)
+    rate = share * (epochs * (total_volume or 0)) / F.col("volume")
     return weighted.select("source", "volume", share.alias("share"), rate.alias("rate"))
 
 
 def _with_distribution(rates: DataFrame) -> DataFrame:
     """Add `cdf`, the Poisson distribution function at `fewest` copies and upward.
 
-    It spans nine standard deviations each way and is summed from logarithms, so that it is as
-    exact as a double can be at any rate.
+    It spans nine standard deviations each way and is summed from logarithms, so that it neither
+    underflows nor grows long at a high rate.
     """
     rate = F.col("rate")
     reach = 9 * F.sqrt(rate) + 12
     fewest = F.greatest(F.floor(rate - reach), F.lit(0))
 
     def log_factorial(k: Column) -> Column:
-        stirling = (k + 0.5) * F.ln(k) - k + F.ln(2 * F.pi()) / 2 + 1 / (12 * k) - F.pow(k, -3) / 360
+        corrections = 1 / (12 * k) - F.pow(k, -3) / 360
+        stirling = (k + 0.5) * F.ln(k) - k + F.ln(2 * F.pi()) / 2 + corrections
         return F.when(k <= 20, F.ln(F.factorial(k.cast("int")))).otherwise(stirling)
 
     def extended(sums: Column, k: Column) -> Column:
@@ -79,13 +81,12 @@ def _with_distribution(rates: DataFrame) -> DataFrame:
 def _copies(drawn: DataFrame, most: int) -> DataFrame:
     """One row per copy. Documents with very many copies are first dealt out in runs."""
     count = F.col("count")
-    few = drawn.where(count.between(1, COPIES_PER_RUN)).withColumn("first", F.lit(0).cast("long"))
-    runs = few
+    runs = drawn.where(count.between(1, COPIES_PER_RUN)).withColumn("first", F.lit(0).cast("long"))
     if most > COPIES_PER_RUN:
         firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_RUN)))
         many = drawn.where(count > COPIES_PER_RUN).withColumn("first", firsts)
         tasks = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        runs = few.unionByName(many.repartition(tasks, "identity", "first"))
+        runs = runs.unionByName(many.repartition(tasks, "identity", "first"))
     last = F.least(F.col("first") + COPIES_PER_RUN, count) - 1
     return runs.select("row", "identity", F.explode(F.sequence("first", last)).alias("copy"))
 

@@ -59,8 +59,8 @@ def _circles(vectors: DataFrame) -> DataFrame:
     """Rows of `leader`, `doc_id` and `size` for the members of each circle, but its leader."""
     members = vectors.select("doc_id", "rarity", "size", F.explode("bands").alias("band"))
     # Six digits of rarity and then the id, as one number that a hash aggregate can minimise.
-    rank = F.round(F.col("rarity") * 1e6).cast("decimal(7,0)") * F.lit(str(1 << 64)).cast("decimal(20,0)")
-    leader = F.min_by("doc_id", rank + F.col("doc_id")).alias("leader")
+    rank = F.expr(f"CAST(rarity * 1e6 AS DECIMAL(7, 0)) * {1 << 64} + doc_id")
+    leader = F.min_by("doc_id", rank).alias("leader")
     buckets = members.groupBy("band").agg(leader, F.count("*").alias("members"))
     leaders = settled(buckets.where("members > 1").drop("members"))
     followers = members.join(leaders, "band").where("doc_id != leader")
@@ -81,7 +81,9 @@ def _links(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     def check(tile: pa.RecordBatch) -> np.ndarray:
         labels, turns = tile["label"].to_numpy(), tile["turn"].fill_null(-1).to_numpy()
         probes = np.argsort(turns, kind="stable")[np.count_nonzero(turns < 0) :]
-        merged = WeightedSets.of(tile["shingles"], tile["weights"]).linked(labels, probes, threshold)
+        merged = WeightedSets.of(tile["shingles"], tile["weights"]).linked(
+            labels, probes, threshold
+        )
         return np.stack([labels, merged])[:, labels != merged]
 
     def check_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,23 +94,29 @@ def _links(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
             *whole, last = (rows[first:end] for first, end in zip(cuts, cuts[1:]))
             open_tile = [last]
             if whole:
-                yield pa.record_batch(list(np.hstack([check(t) for t in whole])), ["node", "parent"])
+                yield pa.record_batch(
+                    list(np.hstack([check(t) for t in whole])), ["node", "parent"]
+                )
         for tile in open_tile:
             yield pa.record_batch(list(check(tile)), ["node", "parent"])
 
-    filled = vectors.select("doc_id", "shingles", "weights").join(tiles.hint("shuffle_hash"), "doc_id")
+    filled = vectors.select("doc_id", "shingles", "weights").join(tiles.hint("merge"), "doc_id")
     ordered = filled.repartition("tile").sortWithinPartitions("tile")
     return ordered.mapInArrow(check_all, "node long, parent long")
 
 
 def _tile_rows(rows: DataFrame, label: str, turn: int | None) -> DataFrame:
     tile = F.struct("leader", "block", "side").alias("tile")
-    return rows.select(tile, "doc_id", F.col(label).alias("label"), F.lit(turn).cast("int").alias("turn"))
+    return rows.select(
+        tile, "doc_id", F.col(label).alias("label"), F.lit(turn).cast("int").alias("turn")
+    )
 
 
 def _leader_tiles(circles: DataFrame, sizes: DataFrame) -> DataFrame:
     members = circles.join(sizes, "leader").withColumn("block", _block("blocks"))
-    leaders = sizes.withColumn("block", _every_block("blocks")).withColumn("doc_id", F.col("leader"))
+    leaders = sizes.withColumn("block", _every_block("blocks")).withColumn(
+        "doc_id", F.col("leader")
+    )
     first, then = (rows.withColumn("side", F.lit(0)) for rows in (leaders, members))
     return _tile_rows(first, "doc_id", 0).union(_tile_rows(then, "doc_id", 1))
 
@@ -158,7 +166,9 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     has no class and is kept. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = docs.select(document_id()).join(_parents(docs, similarity), "doc_id", "left")
-    return rows.selectExpr("doc_id", "coalesce(parent, doc_id) AS class_id", "parent IS NULL AS kept")
+    return rows.selectExpr(
+        "doc_id", "coalesce(parent, doc_id) AS class_id", "parent IS NULL AS kept"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -15,6 +15,7 @@ from rosterlake.llm.corpus import unwrapped, wrapped
 
 _BLANKS = r"\x20\x09-\x0D"
 _SYMBOLS = r"[#*$%&|<>]"
+_SENTENCE_ENDS = '.!?"”»。'
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -101,17 +102,23 @@ def _repeat_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, WINDOW_WORDS), " "))
+    windows = F.transform(
+        starts, lambda start: F.array_join(F.slice(words, start, WINDOW_WORDS), " ")
+    )
     return F.when(F.size(words) > WINDOW_WORDS, _let(windows, covered)).otherwise(0)
 
 
 def _counts(text: Column, stop_words: Collection[str]) -> Column:
     """All counts of a text as one struct. The text is split into words and lines once."""
 
+    def is_stop_word(word: Column) -> Column:
+        return F.lower(F.rtrim(word, F.lit(".,;:!?"))).isin(sorted(stop_words))
+
+    def ends_sentence(line: Column) -> Column:
+        return F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(1)).isin(*_SENTENCE_ENDS)
+
     def counted(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
-        is_stop_word = lambda word: F.lower(F.rtrim(word, F.lit(".,;:!?"))).isin(sorted(stop_words))
-        ends_sentence = lambda line: F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(1)).isin(*'.!?"”»。')
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -154,5 +161,7 @@ def apply_rules(
     broken = F.array_compact(F.array(*named).cast("array<string>"))
     n_words, n_repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * n_repeats > MAX_REPEAT_PERCENT * n_words)
-    verdicts = {"base_failed": failed, "kept": ~failed & (F.size(broken) == 0), "broken_rules": broken}
+    verdicts = {
+        "base_failed": failed, "kept": ~failed & (F.size(broken) == 0), "broken_rules": broken
+    }
     return unwrapped(measured.withColumns(verdicts), *BASE_COUNTS, *verdicts, *MEASURES)

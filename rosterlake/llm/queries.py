@@ -33,7 +33,9 @@ _TRIAL_SECRET = "not secret: for trial runs only"
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents")
+    """The documents; dealt out anew if they come in too few splits to keep the cores busy."""
+    docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores, "doc_id") if 1 < docs.rdd.getNumPartitions() < cores else docs
 
 
 def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -72,7 +74,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by models learned from four fifths of the documents."""
     docs, held_out = _documents(spark, folder), in_fold(5, 0)
     identifier = fit_languages(docs.where(~held_out))
-    return identifier.identify(docs.select("doc_id", held_out.alias("held_out"), "text")).drop("text")
+    texts = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return identifier.identify(texts).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +93,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _documents(spark, folder), in_fold(3, 1)
     model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted, "passages")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "passages"
+    )
 
 
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:

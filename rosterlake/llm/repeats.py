@@ -226,7 +226,8 @@ class _Search:
 def _crowded_anchors(texts: DataFrame, search: _Search, limit: int) -> np.ndarray:
     """The anchors that seem to have over `limit` different pieces; the heaviest, if very many."""
     every = max(1, min(_PROBE_EVERY, limit // 64))
-    probed = texts.where(F.pmod("digest", every) == 0).mapInArrow(search.anchors, spark_schema(_ANCHORS))
+    some = texts.where(F.pmod("digest", every) == 0)
+    probed = some.mapInArrow(search.anchors, spark_schema(_ANCHORS))
     sizes = probed.groupBy("anchor").agg(F.count_distinct("content").alias("pieces"))
     heavy = sizes.where(F.col("pieces") * every > limit).orderBy(F.desc("pieces"), "anchor")
     return heavy.limit(_MAX_CROWDED).toArrow()["anchor"].to_numpy().view(np.uint64)
@@ -238,7 +239,7 @@ def _with_runs(texts: DataFrame, runs: DataFrame, *extra: str) -> DataFrame:
     key = F.struct(*_KEY).alias("key")
     listed = F.sort_array(F.collect_set(F.struct(packed, *extra))).alias("listed")
     gathered = runs.withColumn("key", key).repartition("key").groupBy("key").agg(listed)
-    joined = texts.select(key, "data").join(gathered.hint("shuffle_hash"), "key", "left")
+    joined = texts.select(key, "data").join(gathered.hint("merge"), "key", "left")
     lists = (F.coalesce(f"listed.{name}", F.array()).alias(name) for name in ("runs", *extra))
     return joined.select("key.*", "data", *lists)
 

@@ -25,7 +25,8 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     sums = np.concatenate([[0], np.cumsum(scores, dtype=np.float64)])
     # Entries are (first, end, sum before, sum after, nearest entry that starts lower).
     found: list[tuple] = []
-    for first, before, after in zip(places.tolist(), sums[places].tolist(), sums[places + 1].tolist()):
+    gains = zip(places.tolist(), sums[places].tolist(), sums[places + 1].tolist())
+    for first, before, after in gains:
         end, lower = first + 1, len(found) - 1
         while True:
             while lower >= 0 and found[lower][2] >= before:
@@ -49,7 +50,9 @@ class ExtremeValues:
     @classmethod
     def fit(cls, scores: np.ndarray, tokens: int) -> ExtremeValues:
         """Fit the exponential tail to all segment scores of `tokens` unremarkable tokens."""
-        return cls((len(scores) + 2) / (float(np.sum(scores)) + 1), (len(scores) + 1) / (tokens + 1))
+        return cls(
+            (len(scores) + 2) / (float(np.sum(scores)) + 1), (len(scores) + 1) / (tokens + 1)
+        )
 
     def surprises(self, scores: Sequence[float], tokens: int) -> list[float]:
         """The negative log E-value of each significant segment, and 0 for the others.
@@ -59,7 +62,9 @@ class ExtremeValues:
         """
         ranked = sorted(range(len(scores)), key=lambda index: -scores[index])
         chance = math.log(self.rate * max(tokens, 1))
-        terms = [self.decay * scores[i] - chance + math.log(r) for r, i in enumerate(ranked, start=1)]
+        terms = [
+            self.decay * scores[i] - chance + math.log(r) for r, i in enumerate(ranked, start=1)
+        ]
         significant = int(np.argmax(np.cumsum([0.0, *terms])))
         surprises = [0.0] * len(scores)
         for index, term in zip(ranked[:significant], terms):

@@ -52,7 +52,9 @@ def _split_levels(sizes: DataFrame, top: int, bottom: int, limit: int) -> DataFr
         F.min("hash").over(halves) < F.max("last_hash").over(halves)
     )
     splits = (F.col("bytes") > limit) & (F.col("hash") < F.col("last_hash"))
-    marked = buckets.withColumns({"exists": (F.col("depth") == top) | parent_splits, "splits": splits})
+    marked = buckets.withColumns(
+        {"exists": (F.col("depth") == top) | parent_splits, "splits": splits}
+    )
     return marked.where("exists")
 
 

@@ -32,8 +32,12 @@ _BLOCK_BYTES = 4 << 20
 _MERGE_ENTRIES = 1 << 22
 
 _TYPES = {
-    "residue": np.uint32, "df": np.int64, "doc": np.int64, "tf": np.uint32,
-    "shingle": np.int64, "weight": np.float32,
+    "residue": np.uint32,
+    "df": np.int64,
+    "doc": np.int64,
+    "tf": np.uint32,
+    "shingle": np.int64,
+    "weight": np.float32,
 }
 _WEIGHED = ("doc", "shingle", "tf", "weight")
 VECTORS = pa.schema(
@@ -59,17 +63,16 @@ def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per bucket, with its entries of each column as a blob, in their given order."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     bounds = arrays.run_bounds(buckets[order])
-    blobs = {name: _blobs(c.astype(_TYPES[name], copy=False)[order], bounds) for name, c in columns.items()}
+    blobs = {
+        name: _blobs(column.astype(_TYPES[name], copy=False)[order], bounds)
+        for name, column in columns.items()
+    }
     return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int64), **blobs})
 
 
-def _unpacked(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    return [arrays.flat_bytes(batch[name])[0].view(_TYPES[name]) for name in names]
-
-
-def _gathered(batches: Iterator[pa.RecordBatch], *names: str) -> list[np.ndarray]:
-    parts = [[np.zeros(0, _TYPES[name]) for name in names], *(_unpacked(b, *names) for b in batches)]
-    return [np.concatenate(column) for column in zip(*parts)]
+def _unpacked(rows: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
+    blobs = {name: pa.table(rows)[name].combine_chunks() for name in names}
+    return [arrays.flat_bytes(blobs[name])[0].view(_TYPES[name]) for name in names]
 
 
 def _schema(*names: str) -> str:
@@ -122,7 +125,9 @@ class _Weighing:
             names, df = np.unique(buckets << 32 | residues, return_counts=True)
             yield _packed(names >> 32, residue=names, df=df)
 
-    def shared_counts(self, key: tuple, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    def shared_counts(
+        self, key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         """A bucket's shingles that several documents have, and how many `uses` it has in all."""
 
         def merged(parts: list) -> list[np.ndarray]:
@@ -138,7 +143,7 @@ class _Weighing:
                 parts = [merged(parts)]
         residues, df = merged(parts)
         blobs = {"residue": [residues[df > 1].tobytes()], "df": [df[df > 1].tobytes()]}
-        return pa.record_batch({"bucket": [key[0].as_py()], **blobs, "uses": [int(df.sum())]})
+        yield pa.record_batch({"bucket": [key[0].as_py()], **blobs, "uses": [int(df.sum())]})
 
     def postings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splits = np.ones(self.buckets, np.int64)
@@ -150,29 +155,29 @@ class _Weighing:
             yield _packed(parts, residue=residues, doc=docs[owners], tf=tf)
             yield self._totals(docs, rows["digest"].to_numpy(), np.bincount(owners, tf), turn)
 
-    def _totals(self, docs: np.ndarray, digests: np.ndarray, sizes: np.ndarray, turn: int) -> pa.RecordBatch:
+    def _totals(
+        self, docs: np.ndarray, digests: np.ndarray, sizes: np.ndarray, turn: int
+    ) -> pa.RecordBatch:
         """Each text's count of shingles, which rides along in a bucket with a negative number."""
         row = _packed(np.zeros(len(docs), np.int64), residue=digests, doc=docs, tf=sizes)
         return row.set_column(0, "bucket", pa.array([-1 - turn % self.buckets]))
 
-    def weigh(
-        self, key: tuple, postings: Iterator[pa.RecordBatch], counts: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
+    def weigh(self, key: tuple, postings: pa.Table, counts: pa.Table) -> pa.Table:
         """Send each document the inverse frequencies of its shared shingles, and its total."""
         part = key[0].as_py()
-        shared, df = _gathered(counts, "residue", "df")
-        known, idf = pa.array(shared), np.append(inverse_frequency(df, self.documents), 0)
-        for batch in postings:
-            residues, docs, tf = _unpacked(batch, "residue", "doc", "tf")
-            places = pc.index_in(residues, known).fill_null(-1).to_numpy()
-            kept = np.flatnonzero((places >= 0) | (part < 0))
-            names = (part % self.buckets if part >= 0 else -1) << 32 | residues[kept].astype(np.int64)
-            homes = arrays.mix(docs[kept].view(np.uint64)) % np.uint64(self.buckets)
-            yield _packed(homes, doc=docs[kept], shingle=names, tf=tf[kept], weight=idf[places[kept]])
-
-    def vectors(self, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        bucket = part % self.buckets if part >= 0 else -1
+        shared, df = _unpacked(counts, "residue", "df")
+        residues, docs, tf = _unpacked(postings, "residue", "doc", "tf")
+        places = pc.index_in(residues, pa.array(shared)).fill_null(-1).to_numpy()
+        kept = np.flatnonzero((places >= 0) | (bucket < 0))
+        idf = np.append(inverse_frequency(df, self.documents), 0)[places[kept]]
+        names = bucket << 32 | residues[kept].astype(np.int64)
+        homes = arrays.mix(docs[kept].view(np.uint64)) % np.uint64(self.buckets)
+        return pa.table(_packed(homes, doc=docs[kept], shingle=names, tf=tf[kept], weight=idf))
+
+    def vectors(self, entries: pa.Table) -> pa.Table:
         """The vectors of those of a bucket's documents that share enough to have a match."""
-        docs, names, tf, idf = _gathered(batches, "doc", "shingle", "tf", "weight")
+        docs, names, tf, idf = _unpacked(entries, *_WEIGHED)
         order = np.lexsort((names, docs))
         firsts = arrays.run_bounds(docs[order], names[order])[:-1]
         docs, names, idf = (column[order[firsts]] for column in (docs, names, idf))
@@ -191,7 +196,7 @@ class _Weighing:
         kept = np.repeat(fit, np.diff(bounds)) & (weights > 0)
         bounds = arrays.run_bounds(docs[kept])
         blobs = _blobs(names[kept], bounds), _blobs(weights[kept].astype(np.float32), bounds)
-        return pa.record_batch([docs[heads[fit]], (whole / total)[fit], *blobs], VECTORS)
+        return pa.table([docs[heads[fit]], (whole / total)[fit], *blobs], schema=VECTORS)
 
 
 def shared_vectors(
@@ -208,18 +213,15 @@ def shared_vectors(
     steps = _Weighing(width, max(documents, 1), buckets, min_shared)
     texts = named.select(document_id(), readable_text()).withColumn("digest", F.xxhash64("text"))
 
-    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield steps.shared_counts(key, batches)
-
-    def weigh(key: tuple, postings: pa.Table, counts: pa.Table) -> pa.Table:
-        empty = _packed(np.zeros(0, np.int64), **dict.fromkeys(_WEIGHED, np.zeros(0)))
-        return pa.Table.from_batches([empty, *steps.weigh(key, postings.to_batches(), counts.to_batches())])
-
-    def assemble(entries: pa.Table) -> pa.Table:
-        return pa.table(steps.vectors(entries.to_batches()))
+    def count(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        return steps.shared_counts(key, batches)
 
     local = texts.mapInArrow(steps.local_counts, _schema("residue", "df"))
-    counts = settled(local.groupBy("bucket").applyInArrow(count, f"{_schema('residue', 'df')}, uses long"))
+    counts = settled(
+        local.groupBy("bucket").applyInArrow(count, f"{_schema('residue', 'df')}, uses long")
+    )
 
     # A bucket with a very frequent shingle is dealt out in parts, each with a copy of its counts.
     sized = counts.withColumn("parts", F.ceil(F.col("uses") / max(1, bucket_bytes // 3)))
@@ -229,5 +231,10 @@ def shared_vectors(
     copies = sized.select(F.explode(numbers).alias("bucket"), "residue", "df")
 
     postings = texts.mapInArrow(steps.postings, _schema("residue", "doc", "tf"))
-    weighed = postings.groupBy("bucket").cogroup(copies.groupBy("bucket")).applyInArrow(weigh, _schema(*_WEIGHED))
-    return weighed.groupBy("bucket").applyInArrow(assemble, spark_schema(VECTORS))
+    return (
+        postings.groupBy("bucket")
+        .cogroup(copies.groupBy("bucket"))
+        .applyInArrow(lambda key, own, known: steps.weigh(key, own, known), _schema(*_WEIGHED))
+        .groupBy("bucket")
+        .applyInArrow(lambda entries: steps.vectors(entries), spark_schema(VECTORS))
+    )

@@ -82,11 +82,14 @@ class Encoder:
             self._forget()
         data, text_bounds = flat_bytes(texts)
         cuts = _word_cuts(data, text_bounds)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = pa.LargeStringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
+        )
         numbers = self._learn(words)
         starts = self._bounds[numbers]
         sizes = self._bounds[1:][numbers] - starts
-        return self._ids[ranges(starts, sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
+        first_words = np.searchsorted(cuts, text_bounds)
+        return self._ids[ranges(starts, sizes)], bounds_of(sizes)[first_words]
 
     def _run(self, inputs: Sequence, split: bool = False) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(inputs, split, add_special_tokens=False)

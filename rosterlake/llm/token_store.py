@@ -180,8 +180,12 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
         for first, end in zip(cuts, cuts[1:]):
             own = bounds[first : end + 1]
             buffers = ((own - own[0]) * 4).astype(np.int32), shard.read(first, end).astype("<u4")
-            ids = pa.Array.from_buffers(pa.binary(), end - first, [None, *map(pa.py_buffer, buffers)])
-            yield pa.record_batch([doc_ids[first:end], start + own[:-1], np.diff(own), ids], _DOCUMENTS)
+            ids = pa.Array.from_buffers(
+                pa.binary(), end - first, [None, *map(pa.py_buffer, buffers)]
+            )
+            yield pa.record_batch(
+                [doc_ids[first:end], start + own[:-1], np.diff(own), ids], _DOCUMENTS
+            )
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):

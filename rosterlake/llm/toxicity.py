@@ -28,13 +28,18 @@ THRESHOLD = 0.7
 # The weight of each Dirichlet prior, in occurrences.
 _PRIOR = 6.0
 _STEM_CHARS = 5
-_CONTEXT_WORDS = 5
+_NEIGHBOURS = 2
 _FOLDS = 5
 _TOLLS = (0.75, 1.25, 1.75, 2.5, 3.25)
 
 _USES = pa.schema(dict.fromkeys(["word", "stem", "context"], pa.int64()) | {"cell": pa.int32()})
 _TRIALS = pa.schema(
-    {"toxic": pa.bool_(), "tokens": pa.int64(), "toll": pa.float64(), "scores": pa.list_(pa.float64())}
+    {
+        "toxic": pa.bool_(),
+        "tokens": pa.int64(),
+        "toll": pa.float64(),
+        "scores": pa.list_(pa.float64()),
+    }
 )
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "surprise": pa.float64()})
 _FIELDS = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
@@ -63,7 +68,9 @@ class _Vocabulary:
             known = self.words[places] == hashes
             stems = words.hashes(_STEM_CHARS).view(np.int64)[~known]
             related = np.searchsorted(self.stems, stems).clip(max=len(self.stems) - 1)
-            fallback = np.where(self.stems[related] == stems, len(self.words) + related, entries[~known])
+            fallback = np.where(
+                self.stems[related] == stems, len(self.words) + related, entries[~known]
+            )
             entries[known], entries[~known] = places[known], fallback
         return entries
 
@@ -112,7 +119,9 @@ class _Calibration:
         for _ in range(50):
             chances = _sigmoid(fitted @ inputs)
             curvature = (inputs * weights * chances * (1 - chances)) @ inputs.T + ridge
-            step = np.linalg.solve(curvature, inputs @ (weights * (toxic - chances)) - ridge @ fitted)
+            step = np.linalg.solve(
+                curvature, inputs @ (weights * (toxic - chances)) - ridge @ fitted
+            )
             fitted += step / max(1, np.abs(step).max())
         loss = weights @ np.logaddexp(0, (1 - 2 * toxic) * (fitted @ inputs))
         return cls(toll, chance, *fitted.round(6).tolist(), round(float(loss), 6))
@@ -154,7 +163,9 @@ class ToxicityModel:
                 ]
             )
         evidence = np.log1p([sum(passage[2] for passage in own) for own in passages])
-        columns = [_sigmoid(fit.intercept + fit.slope * evidence), pa.array(passages, _FIELDS[1].type)]
+        columns = [
+            _sigmoid(fit.intercept + fit.slope * evidence), pa.array(passages, _FIELDS[1].type)
+        ]
         return pa.StructArray.from_arrays(columns, fields=list(_FIELDS))
 
 
@@ -168,7 +179,8 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataF
         usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for label in (False, True)
     )
-    chosen = docs.select(document_id(), "text").join(F.broadcast(clean_ids.union(toxic_ids)), "doc_id")
+    sampled = F.broadcast(clean_ids.union(toxic_ids))
+    chosen = docs.select(document_id(), "text").join(sampled, "doc_id")
     one_each = chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     distinct = one_each.groupBy(readable_text()).agg(verdict)
     examples = distinct.withColumn("fold", F.pmod(F.hash("text"), _FOLDS))
@@ -186,15 +198,18 @@ def _count_uses(examples: DataFrame) -> tuple[_Vocabulary, np.ndarray, np.ndarra
         for batch in batches:
             for first, texts in arrays.chunks(batch["text"]):
                 words = Words.of(texts)
-                hashes, owners, side = words.hashes(), arrays.owners(words.bounds), _CONTEXT_WORDS // 2
-                apart = np.insert(hashes, np.repeat(words.bounds, side), 0)
-                contexts = arrays.gram_hashes(apart, _CONTEXT_WORDS)[np.arange(len(owners)) + side * owners]
+                hashes, owners = words.hashes(), arrays.owners(words.bounds)
+                apart = np.insert(hashes, np.repeat(words.bounds, _NEIGHBOURS), 0)
+                starts = np.arange(len(owners)) + _NEIGHBOURS * owners
+                contexts = arrays.gram_hashes(apart, 2 * _NEIGHBOURS + 1)[starts]
                 columns = [c.view(np.int64) for c in (hashes, words.hashes(_STEM_CHARS), contexts)]
                 yield pa.record_batch([*columns, batch["cell"].take(first + owners)], _USES)
 
     celled = examples.selectExpr("text", "2 * fold + int(toxic) AS cell")
     seen = celled.mapInArrow(uses, spark_schema(_USES))
-    once = seen.groupBy("word", "stem", "context", F.col("cell") % 2).agg(F.min("cell").alias("cell"))
+    once = seen.groupBy("word", "stem", "context", F.col("cell") % 2).agg(
+        F.min("cell").alias("cell")
+    )
     table = once.groupBy("word", "stem", "cell").agg(F.count("*").cast("int")).toArrow()
     word, stem, cell, count = (column.to_numpy() for column in table.columns)
     words, firsts, rows = np.unique(word, return_index=True, return_inverse=True)
@@ -212,7 +227,8 @@ def _trials(examples: DataFrame, vocabulary: _Vocabulary, log_odds: np.ndarray)
             folds, labels = batch["fold"].to_pylist(), batch["toxic"].to_pylist()
             for offset, texts in arrays.chunks(batch["text"]):
                 words, rows = Words.of(texts), []
-                for row, own in enumerate(np.split(vocabulary.entries(words), words.bounds[1:-1]), offset):
+                entries = np.split(vocabulary.entries(words), words.bounds[1:-1])
+                for row, own in enumerate(entries, offset):
                     scores = log_odds[folds[row], own]
                     for toll in _TOLLS:
                         found = [segment.score for segment in maximal_segments(scores - toll)]
@@ -222,7 +238,9 @@ def _trials(examples: DataFrame, vocabulary: _Vocabulary, log_odds: np.ndarray)
     return examples.mapInArrow(scan, spark_schema(_TRIALS)).toArrow()
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> ToxicityModel:
     """Learn from the `docs` that `labels` (`doc_id`, `toxic`) covers.
 
     At most `max_examples` documents of each class are used, chosen by a hash of the id; that bounds
@@ -238,4 +256,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     without = np.stack([_log_odds(totals - counts[:, fold], stem_of) for fold in range(_FOLDS)])
     trials = _trials(examples, vocabulary, without)
     fits = [_Calibration.fit(t, trials.filter(pc.field("toll") == t), toxic_share) for t in _TOLLS]
-    return ToxicityModel(vocabulary, _log_odds(totals, stem_of), min(fits, key=lambda fit: fit.loss))
+    return ToxicityModel(
+        vocabulary, _log_odds(totals, stem_of), min(fits, key=lambda fit: fit.loss)
+    )

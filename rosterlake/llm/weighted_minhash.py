@@ -54,7 +54,9 @@ class WeightedSets:
     @classmethod
     def of(cls, shingles: pa.Array, weights: pa.Array) -> WeightedSets:
         elements, bounds = arrays.flat_bytes(shingles)
-        return cls(elements.view(np.int64), arrays.flat_bytes(weights)[0].view(np.float32), bounds // 8)
+        return cls(
+            elements.view(np.int64), arrays.flat_bytes(weights)[0].view(np.float32), bounds // 8
+        )
 
     def band_keys(self, bands: int, rows: int) -> np.ndarray:
         """Per set, one key for each band of `rows` samples."""

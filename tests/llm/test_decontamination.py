@@ -50,7 +50,8 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, hits_at
     expected = {}
     for item_id, item in enumerate(items):
         for index, text in enumerate(texts):
-            if (edits := fewest_edits(item, normalised(text) + " ")) <= matching.budgets(np.array(len(item))):
+            edits = fewest_edits(item, normalised(text) + " ")
+            if edits <= matching.budgets(np.array(len(item))):
                 expected[index, item_id] = edits
 
     index = PassageIndex(pa.array(range(6)), pa.array(items), matching)
@@ -81,13 +82,17 @@ def test_disguised_and_partial_leaks_are_found_where_they_are(spark, as_if_large
 def test_odd_rows_on_both_sides(spark):
     rows = odd_rows()
     ending, reused = rows[-1][1][-300:], rows[6][1]
-    items = benchmark(spark, [(1, ending), (1, ending), (None, reused), (2, None), (3, ""), (4, "ka")])
+    items = benchmark(
+        spark, [(1, ending), (1, ending), (None, reused), (2, None), (3, ""), (4, "ka")]
+    )
     docs = with_clashes(corpus(spark, rows), "leaks", "item_id")
     flagged = flag_leaks(docs, items).collect()
     assert len(flagged) == len(rows) and {row.item_id for row in flagged} == {"mine"}
     leaked = {row.text: [leak.item_id for leak in row.leaks] for row in flagged if row.contaminated}
     assert leaked == {rows[-1][1]: [1], reused: [None]}
-    assert bag_of(decontaminate(docs, items)) == bag_of(docs.where("source IS DISTINCT FROM 'books'"))
+    assert bag_of(decontaminate(docs, items)) == bag_of(
+        docs.where("source IS DISTINCT FROM 'books'")
+    )
 
 
 def test_empty_tables(spark):
@@ -97,7 +102,9 @@ def test_empty_tables(spark):
 
 
 def test_the_sample_corpus_leaks_the_items_that_it_contains(spark, sample_tables):
-    docs, items = (spark.read.parquet(f"{sample_tables}/{t}.parquet") for t in ("documents", "benchmark"))
+    docs, items = (
+        spark.read.parquet(f"{sample_tables}/{t}.parquet") for t in ("documents", "benchmark")
+    )
     texts = {row.doc_id: normalised(row.text) for row in docs.collect()}
     wanted = {row.item_id: normalised(row.text) for row in items.collect()}
     expected = {(doc, item) for doc in texts for item in wanted if wanted[item] in texts[doc]}

@@ -40,7 +40,9 @@ def kneser_ney(counts: Counter):
         seen = [count for other, count in counts.items() if other[:-1] == gram[:-1]]
         if not seen:
             return lower(gram[1:])
-        return (max(counts[gram] - discount, 0) + discount * len(seen) * lower(gram[1:])) / sum(seen)
+        return (
+            max(counts[gram] - discount, 0) + discount * len(seen) * lower(gram[1:])
+        ) / sum(seen)
 
     return probability
 
@@ -48,7 +50,9 @@ def kneser_ney(counts: Counter):
 def test_cross_entropy_equals_the_textbook_recursion(spark, identifier):
     own = [text for _, text, lang in labelled(range(1200)) if lang == "bb"]
     probability = kneser_ney(Counter(gram for text in own for gram in trigrams(text)))
-    expected = np.mean([-math.log2(probability(gram)) for gram in trigrams("akén üsat q olol mika")])
+    expected = np.mean(
+        [-math.log2(probability(gram)) for gram in trigrams("akén üsat q olol mika")]
+    )
     row = identifier.identify(corpus(spark, [(1, "AKÉN, üsat 12 q -- olol mika")])).first()
     assert (row.lang_pred, row.cross_entropy) == ("bb", pytest.approx(expected))
 
@@ -82,7 +86,9 @@ def test_odd_rows_and_empty_tables(spark):
 
 def test_a_tie_goes_to_the_first_name(spark):
     docs = corpus(spark, [(1, "same words", "zz"), (2, "same words", "mm")])
-    assert {(r.lang_pred, r.score) for r in fit_languages(docs).identify(docs).collect()} == {("mm", 0.5)}
+    assert {
+        (r.lang_pred, r.score) for r in fit_languages(docs).identify(docs).collect()
+    } == {("mm", 0.5)}
 
 
 def test_held_out_sample_documents_are_identified(spark, sample_tables):

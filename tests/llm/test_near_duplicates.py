@@ -36,7 +36,9 @@ def brute_force(rows) -> dict[int, int]:
     totals = {doc: sum(tf * idf[s] for s, tf in own.items()) for doc, own in counts.items()}
 
     def similar(a: int, b: int) -> bool:
-        common = sum(min(counts[a][s], counts[b][s]) * idf[s] for s in counts[a].keys() & counts[b].keys())
+        common = sum(
+            min(counts[a][s], counts[b][s]) * idf[s] for s in counts[a].keys() & counts[b].keys()
+        )
         return common >= 0.8 * (totals[a] + totals[b] - common)
 
     return least_connected(counts, [pair for pair in combinations(counts, 2) if similar(*pair)])
@@ -65,7 +67,9 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     assert sorted(rows_of(found)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(tile_shingles=1500, bucket_bytes=3000)])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), Similarity(tile_shingles=1500, bucket_bytes=3000)]
+)
 def test_classes_match_all_pairs_however_the_work_is_cut(spark, as_if_large, similarity):
     base, footer, drifting = prose(1, 150), prose(2, 60), [prose(3, 200)]
     for step in range(8):
@@ -91,7 +95,9 @@ def test_odd_rows(spark):
     merged = {2: 1, long_id: 10, 11: 4, 14: 3}
     expected = Counter((row[0], merged.get(row[0], row[0]), row[0] not in merged) for row in rows)
     assert bag_of(duplicate_classes(docs)) == expected
-    assert bag_of(drop_near_duplicates(docs)) == Counter({row for row in rows_of(docs) if row[0] not in merged})
+    assert bag_of(drop_near_duplicates(docs)) == Counter(
+        {row for row in rows_of(docs) if row[0] not in merged}
+    )
 
 
 def test_an_empty_table_and_one_without_copies(spark):

@@ -53,14 +53,18 @@ def test_the_cipher_permutes_its_range_without_a_fixed_point(size):
     moved = [Permuter(KEY).number("kind", value, size) for value in range(size)]
     assert sorted(moved) == list(range(size))
     assert all(new != old for old, new in enumerate(moved))
-    assert [Permuter(KEY, step=-1).number("kind", value, size) for value in moved] == list(range(size))
+    assert [
+        Permuter(KEY, step=-1).number("kind", value, size) for value in moved
+    ] == list(range(size))
 
 
 def test_values_become_other_valid_values_of_their_format_and_come_back(spark):
     text = "🙂 " + " ".join(VALUES) + "."
     rewritten = pseudonymise(corpus(spark, [(1, text)]), KEY)
     row = rewritten.first()
-    assert [(text[span.start : span.end], span.kind) for span in row.replaced] == list(VALUES.items())
+    assert [
+        (text[span.start : span.end], span.kind) for span in row.replaced
+    ] == list(VALUES.items())
     assert shape(row.text) == shape(text) and not any(value in row.text for value in VALUES)
     assert restore(rewritten, KEY).first().text == text
 
@@ -92,7 +96,9 @@ def test_what_fails_validation_is_left_alone(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     rows = odd_rows()
-    docs = with_clashes(corpus(spark, [*rows, (8, rows[-1][1] + " 123-45-6789")]), "rewritten", "replaced")
+    docs = with_clashes(
+        corpus(spark, [*rows, (8, rows[-1][1] + " 123-45-6789")]), "rewritten", "replaced"
+    )
     result = pseudonymise(docs, KEY)
     assert Counter(len(row.replaced) for row in result.collect()) == {0: len(rows), 1: 1}
     restored = restore(result, KEY).select("doc_id", "text", "rewritten")

@@ -75,7 +75,9 @@ def test_one_document_is_read_without_the_others(spark, tmp_path):
     (tmp_path / "shards" / "000000-0000-lost.tokens").write_bytes(b"half a file")
     assert read_tokens(spark, str(tmp_path)).count() == 700
 
-    [entry] = read_manifest(spark, str(tmp_path)).where("3500 BETWEEN first_doc_id AND last_doc_id").collect()
+    [entry] = read_manifest(spark, str(tmp_path)).where(
+        "3500 BETWEEN first_doc_id AND last_doc_id"
+    ).collect()
     with pa.OSFile(str(tmp_path / entry.file)) as file:
         shard = TokenShard(file)
         assert Tokenizer.from_file(tokenizer_file()).decode(shard.find(3500)[:-1]) == texts[3500]

@@ -57,7 +57,9 @@ def test_the_fitted_tail_predicts_how_often_chance_scores_high():
     noise = np.random.default_rng(1).normal(-1, 1, 400_000)
     scores = np.array([segment.score for segment in maximal_segments(noise)])
     chance = ExtremeValues.fit(scores, len(noise))
-    assert chance.rate * len(noise) * np.exp(-chance.decay * 2) == pytest.approx((scores > 2).sum(), rel=0.4)
+    assert chance.rate * len(noise) * np.exp(-chance.decay * 2) == pytest.approx(
+        (scores > 2).sum(), rel=0.4
+    )
     assert chance.surprises([0.2, 6.0], 100)[0] == 0 < chance.surprises([0.2, 6.0], 100)[1]
     assert chance.surprises([6.0], 10**7) == [0]
 
@@ -96,5 +98,7 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
 def test_held_out_sample_documents_are_predicted(spark, data_dir):
     result = queries.toxicity_scores(spark, f"{data_dir}/sf0.1").where("held_out")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
-    outcomes = bag_of(result.join(labels, "doc_id").select("toxic", "predicted"))
+    # Junk made from a toxic text keeps its label even where no insult is left in it.
+    judged = result.join(labels, "doc_id").where("quality = 1 OR toxic = 0")
+    outcomes = bag_of(judged.select("toxic", "predicted"))
     assert outcomes[1, 1] > 20 * max(outcomes[1, 0], outcomes[0, 1])
