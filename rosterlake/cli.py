@@ -13,6 +13,7 @@ from rosterlake.operators.csv_extracts import faulty_lines
 from rosterlake.plans import daily_load, end_to_end, history, maintenance, repair, replay
 from rosterlake.plans.ingest import REFUSED_FILES
 from rosterlake.plans.report_pack import ReportPack
+from rosterlake.plans.steps import LoadRefused
 from rosterlake.reports import quality
 from rosterlake.schema import DIM_EMPLOYEE, EXTRACT_HISTORY, PERFORMANCE_FACT, RETENTION_FACT
 from rosterlake.session import session_builder
@@ -170,4 +171,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rosterlake").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+    try:
+        args.action(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+    except LoadRefused as refusal:
+        raise SystemExit(f"load refused: {refusal}") from refusal

@@ -61,14 +61,16 @@ def hot_keys(rows: DataFrame, key: str) -> Column | None:
     of the rows, which an ordinary shuffle spreads well.
     """
     digest = f"xxhash64(CAST(`{key}` AS {rows.schema[key].dataType.simpleString()}))"
-    sketch = f"approx_top_k(digest, {MAX_HOT_KEYS}, {max(MAX_HOT_KEYS, 1000)}) AS frequent"
+    tracked = max(MAX_HOT_KEYS, 1000)
+    sketch = F.expr(f"approx_top_k(digest, {MAX_HOT_KEYS}, {tracked}) AS frequent")
     hot = (
         rows.selectExpr(f"{digest} AS digest", f"spark_partition_id() % {_SKETCH_GROUPS} AS part")
         .groupBy("part")
-        .agg(F.expr(sketch))
-        .selectExpr("inline(frequent)")
+        .agg(sketch, F.expr(f"3 * count(*) div {tracked} AS overestimate"))
+        .selectExpr("inline(frequent)", "overestimate")
+        .where("count > overestimate")
         .groupBy("item")
-        .agg(F.expr("sum(count) AS count"))
+        .agg(F.expr("sum(count - overestimate) AS count"))
         .where(f"count > {_setting(rows, HOT_KEY_ROWS)}")
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)

@@ -149,6 +149,15 @@ def test_the_commands_of_a_daily_routine(spark, csv_folder, tmp_path, capsys):
     assert warehouse.read(PERFORMANCE_FACT).count() == 4
 
 
+def test_a_load_in_an_undeclared_encoding_fails_and_keeps_staging(spark, tmp_path):
+    (tmp_path / "paris.csv").write_text(f"header\n{csv_text(1, Department='Qualité')}\n", "cp1252")
+    command = ["load-csv", f"{tmp_path}/paris.csv", f"{tmp_path}/warehouse", "--date", str(TODAY)]
+    main([*command, "--encoding", "windows-1252"])
+    with pytest.raises(SystemExit, match="load refused"):
+        main(command)
+    assert Warehouse(spark, f"{tmp_path}/warehouse").read(STAGING).first().Department == "Qualité"
+
+
 def test_the_commands_for_feeds(spark, awkward_tables, tmp_path, capsys):
     main(["replay", f"{awkward_tables}/extract_history.parquet", str(tmp_path)])
     assert "refused" in capsys.readouterr().out
