@@ -1,9 +1,9 @@
 """TF-IDF vectors over word shingles, with document frequencies counted over the whole corpus.
 
-There are about as many distinct shingles as words in the corpus, so they cross the network packed:
-one row holds all that a block of documents has for one bucket, as raw arrays. A shingle is named by
-its bucket and 32 more bits of its hash. Buckets grow in number with the corpus and not in size, so
-at any scale about one shingle in 4,000 shares its name with another.
+There are about as many distinct shingles as words in the corpus, so they travel in parcels: once
+to be counted, once to meet their counts, and, if shared, back to their documents. A shingle is
+named by its bucket and a *residue* of 32 more bits of its hash. Buckets grow in number with the
+corpus and not in size, so at any scale about one shingle in 4,000 shares its name with another.
 
 A shingle that only one document has cannot match anything. All those of a document are therefore
 carried as one private element with their total weight, which leaves every similarity unchanged.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm import arrays
 from rosterlake.llm.corpus import document_id, readable_text, settled, spark_schema, text_bytes
+from rosterlake.llm.parcels import Parcels, blobs
 
 # Text per bucket: about a million shingles.
 BUCKET_BYTES = 6 << 20
@@ -31,15 +32,7 @@ _MAX_SPLIT_BUCKETS = 100_000
 _BLOCK_BYTES = 4 << 20
 _MERGE_ENTRIES = 1 << 22
 
-_TYPES = {
-    "residue": np.uint32,
-    "df": np.int64,
-    "doc": np.int64,
-    "tf": np.uint32,
-    "shingle": np.int64,
-    "weight": np.float32,
-}
-_WEIGHED = ("doc", "shingle", "tf", "weight")
+_COUNTS = {"residue": np.uint32, "df": np.int64}
 VECTORS = pa.schema(
     {"doc_id": pa.int64(), "rarity": pa.float64(), "shingles": pa.binary(), "weights": pa.binary()}
 )
@@ -54,31 +47,6 @@ def inverse_frequency(df: np.ndarray | int, documents: int) -> np.ndarray:
     return 1 + np.log((documents + 1) / df) / math.log(documents + 1)
 
 
-def _blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = (bounds * values.itemsize).astype(np.int32), np.ascontiguousarray(values)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
-
-
-def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with its entries of each column as a blob, in their given order."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    bounds = arrays.run_bounds(buckets[order])
-    blobs = {
-        name: _blobs(column.astype(_TYPES[name], copy=False)[order], bounds)
-        for name, column in columns.items()
-    }
-    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int64), **blobs})
-
-
-def _unpacked(rows: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
-    blobs = {name: pa.table(rows)[name].combine_chunks() for name in names}
-    return [arrays.flat_bytes(blobs[name])[0].view(_TYPES[name]) for name in names]
-
-
-def _schema(*names: str) -> str:
-    return ", ".join(["bucket long", *(f"{name} binary" for name in names)])
-
-
 @dataclass(frozen=True)
 class _Weighing:
     """The steps that run in tasks. `splits` says into how many parts a heavy bucket is dealt."""
@@ -87,6 +55,9 @@ class _Weighing:
     documents: int
     buckets: int
     min_shared: float
+    counts: Parcels
+    uses: Parcels
+    weights: Parcels
     splits: Mapping[int, int] = field(default_factory=dict)
 
     def _shingles(self, texts: pa.Array, digests: np.ndarray) -> list[np.ndarray]:
@@ -123,7 +94,7 @@ class _Weighing:
     def local_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, buckets, residues, _ in self._blocks(batches):
             names, df = np.unique(buckets << 32 | residues, return_counts=True)
-            yield _packed(names >> 32, residue=names, df=df)
+            yield self.counts.pack(names >> 32, names, df)
 
     def shared_counts(
         self, key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -138,12 +109,12 @@ class _Weighing:
 
         parts = []
         for batch in batches:
-            parts.append(_unpacked(batch, "residue", "df"))
+            parts.append(self.counts.unpack(batch))
             if sum(len(df) for _, df in parts[1:]) > _MERGE_ENTRIES:
                 parts = [merged(parts)]
         residues, df = merged(parts)
-        blobs = {"residue": [residues[df > 1].tobytes()], "df": [df[df > 1].tobytes()]}
-        yield pa.record_batch({"bucket": [key[0].as_py()], **blobs, "uses": [int(df.sum())]})
+        shared = {"residue": [residues[df > 1].tobytes()], "df": [df[df > 1].tobytes()]}
+        yield pa.record_batch({"bucket": [key[0].as_py()], **shared, "uses": [int(df.sum())]})
 
     def postings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splits = np.ones(self.buckets, np.int64)
@@ -152,32 +123,27 @@ class _Weighing:
             docs = rows["doc_id"].to_numpy()
             turn = int(arrays.mix(docs[:1].view(np.uint64))[0] >> np.uint64(1))
             parts = buckets + (turn % splits * self.buckets)[buckets]
-            yield _packed(parts, residue=residues, doc=docs[owners], tf=tf)
-            yield self._totals(docs, rows["digest"].to_numpy(), np.bincount(owners, tf), turn)
-
-    def _totals(
-        self, docs: np.ndarray, digests: np.ndarray, sizes: np.ndarray, turn: int
-    ) -> pa.RecordBatch:
-        """Each text's count of shingles, which rides along in a bucket with a negative number."""
-        row = _packed(np.zeros(len(docs), np.int64), residue=digests, doc=docs, tf=sizes)
-        return row.set_column(0, "bucket", pa.array([-1 - turn % self.buckets]))
+            yield self.uses.pack(parts, residues, docs[owners], tf)
+            # Each text's count of shingles rides along, in a bucket with a negative number.
+            spare = np.full(len(docs), -1 - turn % self.buckets)
+            yield self.uses.pack(spare, rows["digest"].to_numpy(), docs, np.bincount(owners, tf))
 
     def weigh(self, key: tuple, postings: pa.Table, counts: pa.Table) -> pa.Table:
         """Send each document the inverse frequencies of its shared shingles, and its total."""
         part = key[0].as_py()
         bucket = part % self.buckets if part >= 0 else -1
-        shared, df = _unpacked(counts, "residue", "df")
-        residues, docs, tf = _unpacked(postings, "residue", "doc", "tf")
+        shared, df = self.counts.unpack(counts)
+        residues, docs, tf = self.uses.unpack(postings)
         places = pc.index_in(residues, pa.array(shared)).fill_null(-1).to_numpy()
         kept = np.flatnonzero((places >= 0) | (bucket < 0))
         idf = np.append(inverse_frequency(df, self.documents), 0)[places[kept]]
         names = bucket << 32 | residues[kept].astype(np.int64)
         homes = arrays.mix(docs[kept].view(np.uint64)) % np.uint64(self.buckets)
-        return pa.table(_packed(homes, doc=docs[kept], shingle=names, tf=tf[kept], weight=idf))
+        return pa.table(self.weights.pack(homes.view(np.int64), docs[kept], names, tf[kept], idf))
 
     def vectors(self, entries: pa.Table) -> pa.Table:
         """The vectors of those of a bucket's documents that share enough to have a match."""
-        docs, names, tf, idf = _unpacked(entries, *_WEIGHED)
+        docs, names, tf, idf = self.weights.unpack(entries)
         order = np.lexsort((names, docs))
         firsts = arrays.run_bounds(docs[order], names[order])[:-1]
         docs, names, idf = (column[order[firsts]] for column in (docs, names, idf))
@@ -195,8 +161,8 @@ class _Weighing:
         fit = shared >= (self.min_shared - 1e-6) * whole
         kept = np.repeat(fit, np.diff(bounds)) & (weights > 0)
         bounds = arrays.run_bounds(docs[kept])
-        blobs = _blobs(names[kept], bounds), _blobs(weights[kept].astype(np.float32), bounds)
-        return pa.table([docs[heads[fit]], (whole / total)[fit], *blobs], schema=VECTORS)
+        elements = blobs(names[kept], bounds), blobs(weights[kept].astype(np.float32), bounds)
+        return pa.table([docs[heads[fit]], (whole / total)[fit], *elements], schema=VECTORS)
 
 
 def shared_vectors(
@@ -210,7 +176,15 @@ def shared_vectors(
     named = docs.where("doc_id IS NOT NULL")
     documents, size = named.agg(F.count("*"), F.sum(text_bytes() + 8)).first()
     buckets = max(_MIN_BUCKETS, math.ceil((size or 0) / bucket_bytes))
-    steps = _Weighing(width, max(documents, 1), buckets, min_shared)
+    steps = _Weighing(
+        width,
+        max(documents, 1),
+        buckets,
+        min_shared,
+        counts=Parcels.among(buckets, **_COUNTS),
+        uses=Parcels.among(buckets, residue=np.uint32, doc=np.int64, tf=np.uint32),
+        weights=Parcels.among(buckets, doc=np.int64, name=np.int64, tf=np.uint32, idf=np.float32),
+    )
     texts = named.select(document_id(), readable_text()).withColumn("digest", F.xxhash64("text"))
 
     def count(
@@ -218,10 +192,8 @@ def shared_vectors(
     ) -> Iterator[pa.RecordBatch]:
         return steps.shared_counts(key, batches)
 
-    local = texts.mapInArrow(steps.local_counts, _schema("residue", "df"))
-    counts = settled(
-        local.groupBy("bucket").applyInArrow(count, f"{_schema('residue', 'df')}, uses long")
-    )
+    local = steps.counts.delivered(texts.mapInArrow(steps.local_counts, steps.counts.schema))
+    counts = settled(local.applyInArrow(count, f"{Parcels(_COUNTS).schema}, uses long"))
 
     # A bucket with a very frequent shingle is dealt out in parts, each with a copy of its counts.
     sized = counts.withColumn("parts", F.ceil(F.col("uses") / max(1, bucket_bytes // 3)))
@@ -230,11 +202,9 @@ def shared_vectors(
     numbers = F.sequence("bucket", F.col("parts") * buckets - 1, F.lit(buckets))
     copies = sized.select(F.explode(numbers).alias("bucket"), "residue", "df")
 
-    postings = texts.mapInArrow(steps.postings, _schema("residue", "doc", "tf"))
-    return (
-        postings.groupBy("bucket")
-        .cogroup(copies.groupBy("bucket"))
-        .applyInArrow(lambda key, own, known: steps.weigh(key, own, known), _schema(*_WEIGHED))
-        .groupBy("bucket")
-        .applyInArrow(lambda entries: steps.vectors(entries), spark_schema(VECTORS))
+    postings = steps.uses.delivered(texts.mapInArrow(steps.postings, steps.uses.schema))
+    weighed = postings.cogroup(copies.groupBy("bucket")).applyInArrow(
+        lambda key, own, known: steps.weigh(key, own, known), steps.weights.schema
     )
+    by_document = steps.weights.delivered(weighed)
+    return by_document.applyInArrow(lambda entries: steps.vectors(entries), spark_schema(VECTORS))

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rosterlake.llm import queries
+from rosterlake.llm import parcels, queries
 from rosterlake.llm.components import components
 from rosterlake.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from rosterlake.llm.weighted_minhash import consistent_samples
@@ -70,7 +70,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 @pytest.mark.parametrize(
     "similarity", [Similarity(), Similarity(tile_shingles=1500, bucket_bytes=3000)]
 )
-def test_classes_match_all_pairs_however_the_work_is_cut(spark, as_if_large, similarity):
+def test_classes_match_all_pairs_however_work_is_cut(spark, as_if_large, monkeypatch, similarity):
+    monkeypatch.setattr(parcels, "FAN_OUT", 32)
     base, footer, drifting = prose(1, 150), prose(2, 60), [prose(3, 200)]
     for step in range(8):
         drifting.append(reworded(drifting[-1], 3, 900 + step))
