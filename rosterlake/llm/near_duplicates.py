@@ -45,19 +45,19 @@ class Similarity:
     bucket_bytes: int = BUCKET_BYTES
 
 
-def _signed(vectors: DataFrame, similarity: Similarity) -> DataFrame:
+def _signatures(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf("array<long>")
     def band_keys(shingles: pa.Array, weights: pa.Array) -> pa.Array:
         keys = WeightedSets.of(shingles, weights).band_keys(similarity.bands, similarity.rows)
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * similarity.bands, keys.ravel())
 
-    size = F.expr("octet_length(weights) div 4")
-    return vectors.withColumns({"size": size, "bands": band_keys("shingles", "weights")})
+    size = F.expr("octet_length(weights) div 4 AS size")
+    return vectors.select("doc_id", "rarity", size, band_keys("shingles", "weights").alias("bands"))
 
 
-def _circles(vectors: DataFrame) -> DataFrame:
+def _circles(signatures: DataFrame) -> DataFrame:
     """Rows of `leader`, `doc_id` and `size` for the members of each circle, but its leader."""
-    members = vectors.select("doc_id", "rarity", "size", F.explode("bands").alias("band"))
+    members = signatures.select("doc_id", "rarity", "size", F.explode("bands").alias("band"))
     # Six digits of rarity and then the id, as one number that a hash aggregate can minimise.
     rank = F.expr(f"CAST(rarity * 1e6 AS DECIMAL(7, 0)) * {1 << 64} + doc_id")
     leader = F.min_by("doc_id", rank).alias("leader")
@@ -141,8 +141,8 @@ def _parents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """`doc_id` and `parent`, the least id of its class, for all documents but those least ones."""
     threshold, limit = similarity.threshold, similarity.tile_shingles
     weighed = shared_vectors(docs, similarity.shingle_words, threshold, similarity.bucket_bytes)
-    vectors = settled(_signed(weighed, similarity))
-    circles = settled(_circles(vectors))
+    vectors = settled(weighed)
+    circles = settled(_circles(settled(_signatures(vectors, similarity))))
     sizes = settled(circles.groupBy("leader").agg(F.ceil(F.sum("size") / limit).alias("blocks")))
     classes = components(_links(_leader_tiles(circles, sizes), vectors, threshold))
     cut = sizes.where("blocks > 1")
