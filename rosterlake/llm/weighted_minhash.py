@@ -14,10 +14,17 @@ _ELEMENTS_AT_ONCE = 256
 _ROUNDING = 1e-6
 
 
-def _uniforms(bits: np.ndarray) -> np.ndarray:
-    """Four numbers strictly between 0 and 1 from each hash, along a new first axis."""
-    quarters = np.moveaxis(bits.view(np.uint16).reshape(*bits.shape, 4), -1, 0)
-    return (quarters.astype(np.float32, order="C") + np.float32(0.5)) * np.float32(2**-16)
+def _uniforms(hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """For each odd 32-bit seed and each 64-bit hash, a number strictly between 0 and 1."""
+    bits = seeds[..., None] * hashes.astype(np.uint32)
+    bits ^= (hashes >> np.uint64(32)).astype(np.uint32)
+    bits *= np.uint32(0x85EBCA6B)
+    # The top bits become the mantissa of a float between 1 and 2.
+    bits >>= 9
+    bits |= np.uint32(0x3F800001)
+    uniforms = bits.view(np.float32)
+    uniforms -= 1
+    return uniforms
 
 
 def consistent_samples(elements: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -27,19 +34,19 @@ def consistent_samples(elements: np.ndarray, weights: np.ndarray, count: int) ->
     Its level is t = floor(ln(weight) / r + b). The sample is the element, with its level, that has
     the least c / exp(r (t - b + 1)).
     """
-    seeds = arrays.mix(np.arange(1, count + 1, dtype=np.uint64))[:, None]
-    each = np.arange(count)
+    seeds = arrays.mix(np.arange(1, 5 * count + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    hashes, each = arrays.mix(elements.view(np.uint64)), np.arange(count)
     least, samples = np.full(count, np.inf, np.float32), np.zeros(count, np.uint64)
     for first in range(0, len(elements), _ELEMENTS_AT_ONCE):
         some = slice(first, first + _ELEMENTS_AT_ONCE)
-        bits = arrays.mix(elements[some].view(np.uint64) ^ seeds)
-        u = _uniforms(bits)
+        *u, b = _uniforms(hashes[some], seeds.reshape(5, count))
         r, c = -np.log(u[0] * u[1]), -np.log(u[2] * u[3])
-        b = (arrays.mix(bits) >> np.uint64(40)).astype(np.float32) * np.float32(2**-24)
         levels = np.floor(np.log(weights[some]) / r + b)
         values = np.log(c) - r * (levels - b + 1)
         best = each, values.argmin(axis=1)
-        drawn = bits[best] + levels[best].astype(np.int64).view(np.uint64)
+        drawn = hashes[some][best[1]] + seeds[:count] + levels[best].astype(np.int64).view(
+            np.uint64
+        )
         samples = np.where(values[best] < least, drawn, samples)
         least = np.minimum(values[best], least)
     return samples
