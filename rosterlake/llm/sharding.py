@@ -86,13 +86,12 @@ def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     return directory.select("bucket", "depth", "bytes", "docs", "largest")
 
 
-def _located(rows: DataFrame, directory: DataFrame, buckets: int) -> DataFrame:
-    """Join each row's `hash` to its `entry` of the directory, indexed by the leading bits.
+def _located(rows: DataFrame, directory: DataFrame, bits: int) -> DataFrame:
+    """Join each row's `hash` to its `entry` of the directory, indexed by the leading `bits`.
 
     The index has about one slot per bucket. A shallow bucket fills several slots, and deep ones
     share theirs, so one crowded prefix cannot double the whole directory again and again.
     """
-    bits = buckets.bit_length()
     slots = F.expr(
         f"""if(depth >= {bits}, array(shiftright(bucket, depth - {bits})),
         sequence(shiftleft(bucket, {bits} - depth), shiftleft(bucket + 1, {bits} - depth) - 1))"""
@@ -116,7 +115,10 @@ def _paged(piles: DataFrame, limit: int) -> DataFrame:
 
 
 def assign_shards(
-    docs: DataFrame, max_bytes: int = SHARD_BYTES, directory: DataFrame | None = None
+    docs: DataFrame,
+    max_bytes: int = SHARD_BYTES,
+    directory: DataFrame | None = None,
+    gather: bool = False,
 ) -> DataFrame:
     """`docs` with `shard`, the `depth` of its prefix and the text's `n_bytes` (UTF-8).
 
@@ -126,16 +128,21 @@ def assign_shards(
 
     A null text has no bytes, a row without an id is hashed by its text, and an empty table has no
     shards. Added columns replace those of the same name. `directory`, if given, must have been
-    built from the same rows and limit.
+    built from the same rows and limit. `gather` moves each shard to the task of its own slot.
     """
     if directory is None:
         directory = build_directory(docs, max_bytes)
     overflows = (F.col("bytes") > max_bytes) & (F.col("docs") > 1)
-    buckets, piles = directory.agg(F.count("*"), F.count_if(overflows)).first()
-    rows = _located(wrapped(docs, key_hash(), text_bytes().alias("n_bytes")), directory, buckets)
+    pages = F.when(overflows, F.ceil(F.col("bytes") / max_bytes)).otherwise(1)
+    shards, piles = directory.agg(F.sum(pages), F.count_if(overflows)).first()
+    bits = (shards or 0).bit_length()
+    rows = _located(wrapped(docs, key_hash(), text_bytes().alias("n_bytes")), directory, bits)
     placed = rows.withColumn("page", F.lit(None).cast("long"))
     if piles:
         placed = placed.where(~overflows).unionByName(_paged(rows.where(overflows), max_bytes))
+    if gather:
+        slot = F.expr(f"shiftright(shiftleft(bucket, {HASH_BITS} - depth), {HASH_BITS - bits})")
+        placed = placed.repartitionById(1 << bits, (slot + F.zeroifnull("page")).cast("int"))
     name = F.concat_ws("-", F.overlay(F.bin("bucket"), F.lit("b"), 1), "page")
     return unwrapped(placed.withColumn("shard", name), "shard", "depth", "n_bytes")
 
@@ -147,8 +154,8 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) ->
     marks a finished job. Neither may exist yet.
     """
     directory = build_directory(docs, max_bytes)
-    sharded = assign_shards(docs, max_bytes, directory)
-    sharded.repartition("shard").write.parquet(f"{folder}/shards", partitionBy="shard")
+    sharded = assign_shards(docs, max_bytes, directory, gather=True)
+    sharded.write.parquet(f"{folder}/shards", partitionBy="shard")
     directory.hint("rebalance").write.parquet(f"{folder}/directory")
     stored = docs.sparkSession.read.schema(sharded.schema).parquet(f"{folder}/shards")
     return stored.to(sharded.schema.toNullable())
