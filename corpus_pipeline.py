@@ -42,9 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's `shard`, `depth` and `n_bytes`, and gather the shards, each still shuffled."""
-    placed = assign_shards(docs).select(F.struct("*").alias("row"), F.rand(0).alias("place"))
-    gathered = placed.repartition("row.shard").sortWithinPartitions("row.shard", "place")
-    return gathered.select("row.*")
+    return assign_shards(docs, gather=True).sortWithinPartitions("shard", F.rand(0))
 
 
 STAGES = [
