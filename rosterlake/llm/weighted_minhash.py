@@ -16,7 +16,7 @@ _ROUNDING = 1e-6
 
 def _uniforms(hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """For each odd 32-bit seed and each 64-bit hash, a number strictly between 0 and 1."""
-    bits = seeds[..., None] * hashes.astype(np.uint32)
+    bits = seeds[..., None] * (hashes.astype(np.uint32) | 1)
     bits ^= (hashes >> np.uint64(32)).astype(np.uint32)
     bits *= np.uint32(0x85EBCA6B)
     # The top bits become the mantissa of a float between 1 and 2.
