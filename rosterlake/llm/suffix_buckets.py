@@ -28,18 +28,18 @@ def _sorted_with_order(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.
 def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
     """For each suffix of `data`, how many suffixes are smaller in their first `depth` bytes.
 
-    The data counts as followed by zeros. Suffixes share a pointer if they share those bytes.
+    Suffixes share a pointer if they share those bytes. The end of the data sorts before any byte.
     """
     size, q = len(data), min(5, depth)
-    padded = np.concatenate([data, np.zeros(q, np.uint8)])
+    padded = np.concatenate([data.astype(np.int64) + 1, np.zeros(q, np.int64)])
     keys = np.zeros(size, np.int64)
     for offset in range(q):
-        keys <<= 8
-        keys |= padded[offset : offset + size]
+        keys *= 257
+        keys += padded[offset : offset + size]
 
     pointer_bits = size.bit_length()
-    pointers = np.zeros(size + depth, np.int64)
-    suffixes, key_bits, agreed = np.arange(size), 8 * q, q
+    pointers = np.full(size + depth, -1)
+    suffixes, key_bits, agreed = np.arange(size), 8 * q + 1, q
     # `suffixes` are those still unsettled, and `places` the slots of the suffix array they fill.
     places = suffixes
     while len(suffixes):
@@ -52,6 +52,6 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
         shared = np.repeat(sizes > 1, sizes)
         suffixes, places = suffixes[shared], places[shared]
         offset = min(agreed, depth - agreed)
-        keys = pointers[suffixes] << pointer_bits | pointers[suffixes + offset]
+        keys = pointers[suffixes] << pointer_bits | (pointers[suffixes + offset] + 1)
         key_bits, agreed = 2 * pointer_bits, agreed + offset
     return pointers[:size]

@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from rosterlake.llm import queries
@@ -39,9 +39,10 @@ def removed(docs, *arguments) -> Counter:
 
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([0, 1, 255]), max_size=120), st.integers(1, 40))
+@example([1] * 6, 15)
 def test_pointers_rank_the_suffixes_by_their_first_bytes(symbols, depth):
     data = bytes(symbols)
-    heads = [data[i : i + depth].ljust(depth, b"\0") for i in range(len(data))]
+    heads = [data[i : i + depth] for i in range(len(data))]
     expected = [sum(other < head for other in heads) for head in heads]
     assert bucket_pointers(np.frombuffer(data, np.uint8), depth).tolist() == expected
 
