@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,23 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
+class _Hashed(NamedTuple):
+    """The sorted distinct hashes of some rows, and the one that each row has."""
+
+    distinct: np.ndarray
+    numbers: np.ndarray
+
+
+def endings(grams: np.ndarray) -> list[tuple[_Hashed, _Hashed]]:
+    """For each order from 1, the rows' endings and their contexts, ready for every language."""
+
+    def hashed(rows: np.ndarray) -> _Hashed:
+        return _Hashed(*np.unique(_hashes(rows), return_inverse=True))
+
+    sizes = range(1, grams.shape[1] + 1)
+    return [(hashed(grams[:, -size:]), hashed(grams[:, -size:-1])) for size in sizes]
+
+
 @dataclass(frozen=True)
 class _SortedTable:
     hashes: np.ndarray
@@ -63,12 +81,12 @@ class _SortedTable:
         distinct, places = np.unique(hashes, return_inverse=True)
         return cls(distinct, np.bincount(places, values))
 
-    def get(self, hashes: np.ndarray) -> np.ndarray:
-        """The values of `hashes`, with 0 for unknown ones."""
+    def get(self, rows: _Hashed) -> np.ndarray:
+        """The value of each row, with 0 for unknown ones."""
         if not len(self.hashes):
-            return np.zeros(len(hashes))
-        places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
-        return self.values[places] * (self.hashes[places] == hashes)
+            return np.zeros(len(rows.numbers))
+        places = np.searchsorted(self.hashes, rows.distinct).clip(max=len(self.hashes) - 1)
+        return (self.values[places] * (self.hashes[places] == rows.distinct))[rows.numbers]
 
 
 @dataclass(frozen=True)
@@ -88,12 +106,11 @@ class CharacterModel:
             levels.append((own, _SortedTable.summing(_hashes(grams[:, :-1]), mass)))
         return cls(tuple(levels))
 
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each row's last character after the others."""
-        lower = np.full(len(grams), 1 / _ALPHABET)
-        for size, (own, taken) in enumerate(self.levels, start=1):
-            ending = grams[:, -size:]
-            lower = own.get(_hashes(ending)) + (1 - taken.get(_hashes(ending[:, :-1]))) * lower
+    def probabilities(self, grams: list[tuple[_Hashed, _Hashed]]) -> np.ndarray:
+        """The probability of each n-gram's last character after the others, from its `endings`."""
+        lower = 1 / _ALPHABET
+        for (own, taken), (ending, context) in zip(self.levels, grams):
+            lower = own.get(ending) + (1 - taken.get(context)) * lower
         return lower
 
 
@@ -136,13 +153,13 @@ class LanguageIdentifier:
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         grams, numbers, sizes = _ngrams(texts, self.order)
-        names = sorted(self.models)
+        names, hashed = sorted(self.models), endings(grams)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         known = has_letter & (sizes > 0) & bool(names)
         entropies = np.zeros((max(1, len(names)), len(texts)))
         firsts = arrays.bounds_of(sizes)[:-1][sizes > 0]
         for entropy, name in zip(entropies, names):
-            bits = -np.log2(self.models[name].probabilities(grams))
+            bits = -np.log2(self.models[name].probabilities(hashed))
             entropy[sizes > 0] = np.add.reduceat(bits.take(numbers), firsts) / sizes[sizes > 0]
         best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
         scores = 1 / np.exp2((lowest - entropies) * np.sqrt(sizes)).sum(axis=0)
@@ -183,8 +200,8 @@ def _top_counts(labelled: DataFrame, order: int) -> DataFrame:
 
 def _with_continuation_counts(top: DataFrame, order: int) -> DataFrame:
     """Add the lower orders, where an n-gram counts the different characters seen before it."""
-    endings = F.array(*(F.right("gram", F.lit(size)) for size in range(2, order + 1)))
-    longer = top.select("lang", "trial", F.explode(endings).alias("gram")).distinct()
+    suffixes = F.array(*(F.right("gram", F.lit(size)) for size in range(2, order + 1)))
+    longer = top.select("lang", "trial", F.explode(suffixes).alias("gram")).distinct()
     lower = longer.groupBy("lang", "trial", F.substr("gram", F.lit(2)).alias("gram"))
     return top.unionByName(lower.agg(F.count("*").alias("n"))).withColumn("size", F.length("gram"))
 

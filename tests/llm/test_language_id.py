@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from rosterlake.llm import queries
-from rosterlake.llm.language_id import fit_languages
+from rosterlake.llm.language_id import endings, fit_languages
 from tests.llm.corpora import by_id, corpus, odd_rows, prose, with_clashes
 
 SYLLABLES = {"aa": "ka lo mi ne su ta".split(), "bb": "ak ol mi én üs at".split()}
@@ -62,7 +62,7 @@ def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(spark):
     assert 60 < sum(len(own.hashes) for model in models.values() for own, _ in model.levels) <= 180
     for context in ("ka", " l", "zz"):
         grams = np.array([[*map(ord, context), code] for code in range(1 << 16)], np.uint32)
-        assert models["aa"].probabilities(grams).sum() == pytest.approx(1)
+        assert models["aa"].probabilities(endings(grams)).sum() == pytest.approx(1)
 
 
 def test_unknown_languages_are_rejected_and_known_ones_seldom(spark, identifier):
