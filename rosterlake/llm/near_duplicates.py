@@ -27,7 +27,7 @@ from rosterlake.llm.components import components
 from rosterlake.llm.corpus import document_id, settled, unwrapped, wrapped
 from rosterlake.llm.shingle_weights import BUCKET_BYTES, shared_vectors
 from rosterlake.llm.weighted_minhash import WeightedSets
-from rosterlake.operators.skew import lookup
+from rosterlake.operators.skew import broadcast_if_small, lookup
 
 
 @dataclass(frozen=True)
@@ -145,10 +145,11 @@ def _parents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     circles = settled(_circles(settled(_signatures(vectors, similarity))))
     sizes = settled(circles.groupBy("leader").agg(F.ceil(F.sum("size") / limit).alias("blocks")))
     classes = components(_links(_leader_tiles(circles, sizes), vectors, threshold))
-    cut = sizes.where("blocks > 1")
-    if not cut.isEmpty():
-        tiles = _outsider_tiles(circles.join(cut, "leader"), classes, limit)
-        late = settled(_links(tiles, vectors, threshold))
+    large = sizes.where("blocks > 1")
+    if not large.isEmpty():
+        cut = settled(circles.join(large, "leader"))
+        needed = vectors.join(broadcast_if_small(cut.select("doc_id")), "doc_id", "left_semi")
+        late = settled(_links(_outsider_tiles(cut, classes, limit), needed, threshold))
         if not late.isEmpty():
             classes = components(classes.union(late))
     return classes.withColumnRenamed("node", "doc_id")
