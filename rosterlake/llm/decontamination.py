@@ -95,6 +95,7 @@ class PassageIndex:
     def _bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passages and lowest diagonals of the bands that meet the lemma's bound."""
         if self._slot_bounds is None:
+            # Built in the task, since these tables are far larger than the postings they index.
             sizes = np.bincount(self._posting_slots, minlength=1 << self._slot_bits)
             self._used, self._slot_bounds = sizes > 0, arrays.bounds_of(sizes).astype(np.int32)
         slots = self._slots(codes)
@@ -203,7 +204,7 @@ def flag_leaks(
 
     Null and empty texts, on either side, match nothing, and an empty benchmark flags nothing.
     Repeated items count once. Every row of `docs` is answered, whatever its id and however long
-    its text. The added columns replace input columns of those names.
+    its text; no rows give no rows. The added columns replace input columns of those names.
     """
     leaks = _leaks(docs, benchmark, matching, block_bytes)
     rows = lookup(wrapped(docs, row_key()), leaks, "key", "left")

@@ -147,7 +147,7 @@ class LanguageIdentifier:
 
         A text that is null or has no letter, and any text if no language was learned, is `und`
         and rejected, with score 0. Only the text is used, so every row is answered whatever its
-        other columns hold; those named like the added ones are replaced.
+        other columns hold; those named like the added ones are replaced. No rows give no rows.
         """
         return with_text_fields(docs, self._judge, _FIELDS)
 

@@ -107,7 +107,8 @@ def mix_sources(
 
     A null source is a source of its own, and an empty or null text weighs one byte. Rows with the
     same id draw the same random number; rows without an id draw theirs from the text. An empty
-    table gives an empty one. `copy` and `shuffle_key` replace input columns of those names.
+    table gives an empty one. `copy` and `shuffle_key` replace input columns of those names. A
+    document is repeated whole, however long.
     """
     rates = repetition_rates(docs, weights, smoothing, epochs)
     distributions = checkpointed(_with_distribution(rates))

@@ -161,7 +161,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Two documents are linked if the weighted Jaccard similarity of their shingles reaches the
     threshold, and a class is all that links connect. Words are runs of letters and digits in lower
     case. A text with fewer words than a shingle is one shingle. A text without words matches only
-    its exact copies, and null equals empty.
+    its exact copies, and null equals empty. A long text counts with all its shingles.
 
     Rows that share an id are one document, with the shingles of all of them. A row without an id
     has no class and is kept. Other columns are ignored, and an empty table gives an empty result.

@@ -233,8 +233,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     fails validation is left alone, as are names and street addresses. Offsets are in code points.
 
     Null and empty texts stay as they are, with an empty list. Every row is rewritten on its own,
-    whatever its id or length. An input column `replaced` is replaced. Whoever has `key` can undo
-    the pseudonyms, so keep it secret.
+    whatever its id or length. An input column `replaced` is replaced, and no rows give no rows.
+    Whoever has `key` can undo the pseudonyms, so keep it secret.
     """
     return _permute_values(docs, Permuter(key))
 

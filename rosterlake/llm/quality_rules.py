@@ -149,7 +149,8 @@ def apply_rules(
     which may bound any measure or count. `stop_words` must cover the corpus's languages.
 
     A null or empty text has zero counts and measures, and fails. Every row is judged on its own,
-    whatever its id, in O(n log n) of its length. Added columns replace those of the same name.
+    whatever its id, in O(n log n) of its length. Added columns replace those of the same name, and
+    no rows give no rows.
     """
     counts = _counts(F.coalesce(F.col("text"), F.lit("")), stop_words)
     # A generator unpacks the struct, so that no later column or filter computes it again.

@@ -254,9 +254,9 @@ def remove_repeats(
     crosses a document's end, but one may lie in the same document or overlap itself. All
     occurrences go, and strings are judged on the input, not on what is left.
 
-    A null text is empty, and a text shorter than `min_bytes` is kept whole. Repeated rows repeat
-    each other. Null and repeated ids are allowed, other columns are ignored, and an empty table
-    gives an empty result. `crowded_pieces` changes how work is dealt out, never the result.
+    A null text is empty, a text shorter than `min_bytes` is kept, and a long one is searched whole.
+    Repeated rows repeat each other. Null and repeated ids are allowed, other columns are ignored,
+    and no rows give no rows. `crowded_pieces` changes how work is dealt out, never the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -139,7 +139,7 @@ class ToxicityModel:
         A passage has its `start` and `end` in code points, and its `surprise` (negative log
         E-value). A null or empty text has none, and the score of any text without one. Only the
         whole text is used, so every row is answered whatever its other columns hold; `score` and
-        `passages` replace those of the same name.
+        `passages` replace those of the same name. No rows give no rows.
         """
         return with_text_fields(docs, self._judge, _FIELDS)
 
