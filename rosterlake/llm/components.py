@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.corpus import settled
@@ -22,10 +22,11 @@ def components(links: DataFrame) -> DataFrame:
         child = F.expr("if(parent = lowest, node, parent)").alias("child")
         hooked = edges.join(lowest, "node").select(child, "parent", F.col("lowest").alias("node"))
         jumped = hooked.join(lowest, "node", "left").selectExpr(
-            "child", "parent", "coalesce(lowest, node) AS target"
+            "child AS node",
+            "coalesce(lowest, node) AS parent",
+            "coalesce(lowest, node) != parent AS moved",
         )
-        progress = Observation()
-        watched = jumped.observe(progress, F.count_if(F.expr("target != parent")).alias("moved"))
-        edges = settled(watched.selectExpr("child AS node", "target AS parent").distinct())
-        if edges.isEmpty() or not progress.get["moved"]:
+        marked = settled(jumped.groupBy("node", "parent").agg(F.max("moved").alias("moved")))
+        edges = marked.drop("moved")
+        if not marked.agg(F.max("moved")).first()[0]:
             return edges
