@@ -175,8 +175,8 @@ _IBAN = "|".join(
 FORMATS = (
     Format("email", re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]+\.)+[^\W\d_]{2,}"), _email),
     Format("iban", _alone(_IBAN), _iban),
-    Format("card", _alone(r"[2-6]\d{12,18}"), _card),
-    Format("card", _alone(r"[2-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
+    Format("card", _alone(r"\d{16}|[2-6]\d{12,18}"), _card),
+    Format("card", _alone(r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     Format("ip_address", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format("phone", _alone(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"), _phone),

@@ -19,6 +19,8 @@ VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "9792000000000003": "card",
+    "8100 0000 0000 0002": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
     "BE68 5390 0754 7034": "iban",
