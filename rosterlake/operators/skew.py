@@ -91,13 +91,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     are never shuffled, and all other rows take a shuffle join. For a key of several columns, or
     one in which null should match null, use a struct column.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(rows, key)
+    return lookups(rows, key, (table, how))
+
+
+def lookups(rows: DataFrame, key: str, *joins: tuple[DataFrame, str]) -> DataFrame:
+    """A `lookup` in each (table, how) in turn, with one search for hot keys and one shuffle."""
+    small = [fits_broadcast(table) for table, _ in joins]
+    hot = None if all(small) else hot_keys(rows, key)
+    ordinary = rows if hot is None else rows.where(~hot)
+    for (table, how), fits in zip(joins, small):
+        ordinary = ordinary.join(F.broadcast(table) if fits else table, key, how)
     if hot is None:
-        return rows.join(table, key, how)
-    in_place = rows.where(hot).join(F.broadcast(table.where(hot)), key, how)
-    return rows.where(~hot).join(table, key, how).unionByName(in_place)
+        return ordinary
+    in_place = rows.where(hot)
+    for table, how in joins:
+        in_place = in_place.join(F.broadcast(table.where(hot)), key, how)
+    return ordinary.unionByName(in_place)
 
 
 def thinned(

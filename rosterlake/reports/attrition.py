@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from rosterlake import DEFAULT_AS_OF
 from rosterlake.functions.workforce import IS_LEAVER, ROLE_TENURE, STANDARD_RISK, RiskWeights
 from rosterlake.operators import exits, scores, segments
-from rosterlake.operators.skew import lookup
+from rosterlake.operators.skew import lookups
 from rosterlake.schema import DIM_EMPLOYEE, PERFORMANCE_FACT, RETENTION_FACT, STAGING
-from rosterlake.session import checkpointed
 from rosterlake.sources.warehouse import Source, read_table, read_tables
 
 SEGMENT_ATTRIBUTES = (
@@ -67,9 +66,12 @@ def attrition_risk_scores(
     An employee who is no longer in staging is scored on the rating alone.
     """
     facts, employees, staging = read_tables(spark, source, PERFORMANCE_FACT, DIM_EMPLOYEE, STAGING)
-    staged = staging.selectExpr(*_RISK_FACTORS)
-    factors = employees.select("employee_id").join(staged, "employee_id", "left")
-    rated = lookup(scores.scored_on(facts, as_of), checkpointed(factors), "employee_id")
+    rated = lookups(
+        scores.scored_on(facts, as_of),
+        "employee_id",
+        (employees.select("employee_id"), "inner"),
+        (staging.selectExpr(*_RISK_FACTORS), "left"),
+    )
     return rated.select("employee_id", weights.score().alias("churn_risk_score"))
 
 

@@ -69,6 +69,12 @@ def test_summing_scores_and_joining_them_share_one_shuffle(spark, sample_tables,
     assert "Broadcast" not in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_risk_scores_shuffle_each_table_once_and_store_nothing(spark, sample_tables, capsys):
+    plan = plan_of(attrition.attrition_risk_scores(spark, sample_tables), capsys)
+    assert plan.count("Exchange hashpartitioning") == 3 and "ExistingRDD" not in plan
+
+
 def test_the_last_two_scores_take_one_shuffle_after_the_limit(spark, sample_tables, capsys):
     plan = plan_of(last_two_scores(read_table(spark, sample_tables, PERFORMANCE_FACT)), capsys)
     _, below_the_shuffle = plan.split("Exchange")
