@@ -102,9 +102,9 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the tables of a warehouse, and print the folders that are no longer used."""
+    """Merge the small files of a warehouse, and print the folders that are no longer used."""
     warehouse = Warehouse(spark, args.warehouse)
-    maintenance.rewrite(warehouse)
+    maintenance.compact(warehouse)
     for folder in warehouse.unused_folders():
         print(folder)
 

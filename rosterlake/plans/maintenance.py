@@ -14,12 +14,16 @@ from rosterlake.plans.daily_load import REJECTED_ROWS
 from rosterlake.plans.replay import LOAD_LEDGER
 from rosterlake.schema import WAREHOUSE_TABLES, Table
 from rosterlake.session import run_concurrently
+from rosterlake.sources.files import Folder
 from rosterlake.sources.warehouse import Source, Transaction, Warehouse, read_tables
 
 # Every table to which loads keep adding folders.
 LOADED_TABLES = (*WAREHOUSE_TABLES, REJECTED_ROWS, REJECTED_RECORDS, LOAD_LEDGER)
 MAX_FOLDERS = 16
 _SMALL_FOLDER_BYTES = 64 * 1024**2
+SMALL_FILE_BYTES = 16 * 1024**2
+# Up to so many small files a date, a folder with none to be merged with is left as it is.
+_FEW_FILES = 8
 
 
 def arranged(table: Table, rows: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def arranged(table: Table, rows: DataFrame) -> DataFrame:
 def rewrite(warehouse: Warehouse, tables: Collection[Table] = LOADED_TABLES) -> None:
     """Store each table as one folder of its own, the facts partitioned by date.
 
-    This imports tables that were only referred to, and compacts the folders of many small loads.
+    This imports tables that were only referred to. For routine upkeep, `compact` does less work.
     """
 
     def store_anew(table: Table) -> None:
@@ -49,6 +53,41 @@ def rewrite(warehouse: Warehouse, tables: Collection[Table] = LOADED_TABLES) ->
         run_concurrently(work.spark, [partial(store_anew, table) for table in present])
 
 
+def compact(
+    warehouse: Warehouse,
+    tables: Collection[Table] = LOADED_TABLES,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+) -> None:
+    """Merge each table's folders of small files, and leave those of large files where they are.
+
+    The cost thus follows what is fragmented and not the whole history. Only a table with patches,
+    or with folders that lie elsewhere, is rewritten whole.
+    """
+
+    def tidy(table: Table) -> None:
+        paths, home = work.state.parts[table.name], f"{warehouse.root}/{table.name}/"
+        if work.state.patches.get(table.name) or not all(p.startswith(home) for p in paths):
+            work.replace(table, arranged(table, work.read(table.with_lineage())))
+        elif chosen := _fragmented(work.spark, paths, small_file_bytes):
+            work.merge(table, chosen, partial(arranged, table))
+
+    with warehouse.transaction() as work:
+        present = [table for table in tables if not work.is_new(table)]
+        run_concurrently(work.spark, [partial(tidy, table) for table in present])
+
+
+def _fragmented(spark: SparkSession, paths: list[str], small_file_bytes: int) -> list[str]:
+    """The folders whose files are small on average; none if rewriting them would gain nothing."""
+    small, scattered = [], False
+    for path in paths:
+        folder = Folder(spark, path)
+        files, dates = folder.counts()
+        if folder.size() <= files * small_file_bytes:
+            small.append(path)
+            scattered |= files > _FEW_FILES * max(1, dates)
+    return small if scattered or len(small) > 1 else []
+
+
 def merge_small_folders(work: Transaction, table: Table) -> None:
     """Keep a table that grows in many small steps within `MAX_FOLDERS`.
 

@@ -43,6 +43,11 @@ class Folder:
         """The bytes of all files in the folder."""
         return self._storage.getContentSummary(self._child("")).getLength()
 
+    def counts(self) -> tuple[int, int]:
+        """How many files and how many subfolders it has, at any depth."""
+        summary = self._storage.getContentSummary(self._child(""))
+        return summary.getFileCount(), summary.getDirectoryCount() - 1
+
     def hidden_files(self) -> list[str]:
         """The paths of the files with content, at any depth, that Spark passes over for a name."""
         entries, level = list(self._storage.globStatus(self._child("")) or ()), ""

@@ -157,3 +157,34 @@ def test_rewriting_gives_a_date_about_one_file_and_covers_the_ledger(spark, tmp_
     assert bag_of(stored) == bag_of(scores)
     assert files.total() < 29 + 9 and files["date_key=2025-01-01"] >= 3
     assert len(warehouse.snapshot().parts[LOAD_LEDGER.name]) == 1
+
+
+def test_compacting_merges_small_folders_once_and_leaves_large_files_alone(spark, warehouse):
+    with warehouse.transaction() as load:
+        load.append(DESKS, spark.range(9, 5000, 1, 1).selectExpr("id", "md5(string(id)) AS floor"))
+        load.append(DESKS, frame(spark, DESKS, [(2, "second")]))
+    first, large, second = warehouse.snapshot().parts["desks"]
+    rows = bag_of(warehouse.read(DESKS))
+    maintenance.compact(warehouse, [DESKS, CHAIRS], small_file_bytes=10_000)
+    compacted = warehouse.snapshot()
+    assert bag_of(warehouse.read(DESKS)) == rows
+    assert large in compacted.parts["desks"] and len(compacted.parts["desks"]) == 2
+    assert warehouse.unused_folders() == [first, second]
+
+    maintenance.compact(warehouse, [DESKS], small_file_bytes=10_000)
+    assert warehouse.snapshot() == compacted
+
+
+def test_compacting_gathers_scattered_files_patches_and_borrowed_folders(spark, warehouse):
+    with warehouse.transaction() as load:
+        load.upsert(DESKS, frame(spark, DESKS, [(1, "moved")]))
+        scores = spark.range(0, 200, 1, 20).selectExpr(
+            "id", "id", "date_add(DATE '2025-01-01', int(id % 2))", "3"
+        )
+        load.append(PERFORMANCE_FACT, scores.toDF(*PERFORMANCE_FACT.columns))
+    for tidied in warehouse, Warehouse.branch(spark, warehouse.root):
+        maintenance.compact(tidied, [DESKS, PERFORMANCE_FACT])
+        stored = tidied.read(PERFORMANCE_FACT)
+        assert bag_of(stored) == bag_of(scores) and len(stored.inputFiles()) == 2
+        assert rows_of(tidied.read(DESKS)) == [(1, "moved")] and not tidied.snapshot().patches
+        assert tidied.snapshot().parts[PERFORMANCE_FACT.name][0].startswith(tidied.root)
