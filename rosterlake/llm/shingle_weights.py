@@ -4,6 +4,7 @@ There are about as many distinct shingles as words in the corpus, so they travel
 to be counted, once to meet their counts, and, if shared, back to their documents. A shingle is
 named by its bucket and a *residue* of 32 more bits of its hash. Buckets grow in number with the
 corpus and not in size, so at any scale about one shingle in 4,000 shares its name with another.
+That alone could link two texts of a single shingle, so theirs gets a second, independent name.
 
 A shingle that only one document has cannot match anything. All those of a document are therefore
 carried as one private element with their total weight, which leaves every similarity unchanged.
@@ -31,6 +32,8 @@ _MIN_BUCKETS = 32
 _MAX_SPLIT_BUCKETS = 100_000
 _BLOCK_BYTES = 4 << 20
 _MERGE_ENTRIES = 1 << 22
+# How similar a text of one full shingle can be to a different text, as weights run from 1 to 2.
+_MOST_FROM_ONE_SHINGLE = 2 / 3
 
 _COUNTS = {"residue": np.uint32, "df": np.int64}
 VECTORS = pa.schema(
@@ -72,6 +75,9 @@ class _Weighing:
         starts = arrays.ranges(arrays.bounds_of(sizes + missing)[:-1], counts)
         hashes = arrays.gram_hashes(filled, self.width)[starts]
         owners = np.repeat(np.arange(len(texts)), counts)
+        lone = (sizes < self.width + (self.min_shared > _MOST_FROM_ONE_SHINGLE))[owners]
+        hashes = np.append(hashes, arrays.mix(~hashes[lone]))
+        owners = np.append(owners, owners[lone])
         pairs = pa.array(hashes + owners.view(np.uint64)).dictionary_encode().indices.to_numpy()
         tf = np.bincount(pairs)
         examples = np.empty(len(tf), np.intp)

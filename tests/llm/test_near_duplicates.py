@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rosterlake.llm import parcels, queries
+from rosterlake.llm import parcels, queries, shingle_weights
 from rosterlake.llm.components import components
 from rosterlake.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from rosterlake.llm.weighted_minhash import consistent_samples
@@ -101,6 +101,15 @@ def test_odd_rows(spark):
     )
 
 
+def test_different_short_texts_stay_apart_in_a_full_bucket(spark, monkeypatch):
+    monkeypatch.setattr(shingle_weights, "_MIN_BUCKETS", 1)
+    titles = spark.range(300_000).selectExpr(
+        "id AS doc_id", "concat(if(id % 2 = 0, 'page ', 'this is page no '), id) AS text"
+    )
+    classes = duplicate_classes(titles, Similarity(bucket_bytes=1 << 30))
+    assert classes.where("NOT kept").count() == 0
+
+
 def test_an_empty_table_and_one_without_copies(spark):
     assert duplicate_classes(corpus(spark, [])).count() == 0
     assert rows_of(duplicate_classes(corpus(spark, [(3, prose(1, 9))]))) == [(3, 3, True)]
