@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
 from rosterlake.llm.arrays import chunks
+from rosterlake.operators.skew import lookup
 from rosterlake.session import checkpointed, overridden
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -54,6 +55,20 @@ def unwrapped(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in own), *added)
 
 
+def split_by_id(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that have a `doc_id` to themselves, and all others, or None if there are none.
+
+    Only the ids are read to tell, so a table with sound ids is spared a shuffle of its texts.
+    """
+    uses = rows.groupBy("doc_id").count()
+    unsound = settled(uses.where("count > 1 OR doc_id IS NULL").select("doc_id"))
+    if unsound.isEmpty():
+        return rows, None
+    named = rows.where("doc_id IS NOT NULL")
+    others = rows.where("doc_id IS NULL").unionByName(lookup(named, unsound, "doc_id"))
+    return lookup(named, unsound, "doc_id", "left_anti"), others
+
+
 def with_text_fields(
     docs: DataFrame, compute: Callable[[pa.Array], pa.StructArray], fields: pa.StructType
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm import arrays
 from rosterlake.llm.components import components
-from rosterlake.llm.corpus import document_id, settled, unwrapped, wrapped
+from rosterlake.llm.corpus import document_id, settled, split_by_id, unwrapped, wrapped
 from rosterlake.llm.shingle_weights import BUCKET_BYTES, shared_vectors
 from rosterlake.llm.weighted_minhash import WeightedSets
 from rosterlake.operators.skew import broadcast_if_small, lookup
@@ -175,7 +175,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `duplicate_classes` keeps, unchanged; one of those equal in id and text."""
     parents = _parents(docs, similarity).select("doc_id")
-    rows = wrapped(docs, document_id(), F.xxhash64("text").alias("digest"))
-    kept = lookup(rows, parents, "doc_id", "left_anti")
-    rank = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy(F.lit(0)))
-    return unwrapped(kept.withColumn("rank", rank).where("rank = 1"))
+    rows, others = split_by_id(wrapped(docs, document_id(), F.xxhash64("text").alias("digest")))
+    if others is not None:
+        rank = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy(F.lit(0)))
+        rows = rows.unionByName(others.withColumn("rank", rank).where("rank = 1").drop("rank"))
+    return unwrapped(lookup(rows, parents, "doc_id", "left_anti"))

@@ -13,7 +13,7 @@ from rosterlake.llm import parcels, queries, shingle_weights
 from rosterlake.llm.components import components
 from rosterlake.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from rosterlake.llm.weighted_minhash import consistent_samples
-from tests.helpers import bag_of, rows_of
+from tests.helpers import bag_of, plan_of, rows_of
 from tests.llm.corpora import corpus, odd_rows, prose, reworded, with_clashes
 
 
@@ -110,6 +110,12 @@ def test_different_short_texts_stay_apart_in_a_full_bucket(spark, monkeypatch):
     assert classes.where("NOT kept").count() == 0
 
 
+def test_texts_with_ids_of_their_own_are_kept_without_a_shuffle(spark, capsys):
+    kept = drop_near_duplicates(corpus(spark, [(i, prose(i % 4, 30)) for i in range(6)]))
+    assert "Exchange hashpartitioning" not in plan_of(kept, capsys)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3]
+
+
 def test_an_empty_table_and_one_without_copies(spark):
     assert duplicate_classes(corpus(spark, [])).count() == 0
     assert rows_of(duplicate_classes(corpus(spark, [(3, prose(1, 9))]))) == [(3, 3, True)]
