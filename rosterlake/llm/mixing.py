@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.corpus import text_bytes, unwrapped, wrapped
+from rosterlake.llm.corpus import document_id, split_by_id, text_bytes, unwrapped, wrapped
 from rosterlake.operators.skew import lookup
 from rosterlake.session import checkpointed
 
@@ -88,7 +88,24 @@ def _copies(drawn: DataFrame, most: int) -> DataFrame:
         tasks = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         runs = runs.unionByName(many.repartition(tasks, "identity", "first"))
     last = F.least(F.col("first") + COPIES_PER_RUN, count) - 1
-    return runs.select("row", "identity", F.explode(F.sequence("first", last)).alias("copy"))
+    copy = F.explode(F.sequence("first", last)).alias("copy")
+    return runs.select("row", "source", "identity", copy)
+
+
+def _identified(docs: DataFrame, seed: int) -> DataFrame:
+    """Each `row` with its `source` and an `identity` of its own, whichever task reads it.
+
+    A row whose id does not single it out is known by its content and its number among equal rows.
+    """
+    rows, others = split_by_id(wrapped(docs, document_id(), _source()))
+    named = rows.select("row", "source", F.col("doc_id").cast("string").alias("name"))
+    if others is not None:
+        piles = checkpointed(others.groupBy("row", "source").count())
+        contents = piles.withColumn("identity", F.md5(F.col("row").cast("string")))
+        # Stored, since Spark fails to prune the fields of `row` through a second explode.
+        numbered = checkpointed(_copies(contents, piles.agg(F.max("count")).first()[0]))
+        named = named.union(numbered.select("row", "source", F.concat_ws(":", "identity", "copy")))
+    return named.withColumn("identity", F.md5(F.concat(F.lit(f"{seed}:"), "name")))
 
 
 def mix_sources(
@@ -105,24 +122,21 @@ def mix_sources(
     volume to the power `smoothing`, which lifts small sources. The expected output is `epochs`
     times the input's volume.
 
-    A null source is a source of its own, and an empty or null text weighs one byte. Rows with the
-    same id draw the same random number; rows without an id draw theirs from the text. An empty
-    table gives an empty one. `copy` and `shuffle_key` replace input columns of those names. A
-    document is repeated whole, however long.
+    A null source is a source of its own, and an empty or null text weighs one byte. Every row draws
+    on its own, even one that is repeated or whose id is null or shared. An empty table gives an
+    empty one. `copy` and `shuffle_key` replace input columns of those names. A document is
+    repeated whole, however long.
     """
     rates = repetition_rates(docs, weights, smoothing, epochs)
     distributions = checkpointed(_with_distribution(rates))
     most = distributions.agg(F.max(F.col("fewest") + F.size("cdf"))).first()[0] or 0
 
-    name = F.coalesce(F.col("doc_id").cast("string"), F.md5("text"), F.lit(""))
-    identity = F.md5(F.concat(F.lit(f"{seed}:"), name))
-    digits = F.conv(F.left(identity, F.lit(_HASH_DIGITS)), 16, 10).cast("long")
-    uniform = (digits + 0.5) / 16**_HASH_DIGITS
-    rows = wrapped(docs, _source(), identity.alias("identity"), uniform.alias("uniform"))
+    digits = F.conv(F.left("identity", F.lit(_HASH_DIGITS)), 16, 10).cast("long")
+    rows = _identified(docs, seed).withColumn("uniform", (digits + 0.5) / 16**_HASH_DIGITS)
 
     passed = F.size(F.filter("cdf", lambda level: level < F.col("uniform")))
     drawn = lookup(rows, distributions, "source").select(
-        "row", "identity", (F.col("fewest") + passed).alias("count")
+        "row", "source", "identity", (F.col("fewest") + passed).alias("count")
     )
     keyed = _copies(drawn, most).withColumn("shuffle_key", F.xxhash64("identity", "copy"))
     return unwrapped(keyed, "copy", "shuffle_key").orderBy("shuffle_key")

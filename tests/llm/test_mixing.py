@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlake.llm import queries
 from rosterlake.llm.mixing import mix_sources
@@ -17,14 +18,19 @@ from tests.llm.corpora import corpus, odd_rows, with_clashes
 def brute_force(rows, weights=None, epochs=1.0) -> Counter:
     """(id, text, copy) by summing Poisson probabilities up to each document's number."""
     volumes = Counter()
-    for _, text, _, source in rows:
+    for _, text, _, source, *_ in rows:
         volumes[source] += len((text or "").encode()) + 1
     weights = {s: v**0.5 if weights is None else weights.get(s, 0) for s, v in volumes.items()}
-    drawn = Counter()
-    for doc_id, text, _, source in rows:
+    drawn, seen, uses = Counter(), Counter(), Counter(row[0] for row in rows)
+    for row in rows:
+        doc_id, text, _, source, *_ = row
         rate = weights[source] / sum(weights.values()) * epochs * volumes.total() / volumes[source]
-        unnamed = "" if text is None else hashlib.md5(text.encode()).hexdigest()
-        digest = hashlib.md5(f"0:{unnamed if doc_id is None else doc_id}".encode()).hexdigest()
+        name = doc_id
+        if doc_id is None or uses[doc_id] > 1:
+            content = "{" + ", ".join("null" if v is None else str(v) for v in row) + "}"
+            name = f"{hashlib.md5(content.encode()).hexdigest()}:{seen[row]}"
+            seen[row] += 1
+        digest = hashlib.md5(f"0:{name}".encode()).hexdigest()
         left = (int(digest[:13], 16) + 0.5) / 16**13
         for k in count() if rate else ():
             left -= math.exp(k * math.log(rate) - rate - math.lgamma(k + 1))
@@ -59,10 +65,23 @@ def test_the_order_is_shuffled_and_depends_on_the_seed_alone(spark, as_if_large)
     assert 30 < sum(doc_id < 500 for doc_id in order[:100]) < 70
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_pile_of_equal_rows_reaches_its_weight_and_is_spread(spark, as_if_large, doc_id):
+    rows = [(100 + i, "text", None, "web") for i in range(3000)]
+    rows += [(doc_id, "same", None, "pile")] * 3000
+    mixture = mix_sources(corpus(spark, rows), {"web": 1, "pile": 3})
+    tasks = mixture.where("source = 'pile'").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == pytest.approx(4500, rel=0.05) and max(sizes) < 0.4 * sum(sizes)
+    assert drawn_in(mixture) == brute_force(rows, {"web": 1, "pile": 3})
+    keys = [row.shuffle_key for row in mixture.collect()]
+    assert keys == sorted(set(keys))
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = with_clashes(corpus(spark, odd_rows()), "count", "copy", "cdf", "identity")
     mixture = mix_sources(docs, epochs=3)
-    assert drawn_in(mixture) == brute_force(odd_rows(), epochs=3)
+    assert drawn_in(mixture) == brute_force(rows_of(docs), epochs=3)
     assert mixture.select("count", "cdf").distinct().collect() == [("mine", "mine")]
     assert mix_sources(corpus(spark, [])).count() == mix_sources(docs, weights={}).count() == 0
 
