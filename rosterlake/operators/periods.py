@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import rounded_percent, rounded_ratio
 from rosterlake.functions.workforce import IS_EXIT
-from rosterlake.operators.skew import lookup
+from rosterlake.operators.skew import lookup, thinned
 from rosterlake.session import checkpointed, overridden
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
@@ -16,33 +16,41 @@ _SKETCH_BITS = 14
 SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 4096}
 
 
+def _quarter_totals(facts: DataFrame) -> DataFrame:
+    """One row per employee and quarter, with the same columns, so totals can be totalled again."""
+    merges = {"score_sum": F.sum, "known_scores": F.sum, "on_record": F.max, "first_exit": F.min}
+    return facts.groupBy("employee_id", "year", "quarter").agg(
+        *(merge(name).alias(name) for name, merge in merges.items())
+    )
+
+
 def quarterly_figures(
     scores: DataFrame, events: DataFrame, employees: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Mean score, employees on record and new leavers per year, quarter and department.
 
     Only facts whose employee and date are in the dimensions count. A leaver is new in the quarter
-    of their first such exit. Facts are first reduced to one row per employee and quarter, which
-    removes hot employees before the window and the join, and makes the distinct counts plain ones.
+    of their first such exit. A hot employee's facts are combined where they lie. One shuffle by
+    employee then serves the totals per quarter, the search for the first exit and the join.
     """
-    facts = scores.select("employee_id", "date_key", "performance_score").unionByName(
-        events.selectExpr("employee_id", "event_date AS date_key", f"{IS_EXIT} IS TRUE AS is_exit"),
-        allowMissingColumns=True,
+    rated = scores.selectExpr(
+        "employee_id",
+        "date_key",
+        "bigint(performance_score) AS score_sum",
+        "bigint(performance_score IS NOT NULL) AS known_scores",
+    )
+    listed = events.selectExpr(
+        "employee_id",
+        "event_date AS date_key",
+        "true AS on_record",
+        f"if({IS_EXIT}, event_date, NULL) AS first_exit",
     )
     # The calendar has one row per day however large the staff is, which bounds the broadcast.
     quarters = F.broadcast(calendar.select("date_key", "year", "quarter"))
-    per_employee = (
-        facts.join(quarters, "date_key")
-        .groupBy("employee_id", "year", "quarter")
-        .agg(
-            F.expr("sum(performance_score) AS score_sum"),
-            F.expr("count(performance_score) AS known_scores"),
-            F.expr("count(is_exit) > 0 AS on_record"),
-            F.expr("min(date_key) FILTER (WHERE is_exit) AS first_exit"),
-        )
-        .withColumn(
-            "newly_left", F.expr("first_exit = min(first_exit) OVER (PARTITION BY employee_id)")
-        )
+    facts = rated.unionByName(listed, allowMissingColumns=True).join(quarters, "date_key")
+    spread = thinned(facts.drop("date_key"), "employee_id", _quarter_totals)
+    per_employee = _quarter_totals(spread.repartition("employee_id")).withColumn(
+        "newly_left", F.expr("first_exit = min(first_exit) OVER (PARTITION BY employee_id)")
     )
     return (
         per_employee.join(employees, "employee_id")

@@ -75,6 +75,11 @@ def test_risk_scores_shuffle_each_table_once_and_store_nothing(spark, sample_tab
     assert plan.count("Exchange hashpartitioning") == 3 and "ExistingRDD" not in plan
 
 
+def test_the_quarterly_trend_shuffles_the_facts_once(spark, sample_tables, capsys):
+    plan = plan_of(departments.quarterly_department_trend(spark, sample_tables), capsys)
+    assert plan.count("Exchange hashpartitioning(employee_id") == 1
+
+
 def test_the_last_two_scores_take_one_shuffle_after_the_limit(spark, sample_tables, capsys):
     plan = plan_of(last_two_scores(read_table(spark, sample_tables, PERFORMANCE_FACT)), capsys)
     _, below_the_shuffle = plan.split("Exchange")
