@@ -2,8 +2,8 @@
 
 If a passage of m characters occurs with at most k edits, then at least m + 1 - (k + 1)q of its
 q-grams occur unchanged (the q-gram lemma), all within k + 1 neighbouring diagonals. So shared
-q-grams are counted per passage in overlapping bands of diagonals, and only the bands that reach
-that bound are aligned. The filter loses no match.
+q-grams are counted in a window that slides along overlapping bands of diagonals, and alignments
+grow both ways from those in a window that reaches that bound. The filter loses no match.
 """
 
 from __future__ import annotations
@@ -28,7 +28,10 @@ from rosterlake.session import checkpointed
 BLOCK_BYTES = 2 << 20
 # Work that a task takes on at once; more is done in turns.
 _HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 1 << 12
+_RUNS_AT_ONCE = 1 << 13
+_ROWS_AT_ONCE = 8
+# A reported span goes on past an edit only if that gains more than this many characters.
+_CHARS_PER_EDIT = 3.5
 _LEAK = "struct<item_id:long,start:long,end:long,edits:long>"
 
 
@@ -36,14 +39,14 @@ _LEAK = "struct<item_id:long,start:long,end:long,edits:long>"
 class Matching:
     """What counts as a leak.
 
-    Case is ignored, and any run of punctuation and white space is one space. An item is cut into
-    passages of `passage_chars` that overlap by half; a shorter item is one passage. A document
-    leaks the item if it holds a passage with at most `error_rate` edits per character (fewer for
-    a passage so short that the edits could destroy all its q-grams). Items of under `min_chars`
-    are no evidence of a leak, and match nothing.
+    Case is ignored, and any run of punctuation and white space is one space. Every part of an item
+    of `passage_chars` or more is a passage, wherever it starts; a shorter item is one passage. A
+    document leaks the item if it holds a passage with at most `error_rate` edits per character
+    (fewer for a passage so short that the edits could destroy all its q-grams). Items of under
+    `min_chars` are no evidence of a leak, and match nothing.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 60
     error_rate: float = 0.1
     q: int = 8
     min_chars: int = 20
@@ -57,101 +60,158 @@ class Matching:
 
 
 class PassageIndex:
-    """The passages of some benchmark items, and where each of their q-grams occurs."""
+    """Some benchmark items, and where each of their q-grams occurs."""
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, matching: Matching):
         items = Normalised.of(texts, arrays.LETTERS_AND_DIGITS, gap=0)
-        self._item_ids, self._codes, self._q = item_ids, items.codes, matching.q
-        length, passages = matching.passage_chars, []
-        extents = zip(items.starts.tolist(), (items.sizes - 1).tolist())
-        for item, (start, size) in enumerate(extents):
-            if size >= matching.min_chars:
-                last = max(0, size - length)
-                offsets = [*range(0, last, max(1, length // 2)), last]
-                passages += [(item, start + offset, min(size, length)) for offset in offsets]
-        self._items, self._starts, self._sizes = np.array(passages, np.int64).reshape(-1, 3).T
-        self._budgets = matching.budgets(self._sizes)
-        self._needed = self._sizes + 1 - (self._budgets + 1) * self._q
-        self._slack = int(self._budgets.max(initial=0))
-        self._reach = length + self._slack
-        # A band is two neighbouring cells of diagonals, so bands overlap by more than any budget.
-        self._cell_bits = self._slack.bit_length()
-
-        grams = self._sizes - self._q + 1
-        owners = np.repeat(np.arange(len(grams), dtype=np.int32), grams)
-        places = arrays.ranges(self._starts, grams)
+        self._item_ids, self._codes, self._matching = item_ids, items.codes, matching
+        sizes, q = items.sizes - 1, matching.q
+        self._starts, self._ends = items.starts, items.starts + sizes
+        self._shortest = np.minimum(sizes, matching.passage_chars)
+        # A longer match has a half that matches too, so no window needs to be wider than this.
+        self._reach = 2 * matching.passage_chars - 1
+        self._slack = int(matching.budgets(np.array(self._reach)))
+        # Bands overlap by half, which is more than any budget.
+        self._band_bits = self._slack.bit_length() + 1
+
+        def unchanged(lengths: np.ndarray) -> np.ndarray:
+            return lengths + 1 - (matching.budgets(lengths) + 1) * q
+
+        fewest = unchanged(np.arange(matching.passage_chars, self._reach + 1)).min()
+        self._needed = np.where(sizes > matching.passage_chars, fewest, unchanged(sizes))
+
+        places = arrays.ranges(self._starts, (sizes - q + 1) * (sizes >= matching.min_chars))
         self._slot_bits = min(23, max(16, (16 * len(places)).bit_length()))
-        slots = self._slots(self._codes)[places]
+        slots = self._slots(arrays.gram_hashes(self._codes, q)[places])
         order = np.argsort(slots, kind="stable")
         self._posting_slots = slots[order].astype(np.int32)
-        self._posting_passages = owners[order]
-        self._posting_offsets = (places - self._starts[owners])[order].astype(np.int32)
+        self._posting_places = places[order].astype(np.int32)
         self._slot_bounds = None
 
-    def _slots(self, codes: np.ndarray) -> np.ndarray:
-        hashes = arrays.gram_hashes(codes, self._q)
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
-    def _bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and lowest diagonals of the bands that meet the lemma's bound."""
+    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places in the items and the diagonals of q-grams that share a slot with `hashes`."""
         if self._slot_bounds is None:
             # Built in the task, since these tables are far larger than the postings they index.
             sizes = np.bincount(self._posting_slots, minlength=1 << self._slot_bits)
             self._used, self._slot_bounds = sizes > 0, arrays.bounds_of(sizes).astype(np.int32)
-        slots = self._slots(codes)
+            self._hashes = arrays.gram_hashes(self._codes, self._matching.q)
+            self._owners = arrays.owners(np.append(self._starts, len(self._codes)))
+            self._needed_at = self._needed.astype(np.int32)[self._owners]
+        slots = self._slots(hashes)
         places = np.flatnonzero(self._used[slots])
         firsts = self._slot_bounds[slots[places]]
         counts = self._slot_bounds[slots[places] + 1] - firsts
         turns = arrays.run_bounds(arrays.bounds_of(counts)[:-1] // _HITS_AT_ONCE)
+        overlap = self._reach + self._slack
         for begin, end in zip(turns, turns[1:]):
-            turn = slice(begin, np.searchsorted(places, places[end - 1] + self._reach))
-            postings = arrays.ranges(firsts[turn], counts[turn])
-            diagonals = np.repeat(places[turn] + self._reach, counts[turn])
-            diagonals -= self._posting_offsets[postings]
-            keys = self._posting_passages[postings].astype(np.int64) << 32
-            keys |= diagonals >> self._cell_bits
-            cells, shared = np.unique(keys, return_counts=True)
-            shared[:-1] += shared[1:] * (np.diff(cells) == 1)
-            kept = cells[shared >= self._needed[cells >> 32]]
-            for first in range(0, len(kept), _BANDS_AT_ONCE):
-                some = kept[first : first + _BANDS_AT_ONCE]
-                yield some >> 32, ((some & 0xFFFFFFFF) << self._cell_bits) - self._reach
-
-    def _aligned(
-        self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> np.ndarray:
-        """Align each passage within its band; rows of passage, start, end and edits that pass."""
-        sizes, lowest = self._sizes[passages], diagonals - self._slack
-        width, rows = (2 << self._cell_bits) + 2 * self._slack, int(sizes.max())
-        wanted = self._codes.take(np.arange(rows)[:, None] + self._starts[passages], mode="clip")
-        given = codes.take(np.arange(rows + width)[:, None] + lowest, mode="clip")
-
-        # A cell holds edits * width + the diagonal on which its alignment began.
-        edit, lanes = np.int32(width), np.arange(width, dtype=np.int32)[:, None]
-        cells = np.repeat(lanes, len(passages), axis=1)
-        final = cells.copy()
-        for row in range(rows):
-            skipped = cells[1:] + edit
-            cells += (given[row : row + width] != wanted[row]) * edit
-            np.minimum(cells[:-1], skipped, out=cells[:-1])
-            cells = np.minimum.accumulate(cells - lanes * edit) + lanes * edit
-            np.copyto(final, cells, where=sizes == row + 1)
-        edits, began = np.divmod(final.min(axis=0), width)
-        found = np.stack(
-            [passages, lowest + began, lowest + sizes + final.argmin(axis=0), edits], 1
-        )
-        return found[edits <= self._budgets[passages]]
+            turn = slice(begin, np.searchsorted(places, places[end - 1] + overlap))
+            spots = self._posting_places[arrays.ranges(firsts[turn], counts[turn])].astype(np.int64)
+            yield spots, np.repeat(places[turn], counts[turn]) - spots
+
+    def _runs(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """Unedited runs in windows that meet the lemma's bound: item place, text place and size."""
+        hashes, bits = arrays.gram_hashes(codes, self._matching.q), self._band_bits
+        spot_bits = (len(self._codes) + self._reach).bit_length()
+        lane_mask, spot_mask = (1 << bits) - 1, (1 << spot_bits) - 1
+
+        def crowded(spots: np.ndarray, diagonals: np.ndarray, shift: int) -> np.ndarray:
+            # In order of band and then of place in the items, a window's hits are neighbours.
+            lanes = diagonals + shift
+            keys = np.sort((lanes >> bits << spot_bits | spots) << bits | lanes & lane_mask)
+            along = keys >> bits
+            needed = self._needed_at[along & spot_mask]
+            lasts = np.arange(-1, len(keys) - 1) + needed
+            near = along.take(lasts, mode="clip") - along < self._reach
+            firsts = np.flatnonzero(near & (lasts < len(keys)))
+            kept = np.zeros(len(keys), bool)
+            kept[arrays.ranges(firsts, needed[firsts])] = True
+            keys = keys[kept]
+            lanes = keys >> (spot_bits + bits) << bits | keys & lane_mask
+            return (lanes - shift) << spot_bits | keys >> bits & spot_mask
+
+        for hits in self._hits(hashes):
+            keys = np.sort(np.append(crowded(*hits, 0), crowded(*hits, 1 << (bits - 1))))
+            spots = keys & spot_mask
+            keys = keys[self._hashes[spots] == hashes[spots + (keys >> spot_bits)]]
+            keys = keys[arrays.run_bounds(keys)[:-1]]
+            bounds = arrays.run_bounds(keys - np.arange(len(keys)))
+            diagonals, spots = np.divmod(keys[bounds[:-1]], 1 << spot_bits)
+            runs = np.stack([spots, spots + diagonals, np.diff(bounds) + self._matching.q - 1])
+            for first in range(0, len(spots), _RUNS_AT_ONCE):
+                yield runs[:, first : first + _RUNS_AT_ONCE]
+
+    def _grown(
+        self, codes: np.ndarray, runs: np.ndarray, step: int, locate: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Align what precedes (`step` -1) or follows (1) each run, in a band around its diagonal.
+
+        For each number of edits and each run: the most item characters that are covered, and, if
+        asked to `locate` them, the text characters that they take up.
+        """
+        spots, places, sizes = runs
+        items, slack = self._owners[spots], self._slack
+        rooms = self._ends[items] - spots - sizes if step > 0 else spots - self._starts[items]
+        spots, places = runs[:2] + (sizes if step > 0 else -1)
+        covered, taken = np.zeros((2, slack + 2, len(spots)), np.int32)
+
+        lanes, alive = np.arange(-slack, slack + 1)[:, None], np.arange(len(spots))
+        narrow = np.min_scalar_type(self._reach + 2 * slack + 2)
+        cells = np.repeat(np.where(lanes < 0, slack + 1, lanes).astype(narrow), len(alive), axis=1)
+        for first in range(0, self._reach, _ROWS_AT_ONCE):
+            going = np.flatnonzero((cells.min(axis=0) <= slack) & (rooms[alive] > first))
+            if not len(going):
+                break
+            alive, cells = alive[going], cells.take(going, axis=1)
+            rows = np.arange(first, min(first + _ROWS_AT_ONCE, self._reach))
+            columns = np.arange(first - slack, rows[-1] + slack + 1)
+            wanted = self._codes.take(spots[alive] + step * rows[:, None], mode="clip")
+            given = codes.take(places[alive] + step * columns[:, None], mode="clip")
+            for row, inside in enumerate(rows[:, None] < rooms[alive]):
+                skipped = cells[1:] + 1
+                cells += (given[row : row + len(lanes)] != wanted[row]).view(np.uint8)
+                np.minimum(cells[:-1], skipped, out=cells[:-1])
+                for jump in (1 << bit for bit in range(slack.bit_length())):
+                    np.minimum(cells[jump:], cells[:-jump] + jump, out=cells[jump:])
+                edits = np.where(inside, np.minimum(cells.min(axis=0), slack + 1), slack + 1)
+                covered[edits, alive] = first + row + 1
+                if locate:
+                    taken[edits, alive] = first + row + 1 + cells.argmin(axis=0) - slack
+        return covered[:-1], taken[:-1]
+
+    def _aligned(self, codes: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Rows of item, text place, start, end and edits for the runs that lie in a match."""
+        before, after = (self._grown(codes, runs, step, locate=False)[0] for step in (-1, 1))
+        counts = np.arange(self._slack + 1)
+        # Every way to share the edits between the two sides is another offset of the passage.
+        longest = runs[2] + np.stack([(before[: n + 1] + after[n::-1]).max(axis=0) for n in counts])
+        items = self._owners[runs[0]]
+        allowing = np.searchsorted(self._matching.budgets(np.arange(self._reach + 1)), counts)
+        passing = longest >= np.maximum(self._shortest[items], allowing[:, None])
+        found = np.flatnonzero(passing.any(axis=0))
+        items, runs, edits = items[found], runs[:, found], passing[:, found].argmax(axis=0)
+
+        (before, back), (after, on) = (self._grown(codes, runs, s, locate=True) for s in (-1, 1))
+        left, right = np.nonzero(counts[:, None] + counts <= self._slack)
+        lengths, spent = before[left] + runs[2] + after[right], (left + right)[:, None]
+        valid = lengths >= np.maximum(self._shortest[items], allowing[spent])
+        best = np.where(valid, lengths - _CHARS_PER_EDIT * spent, -np.inf).argmax(axis=0)
+        (_, places, sizes), each = runs, np.arange(len(found))
+        starts, ends = places - back[left[best], each], places + sizes + on[right[best], each]
+        return np.stack([items, places, starts, ends, edits], 1)
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, list]:
         """For every match the index of its text, and the columns item id, start, end and edits."""
         # The gap is wider than any budget, so no match can reach from one text into the next.
         joined = Normalised.of(texts, arrays.LETTERS_AND_DIGITS, gap=2 * self._slack + 2)
         codes = np.append(joined.codes, np.uint32(arrays.GAP))
-        found = [self._aligned(codes, *bands) for bands in self._bands(codes)]
-        passages, starts, ends, edits = np.concatenate([np.zeros((0, 4), np.int64), *found]).T
-        owners = np.searchsorted(joined.starts, starts + self._slack, side="right") - 1
+        found = [self._aligned(codes, runs) for runs in self._runs(codes)]
+        items, places, starts, ends, edits = np.concatenate([np.zeros((0, 5), np.int64), *found]).T
+        owners = np.searchsorted(joined.starts, places, side="right") - 1
         spans = joined.source_of(owners, starts), joined.source_of(owners, ends - 1) + 1
-        return owners, [self._item_ids.take(self._items[passages]), *spans, edits]
+        return owners, [self._item_ids.take(items), *spans, edits]
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

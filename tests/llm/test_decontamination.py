@@ -21,14 +21,20 @@ def normalised(text: str) -> str:
     return re.sub(r"[\W_]+", " ", text.lower()).strip()
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    """The edit distance to the nearest substring, from the full table."""
+def fewest_edits(item: str, text: str, matching: Matching) -> int | None:
+    """The least edit distance of any passage that matches, from a full table for every offset."""
     codes, steps = np.array(list(map(ord, text))), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for symbol in passage:
-        row = np.minimum(row + 1, np.append(row[0] + 1, row[:-1] + (codes != ord(symbol))))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row.min()
+    symbols, passing = np.array(list(map(ord, item))), []
+    rows = np.zeros((len(item), len(text) + 1), int)
+    for size in range(1, len(item) + 1):
+        above = rows[: len(item) - size + 1]
+        rows = above + 1
+        rows[:, 1:] = np.minimum(rows[:, 1:], above[:, :-1] + (codes != symbols[size - 1 :, None]))
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        long_enough = size >= min(len(item), matching.passage_chars)
+        if long_enough and rows.min() <= matching.budgets(np.array(size)):
+            passing.append(rows.min())
+    return min(passing, default=None)
 
 
 def mistyped(text: str, edits: int, rng: random.Random) -> str:
@@ -50,8 +56,8 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, hits_at
     expected = {}
     for item_id, item in enumerate(items):
         for index, text in enumerate(texts):
-            edits = fewest_edits(item, normalised(text) + " ")
-            if edits <= matching.budgets(np.array(len(item))):
+            edits = fewest_edits(item, normalised(text) + " ", matching)
+            if edits is not None:
                 expected[index, item_id] = edits
 
     index = PassageIndex(pa.array(range(6)), pa.array(items), matching)
@@ -61,6 +67,26 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, hits_at
     assert 60 < len(expected) < 200
 
 
+@pytest.mark.parametrize("size", [60, 70, 90, 112])
+def test_an_excerpt_is_found_at_every_offset(size):
+    item = prose(1, 70)
+    excerpts = [item[offset : offset + size] for offset in range(len(item) - size + 1)]
+    texts = [f"{'x' * 20}{excerpt}{'y' * 20}" for excerpt in excerpts]
+    index = PassageIndex(pa.array([7]), pa.array([item]), Matching())
+    owners, (_, starts, ends, edits) = index.search(pa.array(texts))
+    found = set(zip(owners.tolist(), starts.tolist(), ends.tolist(), edits.tolist()))
+    assert found >= {(owner, 20, 20 + size, 0) for owner in range(len(texts))}
+
+
+def test_a_long_passage_is_found_though_each_short_one_has_too_many_edits():
+    item = prose(2, 70).replace(" ", "")
+    # Made up for the test: 100 characters with 10, and with 11, overwritten in the middle.
+    texts = [item[33:78] + "x" * edits + item[78 + edits : 133] for edits in (10, 11)]
+    index = PassageIndex(pa.array([7]), pa.array([item]), Matching())
+    owners, (_, starts, ends, edits) = index.search(pa.array(texts))
+    assert set(zip(owners, starts, ends, edits)) == {(0, 0, 100, 10)}
+
+
 def test_disguised_and_partial_leaks_are_found_where_they_are(spark, as_if_large):
     item, before = prose(1, 70), "Ünrelated 🙂 words. "
     shouted = item.upper().replace(" ", "!!\n")
@@ -70,10 +96,12 @@ def test_disguised_and_partial_leaks_are_found_where_they_are(spark, as_if_large
         (3, f"{prose(3, 20)} {item[90:250]} {prose(4, 20)}"),
         (4, f"{prose(5, 40)} {item[:60]}"),
         (5, f"{item[60:120]} {prose(6, 40)}"),
+        (6, f"{prose(5, 40)} {item[:40]}"),
+        (7, f"{item[40:80]} {prose(6, 40)}"),
     ]
     items = benchmark(spark, [(7, item), (8, prose(2, 50)), (9, prose(9, 40))])
     found = by_id(flag_leaks(corpus(spark, rows, partitions=1), items, block_bytes=400))
-    assert [found[i].contaminated for i in range(1, 6)] == [True, True, True, False, False]
+    assert [found[i].contaminated for i in range(1, 8)] == [True] * 5 + [False] * 2
     assert [leak.item_id for leak in found[1].leaks] == [7, 8]
     assert tuple(found[1].leaks[0]) == (7, len(before), len(before + item), 0)
     assert tuple(found[2].leaks[0]) == (7, len(before), len(before + shouted), 0)
