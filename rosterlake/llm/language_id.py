@@ -4,33 +4,37 @@ Spark counts the character n-grams of every labelled text and derives the contin
 the lower orders. Each language's model is a few sorted arrays of n-gram hashes. A text goes to the
 language under which its cross-entropy per character is lowest, and is rejected if that is still
 higher than nearly all unseen texts of the language reach.
+
+Every n-gram is kept. Models too large to broadcast stay in Spark, and are joined to the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.llm import arrays
 from rosterlake.llm.arrays import Normalised
-from rosterlake.llm.corpus import readable_text, spark_schema, with_text_fields
+from rosterlake.llm.corpus import readable_text, spark_schema, unwrapped, with_text_fields, wrapped
+from rosterlake.operators.skew import fits_broadcast, lookup
 from rosterlake.session import checkpointed
 
 UNDETERMINED = "und"
-MAX_NGRAMS = 2_000_000
 # The characters over which the mass for unseen ones is spread.
 _ALPHABET = 1 << 16
 _CALIBRATION_EVERY = 10
 _MIN_CALIBRATION_TEXTS = 30
 # The length beyond which texts differ more by their subject than by chance.
 _STEADY_CHARS = 500
+# Spark adds up bits as multiples of this, so that the order of the rows adds no rounding noise.
+_BIT_STEP = 2.0**-32
 
 _COUNTS = pa.schema(
     {"lang": pa.string(), "spare": pa.bool_(), "gram": pa.string(), "n": pa.int64()}
@@ -130,6 +134,28 @@ def _spread(chars: np.ndarray) -> np.ndarray:
     return np.sqrt(1 / np.maximum(chars, 1) + 1 / _STEADY_CHARS)
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
+def _verdicts(
+    names: list[str], limits: Mapping, entropies: np.ndarray, sizes: np.ndarray, known: np.ndarray
+) -> pa.StructArray:
+    """The fields of each text, from a row of cross-entropies for each of `names`."""
+    best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
+    scores = 1 / np.exp2((lowest - entropies) * np.sqrt(sizes)).sum(axis=0)
+    names = [*names, UNDETERMINED]
+    typical, excess = np.array([limits.get(name, (0, np.inf)) for name in names])[best].T
+    columns = [
+        pa.array(names).take(np.where(known, best, len(names) - 1)),
+        scores * known,
+        pa.array(lowest, mask=~known),
+        ~known | (lowest > typical + excess * _spread(sizes)),
+        sizes,
+    ]
+    return pa.StructArray.from_arrays(columns, fields=list(_FIELDS))
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """`limits` has a language's typical cross-entropy, and the excess at which it rejects."""
@@ -154,25 +180,107 @@ class LanguageIdentifier:
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         grams, numbers, sizes = _ngrams(texts, self.order)
         names, hashed = sorted(self.models), endings(grams)
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        known = has_letter & (sizes > 0) & bool(names)
+        known = _has_letter(texts) & (sizes > 0) & bool(names)
         entropies = np.zeros((max(1, len(names)), len(texts)))
         firsts = arrays.bounds_of(sizes)[:-1][sizes > 0]
         for entropy, name in zip(entropies, names):
             bits = -np.log2(self.models[name].probabilities(hashed))
             entropy[sizes > 0] = np.add.reduceat(bits.take(numbers), firsts) / sizes[sizes > 0]
-        best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
-        scores = 1 / np.exp2((lowest - entropies) * np.sqrt(sizes)).sum(axis=0)
-        names.append(UNDETERMINED)
-        typical, excess = np.array([self.limits.get(name, (0, np.inf)) for name in names])[best].T
-        columns = [
-            pa.array(names).take(np.where(known, best, len(names) - 1)),
-            scores * known,
-            pa.array(lowest, mask=~known),
-            ~known | (lowest > typical + excess * _spread(sizes)),
-            sizes,
-        ]
-        return pa.StructArray.from_arrays(columns, fields=list(_FIELDS))
+        return _verdicts(names, self.limits, entropies, sizes, known)
+
+
+def _context() -> Column:
+    return F.left("gram", F.length("gram") - 1).alias("context")
+
+
+def _context_masses(masses: DataFrame) -> DataFrame:
+    return masses.groupBy("lang", "size", _context()).agg(F.sum("mass").alias("taken"))
+
+
+@dataclass(frozen=True)
+class JoinedIdentifier:
+    """A `LanguageIdentifier` whose models are the table `masses`, which no machine holds whole."""
+
+    order: int
+    masses: DataFrame
+    limits: Mapping[str, tuple[float, float]] = field(default_factory=dict)
+
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """The same rows as from `LanguageIdentifier.identify`."""
+        langs, limits = checkpointed(self.masses.select("lang").distinct()), self.limits
+        names = sorted(row.lang for row in langs.collect())
+
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                entropies = batch["entropies"].flatten().to_numpy().reshape(-1, len(names)).T
+                known = batch["known"].to_numpy(zero_copy_only=False)
+                fields = _verdicts(names, limits, entropies, batch["chars"].to_numpy(), known)
+                yield pa.record_batch({"key": batch["key"], "fields": fields})
+
+        key = F.unhex(F.sha2(readable_text(), 256)).alias("key")
+        counts = _text_counts(docs.select(key, readable_text()), self.order)
+        costs = checkpointed(self._bits(checkpointed(counts.select("gram").distinct()), langs))
+        # Copies of a text share a key, and scale both sums alike.
+        entropy = (F.sum(F.col("n") * F.col("col")) / F.sum("n")).alias("entropy")
+        in_order = F.sort_array(F.collect_list(F.struct("pos", "entropy")))["entropy"]
+        judged = (
+            counts.join(costs, "gram")
+            .select("key", "chars", "known", "n", F.posexplode("bits"))
+            .groupBy("key", "chars", "known", "pos")
+            .agg(entropy)
+            .groupBy("key", "chars", "known")
+            .agg(in_order.alias("entropies"))
+            .mapInArrow(judge, spark_schema(pa.schema({"key": pa.binary(), "fields": _FIELDS})))
+        )
+        rows = lookup(wrapped(docs, key), checkpointed(judged), "key", "left")
+        blank = F.struct(*map(F.lit, (UNDETERMINED, 0, None, True, 0)))
+        fields = F.coalesce("fields", blank.cast(judged.schema["fields"].dataType))
+        filled = rows.withColumn("fields", fields).select("row", "fields.*")
+        return unwrapped(filled, *(added.name for added in _FIELDS))
+
+    def _bits(self, grams: DataFrame, langs: DataFrame) -> DataFrame:
+        """The cost of each of `grams` under every language, in order of their names."""
+        lower = langs.select("lang", F.lit("").alias("rest"), F.lit(1 / _ALPHABET).alias("p"))
+        for size in range(1, self.order + 1):
+            own = self.masses.where(F.col("size") == size)
+            lower = (
+                grams.select(F.right("gram", F.lit(size)).alias("gram"))
+                .distinct()
+                .select("gram", _context(), F.substr("gram", F.lit(2)).alias("rest"))
+                .join(lower, "rest")
+                .join(own, ["lang", "gram"], "left")
+                .join(_context_masses(own), ["lang", "context"], "left")
+                .selectExpr(
+                    "lang", "gram AS rest", "ifnull(mass, 0) + (1 - ifnull(taken, 0)) * p AS p"
+                )
+            )
+        bits = (F.rint(-F.log2("p") / _BIT_STEP) * _BIT_STEP).alias("bits")
+        in_order = F.sort_array(F.collect_list(F.struct("lang", bits)))["bits"]
+        return lower.groupBy(F.col("rest").alias("gram")).agg(in_order.alias("bits"))
+
+
+def _text_counts(keyed: DataFrame, order: int) -> DataFrame:
+    """Each text's n-gram counts, with its number of `chars` and whether it can be `known`."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in arrays.chunks(batch["text"]):
+                grams, numbers, sizes = _ngrams(texts, order)
+                pairs = arrays.owners(arrays.bounds_of(sizes)) * len(grams) + numbers
+                pairs, counts = np.unique(pairs, return_counts=True)
+                owners, numbers = np.divmod(pairs, len(grams))
+                spelt = pa.array(grams.view(f"<U{order}").ravel(), pa.string())
+                yield pa.record_batch(
+                    {
+                        "key": batch["key"].take(first + owners),
+                        "chars": sizes[owners],
+                        "known": _has_letter(texts)[owners],
+                        "gram": spelt.take(numbers),
+                        "n": counts,
+                    }
+                )
+
+    return keyed.mapInArrow(count, "key binary, chars long, known boolean, gram string, n long")
 
 
 def _top_counts(labelled: DataFrame, order: int) -> DataFrame:
@@ -206,24 +314,29 @@ def _with_continuation_counts(top: DataFrame, order: int) -> DataFrame:
     return top.unionByName(lower.agg(F.count("*").alias("n"))).withColumn("size", F.length("gram"))
 
 
-def _discounted(counts: DataFrame, max_ngrams: int) -> pa.Table:
-    """Each n-gram's discounted share of its context. Rare ones beyond the budget are left to the
-    lower orders, which take over their mass."""
+def _discounted(counts: DataFrame) -> DataFrame:
+    """Each n-gram's discounted share of its context."""
     level = ["lang", "trial", "size"]
-    magnitude = F.floor(4 * F.log2("n"))
-    classes = checkpointed(counts.groupBy(*level, magnitude.alias("magnitude")).count())
-    budget = max_ngrams // max(1, classes.where("NOT trial").select(*level).distinct().count())
-    larger = F.sum("count").over(Window.partitionBy(*level).orderBy(F.desc("magnitude")))
-    once, twice = (F.expr(f"sum(if(magnitude = 4 * log2({n}), count, 0))") for n in (1, 2))
-    settings = classes.withColumn("fits", larger <= budget).groupBy(*level).agg(
-        F.min(F.when(F.col("fits"), F.col("magnitude"))).alias("least"),
-        ((once + 1) / (once + 2 * twice + 2)).alias("discount"),
-    )
+    once, twice = (F.count_if(F.col("n") == n) for n in (1, 2))
+    settings = counts.groupBy(*level).agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
     context = Window.partitionBy(*level, F.left("gram", F.col("size") - 1))
     # `settings` has a row per language and order, far fewer than the models have n-grams.
     shares = counts.withColumn("total", F.sum("n").over(context)).join(F.broadcast(settings), level)
     mass = ((F.col("n") - F.col("discount")) / F.col("total")).alias("mass")
-    return shares.where(magnitude >= F.col("least")).select(*level, "gram", mass).toArrow()
+    return shares.select(*level, "gram", mass)
+
+
+def _identifier(masses: DataFrame, order: int) -> LanguageIdentifier | JoinedIdentifier:
+    """The models as arrays if those fit a broadcast, and otherwise as the table that they are."""
+    # A row of one number is measured as 16 bytes, just what a hash and its value take.
+    if not fits_broadcast(masses.select("mass").union(_context_masses(masses).select("taken"))):
+        return JoinedIdentifier(order, masses)
+    table = masses.toArrow()
+    langs = table["lang"].unique().to_pylist()
+    return LanguageIdentifier(
+        order,
+        {lang: CharacterModel.of(table.filter(pc.field("lang") == lang), order) for lang in langs},
+    )
 
 
 def _quantile(values: np.ndarray, weights: np.ndarray, level: float) -> float:
@@ -231,7 +344,9 @@ def _quantile(values: np.ndarray, weights: np.ndarray, level: float) -> float:
     return float(values[order][np.searchsorted(weights[order].cumsum(), level * weights.sum())])
 
 
-def _limits(trial: LanguageIdentifier, spare: DataFrame, reject_rate: float) -> dict:
+def _limits(
+    trial: LanguageIdentifier | JoinedIdentifier, spare: DataFrame, reject_rate: float
+) -> dict:
     """Rejection limits from a histogram of the texts that the `trial` models have not seen."""
     right = trial.identify(spare).where("lang_pred = lang AND cross_entropy IS NOT NULL")
     cells = "ceil(cross_entropy * 100) / 100 AS bits", "pow(2, round(log2(n_scored))) AS chars"
@@ -248,13 +363,13 @@ def _limits(trial: LanguageIdentifier, spare: DataFrame, reject_rate: float) ->
 
 
 def fit_languages(
-    docs: DataFrame, order: int = 4, reject_rate: float = 0.005, max_ngrams: int = MAX_NGRAMS
-) -> LanguageIdentifier:
+    docs: DataFrame, order: int = 4, reject_rate: float = 0.005
+) -> LanguageIdentifier | JoinedIdentifier:
     """Learn one model per value of `lang` from all the texts that have one.
 
     Case, digits and punctuation are ignored. Rows whose `lang` is null or whose text has no letter
-    teach nothing, and repeated rows count each time. The models together keep at most `max_ngrams`
-    n-grams, which bounds what is sent to the executors.
+    teach nothing, and repeated rows count each time. The models keep every n-gram. They are sent to
+    the executors only if they fit the setting `spark.rosterlake.broadcastBytes`.
 
     Rejection is calibrated on a tenth of the texts, under models built without them, so that about
     `reject_rate` of a language's own texts are rejected. A language with too few texts for that
@@ -267,14 +382,7 @@ def fit_languages(
         F.col("lang").cast("string"), spare, readable_text()
     )
     counts = _with_continuation_counts(checkpointed(_top_counts(labelled, order)), order)
-    table = _discounted(checkpointed(counts), max_ngrams)
-
-    def models(trial: bool) -> dict[str, CharacterModel]:
-        own = table.filter(pc.field("trial") == trial)
-        langs = own["lang"].unique().to_pylist()
-        return {
-            lang: CharacterModel.of(own.filter(pc.field("lang") == lang), order) for lang in langs
-        }
-
-    limits = _limits(LanguageIdentifier(order, models(True)), labelled.where("spare"), reject_rate)
-    return LanguageIdentifier(order, models(False), limits)
+    masses = checkpointed(_discounted(checkpointed(counts)))
+    trial, whole = (masses.where(which).drop("trial") for which in ("trial", "NOT trial"))
+    limits = _limits(_identifier(trial, order), labelled.where("spare"), reject_rate)
+    return replace(_identifier(whole, order), limits=limits)

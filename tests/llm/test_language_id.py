@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from rosterlake.llm import queries
-from rosterlake.llm.language_id import endings, fit_languages
+from rosterlake.llm.language_id import JoinedIdentifier, endings, fit_languages
+from rosterlake.operators.skew import BROADCAST_BYTES
+from rosterlake.session import overridden
 from tests.llm.corpora import by_id, corpus, odd_rows, prose, with_clashes
 
 SYLLABLES = {"aa": "ka lo mi ne su ta".split(), "bb": "ak ol mi én üs at".split()}
@@ -57,9 +59,32 @@ def test_cross_entropy_equals_the_textbook_recursion(spark, identifier):
     assert (row.lang_pred, row.cross_entropy) == ("bb", pytest.approx(expected))
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(spark):
-    models = fit_languages(corpus(spark, labelled(range(50))), order=3, max_ngrams=180).models
-    assert 60 < sum(len(own.hashes) for model in models.values() for own, _ in model.levels) <= 180
+def test_a_language_keeps_every_ngram_however_many_others_there_are(spark):
+    text = "".join(chr(0x4E00 + i) for i in range(5000))
+    rows = [(0, text, "wide"), *((i, "ka", f"l{i}") for i in range(1, 200))]
+    model = fit_languages(corpus(spark, rows), order=3).models["wide"]
+    expected = [len({gram[-size:] for gram in trigrams(text)}) for size in (1, 2, 3)]
+    assert [len(own.hashes) for own, _ in model.levels] == expected
+
+
+def test_models_too_large_to_broadcast_give_the_same_rows(spark, identifier):
+    foreign = [(7, prose(7, 40, "wy qu xe ka zj".split())), (8, "\u0301")]
+    rows = labelled(range(2000, 2100)) + foreign + odd_rows()
+    docs = with_clashes(corpus(spark, rows), "score", "fields", "gram")
+    tied = corpus(spark, [(1, "same words", "zz"), (2, "same words", "mm")])
+    with overridden(spark, {BROADCAST_BYTES: 0}):
+        joined = fit_languages(corpus(spark, labelled(range(1200))), order=3, reject_rate=0.02)
+        found = joined.identify(docs).orderBy("doc_id", "text").collect()
+        ties = {(row.lang_pred, row.score) for row in fit_languages(tied).identify(tied).collect()}
+        assert joined.identify(corpus(spark, [])).count() == 0
+    expected = identifier.identify(docs).orderBy("doc_id", "text").collect()
+    assert isinstance(joined, JoinedIdentifier) and joined.limits == identifier.limits != {}
+    assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
+    assert ties == {("mm", 0.5)}
+
+
+def test_a_model_sums_to_one(spark):
+    models = fit_languages(corpus(spark, labelled(range(50))), order=3).models
     for context in ("ka", " l", "zz"):
         grams = np.array([[*map(ord, context), code] for code in range(1 << 16)], np.uint32)
         assert models["aa"].probabilities(endings(grams)).sum() == pytest.approx(1)
