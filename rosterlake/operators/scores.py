@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import rounded_ratio
-from rosterlake.operators.skew import lookup, thinned
+from rosterlake.operators.skew import lookup, shuffled, thinned
 from rosterlake.session import checkpointed
 
 
@@ -39,7 +39,7 @@ def mean_score_by(scores: DataFrame, employees: DataFrame, *keys: str) -> DataFr
     """
     return (
         score_totals(scores)
-        .join(employees, "employee_id")
+        .join(shuffled(employees), "employee_id")
         .groupBy(*keys)
         .agg(
             rounded_ratio("sum(score_sum)", "sum(known_scores)").alias("avg_performance_score"),

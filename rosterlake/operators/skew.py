@@ -48,6 +48,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= _setting(table, BROADCAST_BYTES)
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """`table`, marked for a sort-merge join, in which neither side is held whole anywhere.
+
+    Left to itself, Spark goes by compressed file sizes, by which millions of employees pass for a
+    table that is small enough to collect and broadcast.
+    """
+    return table.hint("merge")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """`table`, marked for broadcast if it fits, and otherwise left to a shuffle join."""
     return F.broadcast(table) if fits_broadcast(table) else table
