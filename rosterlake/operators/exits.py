@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import rounded_percent, rounded_ratio
 from rosterlake.functions.workforce import IS_EXIT
+from rosterlake.operators.skew import shuffled
 
 
 def monthly_exits(events: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def exit_counts_by(employees: DataFrame, events: DataFrame, *keys: str) -> DataF
     """
     exits = events.where(IS_EXIT).groupBy("employee_id").agg(F.expr("count(*) AS exits"))
     return (
-        employees.join(exits, "employee_id", "left")
+        employees.join(shuffled(exits), "employee_id", "left")
         .groupBy(*keys)
         .agg(
             F.expr("sum(coalesce(exits, 1)) AS total_employees"),
@@ -64,7 +65,7 @@ def _years_to_first_exit(employees: DataFrame, events: DataFrame, as_of: date) -
     cohorts = employees.selectExpr(
         "employee_id", f"ifnull(year(hire_date), {as_of.year}) AS hire_year"
     )
-    return cohorts.join(exits, "employee_id", "left").selectExpr(
+    return cohorts.join(shuffled(exits), "employee_id", "left").selectExpr(
         "hire_year", "array_min(filter(exit_years, y -> y >= hire_year)) - hire_year AS exit_after"
     )
 

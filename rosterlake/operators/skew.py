@@ -58,8 +58,8 @@ def shuffled(table: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """`table`, marked for broadcast if it fits, and otherwise left to a shuffle join."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """`table`, marked for broadcast if it fits, and otherwise for a shuffle join."""
+    return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
 
 
 def hot_keys(rows: DataFrame, key: str) -> Column | None:
@@ -109,7 +109,7 @@ def lookups(rows: DataFrame, key: str, *joins: tuple[DataFrame, str]) -> DataFra
     hot = None if all(small) else hot_keys(rows, key)
     ordinary = rows if hot is None else rows.where(~hot)
     for (table, how), fits in zip(joins, small):
-        ordinary = ordinary.join(F.broadcast(table) if fits else table, key, how)
+        ordinary = ordinary.join(F.broadcast(table) if fits else shuffled(table), key, how)
     if hot is None:
         return ordinary
     in_place = rows.where(hot)

@@ -6,8 +6,9 @@ import pytest
 
 from rosterlake.operators import skew
 from rosterlake.reports import performance
+from rosterlake.reports.catalog import standard_reports
 from rosterlake.session import overridden
-from tests.helpers import plan_of
+from tests.helpers import TODAY, plan_of
 
 
 @pytest.fixture
@@ -27,3 +28,10 @@ def test_mean_scores_do_not_broadcast_the_employees(spark, awkward_tables, capsy
     plan = plan_of(performance.performance_by_department_and_role(spark, awkward_tables), capsys)
     assert not broadcasts_employees(plan)
     assert plan.count("Exchange hashpartitioning(employee_id") == 2
+
+
+@pytest.mark.usefixtures("underestimated")
+def test_no_standard_report_broadcasts_the_employees(spark, awkward_tables, monkeypatch, capsys):
+    monkeypatch.setattr("rosterlake.operators.scores.checkpointed", lambda rows: rows)
+    for name, report in standard_reports(TODAY).items():
+        assert not broadcasts_employees(plan_of(report(spark, awkward_tables), capsys)), name
