@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions import rules
+from rosterlake.operators.skew import shuffled
 from rosterlake.schema import Field, Table
 
 _BLOCK_BITS = 4
@@ -84,8 +85,13 @@ def _unusable_keys(rows: DataFrame, key: Field) -> DataFrame:
 
 
 def _unknown_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The values of `key` that `known` lacks, counted first so that a hot one joins as one row."""
-    return rows.where(f"{key} IS NOT NULL").groupBy(key).count().join(known, key, "left_anti")
+    """The values of `key` that `known` lacks, counted first so that a hot one joins as one row.
+
+    The join is an outer one because Spark would move an anti-join ahead of the count.
+    """
+    counted = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
+    flagged = known.withColumn("known", F.lit(True))
+    return counted.join(shuffled(flagged), key, "left").where("known IS NULL").drop("known")
 
 
 def unfit_rows(extract: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.workforce import estimated_hire_date
+from rosterlake.operators.skew import broadcast_if_small
 from rosterlake.schema import DIM_EMPLOYEE
 
 # The dimension's attributes that extracts supply, each with its extract field.
@@ -55,7 +56,8 @@ def first_versions(records: DataFrame, order: str) -> DataFrame:
 
 def unseen(arrivals: DataFrame, employees: DataFrame) -> DataFrame:
     """The arriving dimension rows whose employee is not stored yet."""
-    return arrivals.join(employees.select("employee_id"), "employee_id", "left_anti")
+    stored = broadcast_if_small(employees.select("employee_id"))
+    return arrivals.join(stored, "employee_id", "left_anti")
 
 
 def employee_changes(arrivals: DataFrame, employees: DataFrame, order: str) -> DataFrame:

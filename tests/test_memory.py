@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from rosterlake.operators import skew
-from rosterlake.reports import performance
+from rosterlake.operators import dimensions, skew
+from rosterlake.reports import performance, quality
 from rosterlake.reports.catalog import standard_reports
+from rosterlake.schema import DIM_EMPLOYEE
 from rosterlake.session import overridden
+from rosterlake.sources.warehouse import read_table
 from tests.helpers import TODAY, plan_of
 
 
@@ -35,3 +37,18 @@ def test_no_standard_report_broadcasts_the_employees(spark, awkward_tables, monk
     monkeypatch.setattr("rosterlake.operators.scores.checkpointed", lambda rows: rows)
     for name, report in standard_reports(TODAY).items():
         assert not broadcasts_employees(plan_of(report(spark, awkward_tables), capsys)), name
+
+
+@pytest.mark.usefixtures("underestimated")
+def test_the_key_audit_counts_first_and_does_not_broadcast(spark, awkward_tables, capsys):
+    plan = plan_of(quality.foreign_key_violations(spark, awkward_tables), capsys)
+    assert not broadcasts_employees(plan)
+    _, *joins = plan.split("SortMergeJoin [employee_id")
+    assert ["partial_count" in join.partition("FileScan")[0] for join in joins] == [True, True]
+
+
+@pytest.mark.usefixtures("underestimated")
+def test_unseen_employees_are_found_without_a_broadcast(spark, awkward_tables, capsys):
+    employees = read_table(spark, awkward_tables, DIM_EMPLOYEE)
+    unseen = dimensions.unseen(spark.range(10).toDF("employee_id"), employees)
+    assert not broadcasts_employees(plan_of(unseen, capsys))
