@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-# Session settings with their defaults: the most bytes to broadcast, and the most rows of one key
-# that a single task may be given.
+# Session settings with their defaults: the most bytes to broadcast, the most rows of one key that
+# a single task may be given, and about the most rows that a task should sort or group.
 BROADCAST_BYTES = "spark.rosterlake.broadcastBytes"
 HOT_KEY_ROWS = "spark.rosterlake.hotKeyRows"
-_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 100_000}
+TASK_ROWS = "spark.rosterlake.taskRows"
+_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 100_000, TASK_ROWS: 1_000_000}
 
 MAX_HOT_KEYS = 10_000
 _BYTES_PER_VALUE = 8
@@ -87,10 +88,16 @@ def hot_keys(rows: DataFrame, key: str) -> Column | None:
     return F.expr(f"{digest} IN ({', '.join(f'{row.item}L' for row in hot)})") if hot else None
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks suit `rows`, which should be stored: those that read them, or fewer."""
+def task_count(rows: DataFrame, times: int = 1) -> int:
+    """How many tasks suit `rows`, which should be stored: those that read them, or fewer.
+
+    There are always enough to keep each to so many `times` `TASK_ROWS`. Facts compress so well
+    that a task sized by stored or shuffled bytes would hold many millions of them.
+    """
+    count = rows.count()
     available = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-    return min(available, rows.count() // _setting(rows, HOT_KEY_ROWS) + 1)
+    useful = min(available, count // _setting(rows, HOT_KEY_ROWS) + 1)
+    return max(useful, count // (times * _setting(rows, TASK_ROWS)) + 1)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -118,6 +125,25 @@ def lookups(rows: DataFrame, key: str, *joins: tuple[DataFrame, str]) -> DataFra
     return ordinary.unionByName(in_place)
 
 
+def counted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A `lookup` of each distinct one of the stored `rows`, with its number of further `copies`.
+
+    One shuffle by key, into tasks of bounded size, serves both the count and the join. The rows
+    of hot keys are spread by all their columns instead.
+    """
+
+    def joined(part: DataFrame, marked: DataFrame) -> DataFrame:
+        counted = part.groupBy(rows.columns).agg(F.expr("count(*) - 1 AS copies"))
+        return counted.join(marked, key, how)
+
+    hot = hot_keys(rows, key)
+    ordinary = rows if hot is None else rows.where(~hot)
+    found = joined(ordinary.repartition(task_count(rows), key), broadcast_if_small(table))
+    if hot is None:
+        return found
+    return found.unionByName(joined(rows.where(hot), F.broadcast(table.where(hot))))
+
+
 def thinned(
     rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:

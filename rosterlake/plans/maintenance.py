@@ -36,7 +36,9 @@ def arranged(table: Table, rows: DataFrame) -> DataFrame:
     order = (table.partition_by, table.key)
     # The task that read a row tells apart the copies of one fact.
     salted = rows.withColumn("salt", F.spark_partition_id())
-    return salted.repartitionByRange(task_count(rows), *order, "salt").sortWithinPartitions(*order)
+    # Sorting takes far less memory than grouping, and larger tasks keep the files large.
+    tasks = task_count(rows, times=4)
+    return salted.repartitionByRange(tasks, *order, "salt").sortWithinPartitions(*order)
 
 
 def rewrite(warehouse: Warehouse, tables: Collection[Table] = LOADED_TABLES) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions import rules
 from rosterlake.operators import dimensions
-from rosterlake.operators.skew import expanded, lookup
+from rosterlake.operators.skew import counted_lookup, expanded
 from rosterlake.plans.maintenance import arranged
 from rosterlake.plans.steps import require_sound
 from rosterlake.schema import (
@@ -26,11 +26,16 @@ from rosterlake.schema import (
     Field,
     Table,
 )
-from rosterlake.session import checkpointed, run_concurrently
+from rosterlake.session import overridden, parked, run_concurrently
 from rosterlake.sources.warehouse import Snapshot, Source, Transaction, Warehouse, snapshot_of
 
 _FACTS = (PERFORMANCE_FACT, RETENTION_FACT)
 ADDED_DAYS = Table("added_days", DIM_TIME.fields)
+# Keys take some twenty times their compressed bytes once they are counted in a hash table.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 
 def quarantine_of(table: Table) -> Table:
@@ -55,11 +60,8 @@ def _repair_employees(work: Transaction, employees: DataFrame) -> None:
 def _repair_facts(work: Transaction, table: Table, facts: DataFrame) -> None:
     employees = work.read(DIM_EMPLOYEE).selectExpr("employee_id", "true AS known")
     reason = F.coalesce(_value_fault(table), F.when(F.isnull("known"), rules.FOREIGN_KEY))
-    judged = checkpointed(
-        lookup(facts, employees, "employee_id", "left")
-        .groupBy(*facts.columns, reason.alias("reason"))
-        .agg(F.expr("count(*) - 1 AS copies"))
-    )
+    counted = counted_lookup(facts, employees, "employee_id", "left")
+    judged = parked(counted.select(*facts.columns, reason.alias("reason"), "copies"), "repair")
     repeats = expanded(judged).drop("run").withColumn("reason", F.lit("repeated_key"))
     faulty = judged.where("reason IS NOT NULL").drop("copies")
     work.replace(table, arranged(table, judged.where("reason IS NULL")))
@@ -78,7 +80,7 @@ def _repair_calendar(work: Transaction, calendar: DataFrame) -> None:
 def repair(warehouse: Warehouse, source: Snapshot) -> None:
     """Store the repaired star schema of `source` in one commit, once it has passed the audit."""
     given = {table: source.read(warehouse.spark, table.with_lineage()) for table in STAR_SCHEMA}
-    with warehouse.transaction() as work:
+    with overridden(warehouse.spark, _SMALL_TASKS), warehouse.transaction() as work:
         _repair_employees(work, given[DIM_EMPLOYEE])
         run_concurrently(work.spark, [partial(_repair_facts, work, t, given[t]) for t in _FACTS])
         _repair_calendar(work, given[DIM_TIME])

@@ -72,6 +72,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def parked(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into the shared folder as Parquet, for large results read many times.
+
+    Unlike a checkpoint they are compressed, and a reader decodes only the columns that it needs.
+    """
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from rosterlake.operators import dimensions, skew
+from rosterlake.plans.maintenance import arranged
 from rosterlake.reports import performance, quality
 from rosterlake.reports.catalog import standard_reports
-from rosterlake.schema import DIM_EMPLOYEE
+from rosterlake.schema import DIM_EMPLOYEE, PERFORMANCE_FACT
 from rosterlake.session import overridden
 from rosterlake.sources.warehouse import read_table
-from tests.helpers import TODAY, plan_of
+from tests.helpers import TODAY, bag_of, plan_of
 
 
 @pytest.fixture
@@ -25,6 +26,10 @@ def broadcasts_employees(plan: str) -> bool:
     return "BroadcastHashJoin [employee_id" in plan
 
 
+def most_rows_in_a_task(rows) -> int:
+    return max(bag_of(rows.selectExpr("spark_partition_id()")).values())
+
+
 @pytest.mark.usefixtures("underestimated")
 def test_mean_scores_do_not_broadcast_the_employees(spark, awkward_tables, capsys):
     plan = plan_of(performance.performance_by_department_and_role(spark, awkward_tables), capsys)
@@ -52,3 +57,30 @@ def test_unseen_employees_are_found_without_a_broadcast(spark, awkward_tables, c
     employees = read_table(spark, awkward_tables, DIM_EMPLOYEE)
     unseen = dimensions.unseen(spark.range(10).toDF("employee_id"), employees)
     assert not broadcasts_employees(plan_of(unseen, capsys))
+
+
+def test_facts_from_one_file_are_sorted_by_tasks_of_bounded_size(spark):
+    facts = spark.range(0, 10_000, 1, 1).selectExpr("id AS perf_id", f"DATE '{TODAY}' AS date_key")
+    with overridden(spark, {skew.TASK_ROWS: 250}):
+        assert most_rows_in_a_task(arranged(PERFORMANCE_FACT, facts)) < 1500
+
+
+@pytest.mark.usefixtures("underestimated")
+def test_counting_copies_and_the_lookup_share_one_shuffle_into_bounded_tasks(spark, capsys):
+    facts = spark.range(0, 10_000, 1, 1).selectExpr("id", "id % 2000 AS employee_id")
+    with overridden(spark, {skew.TASK_ROWS: 1000}):
+        counted = skew.counted_lookup(facts, spark.range(2000).toDF("employee_id"), "employee_id")
+    plan = plan_of(counted, capsys)
+    assert not broadcasts_employees(plan) and plan.count("Exchange") == 2
+    assert most_rows_in_a_task(counted) < 1500
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_copies_are_counted_exactly_for_hot_null_and_unknown_keys(spark):
+    key = "CASE WHEN id < 100 THEN id % 2 WHEN id < 395 THEN id END AS key"
+    rows = spark.range(1000).selectExpr("id % 400 AS id").selectExpr(key, "id")
+    table = spark.range(0, 400, 2).selectExpr("id AS key", "id * 10 AS value")
+    plain = rows.join(table, "key", "left").groupBy("key", "id", "value").count()
+    assert bag_of(skew.counted_lookup(rows, table, "key", "left")) == bag_of(
+        plain.selectExpr("key", "id", "count - 1", "value")
+    )
