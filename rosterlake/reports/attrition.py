@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rosterlake import DEFAULT_AS_OF
 from rosterlake.functions.workforce import IS_LEAVER, ROLE_TENURE, STANDARD_RISK, RiskWeights
 from rosterlake.operators import exits, scores, segments
-from rosterlake.operators.skew import lookups
+from rosterlake.operators.skew import lookups, shuffled
 from rosterlake.schema import DIM_EMPLOYEE, PERFORMANCE_FACT, RETENTION_FACT, STAGING
 from rosterlake.sources.warehouse import Source, read_table, read_tables
 
@@ -88,10 +88,11 @@ def retention_watchlist(
     employees of the role who were rated that day, listed or not.
     """
     facts, employees, staging = read_tables(spark, source, PERFORMANCE_FACT, DIM_EMPLOYEE, STAGING)
+    current = staging.where(f"NOT {IS_LEAVER}").selectExpr(*_RISK_FACTORS)
     candidates = (
         scores.score_and_change_on(scores.since_months_before(facts, as_of, months), as_of)
-        .join(employees, "employee_id")
-        .join(staging.where(f"NOT {IS_LEAVER}").selectExpr(*_RISK_FACTORS), "employee_id")
+        .join(shuffled(employees), "employee_id")
+        .join(shuffled(current), "employee_id")
         .withColumn("churn_risk_score", weights.score())
     )
     standing = ("employee_id", "department", "role", "performance_score")

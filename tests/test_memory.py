@@ -6,7 +6,7 @@ import pytest
 
 from rosterlake.operators import dimensions, skew
 from rosterlake.plans.maintenance import arranged
-from rosterlake.reports import performance, quality
+from rosterlake.reports import attrition, performance, quality
 from rosterlake.reports.catalog import standard_reports
 from rosterlake.schema import DIM_EMPLOYEE, PERFORMANCE_FACT
 from rosterlake.session import overridden
@@ -84,3 +84,15 @@ def test_copies_are_counted_exactly_for_hot_null_and_unknown_keys(spark):
     assert bag_of(skew.counted_lookup(rows, table, "key", "left")) == bag_of(
         plain.selectExpr("key", "id", "count - 1", "value")
     )
+
+
+@pytest.mark.usefixtures("underestimated")
+def test_the_watchlist_shuffles_each_table_once(spark, awkward_tables, monkeypatch, capsys):
+    plans = []
+    monkeypatch.setattr(
+        "rosterlake.operators.scores.checkpointed",
+        lambda rows: plans.append(plan_of(rows, capsys)) or rows,
+    )
+    attrition.retention_watchlist(spark, awkward_tables)
+    assert not broadcasts_employees(plans[0])
+    assert plans[0].count("Exchange hashpartitioning(employee_id") == 3
