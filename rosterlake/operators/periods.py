@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import rounded_percent, rounded_ratio
 from rosterlake.functions.workforce import IS_EXIT
-from rosterlake.operators.skew import lookup, thinned
+from rosterlake.operators.skew import broadcast_if_small, lookup, task_count, thinned
 from rosterlake.session import checkpointed, overridden
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
@@ -31,7 +31,8 @@ def quarterly_figures(
 
     Only facts whose employee and date are in the dimensions count. A leaver is new in the quarter
     of their first such exit. A hot employee's facts are combined where they lie. One shuffle by
-    employee then serves the totals per quarter, the search for the first exit and the join.
+    employee then serves the totals per quarter, the search for the first exit and the join. Its
+    tasks grow in number with the facts, and not in size.
     """
     rated = scores.selectExpr(
         "employee_id",
@@ -47,13 +48,15 @@ def quarterly_figures(
     )
     # The calendar has one row per day however large the staff is, which bounds the broadcast.
     quarters = F.broadcast(calendar.select("date_key", "year", "quarter"))
-    facts = rated.unionByName(listed, allowMissingColumns=True).join(quarters, "date_key")
-    spread = thinned(facts.drop("date_key"), "employee_id", _quarter_totals)
-    per_employee = _quarter_totals(spread.repartition("employee_id")).withColumn(
+    departments = broadcast_if_small(employees.select("employee_id", "department"))
+    facts = rated.unionByName(listed, allowMissingColumns=True)
+    dated = facts.join(quarters, "date_key").drop("date_key")
+    spread = thinned(dated, "employee_id", _quarter_totals)
+    per_employee = _quarter_totals(spread.repartition(task_count(facts), "employee_id")).withColumn(
         "newly_left", F.expr("first_exit = min(first_exit) OVER (PARTITION BY employee_id)")
     )
     return (
-        per_employee.join(employees, "employee_id")
+        per_employee.join(departments, "employee_id")
         .groupBy("year", "quarter", "department")
         .agg(
             rounded_ratio("sum(score_sum)", "sum(known_scores)").alias("avg_performance_score"),

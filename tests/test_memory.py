@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rosterlake.operators import dimensions, skew
 from rosterlake.plans.maintenance import arranged
-from rosterlake.reports import attrition, performance, quality
+from rosterlake.reports import attrition, departments, performance, quality
 from rosterlake.reports.catalog import standard_reports
-from rosterlake.schema import DIM_EMPLOYEE, PERFORMANCE_FACT
+from rosterlake.schema import DIM_EMPLOYEE, PERFORMANCE_FACT, RETENTION_FACT
 from rosterlake.session import overridden
-from rosterlake.sources.warehouse import read_table
+from rosterlake.sources.warehouse import read_table, read_tables
 from tests.helpers import TODAY, bag_of, plan_of
 
 
@@ -96,3 +98,13 @@ def test_the_watchlist_shuffles_each_table_once(spark, awkward_tables, monkeypat
     attrition.retention_watchlist(spark, awkward_tables)
     assert not broadcasts_employees(plans[0])
     assert plans[0].count("Exchange hashpartitioning(employee_id") == 3
+
+
+@pytest.mark.usefixtures("underestimated")
+def test_the_quarterly_trend_sizes_its_tasks_by_the_facts(spark, awkward_tables, capsys):
+    facts = read_tables(spark, awkward_tables, PERFORMANCE_FACT, RETENTION_FACT)
+    with overridden(spark, {skew.TASK_ROWS: 10}):
+        plan = plan_of(departments.quarterly_department_trend(spark, awkward_tables), capsys)
+    assert not broadcasts_employees(plan)
+    of_facts, of_employees = re.findall(r"Exchange hashpartitioning\(employee_id#\w+, (\d+)", plan)
+    assert of_facts == of_employees and 10 * int(of_facts) >= sum(rows.count() for rows in facts)
